@@ -29,9 +29,10 @@ def sql_definitions() -> dict[str, str]:
 
     They lie beside the jobs' code and are written for plainness, not speed. The tests compare the two.
     """
-    shared = _SHARED_SQL.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE_DIR.rglob("*.sql"))
-        if path != _SHARED_SQL
-    }
+    paths = (path for path in sorted(_PACKAGE_DIR.rglob("*.sql")) if path != _SHARED_SQL)
+    return {path.stem: with_shared_relations(path.read_text(encoding="utf-8")) for path in paths}
+
+
+def with_shared_relations(statement: str) -> str:
+    """``statement`` behind the common table expressions that the SQL definitions build on."""
+    return f"{_SHARED_SQL.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

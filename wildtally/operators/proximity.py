@@ -152,7 +152,7 @@ class NeighbourSearch:
             members = checkpoint(members.selectExpr("parent", f"concat(parent, '=', {child}) AS path", "target"))
             nodes = measure(members.groupBy("parent", "path").agg(self._summary()))
             farthest = [f"greatest(probe.{axis} - node.low.{axis}, node.high.{axis} - probe.{axis})" for axis in AXES]
-            meetings = join_lookup(visits, nodes, ["parent"]).selectExpr(
+            meetings = join_lookup(visits.select("probe", "parent"), nodes, ["parent"]).selectExpr(
                 "probe",
                 "path",
                 "node",

@@ -2,11 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
@@ -41,13 +41,23 @@ def _threat_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-            FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="kinds", numFeatures=256),
+            FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="kinds", numFeatures=64),
             VectorAssembler(inputCols=[*numbers, "kinds"], outputCol="features"),
             LogisticRegression(regParam=0.002, maxIter=15, tol=1e-4),
         ]
     )
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression.
+
+    Its own ``transform`` would send its training summary to the tasks, and with it the session, which Spark
+    4.1 cannot serialise once metrics have been observed.
+    """
+    terms = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+    return F.round(1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term))), 8)
+
+
 def bird_threat_model(traits: DataFrame, model_dir: str) -> DataFrame:
     """Each bird's chance of being threatened, from a model that was not trained on it.
 
@@ -70,7 +80,7 @@ def bird_threat_model(traits: DataFrame, model_dir: str) -> DataFrame:
             model = _threat_pipeline().fit(birds.rows.where(f"fold != {held_out} AND label IS NOT NULL"))
             if held_out == FOLDS:
                 model.write().overwrite().save(model_dir)
-            scored, risk = model.transform(scored), F.round(vector_to_array(F.col("probability"))[1], 8)
+            scored, risk = PipelineModel(model.stages[:-1]).transform(scored), _probability(model.stages[-1])
         return scored.select("bird_species_id", "latin_name", "threatened", risk.alias("risk_score"))
 
     folds = [partial(score, held_out) for held_out in range(FOLDS + 1)]

@@ -10,7 +10,7 @@ per_name AS (
         arg_min(vernacular_name, record_id) AS first_common_name,
         count(*) AS n, max(seen_on) AS latest, bool_or(flagged) AS any_flagged,
         string_agg(DISTINCT shelter, '; ' ORDER BY shelter) FILTER (shelter <> '') AS shelters,
-        avg(nullif(latitude, 'nan')) AS latitude, avg(nullif(longitude, 'nan')) AS longitude
+        avg(if(isnan(latitude), NULL, latitude)) AS latitude, avg(if(isnan(longitude), NULL, longitude)) AS longitude
     FROM labelled
     GROUP BY ALL
 )

@@ -8,7 +8,7 @@ WITH sightings AS NOT MATERIALIZED (
         END AS seen_at,
         seen_at::date AS seen_on,
         year(seen_at)::int AS survey_year,
-        [event_year, coalesce(nullif(event_month, 'nan'), 6), coalesce(nullif(event_day, 'nan'), 15)] AS parts,
+        [event_year, coalesce(if(isnan(event_month), NULL, event_month), 6), coalesce(if(isnan(event_day), NULL, event_day), 15)] AS parts,
         CASE WHEN event_year BETWEEN 1 AND 9999 AND parts[1] % 1 = 0 AND parts[2] % 1 = 0 AND parts[3] % 1 = 0
             THEN try(make_date(parts[1]::int, parts[2]::int, parts[3]::int))
         END AS parts_date,
@@ -34,8 +34,8 @@ WITH sightings AS NOT MATERIALIZED (
 ),
 mappable AS NOT MATERIALIZED (
     SELECT loaded_at, scientific_name, vernacular_name, taxon_class, taxon_order, taxon_family,
-        seen_on::text AS event_date, nullif(event_year, 'nan') AS event_year,
-        nullif(event_month, 'nan') AS event_month, nullif(event_day, 'nan') AS event_day,
+        seen_on::text AS event_date, if(isnan(event_year), NULL, event_year) AS event_year,
+        if(isnan(event_month), NULL, event_month) AS event_month, if(isnan(event_day), NULL, event_day) AS event_day,
         data_resource_name, recorded_by, sampling_protocol, latitude, longitude,
         data_generalizations, locality, verbatim_locality
     FROM sightings
@@ -54,13 +54,16 @@ reserve_edges AS NOT MATERIALIZED (
         ring[i % len(ring) + 1].lon AS x2, ring[i % len(ring) + 1].lat AS y2
     FROM (SELECT *, unnest(range(1, len(ring) + 1)) AS i FROM reserves WHERE len(list_distinct(ring)) >= 3)
 ),
-containment AS NOT MATERIALIZED (
-    SELECT record_id, reserve_id
+in_bounding_box AS MATERIALIZED (
+    SELECT record_id, reserve_id, latitude, longitude
     FROM occurrences
     JOIN (SELECT reserve_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
           FROM reserve_edges GROUP BY ALL)
         ON longitude BETWEEN west AND east AND latitude BETWEEN south AND north
-    JOIN reserve_edges USING (reserve_id)
+),
+containment AS MATERIALIZED (
+    SELECT record_id, reserve_id
+    FROM in_bounding_box JOIN reserve_edges USING (reserve_id)
     GROUP BY ALL
     HAVING count_if((y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
 ),

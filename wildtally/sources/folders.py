@@ -64,7 +64,7 @@ def restore_files(raw_files: DataFrame, folder: str) -> None:
 
     labelled = raw_files.selectExpr(
         r"""concat_ws('~', string(file_id), coalesce(string(unix_micros(received_at)), ''),
-                      regexp_replace(file_encoding, r'[^\w-]', '_'),
+                      regexp_replace(coalesce(file_encoding, ''), r'[^\w-]', '_'),
                       regexp_replace(right(file_name, 100), r'[^\w.-]', '_')) AS name""",
         "file_bytes",
     )
