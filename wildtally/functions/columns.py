@@ -39,6 +39,15 @@ def evaluate_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def fingerprint(*names: str) -> list[Column]:
+    """``hash_high`` and ``hash_low``: 128 bits that stand in for wide columns in a shuffle.
+
+    Nulls equal each other, as do NaNs. Even among 10**13 rows, a chance collision is under one in 10**12.
+    """
+    values = ", ".join(f"{name} IS NULL, {name}" for name in names)
+    return [F.expr(f"xxhash64('{half}', {values}) AS hash_{half}") for half in ("high", "low")]
+
+
 def ascending(names: Iterable[str]) -> list[Column]:
     """Sort keys in code-point order with missing values last."""
     return [F.asc_nulls_last(name) for name in names]

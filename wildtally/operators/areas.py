@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.operators.boxes import BoxIndex
-from wildtally.operators.checkpoints import checkpoint
-from wildtally.operators.joins import join_sized
+from wildtally.operators.checkpoints import measure
+from wildtally.operators.joins import join_lookup
+from wildtally.session import run_together
 
 # Bands are twice as tall as the mean edge, so the bands hold fewer than three entries per point.
 _BAND_HEIGHT = """greatest(
     2 * aggregate(zip_with(lats, slice(lats, 2, size(lats)), (a, b) -> abs(a - coalesce(b, a))),
                   0D, (climb, step) -> climb + step) / size(lats),
     1e-9)"""
-_MOST_BAND_BYTES_PER_POINT = 3 * 96
 
 
 def _encloses(ring: str) -> str:
@@ -70,9 +70,11 @@ class AreaIndex:
         shapes = areas.selectExpr(*keys, "polygons", f"inline(array(struct({points}.lon, {points}.lat))) AS (lons, lats)")
         shapes = shapes.withColumn("_band_height", F.expr(_BAND_HEIGHT))
         bounds = [f"array_{end}({axis}s) AS {end}_{axis}" for axis in ("lon", "lat") for end in ("min", "max")]
-        boxes = shapes.selectExpr(*keys, "_band_height", "size(lats) AS _points", *bounds)
-        self._boxes = BoxIndex(boxes, points=F.expr("coalesce(sum(_points), 0)"))
-        self._bands = self._cut_into_bands(shapes.select(*keys, "_band_height", "polygons"))
+        boxes = shapes.selectExpr(*keys, "_band_height", *bounds)
+        self._boxes, self._bands = run_together(
+            areas.sparkSession,
+            [lambda: BoxIndex(boxes), lambda: measure(self._cut_into_bands(shapes.drop("lons", "lats")))],
+        )
 
     def match(self, points: DataFrame) -> DataFrame:
         """One row for each point and area around it: the point's columns and the area's keys.
@@ -80,9 +82,7 @@ class AreaIndex:
         ``points`` may be a stream. A point exactly on an edge may fall on either side.
         """
         candidates = self._boxes.containing(points).withColumn("_band", F.expr("floor(latitude / _band_height)"))
-        bands = checkpoint(self._bands) if points.isStreaming else self._bands
-        most_bytes = self._boxes.figures["points"] * _MOST_BAND_BYTES_PER_POINT
-        tested = join_sized(candidates, bands, most_bytes, [*self._keys, "_band"])
+        tested = join_lookup(candidates, self._bands, [*self._keys, "_band"])
         return tested.where(_IS_INSIDE).select(*points.columns, *self._keys)
 
     def _cut_into_bands(self, shapes: DataFrame) -> DataFrame:

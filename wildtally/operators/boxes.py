@@ -4,7 +4,7 @@ A box is filed on the finest of five grids on which it spans only a few cells, s
 precisely as a state and neither takes more than 25 index rows. The other side probes only the grids in use.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.functions.geo import has_position
@@ -46,13 +46,11 @@ def _with_cells(boxes: DataFrame) -> DataFrame:
 class BoxIndex:
     """An index over rows that have the ``BOX_COLUMNS``."""
 
-    def __init__(self, boxes: DataFrame, **figures: Column):
-        """``figures`` are aggregates to take over the boxes while they are indexed."""
+    def __init__(self, boxes: DataFrame):
         levelled = _with_level(boxes)
         across = (f"({_index(f'max_{axis}', '_level')} - {_index(f'min_{axis}', '_level')} + 1)" for axis in ("lon", "lat"))
         index_bytes = F.expr(f"coalesce(sum({' * '.join(across)} * ({row_bytes(levelled)})), 0)")
-        saved = measure(levelled, levels=F.collect_set("_level"), index_bytes=index_bytes, **figures)
-        self.figures = saved.figures
+        saved = measure(levelled, levels=F.collect_set("_level"), index_bytes=index_bytes)
         self._boxes = saved.rows
         self._index_bytes = saved.figures["index_bytes"]
         self._levels = sorted(saved.figures["levels"]) or [0]

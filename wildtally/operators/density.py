@@ -21,6 +21,7 @@ from wildtally.operators.proximity import (
     NeighbourSearch,
     chord_m,
     close_pairs,
+    corner_sql,
     distance_sql,
     gap_sql,
     point_struct,
@@ -71,11 +72,11 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
 def _core_contacts(spots: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
     """For each ``spot`` outside dense cubes: its ``cube``, ``is_core`` and each ``core_cube`` it touches."""
     grid = NeighbourGrid(radius_m, [key])
-    visits = grid.visits(spots, point_struct("spot AS id", "cube", "dense", "weight"))
-    members = grid.members(spots.where("NOT dense"), point_struct("spot AS id", "cube"))
+    visits = grid.visits(spots, "spot AS id", "cube", "dense", "weight")
+    members = grid.members(spots.where("NOT dense"), "spot AS id", "cube")
     # A dense neighbour cube counts as one row, so each spot has a bounded number of rows.
     neighbours = checkpoint(
-        close_pairs(visits, members, grid.on, radius_m)
+        close_pairs(visits, members, grid.on)
         .selectExpr(
             "target.id AS spot",
             "target.cube",
@@ -95,20 +96,16 @@ def _core_contacts(spots: DataFrame, key: str, radius_m: float, min_points: int)
 
 def _dense_links(dense_spots: DataFrame, key: str, radius_m: float) -> DataFrame:
     """The pairs ``a``, ``b`` of dense cubes that have two points within the radius of each other."""
-
-    def corner(end: str) -> str:
-        return f"struct({', '.join(f'{end}(point.{axis}) AS {axis}' for axis in AXES)})"
-
     cubes = dense_spots.groupBy(key, "cube").agg(
         F.count("*").alias("size"),
-        F.expr(f"{corner('min')} AS low"),
-        F.expr(f"{corner('max')} AS high"),
+        F.expr(f"{corner_sql('min', 'point')} AS low"),
+        F.expr(f"{corner_sql('max', 'point')} AS high"),
         *(F.min_by(axis, "spot").alias(axis) for axis in ("latitude", "longitude")),
     )
     # One point speaks for each cube. Those of two cubes that touch are at most three radii apart.
-    grid, speaker = NeighbourGrid(3 * radius_m, [key]), point_struct("cube AS id", "size", "low", "high")
+    grid, speaker = NeighbourGrid(3 * radius_m, [key]), ("cube AS id", "size", "low", "high")
     near = checkpoint(
-        close_pairs(grid.visits(cubes, speaker), grid.members(cubes, speaker), grid.on, 3 * radius_m)
+        close_pairs(grid.visits(cubes, *speaker), grid.members(cubes, *speaker), grid.on)
         .where("(target.size, target.id) < (probe.size, probe.id)")
         .where(f"{gap_sql('probe.low', 'probe.high', 'target.low', 'target.high')} <= {radius_m}D")
         .selectExpr("probe.id AS cube", "target.id AS other", "target.low", "target.high", "distance_m")
@@ -116,25 +113,26 @@ def _dense_links(dense_spots: DataFrame, key: str, radius_m: float) -> DataFrame
     visits = (
         join_lookup(dense_spots, near.where(f"distance_m > {radius_m}D"), ["cube"])
         .where(f"{gap_sql('point', 'point', 'low', 'high')} <= {radius_m}D")
-        .selectExpr("other", "struct(point.*, cube AS a, other AS b) AS probe")
+        .selectExpr("other", f"struct(point.*, {radius_m}D AS reach, cube AS a, other AS b) AS probe")
     )
     members = dense_spots.selectExpr("cube AS other", "point AS target")
-    found = _AnyClosePair(radius_m).run(visits, members, ["other"])
+    found = _AnyClosePair().run(visits, members, ["other"])
     return found.distinct().union(near.where(f"distance_m <= {radius_m}D").select("cube", "other"))
 
 
 class _AnyClosePair(NeighbourSearch):
     """Finds the cube pairs ``a``, ``b`` for which some probe from ``a`` has a neighbour in ``b``."""
 
+    witnesses = ("min_by(target, target.id)",)
+
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
         return pairs.select("probe.a", "probe.b")
 
-    def from_nodes(self, meetings: DataFrame) -> DataFrame:
-        touches = f"{distance_sql('probe', 'node.witnesses[0]')} <= {self.radius_m}D"
+    def judge(self, meetings: DataFrame) -> DataFrame:
+        touches = f"{distance_sql('probe', 'node.witnesses[0]')} <= probe.reach"
         return meetings.selectExpr(
-            "probe",
-            "path",
-            f"if({touches}, struct(probe.a, probe.b), NULL) AS finding",
+            "*",
+            f"if({touches}, struct(probe.a, probe.b), NULL) AS verdict",
             f"if({touches}, NULL, '{BY_SPACE}') AS split",
         )
 

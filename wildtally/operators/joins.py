@@ -64,6 +64,6 @@ def keep_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 
 def flag_listed(rows: DataFrame, column: str, names: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` is among the distinct values in ``names``. Never null."""
-    marked = names.toDF(column).withColumn(flag, F.lit(True))
+    """Add ``flag``: whether ``column`` is in the one-column table ``names``. Never null."""
+    marked = names.toDF(column).distinct().withColumn(flag, F.lit(True))
     return rows.join(marked, column, "left").withColumn(flag, or_else(flag, False))

@@ -1,24 +1,26 @@
 """Exact searches for targets within a great-circle radius of each probe, however crowded the targets are.
 
-Probes and targets are structs with an ``id`` and Earth-centred ``x``, ``y``, ``z`` in metres. Targets are
-*members* of grid cells twice as wide as the radius, and each probe *visits* the four cells that can hold
-its neighbours. The grid wraps at the date line and narrows to two columns at the poles.
+Probes and targets are structs with an ``id`` and Earth-centred ``x``, ``y``, ``z`` in metres; a probe also has
+its ``reach``. Targets are *members* of grid cells twice as wide as the radius, and each probe *visits* the four
+cells that can hold its neighbours. The grid wraps at the date line and narrows to two columns at the poles.
 
 In a cell with few members a visitor is compared with each. A crowded cell is never paired up. It becomes a
 *node*, a summary of its members, and the caller decides from the summary whether a visitor is done with
-it. Nodes that leave a visitor undecided are split, pass by pass, until nothing is open.
+it. Nodes that leave a visitor undecided are split, pass by pass, until they are small.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildtally.functions.columns import evaluate_once
 from wildtally.functions.geo import EARTH_RADIUS_M
-from wildtally.operators.checkpoints import Measured, checkpoint, measure
+from wildtally.operators.checkpoints import Measured, measure
 from wildtally.operators.joins import join_lookup
+from wildtally.operators.shaping import task_count
 from wildtally.session import CELL_POINTS
 
 AXES = ("x", "y", "z")
@@ -26,8 +28,6 @@ BY_SPACE = "space"
 # A node is cut into this many slabs along each axis, or into this many ranges of an attribute.
 SPACE_PARTS = 4
 RANGE_PARTS = 16
-# A node this small is split straight into its members.
-LEAF_SIZE = 32
 
 
 def point_struct(*attributes: str) -> Column:
@@ -65,6 +65,11 @@ def gap_sql(low: str, high: str, other_low: str, other_high: str) -> str:
     )
 
 
+def corner_sql(aggregate: str, point: str, attributes: Sequence[str] = AXES) -> str:
+    """SQL for the ``min`` or ``max`` corner of a group of point structs."""
+    return f"struct({', '.join(f'{aggregate}({point}.{name}) AS {name}' for name in attributes)})"
+
+
 class NeighbourGrid:
     """The cells for one search radius. Points meet only where their ``keys`` are equal."""
 
@@ -72,63 +77,69 @@ class NeighbourGrid:
         angle = radius_m * (1 + 1e-9) / EARTH_RADIUS_M
         self.on = [*keys, "cell"]
         self._keys = list(keys)
+        self._radius_m = radius_m
         self._row_degrees = f"{2 * math.degrees(angle)}D"
         poleward_edge = f"radians(least((abs(grid_row + 0.5D) + 0.5D) * {self._row_degrees}, 90))"
         self._columns = f"floor(pi() / asin(least({math.sin(angle)}D / cos({poleward_edge}), 1)))"
 
-    def members(self, points: DataFrame, target: Column) -> DataFrame:
-        """Each point as a ``target`` in its own cell."""
-        return self._place(points, target.alias("target"), shift=0, steps=(0,))
+    def members(self, points: DataFrame, *attributes: str) -> DataFrame:
+        """Each point as a ``target`` with these ``attributes`` in its own cell."""
+        return self._place(points, "target", point_struct(*attributes), shift=0, steps=(0,))
 
-    def visits(self, points: DataFrame, probe: Column) -> DataFrame:
-        """Each point as a ``probe`` in the four cells that meet at its nearest corner."""
-        return self._place(points, probe.alias("probe"), shift=0.5, steps=(0, 1))
+    def visits(self, points: DataFrame, *attributes: str) -> DataFrame:
+        """Each point as a ``probe`` with these ``attributes`` in the four cells around its nearest corner."""
+        probe = point_struct(*attributes, f"{self._radius_m}D AS reach")
+        return self._place(points, "probe", probe, shift=0.5, steps=(0, 1))
 
-    def _place(self, points: DataFrame, point: Column, shift: float, steps: tuple[int, ...]) -> DataFrame:
+    def _place(self, points: DataFrame, role: str, point: Column, shift: float, steps: tuple[int, ...]) -> DataFrame:
         def spread(position: str) -> str:
             return f"explode(array({', '.join(f'floor({position} - {shift}D) + {step}' for step in steps)}))"
 
-        rows = points.select("*", point, F.expr(f"{spread(f'latitude / {self._row_degrees}')} AS grid_row"))
+        rows = points.select("*", point.alias(role), F.expr(f"{spread(f'latitude / {self._row_degrees}')} AS grid_row"))
         return (
             rows.selectExpr("*", f"explode(array({self._columns})) AS grid_columns")
             .selectExpr("*", f"{spread('(longitude + 180) / 360 * grid_columns')} AS grid_column")
-            .selectExpr(*self._keys, "grid_row * 1000000007 + pmod(grid_column, grid_columns) AS cell", rows.columns[-2])
+            .selectExpr(*self._keys, "grid_row * 1000000007 + pmod(grid_column, grid_columns) AS cell", role)
         )
 
 
-def close_pairs(visits: DataFrame, members: DataFrame | Measured, on: Sequence[str], radius_m: float) -> DataFrame:
-    """``probe``, ``target`` and ``distance_m`` of all pairs within the radius. Cells must be uncrowded."""
-    apart = _squared([f"probe.{axis} - target.{axis}" for axis in AXES])
-    within = join_lookup(visits, members, on).where(f"{apart} <= {chord_m(radius_m) ** 2}D")
-    return within.selectExpr("probe", "target", f"{distance_sql('probe', 'target')} AS distance_m")
+def close_pairs(visits: DataFrame, members: DataFrame | Measured, on: Sequence[str]) -> DataFrame:
+    """``probe``, ``target`` and ``distance_m`` of all pairs within the probe's reach. Cells must be uncrowded."""
+    # A chord is never longer than its arc, so this cheap test loses nothing.
+    chord_squared = _squared([f"probe.{axis} - target.{axis}" for axis in AXES])
+    plausible = join_lookup(visits, members, on).where(f"{chord_squared} <= probe.reach * probe.reach")
+    distance = evaluate_once(F.expr(distance_sql("probe", "target")))
+    return plausible.select("probe", "target", distance.alias("distance_m")).where("distance_m <= probe.reach")
 
 
 class NeighbourSearch:
     """A search whose subclass says what to make of single neighbours and of nodes.
 
-    A ``node`` struct has the ``size`` of a set of targets, the ``low`` and ``high`` ends of their axes and
-    of the integer attributes in ``ranges``, and as ``witnesses`` the targets at the ends of those ranges.
-    Targets that differ in the attribute ``kept_apart`` never share a node.
+    A ``node`` struct has the ``size`` of a set of targets, whether it ``is_small`` enough to compare one by
+    one, the ``low`` and ``high`` ends of their axes and of the integer attributes in ``ranges``, and the
+    targets picked by the SQL aggregates in ``witnesses``.
     """
 
     ranges: tuple[str, ...] = ("id",)
-    kept_apart: str | None = None
-
-    def __init__(self, radius_m: float):
-        self.radius_m = radius_m
+    witnesses: tuple[str, ...] = ()
 
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
         """The findings among ``close_pairs``."""
         raise NotImplementedError
 
-    def from_nodes(self, meetings: DataFrame) -> DataFrame:
+    def judge(self, meetings: DataFrame) -> DataFrame:
         """Judge rows of ``probe``, ``path``, ``node``, ``nearest_m`` and ``farthest_m``.
 
-        The result has ``probe``, ``path``, a ``finding`` struct or null, and ``split``: null if the probe is
-        done with the node, else ``BY_SPACE`` or one of ``ranges``, in which the node's members must differ.
+        The result has ``probe``, whose reach may have shrunk, ``path``, a ``verdict`` or null, and ``split``:
+        null if the probe is done with the node, else ``BY_SPACE`` or one of ``ranges``. Unless the node is
+        small, its members must differ in that respect.
         """
         raise NotImplementedError
 
+    def from_verdicts(self, verdicts: DataFrame, members: DataFrame) -> DataFrame:
+        """The findings of one pass, given also each ``target`` with the ``path`` of its node."""
+        return verdicts.select("verdict.*")
+
     def still_open(self, undecided: DataFrame, findings: DataFrame) -> DataFrame:
         """Drop undecided rows that the findings of other probes have made pointless."""
         return undecided
@@ -141,57 +152,59 @@ class NeighbourSearch:
         named = sizes.selectExpr(*on, "string(monotonically_increasing_id()) AS parent")
         findings = []
         if saved.count > limit and (crowded := measure(named)).count:
-            findings = self._descend(join_lookup(visits, crowded, on), join_lookup(saved.rows, crowded, on))
+            findings = self._descend(join_lookup(visits, crowded, on), join_lookup(saved.rows, crowded, on), limit)
             visits = join_lookup(visits, crowded, on, "left_anti")
-        return reduce(DataFrame.unionByName, findings, self.from_pairs(close_pairs(visits, saved, on, self.radius_m)))
+        return reduce(DataFrame.unionByName, findings, self.from_pairs(close_pairs(visits, saved, on)))
 
-    def _descend(self, visits: DataFrame, members: DataFrame) -> list[DataFrame]:
-        findings = []
-        child = f"hex(target.{self.kept_apart})" if self.kept_apart else "''"
+    def _descend(self, visits: DataFrame, members: DataFrame, limit: int) -> Iterator[DataFrame]:
+        members = members.withColumn("path", F.col("parent"))
         while True:
-            members = checkpoint(members.selectExpr("parent", f"concat(parent, '=', {child}) AS path", "target"))
-            nodes = measure(members.groupBy("parent", "path").agg(self._summary()))
-            farthest = [f"greatest(probe.{axis} - node.low.{axis}, node.high.{axis} - probe.{axis})" for axis in AXES]
-            meetings = join_lookup(visits.select("probe", "parent"), nodes, ["parent"]).selectExpr(
-                "probe",
-                "path",
-                "node",
-                f"{gap_sql('probe', 'probe', 'node.low', 'node.high')} AS nearest_m",
-                f"{_metres(farthest)} AS farthest_m",
-            )
+            saved = measure(members.select("parent", "path", "target"))
+            nodes = measure(saved.rows.groupBy("parent", "path").agg(self._summary(limit)))
             judged = measure(
-                self.from_nodes(meetings.where(f"nearest_m <= {self.radius_m}D"))
-                .where("finding IS NOT NULL OR split IS NOT NULL")
-                .select("probe", "path", "finding", "split"),
-                undecided=F.count("split"),
+                self.judge(self._meetings(visits, nodes))
+                .where("verdict IS NOT NULL OR split IS NOT NULL")
+                .select("probe", "path", "verdict", "split", "node.is_small"),
+                verdicts=F.count("verdict"),
+                to_compare=F.expr("count_if(split IS NOT NULL AND is_small)"),
+                to_split=F.expr("count_if(split IS NOT NULL AND NOT is_small)"),
             )
-            findings.append(judged.rows.where("finding IS NOT NULL").select("finding.*"))
-            if not judged.figures["undecided"]:
-                return findings
-
-            undecided = self.still_open(judged.rows.where("split IS NOT NULL"), findings[-1])
-            visits = undecided.selectExpr("probe", "path", "split", "concat(path, '/', split) AS parent")
-            cuts = visits.drop("probe").distinct().join(nodes.rows.drop("parent"), "path")
-            members, child = join_lookup(members.drop("parent"), cuts, ["path"]), self._child()
-
-    def _summary(self) -> Column:
-        def corner(end: str) -> str:
-            return f"struct({', '.join(f'{end}(target.{name}) AS {name}' for name in AXES + self.ranges)})"
-
-        witnesses = (f"{end}_by(target, target.{name})" for name in self.ranges for end in ("min", "max"))
+            undecided = judged.rows.where("split IS NOT NULL")
+            if judged.figures["verdicts"]:
+                yield (findings := self.from_verdicts(judged.rows.where("verdict IS NOT NULL"), saved.rows))
+                undecided = self.still_open(undecided, findings)
+            if judged.figures["to_compare"]:
+                yield self.from_pairs(close_pairs(undecided.where("is_small"), saved, ["path"]))
+            if not judged.figures["to_split"]:
+                return
+            visits = undecided.where("NOT is_small").withColumn("parent", F.concat_ws("/", "path", "split"))
+            cuts = visits.select("path", "split", "parent").distinct().join(nodes.rows.drop("parent"), "path")
+            members = join_lookup(saved.rows.drop("parent"), cuts, ["path"]).withColumn("path", self._child_path())
+            visits = visits.repartition(task_count(visits.sparkSession, judged.figures["to_split"] * RANGE_PARTS), "probe.id")
+
+    def _summary(self, limit: int) -> Column:
         return F.expr(f"""struct(
-            count(*) AS size, {corner("min")} AS low, {corner("max")} AS high,
-            array({", ".join(witnesses)}) AS witnesses) AS node""")
-
-    def _child(self) -> str:
-        """SQL that names the part of a split node to which a target goes."""
+            count(*) AS size,
+            count(*) <= {limit} AS is_small,
+            {corner_sql("min", "target", AXES + self.ranges)} AS low,
+            {corner_sql("max", "target", AXES + self.ranges)} AS high,
+            array({", ".join(self.witnesses)}) AS witnesses) AS node""")
+
+    def _meetings(self, visits: DataFrame, nodes: Measured) -> DataFrame:
+        farthest = [f"greatest(probe.{axis} - node.low.{axis}, node.high.{axis} - probe.{axis})" for axis in AXES]
+        bounds = f"struct({gap_sql('probe', 'probe', 'node.low', 'node.high')}, {_metres(farthest)})"
+        meetings = join_lookup(visits.select("probe", "parent"), nodes, ["parent"])
+        bounded = meetings.selectExpr("probe", "path", "node", f"inline(array({bounds})) AS (nearest_m, farthest_m)")
+        return bounded.where("nearest_m <= probe.reach")
+
+    def _child_path(self) -> Column:
+        """The path of the part of a split node to which a target goes."""
         longest = f"greatest({', '.join(f'node.high.{axis} - node.low.{axis}' for axis in AXES)})"
         slabs = (f"string(floor((target.{axis} - node.low.{axis}) / {longest} * {SPACE_PARTS}))" for axis in AXES)
         by_range = (
-            f"""WHEN split = '{name}' THEN string(floor(
+            f"""WHEN '{name}' THEN string(floor(
                 double(target.{name}::decimal(20) - node.low.{name})
                 / double(node.high.{name}::decimal(20) - node.low.{name}) * {RANGE_PARTS}))"""
             for name in self.ranges
         )
-        return f"""CASE WHEN node.size <= {LEAF_SIZE} THEN string(target.id) {" ".join(by_range)}
-                        ELSE concat_ws(',', {", ".join(slabs)}) END"""
+        return F.expr(f"concat(parent, '=', CASE split {' '.join(by_range)} ELSE concat_ws(',', {', '.join(slabs)}) END)")

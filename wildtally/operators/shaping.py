@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.operators.checkpoints import Measured
+from wildtally.operators.checkpoints import Measured, measure
 from wildtally.operators.joins import join_lookup
 from wildtally.schema import NUMBER_COLUMNS
 from wildtally.session import TASK_ROWS
@@ -47,9 +47,19 @@ def spread_groups(table: Measured, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, table.count), *keys) if keys else rows.coalesce(1)
 
 
-def collect_bounded(rows: DataFrame, most: int, what: str) -> list[Row]:
-    """Fetch a table that is small by its nature, and refuse it if it has more than ``most`` rows."""
-    fetched = rows.limit(most + 1).collect()
+def cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``part``, which rises with ``order`` and cuts even one huge key into task-sized pieces.
+
+    The cuts come from a sample, so checkpoint the result before using it twice.
+    """
+    saved = measure(rows)
+    ranges = saved.rows.repartitionByRange(task_count(rows.sparkSession, saved.count), *order)
+    return ranges.withColumn("part", F.spark_partition_id())
+
+
+def fetch_names(names: DataFrame, most: int) -> list[str]:
+    """The sorted, distinct values of a short one-column list. Raises ``ValueError`` beyond ``most`` rows."""
+    fetched = names.limit(most + 1).collect()
     if len(fetched) > most:
-        raise ValueError(f"Expected at most {most:,} {what}")
-    return fetched
+        raise ValueError(f"Expected a list of at most {most:,} names")
+    return sorted({name for (name,) in fetched if name is not None})

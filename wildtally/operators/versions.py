@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildtally.operators.checkpoints import checkpoint, measure
-from wildtally.operators.shaping import task_count
+from wildtally.operators.checkpoints import checkpoint
+from wildtally.operators.shaping import cut_into_ranges
 
 
 def state_versions(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -18,12 +18,10 @@ def state_versions(events: DataFrame, key: str, order: Sequence[str]) -> DataFra
     The events are cut into ranges of equal size. Changes are found inside each range, and a one-row summary
     per key and range carries the numbering and the end dates across the cuts.
     """
-    saved = measure(events)
-    tasks = task_count(events.sparkSession, saved.count)
-    ranges = saved.rows.repartitionByRange(tasks, key, *order).withColumn("part", F.spark_partition_id())
     in_part = Window.partitionBy(key, "part").orderBy(*order)
     runs = checkpoint(
-        ranges.withColumn("state_before", F.lag("state").over(in_part))
+        cut_into_ranges(events, [key, *order])
+        .withColumn("state_before", F.lag("state").over(in_part))
         .where("NOT state <=> state_before")
         .select(
             key,

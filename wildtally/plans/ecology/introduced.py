@@ -9,7 +9,7 @@ from wildtally.functions.dates import MICROS_PER_DAY, dated, in_years
 from wildtally.functions.geo import grid_cell, is_located, shifted_cells
 from wildtally.operators.checkpoints import checkpoint
 from wildtally.operators.joins import keep_listed
-from wildtally.operators.proximity import BY_SPACE, NeighbourGrid, NeighbourSearch, distance_sql, point_struct
+from wildtally.operators.proximity import BY_SPACE, NeighbourGrid, NeighbourSearch, distance_sql
 from wildtally.sources.tables import Lookups, read_table
 
 
@@ -26,9 +26,9 @@ class _NearestBefore(NeighbourSearch):
     """
 
     ranges = ("id", "time")
+    witnesses = ("min_by(target, target.time)", "max_by(target, target.time)", "min_by(target, target.id)")
 
     def __init__(self, within_m: int, period_micros: int):
-        super().__init__(within_m + 0.5)
         self._within_m = within_m
         self._since = f"probe.time - {period_micros}L"
 
@@ -39,14 +39,13 @@ class _NearestBefore(NeighbourSearch):
 
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
         in_time = pairs.where(f"target.time >= {self._since} AND target.time <= probe.time")
-        return in_time.selectExpr("probe.id AS record_id", f"{self._candidate('target', 'distance_m')} AS candidate")
+        return in_time.selectExpr("probe.id AS asker", f"{self._candidate('target', 'distance_m')} AS candidate")
 
-    def from_nodes(self, meetings: DataFrame) -> DataFrame:
-        witnesses = (f"node.witnesses[{place}]" for place in range(2 * len(self.ranges)))
+    def judge(self, meetings: DataFrame) -> DataFrame:
+        witnesses = (f"node.witnesses[{place}]" for place in range(len(self.witnesses)))
         candidates = (self._candidate(witness, distance_sql("probe", witness)) for witness in witnesses)
         split = f"""CASE
-            WHEN node.size = 1 OR ({_whole("nearest_m")}, node.low.id) >= (best.metres, best.id) AND best IS NOT NULL
-                THEN NULL
+            WHEN best IS NOT NULL AND ({_whole("nearest_m")}, node.low.id) >= (best.metres, best.id) THEN NULL
             WHEN {_whole("farthest_m")} > {_whole("nearest_m")} THEN '{BY_SPACE}'
             WHEN node.low.time < {self._since} OR node.high.time > probe.time THEN 'time'
             ELSE 'id' END"""
@@ -55,11 +54,12 @@ class _NearestBefore(NeighbourSearch):
             .withColumn("candidate", F.expr(f"least({', '.join(candidates)})"))
             .withColumn("node", F.col("node").dropFields("witnesses"))
             .withColumn("best", F.min("candidate").over(Window.partitionBy("probe.id")))
-            .selectExpr(
-                "probe",
-                "path",
-                "if(candidate = best, struct(probe.id AS record_id, candidate), NULL) AS finding",
-                f"{split} AS split",
+            .withColumns(
+                {
+                    "verdict": F.expr("if(candidate = best, struct(probe.id AS asker, candidate), NULL)"),
+                    "split": F.expr(split),
+                    "probe": F.col("probe").withField("reach", F.expr("least(probe.reach, best.metres + 0.5D)")),
+                }
             )
         )
 
@@ -79,11 +79,13 @@ def nearest_introduced_sighting(
 
     own_period = f"(time - pmod(time, {period}L)) DIV {period}L"
     at_risk = checkpoint(points(threatened))
-    grid, point = NeighbourGrid(within_m + 0.5, ["period"]), point_struct("record_id AS id", "time", "species")
-    visits = grid.visits(at_risk.selectExpr("*", f"explode(array({own_period} - 1, {own_period})) AS period"), point)
-    members = grid.members(points(introduced).selectExpr("*", f"{own_period} AS period"), point)
+    probes = at_risk.selectExpr("*", f"explode(array({own_period} - 1, {own_period})) AS period")
+    targets = points(introduced).selectExpr("*", f"{own_period} AS period")
+    grid = NeighbourGrid(within_m + 0.5, ["period"])
+    visits = grid.visits(probes, "record_id AS id", "time")
+    members = grid.members(targets, "record_id AS id", "time", "species")
     candidates = _NearestBefore(within_m, period).run(visits, members, grid.on)
-    nearest = candidates.groupBy("record_id").agg(F.min("candidate").alias("nearest"))
+    nearest = candidates.groupBy(F.col("asker").alias("record_id")).agg(F.min("candidate").alias("nearest"))
     return at_risk.join(nearest, "record_id", "left").selectExpr(
         "record_id",
         "species",

@@ -18,7 +18,7 @@ from wildtally import files
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.operators.checkpoints import measure
-from wildtally.operators.shaping import collect_bounded
+from wildtally.operators.shaping import fetch_names
 from wildtally.plans.models.sites import describe_sites
 from wildtally.rules import MAX_WATCH_LIST
 from wildtally.session import Limit, run_together
@@ -40,7 +40,7 @@ _SCORE_SCHEMA = "locality string, species string, recorded boolean, probability
 def species_distribution_model(sightings: DataFrame, watch_list: DataFrame, model_dir: str) -> DataFrame:
     """Fit and save the models, then score each locality with saved ones that were not trained on it."""
     spark = sightings.sparkSession
-    watched = [name for (name,) in collect_bounded(watch_list, MAX_WATCH_LIST, "watch-list species")]
+    watched = fetch_names(watch_list, MAX_WATCH_LIST)
     located = sightings.where(is_located()).withColumn("species", F.when(F.col("species").isin(watched), F.col("species")))
     sites = describe_sites(with_event_time(located))
     species, scaling = run_together(

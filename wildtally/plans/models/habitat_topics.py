@@ -1,34 +1,37 @@
 """Habitat themes learned from free-text notes, and the theme of each species.
 
-Single notes are a few words long, too short for a topic model. So all notes on one species are pooled into
-one document, and MLlib's latent Dirichlet allocation finds the groups of words that species share.
+Single notes are a few words long, so all notes on one species are pooled. Spark measures how the words'
+shares correlate across species, which takes one pass and gives a matrix no larger than the vocabulary
+squared. A non-negative factorisation of that matrix yields the themes: groups of words that go together.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
 from wildtally.functions.text import words
 from wildtally.operators.checkpoints import checkpoint, measure
-from wildtally.operators.clustering import SEED, in_fixed_order, sparse_vector
+from wildtally.operators.clustering import SEED, sparse_vector
 from wildtally.plans.models.sites import commonest_words, word_list
 from wildtally.sinks.tables import write_table
 from wildtally.sources.tables import read_table, small_table
 
-VOCABULARY_SIZE = 2_000
+VOCABULARY_SIZE = 1_000
 WORDS_PER_LABEL = 6
+RESTARTS = 8
+FACTORISATION_STEPS = 200
 # Joining words that say nothing about a habitat.
 STOP_WORDS = ("after", "along", "and", "beside", "from", "near", "the", "under", "with")
 
-_THEME_SCHEMA = "topic_no int, topic_words string"
-_TAG_SCHEMA = "species string, words_read bigint, topic_no int, topic_words string, topic_share double"
 
+def habitat_text_topics(sightings: DataFrame, topics: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Each described species with its main theme, and each word's weight in each theme.
 
-def habitat_text_topics(sightings: DataFrame, topics: int = 8, steps: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Each described species with its main theme and that theme's share of its notes, and the themes."""
-    spark = sightings.sparkSession
+    ``topic_share`` is the main theme's part of all the theme weight in the species' notes. A species whose
+    words belong to no theme has a null ``topic_no``.
+    """
     uses = checkpoint(
         sightings.where("species IS NOT NULL AND habitat IS NOT NULL")
         .groupBy("species", "habitat")
@@ -38,33 +41,52 @@ def habitat_text_topics(sightings: DataFrame, topics: int = 8, steps: int = 20)
         .agg(F.sum("count").alias("uses"))
     )
     vocabulary = commonest_words(uses, VOCABULARY_SIZE)
-    if not vocabulary:
-        return small_table(spark, [], _TAG_SCHEMA), small_table(spark, [], _THEME_SCHEMA)
+    weights = _factorise(_word_correlations(uses, vocabulary), topics)
+    themes = small_table(
+        sightings.sparkSession, list(zip(vocabulary, weights.tolist(), strict=True)), "word string, weights array<double>"
+    )
+    labels = [
+        ", ".join(vocabulary[word] for word in np.argsort(-theme, kind="stable")[:WORDS_PER_LABEL] if theme[word])
+        for theme in weights.T
+    ]
+
+    evidence = [f"round(sum(uses * weights[{topic}]), 3)" for topic in range(topics)]
+    strongest = f"nullif(array_max(array({', '.join(evidence)})), 0)"
+    tags = (
+        uses.join(F.broadcast(themes), "word", "left")
+        .groupBy("species")
+        .agg(
+            F.sum("uses").alias("words_read"),
+            F.expr(f"int(array_position(array({', '.join(evidence)}), {strongest})) - 1 AS topic_no"),
+            F.expr(f"try_divide({strongest}, {' + '.join(evidence)}) AS topic_share"),
+        )
+        .withColumn("topic_words", F.get(F.lit(labels), F.col("topic_no")))
+    )
+    return tags, themes.selectExpr("word", "posexplode(weights) AS (topic_no, weight)").where("weight > 0")
 
-    documents = measure(
+
+def _word_correlations(uses: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The positive correlations, across species, of the square roots of the words' shares."""
+    bags = measure(
         uses.withColumn("word_no", F.array_position(word_list(vocabulary), F.col("word")) - 1)
         .where("word_no >= 0")
         .groupBy("species")
-        # The square root keeps the most recorded species from deciding the themes on their own.
-        .agg(F.sum("uses").alias("words_read"), F.expr("sort_array(collect_list(struct(word_no, sqrt(uses) AS weight))) AS bag"))
-        .select("species", "words_read", sparse_vector(len(vocabulary), "bag.word_no", "bag.weight").alias("features"))
+        .agg(F.sum("uses").alias("total"), F.expr("sort_array(collect_list(struct(word_no, uses))) AS bag"))
     )
-    corpus = in_fixed_order(documents.rows, "species", documents.count)
-    model = LDA(k=topics, maxIter=steps, seed=SEED, subsamplingRate=1.0, learningOffset=0.1).fit(corpus)
+    if bags.count < 2:
+        return np.ones((len(vocabulary), len(vocabulary)))
+    shares = sparse_vector(len(vocabulary), "bag.word_no", "transform(bag.uses, uses -> sqrt(uses / total))")
+    correlations = Correlation.corr(bags.rows.select(shares.alias("shares")), "shares").first()[0].toArray()
+    return np.maximum(np.nan_to_num(correlations).round(6), 0)
 
-    labels = [
-        (theme.topic, ", ".join(vocabulary[word_no] for word_no in theme.termIndices))
-        for theme in model.describeTopics(WORDS_PER_LABEL).collect()
-    ]
-    themes = small_table(spark, labels, _THEME_SCHEMA)
-    tags = (
-        model.transform(corpus)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic_no", F.expr("int(array_position(shares, array_max(shares))) - 1"))
-        .join(themes, "topic_no", "left")
-        .selectExpr("species", "words_read", "topic_no", "topic_words", "round(array_max(shares), 6) AS topic_share")
-    )
-    return tags, themes
+
+def _factorise(affinity: np.ndarray, topics: int) -> np.ndarray:
+    """Word-by-theme weights whose product with themselves is nearest to ``affinity``, largest theme first."""
+    attempts = np.random.default_rng(SEED).uniform(0.01, 0.5, (RESTARTS, len(affinity), topics))
+    for _ in range(FACTORISATION_STEPS):
+        attempts *= 0.5 + 0.5 * (affinity @ attempts) / (attempts @ (attempts.mT @ attempts) + 1e-12)
+    best = min(attempts, key=lambda weights: np.linalg.norm(affinity - weights @ weights.T))
+    return best[:, np.argsort(-best.sum(axis=0), kind="stable")].round(3)
 
 
 def run_habitat_text_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from wildtally.functions.dates import dated
 from wildtally.functions.geo import is_located
 from wildtally.operators.checkpoints import checkpoint
 from wildtally.operators.joins import join_lookup
-from wildtally.operators.proximity import BY_SPACE, NeighbourGrid, NeighbourSearch, point_struct
+from wildtally.operators.proximity import BY_SPACE, NeighbourGrid, NeighbourSearch
+from wildtally.operators.running_counts import count_earlier
 from wildtally.sources.tables import read_table
 
 _MOMENT = ["species", "seen_at"]
@@ -16,25 +17,40 @@ _MOMENT = ["species", "seen_at"]
 class _EarlierMatches(NeighbourSearch):
     """Counts each probe's neighbours that have a smaller id and another source.
 
-    A node that lies wholly within the radius and wholly before the probe is counted in one step.
+    A crowd that lies wholly within reach is not opened. Running counts along its ids say how many members
+    precede the probe, and how many of those are from the probe's own source.
     """
 
-    kept_apart = "source"
-
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
-        return pairs.where("target.id < probe.id AND target.source != probe.source").selectExpr(
-            "probe.id AS record_id", "target.source", "target.id AS first_id", "1L AS matches"
+        return (
+            pairs.where("target.id < probe.id AND target.source != probe.source")
+            .groupBy(F.col("probe.id").alias("record_id"), "target.source")
+            .agg(F.min("target.id").alias("first_id"), F.count("*").alias("matches"))
         )
 
-    def from_nodes(self, meetings: DataFrame) -> DataFrame:
-        split = f"CASE WHEN farthest_m > {self.radius_m}D THEN '{BY_SPACE}' WHEN node.high.id > probe.id THEN 'id' END"
-        finding = "struct(probe.id AS record_id, source, first_id, matches)"
-        return (
-            meetings.withColumns({"source": F.expr("node.witnesses[0].source"), "split": F.expr(split)})
-            .where("node.low.id < probe.id AND source != probe.source")
-            .groupBy("probe", "source", "split", F.expr("if(split IS NULL, NULL, path) AS path"))
-            .agg(F.min("node.low.id").alias("first_id"), F.sum("node.size").alias("matches"))
-            .withColumn("finding", F.expr(f"if(split IS NULL, {finding}, NULL)"))
+    def judge(self, meetings: DataFrame) -> DataFrame:
+        whole_crowd = "farthest_m <= probe.reach AND NOT node.is_small"
+        return meetings.where("node.low.id < probe.id").selectExpr(
+            "*", f"nullif({whole_crowd}, false) AS verdict", f"if({whole_crowd}, NULL, '{BY_SPACE}') AS split"
+        )
+
+    def from_verdicts(self, verdicts: DataFrame, members: DataFrame) -> DataFrame:
+        crowds = members.selectExpr("path", "target.id", "target.source", "true AS is_member")
+        askers = verdicts.selectExpr("path", "probe.id", "probe.source", "false")
+        # The original is the crowd's first record or, if that is from the probe's source, the next source's first.
+        leaders = (
+            crowds.groupBy("path", "source")
+            .agg(F.min("id").alias("first_id"))
+            .withColumn("place", F.expr("row_number() OVER (PARTITION BY path ORDER BY first_id)"))
+            .where("place <= 2")
+            .groupBy("path")
+            .agg(F.expr("min(struct(first_id, source)) AS leader"), F.expr("max(struct(first_id, source)) AS next"))
+        )
+        counted = count_earlier(crowds.union(askers), "path", "id", kind="source", counted="is_member")
+        return join_lookup(counted.where("NOT is_member AND earlier > earlier_of_kind"), leaders, ["path"]).selectExpr(
+            "id AS record_id",
+            "inline(array(if(leader.source = source, next, leader)))",
+            "earlier - earlier_of_kind AS matches",
         )
 
 
@@ -52,10 +68,10 @@ def cross_source_duplicates(sightings: DataFrame, within_m: float = 100) -> Data
         .where("shared")
     )
     suspects = checkpoint(join_lookup(points, shared_moments, _MOMENT, "left_semi"))
-    grid, point = NeighbourGrid(within_m, _MOMENT), point_struct("record_id AS id", "data_resource_name AS source")
+    grid, point = NeighbourGrid(within_m, _MOMENT), ("record_id AS id", "data_resource_name AS source")
     return (
-        _EarlierMatches(within_m)
-        .run(grid.visits(suspects, point), grid.members(suspects, point), grid.on)
+        _EarlierMatches()
+        .run(grid.visits(suspects, *point), grid.members(suspects, *point), grid.on)
         .groupBy("record_id")
         .agg(
             F.min("first_id").alias("original_id"),

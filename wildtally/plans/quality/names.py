@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildtally.functions.aggregates import first_present, most_frequent, total
-from wildtally.functions.columns import evaluate_once
+from wildtally.functions.columns import evaluate_once, fingerprint
 from wildtally.functions.text import blank_qualifiers, clean_name, delete_qualifiers
 from wildtally.operators.checkpoints import checkpoint, measure
 from wildtally.operators.components import connected_components
@@ -73,8 +73,8 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
         "left(spelling, int(gap DIV 2)) AS head",
         "substr(spelling, int((gap + 1) DIV 2) + 1) AS tail",
     )
-    patterns = gapped.selectExpr("spelling AS a", "xxhash64(head, tail) AS high", "xxhash64(1, tail, head) AS low")
-    first = F.min("a").over(Window.partitionBy("high", "low"))
+    patterns = gapped.select(F.col("spelling").alias("a"), *fingerprint("head", "tail"))
+    first = F.min("a").over(Window.partitionBy("hash_high", "hash_low"))
     return patterns.select("a", first.alias("b")).where("a != b")
 
 

@@ -14,7 +14,7 @@ from wildtally.functions.columns import evaluate_once, look_up, or_else
 from wildtally.functions.dates import date_from_parts, with_event_time
 from wildtally.functions.labels import class_label, is_exotic_mammal
 from wildtally.functions.text import blank_qualifiers, delete_qualifiers
-from wildtally.operators.checkpoints import checkpoint
+from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import flag_listed, keep_listed
 from wildtally.operators.shaping import add_absent
 from wildtally.rules import CLASS_DESCRIPTIONS, EXOTIC_MAMMAL_ORDERS
@@ -25,29 +25,31 @@ UNDESCRIBED_ORDER = "Other Species"
 
 def order_summary(sightings: DataFrame) -> DataFrame:
     """Per order and class: raw names, named sightings, their percentage, and the order's usual common name."""
-    spellings = checkpoint(
+    # Scientific names are tallied per order and class, common names per order. Stacked, they share the work.
+    stacked = "stack(2, false, taxon_class, scientific_name, true, NULL, vernacular_name)"
+    tallies = measure(
         sightings.where("taxon_order IS NOT NULL")
         .groupBy("taxon_order", "taxon_class", "scientific_name", "vernacular_name")
-        .agg(F.count("*").alias("sightings"))
-    )
-    classified = spellings.where("taxon_class IS NOT NULL")
-    named_sightings = total("sightings", where="scientific_name IS NOT NULL")
-    orders = classified.groupBy("taxon_order", "taxon_class").agg(
-        F.count_distinct("scientific_name").alias("total_species"),
-        named_sightings.alias("total_observations"),
-    )
-    descriptions = (
-        spellings.groupBy("taxon_order", "vernacular_name")
-        .agg(F.sum("sightings").alias("sightings"))
-        .groupBy("taxon_order")
-        .agg(most_frequent("vernacular_name", "sightings").alias("usual_name"))
-    )
-    percent = F.try_divide("total_observations", classified.agg(named_sightings).scalar()) * 100
-    return orders.join(descriptions, "taxon_order", "left").select(
-        *orders.columns,
-        (F.rint(percent * 10) / 10).alias("proportion"),
-        or_else("usual_name", UNDESCRIBED_ORDER).alias("order_description"),
+        .count()
+        .selectExpr("taxon_order", "count", f"{stacked} AS (is_common, taxon_class, name)")
+        .groupBy("taxon_order", "is_common", "taxon_class", "name")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("taxon_order", "is_common", "taxon_class")
+        .agg(
+            F.count("name").alias("total_species"),
+            total("count", where="name IS NOT NULL").alias("total_observations"),
+            most_frequent("if(is_common, name, NULL)", "count").alias("usual_name"),
+        ),
+        classified=total("total_observations", where="taxon_class IS NOT NULL"),
     )
+    return tallies.rows.selectExpr(
+        "taxon_order",
+        "taxon_class",
+        "total_species",
+        "total_observations",
+        f"rint(try_divide(total_observations, {tallies.figures['classified']}) * 100 * 10) / 10 AS proportion",
+        f"coalesce(max(usual_name) OVER (PARTITION BY taxon_order), '{UNDESCRIBED_ORDER}') AS order_description",
+    ).where("taxon_class IS NOT NULL")
 
 
 def class_counts(

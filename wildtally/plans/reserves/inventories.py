@@ -101,7 +101,7 @@ def reserve_bird_guilds(sightings: DataFrame, reserves: DataFrame, traits: DataF
         "primary_diet",
         "if(average_mass_g > 0 AND NOT isnan(average_mass_g), average_mass_g, NULL) AS mass_g",
     )
-    cavity_nesters = nests.where("nest_type_cv = 1").select("latin_name").distinct()
+    cavity_nesters = nests.where("nest_type_cv = 1").select("latin_name")
     birds = (
         inside_reserves(sightings.where(f"taxon_class = '{BIRDS}' AND species IS NOT NULL"), reserves)
         .groupBy("reserve_id", "species")

@@ -13,7 +13,7 @@ from wildtally.functions.text import clean_name
 from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import flag_listed, keep_listed
 from wildtally.operators.set_cover import greedy_cover
-from wildtally.operators.shaping import collect_bounded
+from wildtally.operators.shaping import fetch_names
 from wildtally.plans.reserves.boundaries import inside_reserves
 from wildtally.rules import MAX_WATCH_LIST, RELEASE_DAY
 from wildtally.sources.tables import Lookups, read_tables, small_table
@@ -44,7 +44,7 @@ def reserve_watch_list_gaps(
     sightings: DataFrame, reserves: DataFrame, watch_list: DataFrame, as_of: date
 ) -> DataFrame:
     """A checklist for every reserve: whether each watch-list species is recent, lapsed, undated or never seen."""
-    names = [name for (name,) in collect_bounded(watch_list, MAX_WATCH_LIST, "watch-list species")]
+    names = fetch_names(watch_list, MAX_WATCH_LIST)
     checklists = reserves.select("reserve_id", F.explode(F.lit(names).cast("array<string>")).alias("species"))
     seen = (
         with_event_time(inside_reserves(sightings.where(F.col("species").isin(names)), reserves))

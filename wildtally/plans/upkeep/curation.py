@@ -1,13 +1,14 @@
 """Validating and standardising all sightings once, for the jobs that come after."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
+from wildtally.functions.columns import fingerprint
 from wildtally.functions.dates import date_from_parts, utc_day, utc_midnight, with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.functions.text import clean_name
-from wildtally.schema import NUMBER_COLUMNS, SIGHTING_COLUMNS
+from wildtally.schema import SIGHTING_COLUMNS
 from wildtally.session import run_together
 from wildtally.sinks.tables import store
 from wildtally.sources.tables import read_table
@@ -20,7 +21,7 @@ def judge_occurrences(sightings: DataFrame) -> DataFrame:
     and ``ok``. Originals are found by an aggregate and joined back on the unique record id, so that any
     number of copies of one record stays spread out.
     """
-    originals = sightings.groupBy(_digest()).agg(F.min("record_id").alias("record_id"))
+    originals = sightings.groupBy(*fingerprint(*SIGHTING_COLUMNS)).agg(F.min("record_id").alias("record_id"))
     flagged = sightings.join(originals.selectExpr("record_id", "true AS original"), "record_id", "left")
     verdict = (
         F.when(F.isnull("original"), "repeat")
@@ -42,13 +43,6 @@ def judge_occurrences(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _digest() -> Column:
-    """SHA-256 of the sighting columns, so that 32 bytes are shuffled in place of the whole record."""
-    # Adding zero turns -0.0 into 0.0, which it equals.
-    values = (f"{name} + 0D AS {name}" if name in NUMBER_COLUMNS else name for name in SIGHTING_COLUMNS)
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
-
-
 def curate_occurrences(sightings: DataFrame, output_dir: str) -> DataFrame:
     """Replace the clean table, stored by event year, and the quarantine. Returns the rows of both.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wildtally import files
 from wildtally.operators.checkpoints import Measured
-from wildtally.session import run_together
+from wildtally.session import run_together, temporary_settings
 
 BYTES_PER_WRITER = 128 << 20
 REMOVED = "_removed"
@@ -37,7 +37,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and continue from the written rows."""
     write_table(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read(rows.sparkSession, rows.schema, path).select(*rows.columns)
 
 
 def store_with_quarantine(
@@ -48,6 +48,13 @@ def store_with_quarantine(
     return run_together(accepted.sparkSession, writes)[0]
 
 
+def _read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    # Left to itself, Spark starts a task for every partition folder just to list it.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with temporary_settings(spark, listing_tasks):
+        return spark.read.schema(schema).parquet(*paths)
+
+
 def _number(folder: str) -> int:
     return int(folder.split("-")[0])
 
@@ -95,7 +102,7 @@ class BatchLog:
         if not folders:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
         schema = StructType.fromJson(self.receipt(folders[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return _read(self.spark, schema, *(f"{self.path}/{name}" for name in folders))
 
 
 class KeyedTable:

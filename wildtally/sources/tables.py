@@ -85,9 +85,8 @@ class Lookups:
         return small_table(self.spark, _BUILT_IN_ROWS[name], TABLE_SCHEMAS[name])
 
     def listed(self, list_name: str) -> DataFrame:
-        """The distinct names on one species list, as a one-column table."""
-        entries = self.table("species_lists").where(F.col("list_name") == list_name)
-        return entries.select("taxon_name").distinct()
+        """The names on one species list, as a one-column table. A name may be there twice."""
+        return self.table("species_lists").where(F.col("list_name") == list_name).select("taxon_name")
 
     def statuses(self) -> DataFrame:
         """``scientific_name``, ``aus_status`` and ``nsw_status`` of each threatened species."""
