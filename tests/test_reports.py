@@ -16,7 +16,7 @@ from wildtally.plans.reports.timeline import species_timeline
 from wildtally.schema import MissingColumnsError
 from wildtally.session import temporary_settings
 from wildtally.sinks.csv_files import SINGLE_FILE_BYTES
-from wildtally.sources.sightings import read_sighting_csv
+from wildtally.sources.sightings import read_sighting_csv, read_sightings
 from wildtally.sources.tables import Lookups, read_table
 from wildtally.sources.workbooks import TRAIT_SHEET
 
@@ -132,6 +132,12 @@ def test_csv_encodings(encoding, prefix, text, spark, tmp_path):
     assert len(read.columns) == 2
 
 
+def test_dates_in_a_declared_format_become_iso_8601(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("eventDate\n5/10/2025 02:30\n18/07/2019\n2020-01-02\n30/02/2019\n")
+    dates = read_sightings(spark, str(tmp_path), date_format="d/M/yyyy[ HH:mm]").select("event_date")
+    assert rows_of(dates) == [("2025-10-05T02:30:00Z",), ("2019-07-18T00:00:00Z",), ("2020-01-02",), ("30/02/2019",)]
+
+
 def test_shares_go_to_the_even_tenth(spark):
     rows = [{"taxon_order": order, "taxon_class": "C", "scientific_name": "N"} for order in "a" + "b" * 15]
     assert sorted(rows_of(order_summary(sightings_of(spark, rows)).select("proportion"))) == [(6.2,), (93.8,)]

@@ -18,6 +18,7 @@ from wildtally.plans.reports.suite import report_suite
 from wildtally.schema import MissingColumnsError
 from wildtally.session import build_session
 from wildtally.sinks.tables import store
+from wildtally.sources.sightings import read_sightings
 from wildtally.sources.tables import Lookups
 from wildtally.streaming.exports import ExportIngestStream
 
@@ -39,6 +40,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     report = commands.add_parser("report", help="make one standard report from sighting CSV or Parquet")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--workbook", help="an XLSX file with the bird traits and nests")
+    report.add_argument("--date-format", help="a pattern such as d/M/yyyy, for dates that are not ISO 8601")
     suite = commands.add_parser("suite", help="make all standard reports from a folder of CSV downloads")
     load = commands.add_parser("load", help="load a folder of raw files into a table")
     load.add_argument("name", choices=LOADERS)
@@ -68,7 +70,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             lookups = Lookups(spark, options.lookups)
             if options.workbook:
                 lookups = with_workbook(lookups, options.workbook)
-            publish_report(spark, options.name, options.input, options.output, lookups, options.as_of, options.encoding)
+            encoding = options.encoding or REPORTS[options.name].encoding
+            sightings = read_sightings(spark, options.input, encoding, options.date_format)
+            publish_report(spark, options.name, sightings, options.output, lookups, options.as_of)
         case "suite":
             lookups, as_of = Lookups(spark, options.lookups), options.as_of or today()
             report_suite(spark, options.input, options.output, as_of, lookups, options.encoding or "utf-8").show()

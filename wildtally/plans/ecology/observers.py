@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.functions.aggregates import total
+from wildtally.functions.columns import evaluate_once
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.text import observer_names
-from wildtally.operators.checkpoints import checkpoint, measure
-from wildtally.operators.joins import join_lookup
+from wildtally.operators.checkpoints import Measured, checkpoint, measure
+from wildtally.operators.joins import join_lookup, join_sized
 from wildtally.sources.tables import read_table
 
 _TALLIES = {"species": "species_count", "locality": "locality_count", "day": "field_days"}
@@ -16,17 +17,21 @@ _TALLIES = {"species": "species_count", "locality": "locality_count", "day": "fi
 def observer_effort(sightings: DataFrame) -> DataFrame:
     """Each observer's sightings, species, localities, companions and days in the field.
 
-    A team is one spelling of ``recorded_by``. Teams are split into names once, not once per sighting.
+    ``recorded_by`` is split into names once per spelling, not once per sighting.
     """
-    credited = sightings.where("recorded_by IS NOT NULL").withColumn("team", F.expr("unhex(md5(recorded_by))"))
-    teams = credited.select("team", "recorded_by").distinct().withColumn("names", observer_names("recorded_by"))
-    members = measure(teams.selectExpr("team", "size(names) AS team_size", "explode(names) AS observer"))
-
+    credited = sightings.where("recorded_by IS NOT NULL").withColumn("spelling", F.unhex(F.md5("recorded_by")))
+    members = measure(
+        credited.select("spelling", "recorded_by")
+        .distinct()
+        .withColumn("names", evaluate_once(F.array_sort(observer_names("recorded_by"))))
+        .selectExpr("spelling", "names", "unhex(md5(array_join(names, '|'))) AS team", "size(names) AS team_size")
+        .selectExpr("spelling", "team", "team_size", "explode(names) AS observer")
+    )
     # Stacking the three things to count lets one pair of aggregates count the distinct values of all.
-    values = with_event_time(credited).selectExpr("team", "species", "locality", "string(seen_on) AS day")
+    values = with_event_time(credited).selectExpr("spelling", "species", "locality", "string(seen_on) AS day")
     day = "if(kind = 'day', date(value), NULL)"
     effort = (
-        join_lookup(values, members, ["team"])
+        join_lookup(values, members, ["spelling"])
         .unpivot("observer", list(_TALLIES), "kind", "value")
         .groupBy("observer", "kind", "value")
         .count()
@@ -38,25 +43,28 @@ def observer_effort(sightings: DataFrame) -> DataFrame:
             F.expr(f"max({day}) AS last_date"),
         )
     )
-    return effort.join(_companions(members.rows), "observer").select(
-        "observer", "sightings", "species_count", "locality_count", "companions", "field_days", "first_date", "last_date"
-    )
+    counts = ["sightings", "species_count", "locality_count", "companions", "field_days"]
+    return effort.join(_companions(members), "observer").select("observer", *counts, "first_date", "last_date")
 
 
-def _companions(members: DataFrame) -> DataFrame:
-    """How many others share a team with each observer.
+def _companions(members: Measured) -> DataFrame:
+    """How many others share a team, a distinct set of names, with each observer.
 
     An observer's largest team is counted by its size, so a crowd is not paired up with itself. Only the
     members of their smaller teams are listed, to see who is not in the largest.
     """
+
+    def join(rows: DataFrame, part_of_members: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+        return join_sized(rows, part_of_members, members.size_bytes, on, how)
+
+    teams = checkpoint(members.rows.drop("spelling").distinct())
     largest = checkpoint(
-        members.groupBy("observer").agg(F.expr("max(struct(team_size, team)) AS main")).select("observer", "main.*")
+        teams.groupBy("observer").agg(F.expr("max(struct(team_size, team)) AS main")).select("observer", "main.*")
     )
-    mates = members.selectExpr("team", "observer AS mate")
-    smaller = members.selectExpr("observer", "team AS smaller").join(largest, "observer").where("smaller != team")
+    smaller = join(teams.selectExpr("observer", "team AS smaller"), largest, "observer").where("smaller != team")
+    mates = join(smaller, teams.selectExpr("team AS smaller", "observer AS mate"), "smaller")
     further = (
-        smaller.join(mates.withColumnRenamed("team", "smaller"), "smaller")
-        .join(mates, ["team", "mate"], "left_anti")
+        join(mates, teams.selectExpr("team", "observer AS mate"), "team", "mate", how="left_anti")
         .groupBy("observer")
         .agg(F.count_distinct("mate").alias("further"))
     )

@@ -27,7 +27,7 @@ from wildtally.rules import RELEASE_DAY
 from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
 from wildtally.sinks.csv_files import write_csv_per_source
 from wildtally.sources.exports import accepted_records, header_has, scan_exports
-from wildtally.sources.folders import read_archive, read_folder, restored_archive
+from wildtally.sources.folders import read_folder, restored_archive, spread_archive
 from wildtally.sources.tables import Lookups
 
 
@@ -107,4 +107,4 @@ def run_species_timeline_from_exports(spark: SparkSession, data_dir: str, output
 
 def run_risk_flags_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensitive and shelter-using species in every archived download."""
-    return risk_flags_from_exports(read_archive(spark, data_dir, "occurrence_exports"))
+    return risk_flags_from_exports(spread_archive(spark, data_dir, "occurrence_exports"))

@@ -10,7 +10,7 @@ from wildtally.operators.areas import AreaIndex
 from wildtally.operators.checkpoints import checkpoint
 from wildtally.sinks.tables import store, store_with_quarantine
 from wildtally.sources.boundaries import scan_polygons
-from wildtally.sources.folders import read_archive, read_folder, restored_archive
+from wildtally.sources.folders import read_folder, restored_archive, spread_archive
 from wildtally.sources.tables import read_table
 
 AREA_KEY = ["file_id", "placemark_no"]
@@ -77,5 +77,5 @@ def run_ingest_boundary_files(spark: SparkSession, data_dir: str, output_dir: st
 
 def run_study_area_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the sightings into one extract per KML study area."""
-    areas = study_areas(read_archive(spark, data_dir, "boundary_files"))
+    areas = study_areas(spread_archive(spark, data_dir, "boundary_files"))
     return study_area_extracts(read_table(spark, data_dir, "occurrences"), areas, output_folder(spark, output_dir))

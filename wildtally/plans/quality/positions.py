@@ -1,13 +1,21 @@
 """Positions that are probably wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wildtally.functions.geo import great_circle_m, is_located
+from wildtally.functions.geo import GRID_CELLS_PER_DEGREE, great_circle_m, grid_cell, has_position, is_located
 from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import join_lookup
 from wildtally.operators.medians import exact_medians
 from wildtally.sources.tables import read_table
 
+# Common slips in entering a position, and the latitude and longitude that undo each.
+SLIPS = {
+    "swapped": ("longitude", "latitude"),
+    "latitude_sign": ("-latitude", "longitude"),
+    "longitude_sign": ("latitude", "-longitude"),
+}
+
 
 def coordinate_outliers(
     sightings: DataFrame, min_sightings: int = 10, times_median: float = 5, at_least_m: float = 50_000
@@ -31,6 +39,50 @@ def coordinate_outliers(
     return far.where("distance_m > limit_m").select("record_id", "species", "distance_m", "limit_m")
 
 
+def coordinate_repairs(sightings: DataFrame, near_m: float = 25_000, min_witnesses: int = 3) -> DataFrame:
+    """Corrections for positions that a typing slip has thrown far from their locality.
+
+    A locality is anchored at the grid cell that holds most of its located sightings, if that is the majority
+    and at least ``min_witnesses``. A position more than ``near_m`` from that cell's centre is reported if
+    undoing one of the usual slips brings it that near.
+    """
+    placed = sightings.where(has_position()).where("locality IS NOT NULL")
+    anchors = (
+        placed.where(is_located())
+        .groupBy("locality", *grid_cell())
+        .count()
+        .groupBy("locality")
+        .agg(
+            F.expr(f"(max_by(cell_y, count) + 0.5D) / {GRID_CELLS_PER_DEGREE} AS anchor_latitude"),
+            F.expr(f"(max_by(cell_x, count) + 0.5D) / {GRID_CELLS_PER_DEGREE} AS anchor_longitude"),
+            F.expr(f"max(count) >= {min_witnesses} AND 2 * max(count) > sum(count) AS is_settled"),
+        )
+        .where("is_settled")
+    )
+    is_near = is_located() & (great_circle_m("anchor_latitude", "anchor_longitude") <= near_m)
+    undone = ", ".join(f"'{slip}', {latitude}, {longitude}" for slip, (latitude, longitude) in SLIPS.items())
+    return (
+        join_lookup(placed, anchors, ["locality"])
+        .where(~is_near)
+        .selectExpr(
+            "record_id",
+            "locality",
+            "latitude AS given_latitude",
+            "longitude AS given_longitude",
+            f"stack({len(SLIPS)}, {undone}) AS (slip, latitude, longitude)",
+            "anchor_latitude",
+            "anchor_longitude",
+        )
+        .where(is_near)
+        .drop("anchor_latitude", "anchor_longitude")
+    )
+
+
+def run_coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose corrections for swapped coordinates and lost signs."""
+    return coordinate_repairs(read_table(spark, data_dir, "occurrences"))
+
+
 def run_coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find positions far outside a species' usual range."""
     return coordinate_outliers(read_table(spark, data_dir, "occurrences"))

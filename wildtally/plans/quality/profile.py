@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.functions.aggregates import date_span, total
-from wildtally.functions.dates import with_event_time
+from wildtally.functions.dates import FULL_ISO_8601, with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.sources.tables import read_table
 
+# The forms of date text that give no event time, and the pattern that recognises each.
+UNUSABLE_DATES = {
+    "impossible": FULL_ISO_8601,
+    "year_only": r"^\d{4}\z",
+    "month_only": r"^\d{4}-\d\d\z",
+    "slashed": r"^\d\d?/\d\d?/\d{4}\z",
+    "range": r"^\d{4}[^/]*/\d",
+}
+
 
 def occurrence_profile(sightings: DataFrame) -> DataFrame:
     """One row per source and, flagged ``is_total``, one for all sightings."""
@@ -37,6 +46,32 @@ def occurrence_profile(sightings: DataFrame) -> DataFrame:
     )
 
 
+def event_date_audit(sightings: DataFrame) -> DataFrame:
+    """Per source and form of ``event_date``: how many sightings have it, and what their date parts say.
+
+    Most reports lose every sighting that is not ``full``. ``datable_from_parts`` counts those that the year,
+    month and day columns could rescue. ``contradicted`` counts full dates more than a day from complete parts.
+    """
+    shapes = " ".join(f"WHEN event_date RLIKE r'{pattern}' THEN '{form}'" for form, pattern in UNUSABLE_DATES.items())
+    form = f"CASE WHEN seen_at IS NOT NULL THEN 'full' WHEN event_date IS NULL THEN 'missing' {shapes} ELSE 'other' END"
+    complete_parts = "event_month <= 12 AND event_day <= 31"
+    return (
+        with_event_time(sightings)
+        .withColumn("from_parts", date_from_parts())
+        .groupBy(F.expr("coalesce(data_resource_name, '') AS data_resource_name"), F.expr(form).alias("date_form"))
+        .agg(
+            F.count("*").alias("sightings"),
+            F.expr("count_if(seen_on IS NULL AND from_parts IS NOT NULL) AS datable_from_parts"),
+            F.expr(f"count_if({complete_parts} AND abs(datediff(seen_on, from_parts)) > 1) AS contradicted"),
+        )
+    )
+
+
+def run_event_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sources send dates that the reports cannot use, and how many could be rescued."""
+    return event_date_audit(read_table(spark, data_dir, "occurrences"))
+
+
 def run_occurrence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the sightings per source and overall."""
     return occurrence_profile(read_table(spark, data_dir, "occurrences"))

@@ -15,7 +15,7 @@ from wildtally.functions.dates import date_from_parts, with_event_time
 from wildtally.functions.labels import class_label, is_exotic_mammal
 from wildtally.functions.text import blank_qualifiers, delete_qualifiers
 from wildtally.operators.checkpoints import measure
-from wildtally.operators.joins import flag_listed, keep_listed
+from wildtally.operators.joins import flag_listed, join_sized, keep_listed
 from wildtally.operators.shaping import add_absent
 from wildtally.rules import CLASS_DESCRIPTIONS, EXOTIC_MAMMAL_ORDERS
 
@@ -42,14 +42,16 @@ def order_summary(sightings: DataFrame) -> DataFrame:
         ),
         classified=total("total_observations", where="taxon_class IS NOT NULL"),
     )
-    return tallies.rows.selectExpr(
+    orders = tallies.rows.where("taxon_class IS NOT NULL").drop("usual_name")
+    descriptions = tallies.rows.where("is_common").select("taxon_order", "usual_name")
+    return join_sized(orders, descriptions, tallies.size_bytes, ["taxon_order"]).selectExpr(
         "taxon_order",
         "taxon_class",
         "total_species",
         "total_observations",
         f"rint(try_divide(total_observations, {tallies.figures['classified']}) * 100 * 10) / 10 AS proportion",
-        f"coalesce(max(usual_name) OVER (PARTITION BY taxon_order), '{UNDESCRIBED_ORDER}') AS order_description",
-    ).where("taxon_class IS NOT NULL")
+        f"coalesce(usual_name, '{UNDESCRIBED_ORDER}') AS order_description",
+    )
 
 
 def class_counts(

@@ -7,7 +7,7 @@ from wildtally.operators.checkpoints import checkpoint
 from wildtally.operators.merges import UNCHANGED, latest_per_key, winning_changes
 from wildtally.schema import TRAIT_COLUMNS
 from wildtally.sinks.tables import KeyedTable
-from wildtally.sources.folders import read_archive
+from wildtally.sources.folders import spread_archive
 from wildtally.sources.tables import read_table
 from wildtally.sources.workbooks import TRAIT_SHEET, scan_sheet
 
@@ -41,5 +41,5 @@ def run_upsert_bird_traits(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the bird traits, merge the archived workbooks into them, and return one row per bird."""
     path = f"{output_folder(spark, output_dir)}/bird_traits"
     table = create_trait_table(read_table(spark, data_dir, "bird_traits"), path)
-    upsert_bird_traits(table, read_archive(spark, data_dir, "trait_workbooks"))
+    upsert_bird_traits(table, spread_archive(spark, data_dir, "trait_workbooks"))
     return table.read([*TRAIT_COLUMNS, "workbook_id", "origin"])

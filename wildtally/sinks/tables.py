@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wildtally import files
 from wildtally.operators.checkpoints import Measured
-from wildtally.session import run_together, temporary_settings
+from wildtally.session import listing_settings, run_together, temporary_settings
 
 BYTES_PER_WRITER = 128 << 20
 REMOVED = "_removed"
@@ -49,9 +49,7 @@ def store_with_quarantine(
 
 
 def _read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
-    # Left to itself, Spark starts a task for every partition folder just to list it.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with temporary_settings(spark, listing_tasks):
+    with temporary_settings(spark, listing_settings(spark)):
         return spark.read.schema(schema).parquet(*paths)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wildtally import files
 from wildtally.files import arrow_location
-from wildtally.sources.tables import read_table, small_table
+from wildtally.sources.tables import read_table, small_table, table_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ROWS_PER_BATCH = 10_000
@@ -47,6 +47,13 @@ def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
 
 
+def spread_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_archive`` for decoding, which is slow enough that a small table is worth dealing out."""
+    archive, cores = read_archive(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    is_small = files.size_bytes(spark, table_path(data_dir, table)) < cores * BYTES_PER_TASK
+    return archive.repartition(cores, "file_id") if is_small else archive
+
+
 def restore_files(raw_files: DataFrame, folder: str) -> None:
     """Write raw files to a landing folder under labelled names. Each task writes its own rows."""
     target = files.qualified(raw_files.sparkSession, folder)
@@ -132,7 +139,7 @@ def _list_files(spark: SparkSession, folder: str) -> list[arrow_fs.FileInfo]:
 
 def _empty_files(spark: SparkSession, listing: list[arrow_fs.FileInfo]) -> DataFrame:
     rows = [(entry.path, entry.mtime, 0, b"") for entry in listing if entry.size == 0]
-    return small_table(spark, rows, BINARY_FILE_SCHEMA)
+    return small_table(spark, rows, BINARY_FILE_SCHEMA).coalesce(1)
 
 
 def _identify(found: DataFrame, default_encoding: str | None) -> DataFrame:

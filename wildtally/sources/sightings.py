@@ -5,6 +5,7 @@ import codecs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildtally.functions.dates import to_iso_text
 from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
 
 # What spreadsheets and statistics tools write in a CSV field that has no value.
@@ -79,11 +80,16 @@ def read_sighting_csv(
     return typed_fields(raw.select(position.alias("record_id"), *present))
 
 
-def read_sightings(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
-    """Read a file or folder of sightings: Parquet if its files are named so, otherwise CSV."""
-    if path.rstrip("/").endswith(".parquet") or _holds_parquet(spark, path):
-        return spark.read.parquet(path)
-    return read_sighting_csv(spark, path, encoding)
+def read_sightings(spark: SparkSession, path: str, encoding: str = "utf-8", date_format: str | None = None) -> DataFrame:
+    """Read a file or folder of sightings: Parquet if its files are named so, otherwise CSV.
+
+    Event dates in ``date_format``, as a spreadsheet may have left them, are rewritten as ISO 8601.
+    """
+    is_parquet = path.rstrip("/").endswith(".parquet") or _holds_parquet(spark, path)
+    sightings = spark.read.parquet(path) if is_parquet else read_sighting_csv(spark, path, encoding)
+    if date_format and "event_date" in sightings.columns:
+        return sightings.withColumn("event_date", to_iso_text("event_date", date_format))
+    return sightings
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

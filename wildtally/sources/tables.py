@@ -1,7 +1,7 @@
 """The Parquet tables of a data folder, and the lookup tables that sightings are matched against."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,16 +70,15 @@ class Lookups:
 
     spark: SparkSession
     data_dir: str | None = None
-    supplied: tuple[tuple[str, DataFrame], ...] = ()
+    supplied: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def using(self, **tables: DataFrame) -> "Lookups":
         """A copy in which the named tables are the caller's own."""
-        return replace(self, supplied=(*self.supplied, *tables.items()))
+        return replace(self, supplied={**self.supplied, **tables})
 
     def table(self, name: str) -> DataFrame:
-        supplied = dict(self.supplied)
-        if name in supplied:
-            return supplied[name]
+        if name in self.supplied:
+            return self.supplied[name]
         if self.data_dir:
             return read_table(self.spark, self.data_dir, name)
         return small_table(self.spark, _BUILT_IN_ROWS[name], TABLE_SCHEMAS[name])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wildtally import files
-from wildtally.session import temporary_settings
+from wildtally.session import listing_settings, temporary_settings
 from wildtally.sinks.tables import BatchLog, KeyedTable
 from wildtally.sources.tables import read_table, table_path
 
@@ -45,14 +45,8 @@ class StreamingJob:
         raise NotImplementedError
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 minute"``; without one, stop when nothing is waiting.
-
-        Settings that the session has made itself take precedence over the job's own.
-        """
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": self._default_state_partitions()}
-        if files.qualified(self.spark, self.folder).startswith("file:"):
-            defaults |= _MOUNTED_FOLDER_SETTINGS
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        """Run a batch at an interval such as ``"1 minute"``; without one, stop when nothing is waiting."""
+        unset = {key: value for key, value in self.settings().items() if self.spark.conf.get(key, None) is None}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         with temporary_settings(self.spark, unset):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -78,10 +72,14 @@ class StreamingJob:
         files_per_batch = max(len(rows.inputFiles()) // REPLAY_BATCHES, 1)
         return self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
-    def _default_state_partitions(self) -> int:
-        """One state store per core. A cluster may not have all its cores yet, so there it is at least 200."""
-        context = self.spark.sparkContext
-        return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+    def settings(self) -> dict[str, object]:
+        """The settings that the query starts with, where the session has not made its own."""
+        settings = _STATE_SETTINGS | listing_settings(self.spark)
+        if self.spark.sparkContext.master.startswith("local"):
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        if files.qualified(self.spark, self.folder).startswith("file:"):
+            settings |= _MOUNTED_FOLDER_SETTINGS
+        return settings
 
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
