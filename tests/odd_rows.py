@@ -8,7 +8,9 @@ from tests.support import LOADED, numbered, ring, square
 
 FIRST_ID = 10**12
 CHOICES = {
-    "scientific_name": [None, "", " ", "Aus cus", "Aus (B) cus", "Aus(B)cus", "Aus () cus", "\tAus\xa0 cus ", "(B (C))"],
+    "scientific_name": [
+        None, "", " ", "Aus cus", "Aus (B) cus", "Aus(B)cus", "Aus () cus", "\tAus\xa0 cus ", "(B (C))"
+    ],
     "species": [None, "", "Aus cus", "Aus cus", "Bus dus", "Élan vital"],
     "vernacular_name": [None, "", "Aus", "aus", "Ünal's aus"],
     "taxon_class": [None, "", "Aves", "Mammalia", "mammalia"],
@@ -45,7 +47,7 @@ CHOICES = {
     "data_resource_name": [None, "", "Atlas", "Museum"],
     "recorded_by": [None, "|", "Zoë| ZOË\xa0|Al", "al", "Al|Bo|Cy", "Bo|Di"],
     "locality": [None, "", "Odd Creek"],
-    "occurrence_remarks": [None, "", "NA", '"', "a\\", '\\"', " a,\r\nb\r", "#x\n", "﻿x"],
+    "occurrence_remarks": [None, "", "NA", '"', "a\\", '\\"', " a,\r\nb\r", "#x\n", "\ufeffx"],
 }
 REPLACED_BY_REVISIONS = ("scientific_name", "species", "event_date", "latitude")
 

@@ -15,8 +15,8 @@ def _beside(estimates, exact, keys):
 
 
 def test_cell_richness(spark, data_dir, ask):
-    exact = ask("""SELECT floor(longitude * 10)::int AS cell_x, floor(latitude * 10)::int AS cell_y, count(*) AS sightings,
-                       count(DISTINCT species) AS species, count(DISTINCT seen_on) AS days
+    exact = ask("""SELECT floor(longitude * 10)::int AS cell_x, floor(latitude * 10)::int AS cell_y,
+                       count(*) AS sightings, count(DISTINCT species) AS species, count(DISTINCT seen_on) AS days
                    FROM sightings WHERE located GROUP BY ALL""").to_pandas()
     cells = _beside(sketches.run_approx_cell_richness(spark, data_dir), exact, ["cell_x", "cell_y", "sightings"])
     for name in ("species", "days"):
@@ -35,7 +35,9 @@ def test_richness_over_periods(spark, data_dir, ask):
             count(DISTINCT scientific_name) AS so_far
         FROM (SELECT DISTINCT taxon_class, survey_year FROM seen) y JOIN seen USING (taxon_class)
         WHERE seen.survey_year <= y.survey_year GROUP BY ALL""").to_pandas()
-    years = _beside(sketches.run_approx_richness_rollup(spark, data_dir), exact, ["taxon_class", "survey_year", "sightings"])
+    years = _beside(
+        sketches.run_approx_richness_rollup(spark, data_dir), exact, ["taxon_class", "survey_year", "sightings"]
+    )
     for period in ("in_year", "in_decade", "so_far"):
         assert (abs(years[f"names_{period}"] - years[period]) <= np.maximum(0.06 * years[period], 2)).all()
 
@@ -53,7 +55,8 @@ def test_reporting_delays(spark, data_dir, ask):
 
 
 def test_dominant_names_among_more_names_than_are_tracked(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 48 = 1 THEN 'just in' WHEN id % 102 = 2 THEN 'out' ELSE string(id) END"
+    name = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 48 = 1 THEN 'just in' WHEN id % 102 = 2 THEN 'just out'
+                   ELSE string(id) END"""
     sightings = spark.range(120_000).selectExpr("'Aves' AS taxon_class", f"{name} AS scientific_name")
     found = {row.scientific_name: row for row in sketches.approx_dominant_species(sightings).collect()}
     assert found.keys() == {"third", "just in"}
@@ -62,7 +65,8 @@ def test_dominant_names_among_more_names_than_are_tracked(spark):
 
 
 def test_dominant_names_of_the_sample(spark, data_dir, ask):
-    shares = ask("""SELECT taxon_class, scientific_name, count(*) / sum(count(*)) OVER (PARTITION BY taxon_class) AS share
+    shares = ask("""SELECT taxon_class, scientific_name,
+                        count(*) / sum(count(*)) OVER (PARTITION BY taxon_class) AS share
                     FROM occurrences WHERE taxon_class IS NOT NULL AND scientific_name IS NOT NULL GROUP BY 1, 2""")
     shares = shares.to_pandas().set_index(["taxon_class", "scientific_name"])["share"]
     found = {row[:2] for row in sketches.run_approx_dominant_species(spark, data_dir).collect()}
@@ -86,6 +90,8 @@ def test_most_localities_get_a_nearly_best_partner(spark, learning_dir, ask_lear
 
 def test_many_identical_lists_all_find_a_twin(spark):
     rows = [{"locality": f"L{site}", "species": f"S{kind}"} for site in range(300) for kind in range(10)]
-    rows += [{"locality": "Apart", "species": f"T{kind}"} for kind in range(10)] + [{"locality": "Poor", "species": "S1"}]
+    rows += [{"locality": "Apart", "species": f"T{kind}"} for kind in range(10)] + [
+        {"locality": "Poor", "species": "S1"}
+    ]
     found = approx_similar_localities(sightings_of(spark, rows)).toPandas()
     assert len(found) == 300 and (found.jaccard == 1).all() and (found.locality != found.partner).all()

@@ -24,7 +24,7 @@ def test_the_three_name_cleaners(spark):
         "Aus  cus": ("Aus cus", "Aus  cus", "Aus  cus"),
         "Aus (B) (C) cus": ("Aus cus", "Aus cus", "Aus  cus"),
         "Aus (B (C)) cus": ("Aus) cus", "Aus) cus", "Aus ) cus"),
-        "　Aus\xa0cus\t": ("Aus cus", "Aus\xa0cus", "Aus\xa0cus"),
+        "\u3000Aus\xa0cus\t": ("Aus cus", "Aus\xa0cus", "Aus\xa0cus"),
         None: (None, None, None),
     }
     cleaners = [clean("name") for clean in (clean_name, delete_qualifiers, blank_qualifiers)]

@@ -41,26 +41,33 @@ def _downloads(tmp_path, *texts: str, **tables) -> str:
 
 def _polygon(outline: str, *holes: str) -> str:
     sides = [("outer", outline), *(("inner", hole) for hole in holes)]
-    rings = (f"<{side}BoundaryIs><LinearRing><coordinates>{text}</coordinates></LinearRing></{side}BoundaryIs>" for side, text in sides)
+    rings = (
+        f"<{side}BoundaryIs><LinearRing><coordinates>{text}</coordinates></LinearRing></{side}BoundaryIs>"
+        for side, text in sides
+    )
     return f"<Polygon>{''.join(rings)}</Polygon>"
 
 
 def test_sample_downloads_load_as_a_plain_csv_reader_sees_them(spark, data_dir):
     expected = []
     for export in pq.read_table(f"{data_dir}/occurrence_exports.parquet").to_pylist():
-        text = export["file_bytes"].decode(export["file_encoding"], errors="replace").removeprefix("﻿")
-        records = csv.DictReader(io.StringIO("" if "�" in text else text, newline=""))
+        text = export["file_bytes"].decode(export["file_encoding"], errors="replace").removeprefix("\ufeff")
+        records = csv.DictReader(io.StringIO("" if "\ufffd" in text else text, newline=""))
         for record_no, record in enumerate(records, 1):
             values = {name: record.get(header) or "" for name, header in SIGHTING_HEADERS.items()}
-            values |= {name: float(values[name]) if re.fullmatch(r"-?[\d.]+", values[name]) else "" for name in NUMBER_COLUMNS}
+            values |= {
+                name: float(values[name]) if re.fullmatch(r"-?[\d.]+", values[name]) else "" for name in NUMBER_COLUMNS
+            }
             if None not in record:
-                expected.append((export["export_id"], record_no, *(None if v in NULL_TOKENS else v for v in values.values())))
+                expected.append(
+                    (export["export_id"], record_no, *(None if v in NULL_TOKENS else v for v in values.values()))
+                )
     assert_same_rows(exports.run_ingest_occurrence_exports(spark, data_dir), expected)
 
 
 def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark, tmp_path):
     contents = [
-        '﻿"locality",extra,year\r\n" a,""b""\r\nc\\",x,19.5\r\n\r\n"NA"\r\n1,2,3,4\r\nlast,,1e'.encode(),
+        '\ufeff"locality",extra,year\r\n" a,""b""\r\nc\\",x,19.5\r\n\r\n"NA"\r\n1,2,3,4\r\nlast,,1e'.encode(),
         "year,locality\n2001,Zoë – é\n".encode("cp1252"),
         b"locality\nfine\nbroken \xe9\n",
         b"",
@@ -72,11 +79,20 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark
         loaded = exports.run_ingest_occurrence_exports(spark, data, str(tmp_path))
     assert_same_rows(
         loaded.select("export_id", "record_no", "locality", "event_year", "species"),
-        [(1, 1, ' a,"b"\r\nc\\', 19.5, None), (1, 2, None, None, None), (1, 4, "last", None, None), (2, 1, "Zoë – é", 2001.0, None)],
+        [
+            (1, 1, ' a,"b"\r\nc\\', 19.5, None),
+            (1, 2, None, None, None),
+            (1, 4, "last", None, None),
+            (2, 1, "Zoë – é", 2001.0, None),
+        ],
     )
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/{exports.EXPORT_TABLE}_quarantine"),
-        [(1, 3, "too_many_fields", ["1", "2", "3", "4"]), (3, None, "undecodable_file", None), (4, None, "empty_file", None)],
+        [
+            (1, 3, "too_many_fields", ["1", "2", "3", "4"]),
+            (3, None, "undecodable_file", None),
+            (4, None, "empty_file", None),
+        ],
     )
 
 
@@ -120,12 +136,15 @@ def test_each_download_chooses_its_own_native_rule(spark, tmp_path):
     header, usual = "scientificName,genus,taxonRank,year,eventDate", "species,2001,2001-02-03"
     data = _downloads(
         tmp_path,
-        f"{header},establishmentMeans\n" + f"Fox,Vulpes,{usual},\nOwl,Ninox,{usual},introduced\n" * 2 + f"Rare,,{usual},\n",
+        f"{header},establishmentMeans\nRare,,{usual},\n" + f"Fox,Vulpes,{usual},\nOwl,Ninox,{usual},introduced\n" * 2,
         f"{header}\n" + f"Fox,Vulpes,{usual}\nOwl,,{usual}\n" * 2 + f"Rare,,{usual}\n",
         species_lists=[{"list_name": "introduced_genera", "taxon_name": "Vulpes"}],
     )
     timelines = per_export.run_species_timeline_from_exports(spark, data, str(tmp_path))
-    dots = [(1, "means", "Fox", None, None, None, None, "2001-02-03"), (2, "genus", "Owl", None, None, None, None, "2001-02-03")]
+    dots = [
+        (1, "means", "Fox", None, None, None, None, "2001-02-03"),
+        (2, "genus", "Owl", None, None, None, None, "2001-02-03"),
+    ]
     assert_same_rows(timelines, dots * 2)
     assert csv_text(tmp_path / "species_timelines/export_id=2").splitlines()[1:] == ["Owl,,,,,2001-02-03"] * 2
 
@@ -159,7 +178,12 @@ def test_trait_and_nest_sheets(spark, tmp_path):
     )
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/workbook_traits_quarantine", f"{tmp_path}/workbook_nests_quarantine"),
-        [(2, "unreadable_file"), (2, "unreadable_file"), (3, "missing_sheet"), (3, f"missing_header: {TRAIT_HEADERS[0]}")],
+        [
+            (2, "unreadable_file"),
+            (2, "unreadable_file"),
+            (3, "missing_sheet"),
+            (3, f"missing_header: {TRAIT_HEADERS[0]}"),
+        ],
     )
 
 
@@ -170,7 +194,9 @@ def test_the_last_row_of_the_latest_workbook_wins_in_any_order(spark, tmp_path):
     contents = [supplement(["A", "EN"], ["A", "CR"], ["N", "NT"]), supplement(["A", "VU"], ["N", "LC"], [None, "EX"])]
     archive = _archived("workbook_id", contents, received_at=[datetime(2026, 1, day, tzinfo=UTC) for day in (2, 1)])
     entries = enumerate([("A", 1.0), ("B", 2.0), ("B", 3.0), (None, 4.0)])
-    traits = [{"bird_species_id": number, "latin_name": name, "average_mass_g": mass} for number, (name, mass) in entries]
+    traits = [
+        {"bird_species_id": number, "latin_name": name, "average_mass_g": mass} for number, (name, mass) in entries
+    ]
     for place, delivered in enumerate([archive[1:], archive[:1], archive[1:]]):
         data = write_data_folder(tmp_path / f"data{place}", bird_traits=traits, trait_workbooks=delivered)
         merged = run_upsert_bird_traits(spark, data, str(tmp_path))
@@ -189,14 +215,19 @@ def test_study_areas_with_holes_overlaps_and_faults(spark, tmp_path):
     document = f"""<?xml version="1.0" encoding="UTF-8"?><kml xmlns="urn:any"><Document><name>Layer</name>
         <Placemark><Point><coordinates>1,1</coordinates></Point></Placemark>
         <Folder><Placemark><description><![CDATA[<name>no</name><Placemark>]]></description><name> Ä &amp; B </name>
-        <MultiGeometry>{_polygon("0,0 1,1 0,0")}{holed}{_polygon("2.5,2.5 5,2.5 5,5 2.5,5")}</MultiGeometry></Placemark></Folder>
+        <MultiGeometry>{_polygon("0,0 1,1 0,0")}{holed}
+        {_polygon("2.5,2.5 5,2.5 5,5 2.5,5")}</MultiGeometry></Placemark></Folder>
         <Placemark>{_polygon("7,7 8,7 8,8 7,7")}</Placemark><Placemark>{_polygon("0,0 n/a,1 1,1 1,0")}</Placemark>
         </Document></kml>"""
     points = [(0.5, 0.5), (1.5, 1.5), (2.2, 2.2), (2.8, 2.8), (3.5, 3.5), (None, 0.5)]
     data = write_data_folder(
         tmp_path / "data",
-        boundary_files=[{"file_id": -1, "file_name": "a", "kml": document}, {"file_id": 2, "file_name": "a", "kml": document[:-9]}],
-        occurrences=numbered({"longitude": x, "latitude": y, "scientific_name": "A", "event_date": "2020-01-02"} for x, y in points),
+        boundary_files=[
+            {"file_id": -1, "file_name": "a", "kml": document}, {"file_id": 2, "file_name": "a", "kml": document[:-9]}
+        ],
+        occurrences=numbered(
+            {"longitude": x, "latitude": y, "scientific_name": "A", "event_date": "2020-01-02"} for x, y in points
+        ),
     )
     assert_same_rows(
         study_areas.run_ingest_boundary_files(spark, data, str(tmp_path)),
@@ -217,13 +248,14 @@ def test_study_areas_with_holes_overlaps_and_faults(spark, tmp_path):
     assert_same_rows(extract.select("record_id"), [(1,), (4,), (5,)])
 
 
-def test_sample_study_areas_match_a_point_by_point_check_without_broadcasts(spark, data_dir, ask, tmp_path, no_broadcasts):
+def test_sample_study_areas_without_broadcasts(spark, data_dir, ask, tmp_path, no_broadcasts):
     study_areas.run_ingest_boundary_files(spark, data_dir, str(tmp_path))
     points = ask("SELECT record_id, longitude, latitude FROM sightings WHERE located").to_pandas()
     members = set()
     for polygon in pq.read_table(tmp_path / "study_area_polygons").to_pylist():
         outline, *holes = polygon["rings"]
-        for _, record_id, *position in points[points.longitude.between(polygon["min_lon"], polygon["max_lon"])].itertuples():
+        nearby = points[points.longitude.between(polygon["min_lon"], polygon["max_lon"])]
+        for _, record_id, *position in nearby.itertuples():
             if encloses(outline, *position) and not any(encloses(hole, *position) for hole in holes):
                 members.add((polygon["file_id"], polygon["placemark_no"], record_id))
     expected = [(*area, count) for area, count in Counter(member[:2] for member in members).items()]

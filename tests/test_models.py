@@ -9,7 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, sightings_of, table
-from wildtally.plans.models.birds import bird_mass_imputation, bird_threat_model, run_bird_mass_imputation, run_bird_threat_model
+from wildtally.plans.models.birds import (
+    bird_mass_imputation,
+    bird_threat_model,
+    run_bird_mass_imputation,
+    run_bird_threat_model,
+)
 from wildtally.plans.models.communities import locality_community_types, run_locality_community_types
 from wildtally.plans.models.distribution import SHARD_SITES, run_species_distribution_model
 from wildtally.plans.models.doubt import doubtful_identification_scores, run_doubtful_identification_scores
@@ -38,7 +43,8 @@ def test_trends_are_at_the_maximum_of_the_likelihood(spark, data_dir, ask):
 
 
 def test_no_occupancy_and_detection_on_a_grid_fit_better(spark, data_dir, ask):
-    findings = ask(f"SELECT DISTINCT locality, seen_on, species, {WATCHED} AS watched FROM sightings").to_pandas().dropna()
+    findings = ask(f"SELECT DISTINCT locality, seen_on, species, {WATCHED} AS watched FROM sightings")
+    findings = findings.to_pandas().dropna()
     surveys = findings.groupby("locality").seen_on.nunique()
     fits = rows_of(run_occupancy_detection_model(spark, data_dir))
     assert {row[0] for row in fits} == set(findings.species[findings.watched.astype(bool)])
@@ -55,7 +61,9 @@ def test_no_occupancy_and_detection_on_a_grid_fit_better(spark, data_dir, ask):
 
 @pytest.mark.parametrize("shard_sites", [SHARD_SITES.default, 200])
 def test_distribution_models_beat_each_species_overall_share(shard_sites, spark, learning_dir, ask_learning, tmp_path):
-    truth = ask_learning(f"SELECT DISTINCT locality, if({WATCHED}, species, NULL) AS species FROM sightings WHERE located")
+    truth = ask_learning(
+        f"SELECT DISTINCT locality, if({WATCHED}, species, NULL) AS species FROM sightings WHERE located"
+    )
     with temporary_settings(spark, {SHARD_SITES.key: shard_sites}):
         scores = run_species_distribution_model(spark, learning_dir, str(tmp_path)).toPandas()
     assert len(scores) == truth.locality.nunique() * truth.dropna().species.nunique()
@@ -78,7 +86,9 @@ def test_threatened_birds_score_higher_when_held_out(spark, data_dir, tmp_path):
 
 
 def test_birds_get_a_score_with_next_to_nothing_to_learn_from(spark, tmp_path):
-    traits = table(spark, "bird_traits", [{"bird_species_id": 1, "iucn_status": "EN"}, {"bird_species_id": 2, "esi": np.nan}])
+    traits = table(
+        spark, "bird_traits", [{"bird_species_id": 1, "iucn_status": "EN"}, {"bird_species_id": 2, "esi": np.nan}]
+    )
     assert_same_rows(bird_threat_model(traits, str(tmp_path / "model")), [(1, None, True, 0.5), (2, None, None, 1.0)])
 
 
@@ -107,7 +117,9 @@ def test_community_types_are_tight_and_repeatable(spark, learning_dir, ask_learn
     means = profiles.groupby(found.community_type).mean()
     distances = np.array([np.linalg.norm(profiles - mean, axis=1) for mean in means.to_numpy()]).T
     assert list(means.index) == list(range(8)) and (found.species_count == (counts > 0).sum(axis=1)).all()
-    assert found.centre_distance.to_numpy() == pytest.approx(distances[range(len(found)), found.community_type], abs=1e-6)
+    assert found.centre_distance.to_numpy() == pytest.approx(
+        distances[range(len(found)), found.community_type], abs=1e-6
+    )
     assert (distances.argmin(axis=1) == found.community_type).mean() >= 0.97
     assert (found.centre_distance**2).sum() <= 0.89 * ((profiles - profiles.mean()) ** 2).sum().sum()
     assert len(pd.read_parquet(tmp_path / "community_type_profiles")) == (means > 0).sum().sum()
@@ -118,7 +130,9 @@ def test_community_types_are_tight_and_repeatable(spark, learning_dir, ask_learn
 
 def test_all_types_are_used_when_most_localities_are_alike(spark):
     kinds = [0] * 60 + list(range(1, 8))
-    rows = [{"locality": f"L{site}", "species": f"S{kind + step}"} for site, kind in enumerate(kinds) for step in range(10)]
+    rows = [
+        {"locality": f"L{site}", "species": f"S{kind + step}"} for site, kind in enumerate(kinds) for step in range(10)
+    ]
     found = locality_community_types(sightings_of(spark, rows))[0].toPandas()
     assert found.community_type.nunique() == 8 and found.centre_distance.max() < 1e-6
 
@@ -160,7 +174,9 @@ def test_planted_misidentifications_head_the_queue(spark):
 
     rows = [sighting("Alpine", "Coastal", "careful"), sighting("Coastal", "Alpine", "careful"), {}]
     rows += [sighting(name, name, observer) for observer in ("hasty", "careful") for name in habits for _ in range(100)]
-    renamings = ({"revision_id": no, "record_id": no, "change_type": "upsert", "species": "Other"} for no in range(10, 50))
+    renamings = (
+        {"revision_id": no, "record_id": no, "change_type": "upsert", "species": "Other"} for no in range(10, 50)
+    )
     scores = doubtful_identification_scores(sightings_of(spark, rows), table(spark, "occurrence_revisions", renamings))
     doubt = scores.toPandas().set_index("record_id").doubt_score.sort_index()
     assert set(doubt.nlargest(2).index) == {1, 2}

@@ -20,7 +20,7 @@ from wildtally.operators.joins import join_lookup
 from wildtally.operators.medians import exact_medians
 from wildtally.operators.set_cover import greedy_cover
 from wildtally.operators.versions import state_versions
-from wildtally.session import TASK_ROWS, temporary_settings
+from wildtally.session import temporary_settings
 from wildtally.sources.tables import small_table
 
 
@@ -50,7 +50,9 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark, small_tasks, chance
         "star": [(5, leaf) for leaf in range(200)],
         "scraps": [(chance.randrange(300), chance.randrange(300)) for _ in range(140)],
     }
-    links = small_table(spark, [(name, *link) for name in graphs for link in graphs[name]], "graph string, a int, b int")
+    links = small_table(
+        spark, [(name, *link) for name in graphs for link in graphs[name]], "graph string, a int, b int"
+    )
     labels = connected_components(links, ["graph"]).toPandas()
     for name, graph in graphs.items():
         expected = flood_groups({node for a, b in graph if a != b for node in (a, b)}, graph)
@@ -68,7 +70,9 @@ def test_medians_of_groups_beyond_a_task(spark, small_tasks, chance):
     }
     rows = [(name, value, -value) for name, values in groups.items() for value in values]
     medians = exact_medians(measure(small_table(spark, rows, "name string, a double, b double")), "name", ["a", "b"])
-    expected = [(name, len(values), statistics.median(values), -statistics.median(values)) for name, values in groups.items()]
+    expected = [
+        (name, len(values), statistics.median(values), -statistics.median(values)) for name, values in groups.items()
+    ]
     assert sorted(rows_of(medians)) == sorted(expected)
 
 
@@ -115,7 +119,9 @@ def test_versions_of_a_key_that_spans_many_tasks(spark, small_tasks, chance):
     expected = []
     for key, history in states.items():
         starts = [next(run)[0] for _, run in groupby(enumerate(history), key=lambda event: event[1])]
-        expected += [(key, no, history[start], start, end) for no, (start, end) in enumerate(pairwise([*starts, None]), 1)]
+        expected += [
+            (key, no, history[start], start, end) for no, (start, end) in enumerate(pairwise([*starts, None]), 1)
+        ]
     versions = state_versions(events, "key", ["valid_from"])
     assert_same_rows(versions.select("key", "version_no", "state.name", "valid_from", "valid_to"), expected)
 

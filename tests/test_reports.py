@@ -22,8 +22,10 @@ from wildtally.sources.workbooks import TRAIT_SHEET
 
 AS_OF = date(2026, 8, 31)
 SIGHTINGS = """\
-scientificName,vernacularName,class,order,family,genus,species,taxonRank,eventDate,year,decimalLatitude,decimalLongitude,habitat
-Ninox (Rhabdoglaux) strenua,Powerful Owl,Aves,Strigiformes,Strigidae,Ninox,Ninox strenua,species,2026-03-01T05:00:00+11:00,2026,-36.5,149.25,"hollow, ""old""
+scientificName,vernacularName,class,order,family,genus,species,taxonRank,eventDate,year,\
+decimalLatitude,decimalLongitude,habitat
+Ninox (Rhabdoglaux) strenua,Powerful Owl,Aves,Strigiformes,Strigidae,Ninox,Ninox strenua,species,\
+2026-03-01T05:00:00+11:00,2026,-36.5,149.25,"hollow, ""old""
 tree"
 Ninox strenua,Big Owl,Aves,Strigiformes,Strigidae,Ninox,Ninox strenua,species,1992-04-12,1992,-36.0,NA,
 Ninox strenua,Powerful Owl,Aves,Strigiformes,Strigidae,Ninox,Ninox strenua,species,1991-01-02,1991,,,
@@ -123,7 +125,7 @@ def test_a_missing_column_leaves_the_old_report_alone(spark, download, tmp_path)
 
 @pytest.mark.parametrize(
     ("encoding", "prefix", "text"),
-    [("utf-8", "﻿", "Zoë – 🐾"), ("latin-1", "", "Zoë \x96"), ("cp1252", "", "Zoë – “€”")],
+    [("utf-8", "\ufeff", "Zoë – 🐾"), ("latin-1", "", "Zoë \x96"), ("cp1252", "", "Zoë – “€”")],
 )
 def test_csv_encodings(encoding, prefix, text, spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"{prefix}locality,year,other\r\n{text},c. 5,x\r\nN/A,2e3\r\n".encode(encoding))

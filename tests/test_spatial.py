@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -54,7 +54,10 @@ def _plain_hotspots(points: dict[int, dict]) -> list[tuple]:
         for step in (-1, 0, 1):
             strips[point["species"], point["latitude"] // 0.003 + step].append(number)
     near = {
-        number: [other for other in strips[point["species"], point["latitude"] // 0.003] if _apart(point, points[other]) <= 300]
+        number: [
+            other
+            for other in strips[point["species"], point["latitude"] // 0.003] if _apart(point, points[other]) <= 300
+        ]
         for number, point in points.items()
     }
     cores = {number for number in points if len(near[number]) >= 5}
@@ -108,7 +111,11 @@ def test_republished_sightings(spark, either_strategy):
 def test_nearest_introduced_sightings(spark, either_strategy):
     chance = random.Random(5)
     rows = [
-        {**point, "species": chance.choice(["Prey", "Fox", "Fox", "Both"]), "day": chance.choice([0, 1, 300, 365, 366, 700])}
+        {
+            **point,
+            "species": chance.choice(["Prey", "Fox", "Fox", "Both"]),
+            "day": chance.choice([0, 1, 300, 365, 366, 700]),
+        }
         for point in _scattered(chance, 900)
     ]
     rows += [{"latitude": 1.0, "longitude": 1.0, "species": "Both", "day": 0}] * 40
@@ -122,7 +129,9 @@ def test_nearest_introduced_sightings(spark, either_strategy):
         ]
         distance, nearest, species = min((found for found in neighbours if found[0] <= 1000), default=(None,) * 3)
         expected += [(number, row["species"], nearest, species, distance)] if row["species"] != "Fox" else []
-    sightings = sightings_of(spark, ({**row, "event_date": str(date(1969, 6, 1) + timedelta(row["day"]))} for row in rows))
+    sightings = sightings_of(
+        spark, ({**row, "event_date": str(date(1969, 6, 1) + timedelta(row["day"]))} for row in rows)
+    )
     nearest = nearest_introduced_sighting(sightings, _names(spark, "Prey", "Both"), _names(spark, "Fox", "Both"))
     assert_same_rows(nearest, expected)
 
@@ -152,7 +161,8 @@ def test_reserves_merge_only_where_they_share_a_point(spark):
 
 def test_reserve_priorities(spark, data_dir, ask):
     held = defaultdict(set)
-    holdings = "SELECT reserve_id, species FROM reserve_sightings WHERE species IN (SELECT scientific_name FROM species_statuses)"
+    holdings = """SELECT reserve_id, species FROM reserve_sightings
+                  WHERE species IN (SELECT scientific_name FROM species_statuses)"""
     for reserve_id, species in rows_of(ask(holdings)):
         held[reserve_id].add(species)
     expected, covered = [], set()
@@ -188,11 +198,13 @@ def test_range_sizes(spark, data_dir, positions):
             while len(chain) > 1 and ((chain[-1] - chain[-2]).conjugate() * (point - chain[-2])).imag <= 0:
                 chain.pop()
             chain.append(point)
-        return sum(((a - chain[0]).conjugate() * (b - chain[0])).imag for a, b in zip(chain, chain[1:], strict=False)) / 2
+        return sum(((a - chain[0]).conjugate() * (b - chain[0])).imag for a, b in pairwise(chain)) / 2
 
     expected = []
     for species, points in positions.items():
-        projected = sorted((111.195 * lon * math.cos(math.radians(lat)), 111.195 * lat) for lon, lat in set(points) - {(0, 0)})
+        projected = sorted(
+            (111.195 * lon * math.cos(math.radians(lat)), 111.195 * lat) for lon, lat in set(points) - {(0, 0)}
+        )
         occupied = 4 * len({(x // 2, y // 2) for x, y in projected})
         extent = max(area_under_chain(projected) + area_under_chain(projected[::-1]), float(occupied))
         expected += [(species, len(projected), occupied, extent)] if projected else []
@@ -204,7 +216,9 @@ def test_no_sighting_is_a_better_centre_than_the_median(spark, data_dir, positio
     assert {row[:2] for row in centres} == {(species, len(points)) for species, points in positions.items()}
     for species, count, latitude, longitude, mean_distance in centres:
         points = positions[species]
-        own, *others = (sum(math.dist(centre, p) for p in points) / count for centre in [(longitude, latitude), *points[:20]])
+        own, *others = (
+            sum(math.dist(centre, p) for p in points) / count for centre in [(longitude, latitude), *points[:20]]
+        )
         assert mean_distance == pytest.approx(own, abs=1e-12)
         assert mean_distance <= 1.001 * min(others)
 
@@ -212,7 +226,9 @@ def test_no_sighting_is_a_better_centre_than_the_median(spark, data_dir, positio
 def test_spelling_clusters(spark):
     chance = random.Random(6)
     # Deliberately garbled names, so that every kind of single edit occurs.
-    names = ["".join(chance.choices("abcdAé🐾", k=chance.randint(1, 6))) for _ in range(300)] + ["x" * 300, "x" * 299 + "y"]
+    names = ["".join(chance.choices("abcdAé🐾", k=chance.randint(1, 6))) for _ in range(300)] + [
+        "x" * 300, "x" * 299 + "y"
+    ]
     counts = Counter(names)
 
     def linked(a: str, b: str) -> bool:

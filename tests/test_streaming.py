@@ -49,7 +49,9 @@ def _lose_last_commit(job) -> None:
 
 def _revision(number: int, record_id: int, change_type: str, days: float, **values) -> dict:
     revised_at = LOADED + timedelta(days)
-    return {"revision_id": number, "record_id": record_id, "change_type": change_type, "revised_at": revised_at, **values}
+    return {
+        "revision_id": number, "record_id": record_id, "change_type": change_type, "revised_at": revised_at, **values
+    }
 
 
 def _alerts(spark, folder):
@@ -60,7 +62,12 @@ def _alerts(spark, folder):
 @pytest.mark.parametrize(
     ("make_job", "columns", "expected"),
     [
-        (lambda spark, folder: KeySpeciesStream(spark, folder, Lookups(spark).listed("watch")), ["num_observations"], (4,)),
+        (
+            lambda spark,
+            folder: KeySpeciesStream(spark, folder, Lookups(spark).listed("watch")),
+            ["num_observations"],
+            (4,),
+        ),
         (lambda spark, folder: SurveyMapStream(spark, folder, RELEASE_DAY), ["event_date"], ("2026-05-01",)),
         (_alerts, ["reserve_id", "nsw_status"], (7, "Vulnerable")),
         (MonthlyClassCountStream, ["sightings", "species_count"], (3, 1)),
@@ -90,7 +97,9 @@ def test_an_older_upsert_never_restores_a_withdrawn_record(spark, tmp_path):
         feed.deliver(batch)
         outcomes = job.catch_up(feed.stream)
         _lose_last_commit(job)
-    assert_same_rows(outcomes.select("record_id", "outcome", "scientific_name"), [(1, "withdrawn", None), (9, "inserted", "Newer")])
+    assert_same_rows(
+        outcomes.select("record_id", "outcome", "scientific_name"), [(1, "withdrawn", None), (9, "inserted", "Newer")]
+    )
     at_once = SightingStore(spark, str(tmp_path / "at_once")).create(sightings)
     at_once.merge(table(spark, "occurrence_revisions", batches[0] + batches[1]))
     assert_same_rows(job.store.sightings(), at_once.sightings())
@@ -98,7 +107,9 @@ def test_an_older_upsert_never_restores_a_withdrawn_record(spark, tmp_path):
 
 def test_corrections_are_found_whichever_side_comes_first(spark, tmp_path):
     sightings, revisions = (Feed(spark, tmp_path, name) for name in ("occurrences", "occurrence_revisions"))
-    job, early = EarlyCorrectionStream(spark, str(tmp_path)), [_revision(1, 1, "delete", 30), _revision(2, 2, "upsert", 0)]
+    job, early = EarlyCorrectionStream(spark, str(tmp_path)), [
+        _revision(1, 1, "delete", 30), _revision(2, 2, "upsert", 0)
+    ]
     sightings.deliver(OWLS[:1])
     revisions.deliver(early)
     job.catch_up(sightings.stream, revisions.stream)
@@ -123,7 +134,13 @@ def test_each_download_is_loaded_once(spark, tmp_path):
         (7, 5, "utf-8", b""),
     ]
     archive = [
-        {"export_id": no, "file_name": "a.csv", "received_at": datetime(2026, 1, day, tzinfo=UTC), "file_encoding": code, "file_bytes": raw}
+        {
+            "export_id": no,
+            "file_name": "a.csv",
+            "received_at": datetime(2026, 1, day, tzinfo=UTC),
+            "file_encoding": code,
+            "file_bytes": raw,
+        }
         for no, day, code, raw in downloads
     ]
     run_stream_export_ingest(spark, write_data_folder(tmp_path / "data", occurrence_exports=archive), str(tmp_path))

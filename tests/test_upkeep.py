@@ -50,13 +50,21 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(spark, tmp_path, monkey
 def test_species_totals_follow_batches_in_any_order(spark, tmp_path):
     def revision(number, record_id, change_type, **values):
         revised_at = datetime(2026, 1, number, tzinfo=UTC)
-        return {"revision_id": number, "record_id": record_id, "change_type": change_type, "revised_at": revised_at, **values}
+        return {
+            "revision_id": number,
+            "record_id": record_id,
+            "change_type": change_type,
+            "revised_at": revised_at,
+            **values,
+        }
 
     seen = [("A", "2020-01-01"), ("A", "2024-01-01"), ("B", "2021-01-01"), ("C", None)]
     stored = SpeciesTotalsStore(spark, str(tmp_path))
     stored.create(sightings_of(spark, ({"species": name, "event_date": day} for name, day in seen)))
     newer = table(spark, "occurrence_revisions", [revision(5, 2, "delete"), revision(6, 3, "upsert", species="D")])
-    older = table(spark, "occurrence_revisions", [revision(1, 2, "upsert", species="B"), revision(2, 9, "upsert", species="C")])
+    older = table(
+        spark, "occurrence_revisions", [revision(1, 2, "upsert", species="B"), revision(2, 9, "upsert", species="C")]
+    )
     stored.apply(newer)
     stored.apply(older)
     assert_same_rows(stored.totals.read(), [("A", 1, date(2020, 1, 1)), ("C", 2, None), ("D", 1, None)])
@@ -69,7 +77,9 @@ def test_rolling_the_map_leaves_stored_days_untouched(spark, tmp_path):
     def arrivals(*days):
         return sightings_of(spark, ({"event_date": day, "latitude": 1.0, "longitude": 2.0} for day in days))
 
-    old, new = arrivals("2026-02-01", "2026-03-01", "2026-04-01"), arrivals("2026-02-02", "2026-03-01T10:00", "2026-08-05")
+    old, new = arrivals("2026-02-01", "2026-03-01", "2026-04-01"), arrivals(
+        "2026-02-02", "2026-03-01T10:00", "2026-08-05"
+    )
     stored = StoredSurveyMap(spark, str(tmp_path))
     stored.roll(old, date(2026, 7, 31))
     first_roll = file_stamps(tmp_path)
@@ -88,7 +98,9 @@ def test_curation_replaces_the_clean_table_and_the_quarantine(spark, tmp_path):
     good = {"scientific_name": "A", "event_date": "2020-01-01T05:00+11:00", "latitude": 0.0, "longitude": 2.0}
     curate_occurrences(sightings_of(spark, [{**good, "event_date": "1999-01-01"}]), str(tmp_path))
     curate_occurrences(sightings_of(spark, [good, {**good, "latitude": -0.0}, {}]), str(tmp_path))
-    clean, quarantine = (spark.read.parquet(f"{tmp_path}/curated_occurrences/zone={zone}") for zone in ("clean", "quarantine"))
+    clean, quarantine = (
+        spark.read.parquet(f"{tmp_path}/curated_occurrences/zone={zone}") for zone in ("clean", "quarantine")
+    )
     assert rows_of(clean.select("record_id", "utc_year")) == [(1, 2019)]
     assert_same_rows(quarantine.select("record_id", "verdict"), [(2, "repeat"), (3, "no_name")])
 

@@ -53,11 +53,12 @@ def area_edges(areas: DataFrame) -> DataFrame:
     """One row per edge, from ``lon1``, ``lat1`` to ``lon2``, ``lat2``, with its ``polygon`` and ``ring``."""
     others = [name for name in areas.columns if name != "polygons"]
     steps = "arrays_zip(slice(points, 1, size(points) - 1), slice(points, 2, size(points) - 1))"
+    ends = ["_1.lon AS lon1", "_1.lat AS lat1", "_2.lon AS lon2", "_2.lat AS lat2"]
     return (
         areas.selectExpr(*others, "posexplode_outer(polygons) AS (polygon, rings)")
         .selectExpr(*others, "polygon", "posexplode(rings) AS (ring, points)")
         .selectExpr(*others, "polygon", "ring", f"inline({steps}) AS (_1, _2)")
-        .selectExpr(*others, "polygon", "ring", *(f"_{end}.{axis} AS {axis}{end}" for end in (1, 2) for axis in ("lon", "lat")))
+        .selectExpr(*others, "polygon", "ring", *ends)
     )
 
 
@@ -67,8 +68,8 @@ class AreaIndex:
     def __init__(self, areas: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         points = "flatten(flatten(polygons))"
-        shapes = areas.selectExpr(*keys, "polygons", f"inline(array(struct({points}.lon, {points}.lat))) AS (lons, lats)")
-        shapes = shapes.withColumn("_band_height", F.expr(_BAND_HEIGHT))
+        coordinates = f"inline(array(struct({points}.lon, {points}.lat))) AS (lons, lats)"
+        shapes = areas.selectExpr(*keys, "polygons", coordinates).withColumn("_band_height", F.expr(_BAND_HEIGHT))
         bounds = [f"array_{end}({axis}s) AS {end}_{axis}" for axis in ("lon", "lat") for end in ("min", "max")]
         boxes = shapes.selectExpr(*keys, "_band_height", *bounds)
         self._boxes, self._bands = run_together(

@@ -27,6 +27,10 @@ def _cell(level: int | str, x: str, y: str) -> str:
     return f"({x} * 1000003 + {y}) * {len(CELL_DEGREES)} + {level}"
 
 
+def _span(axis: str) -> str:
+    return f"sequence({_index(f'min_{axis}', '_level')}, {_index(f'max_{axis}', '_level')})"
+
+
 def _with_level(boxes: DataFrame) -> DataFrame:
     extent = "greatest(max_lon - min_lon, max_lat - min_lat)"
     too_fine = (f"int({extent} > {MAX_CELLS_ACROSS * size}D)" for size in CELL_DEGREES[:-1])
@@ -35,11 +39,7 @@ def _with_level(boxes: DataFrame) -> DataFrame:
 
 def _with_cells(boxes: DataFrame) -> DataFrame:
     """One row for each cell that a box touches on the grid named by ``_level``."""
-
-    def span(axis: str) -> str:
-        return f"explode(sequence({_index(f'min_{axis}', '_level')}, {_index(f'max_{axis}', '_level')}))"
-
-    cells = boxes.selectExpr("*", f"{span('lon')} AS _x").selectExpr("*", f"{span('lat')} AS _y")
+    cells = boxes.selectExpr("*", f"explode({_span('lon')}) AS _x").selectExpr("*", f"explode({_span('lat')}) AS _y")
     return cells.selectExpr(*boxes.columns, f"{_cell('_level', '_x', '_y')} AS _cell")
 
 
@@ -48,8 +48,8 @@ class BoxIndex:
 
     def __init__(self, boxes: DataFrame):
         levelled = _with_level(boxes)
-        across = (f"({_index(f'max_{axis}', '_level')} - {_index(f'min_{axis}', '_level')} + 1)" for axis in ("lon", "lat"))
-        index_bytes = F.expr(f"coalesce(sum({' * '.join(across)} * ({row_bytes(levelled)})), 0)")
+        cells = f"size({_span('lon')}) * size({_span('lat')})"
+        index_bytes = F.expr(f"coalesce(sum({cells} * ({row_bytes(levelled)})), 0)")
         saved = measure(levelled, levels=F.collect_set("_level"), index_bytes=index_bytes)
         self._boxes = saved.rows
         self._index_bytes = saved.figures["index_bytes"]

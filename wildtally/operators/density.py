@@ -46,7 +46,9 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
         .withColumn("point", point_struct("spot AS id"))
         .withColumns({f"cube_{axis}": F.expr(f"floor(point.{axis} / {side}D)") for axis in AXES})
     )
-    cubes = placed.groupBy(key, *_CUBE).agg(F.min("spot").alias("cube"), F.expr(f"sum(weight) >= {min_points} AS dense"))
+    cubes = placed.groupBy(key, *_CUBE).agg(
+        F.min("spot").alias("cube"), F.expr(f"sum(weight) >= {min_points} AS dense")
+    )
     spots = checkpoint(join_lookup(placed, cubes, [key, *_CUBE]).drop(*_CUBE))
     dense_spots = spots.where("dense")
 
@@ -58,10 +60,9 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
         ],
     )
     links = contacts.where("is_core").selectExpr("cube AS a", "core_cube AS b").union(dense_links)
-    memberships = contacts.drop("cube").unionByName(dense_spots.selectExpr("spot", "true AS is_core", "cube AS core_cube"))
-    cores = contacts.where("is_core").select("spot", "cube").union(dense_spots.select("spot", "cube"))
+    memberships = contacts.unionByName(dense_spots.selectExpr("spot", "cube", "true AS is_core", "cube AS core_cube"))
     verdicts = (
-        join_lookup(memberships, _cluster_ids(cores, links), ["core_cube"])
+        join_lookup(memberships, _cluster_ids(memberships.where("is_core"), links), ["core_cube"])
         .groupBy("spot")
         .agg(F.expr("if(bool_or(is_core), 'core', 'border') AS point_kind"), F.min("cluster_id").alias("cluster_id"))
     )

@@ -103,6 +103,6 @@ def _weiszfeld(place: np.ndarray, weight: np.ndarray, sizes: np.ndarray) -> tupl
         if not unfinished.any():
             break
         kept = np.repeat(unfinished, sizes)
-        place, weight = place[kept], weight[kept]
-        active, centre, previous, streak, sizes = (part[unfinished] for part in (active, centre, previous, streak, sizes))
+        place, weight, sizes = place[kept], weight[kept], sizes[unfinished]
+        active, centre, previous, streak = (part[unfinished] for part in (active, centre, previous, streak))
     return best, lower_bound

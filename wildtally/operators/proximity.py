@@ -180,7 +180,8 @@ class NeighbourSearch:
             visits = undecided.where("NOT is_small").withColumn("parent", F.concat_ws("/", "path", "split"))
             cuts = visits.select("path", "split", "parent").distinct().join(nodes.rows.drop("parent"), "path")
             members = join_lookup(saved.rows.drop("parent"), cuts, ["path"]).withColumn("path", self._child_path())
-            visits = visits.repartition(task_count(visits.sparkSession, judged.figures["to_split"] * RANGE_PARTS), "probe.id")
+            tasks = task_count(visits.sparkSession, judged.figures["to_split"] * RANGE_PARTS)
+            visits = visits.repartition(tasks, "probe.id")
 
     def _summary(self, limit: int) -> Column:
         return F.expr(f"""struct(
@@ -207,4 +208,5 @@ class NeighbourSearch:
                 / double(node.high.{name}::decimal(20) - node.low.{name}) * {RANGE_PARTS}))"""
             for name in self.ranges
         )
-        return F.expr(f"concat(parent, '=', CASE split {' '.join(by_range)} ELSE concat_ws(',', {', '.join(slabs)}) END)")
+        part = f"CASE split {' '.join(by_range)} ELSE concat_ws(',', {', '.join(slabs)}) END"
+        return F.concat_ws("=", "parent", F.expr(part))

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.operators.checkpoints import Measured, measure

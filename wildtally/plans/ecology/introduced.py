@@ -35,7 +35,8 @@ class _NearestBefore(NeighbourSearch):
     def _candidate(self, target: str, metres: str) -> str:
         suitable = f"""{target}.id != probe.id AND {target}.time >= {self._since} AND {target}.time <= probe.time
                        AND {_whole(metres)} <= {self._within_m}"""
-        return f"if({suitable}, struct({_whole(metres)} AS metres, {target}.id AS id, {target}.species AS species), NULL)"
+        candidate = f"struct({_whole(metres)} AS metres, {target}.id AS id, {target}.species AS species)"
+        return f"if({suitable}, {candidate}, NULL)"
 
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
         in_time = pairs.where(f"target.time >= {self._since} AND target.time <= probe.time")

@@ -1,5 +1,6 @@
 WITH credits AS (
-    SELECT DISTINCT record_id, species, locality, seen_on, lower(regexp_replace(piece, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS observer
+    SELECT DISTINCT record_id, species, locality, seen_on,
+        lower(regexp_replace(piece, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS observer
     FROM (SELECT *, unnest(string_split(recorded_by, '|')) AS piece FROM sightings)
     WHERE observer <> ''
 )

@@ -22,9 +22,8 @@ def watch_list_findings(dated_sightings: DataFrame, watch_list: DataFrame) -> Da
 
 def watch_list_reporting_rates(sightings: DataFrame, watch_list: DataFrame) -> DataFrame:
     """The yearly and five-year share of surveys that found each species, at localities where it is known."""
-    surveys = checkpoint(
-        watch_list_findings(in_years(sightings), watch_list).selectExpr("locality", "year(seen_on) AS survey_year", "found")
-    )
+    findings = watch_list_findings(in_years(sightings), watch_list)
+    surveys = checkpoint(findings.selectExpr("locality", "year(seen_on) AS survey_year", "found"))
     effort = surveys.groupBy("locality", "survey_year").agg(F.count("*").alias("surveys"))
     detections = surveys.selectExpr("explode(found) AS species", "locality", "survey_year")
     chances = detections.select("species", "locality").distinct().join(effort, "locality")

@@ -13,8 +13,9 @@ def taxonomy_rollup(sightings: DataFrame) -> DataFrame:
 
     Missing and deeper levels are ''. Only the counts per name are repeated for each level, not the sightings.
     """
-    own_path = (F.expr(f"if(level_no > {depth}, coalesce({name}, ''), '') AS {name}") for depth, name in enumerate(LEVELS))
-    parent_path = (F.expr(f"if(level_no > {depth + 1}, {name}, '')") for depth, name in enumerate(LEVELS[:-1]))
+    depths = list(enumerate(LEVELS, start=1))
+    own_path = (F.expr(f"if(level_no >= {depth}, coalesce({name}, ''), '') AS {name}") for depth, name in depths)
+    parent_path = (F.expr(f"if(level_no > {depth}, {name}, '')") for depth, name in depths[:-1])
     siblings = Window.partitionBy("level_no", *parent_path)
     return (
         sightings.groupBy(*LEVELS, "scientific_name")

@@ -1,7 +1,8 @@
 WITH taxa AS (
     SELECT level_no, lineage[:level_no] AS taxon, count(*) AS n, count(DISTINCT scientific_name) AS distinct_names
     FROM (SELECT scientific_name, unnest(range(7))::int AS level_no,
-              [coalesce(step, '') FOR step IN [kingdom, phylum, taxon_class, taxon_order, taxon_family, genus]] AS lineage
+              [coalesce(step, '') FOR step IN [kingdom, phylum, taxon_class, taxon_order, taxon_family, genus]]
+                  AS lineage
           FROM occurrences)
     GROUP BY ALL
 )

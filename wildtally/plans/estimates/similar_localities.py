@@ -3,7 +3,7 @@
 Localities are sorted by a MinHash signature of their lists, which tends to put similar lists close together,
 and each is compared exactly with those just before and after it. That is repeated for several independent
 signatures. Unlike hash buckets, a sort has no hot spot however many lists are alike, and the work per
-locality is fixed.
+locality is fixed. A list holds each species once, as eight bytes, so the taxonomy bounds its size.
 """
 
 import math
@@ -82,8 +82,8 @@ def _best_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             better = similarity.max(axis=1) > jaccard[run]
             partner[run[better]] = locality[first + similarity.argmax(axis=1)[better]]
             jaccard[run[better]] = similarity.max(axis=1)[better]
-        columns = {"locality": batch["locality"], "species_count": sizes, "partner": names.take(partner), "jaccard": jaccard}
-        yield pa.record_batch(columns).filter(jaccard > 0)
+        columns = [batch["locality"], sizes, names.take(partner), jaccard]
+        yield pa.record_batch(columns, ["locality", "species_count", "partner", "jaccard"]).filter(jaccard > 0)
 
 
 def _jaccard_matrix(species: np.ndarray, sizes: np.ndarray) -> np.ndarray:

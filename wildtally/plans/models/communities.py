@@ -4,7 +4,7 @@ A locality's profile is the square root of each species' share of its sightings
 That makes Euclidean distance, and so k-means, meaningful for species counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
@@ -25,13 +25,14 @@ def locality_community_types(
     sightings: DataFrame, types: int = 8, min_species: int = 10
 ) -> tuple[DataFrame, DataFrame]:
     """Each locality's type and distance from that type's mean profile, and the mean profiles themselves."""
-    counts = checkpoint(sightings.where("locality IS NOT NULL AND species IS NOT NULL").groupBy("locality", "species").count())
+    identified = sightings.where("locality IS NOT NULL AND species IS NOT NULL")
+    counts = checkpoint(identified.groupBy("locality", "species").count())
     sites = measure(
         counts.groupBy("locality")
         .agg(F.count("*").alias("species_count"), F.sum("count").alias("sightings"))
         .where(f"species_count >= {min_species}")
     )
-    profiles = join_lookup(counts, sites, ["locality"]).selectExpr("locality", "species", "sqrt(count / sightings) AS weight")
+    profiles = join_lookup(counts, sites, ["locality"]).withColumn("weight", F.expr("sqrt(count / sightings)"))
     clusters = k_means(_vectors(profiles), "locality", sites.count, types)
     assigned = clusters.withColumnRenamed("cluster", "community_type")
 
@@ -40,13 +41,17 @@ def locality_community_types(
         sizes = [members.figures[f"size_{no}"] for no in range(types)]
         placed, means = _distances_and_means(profiles, members, sizes)
         # K-means can leave a type empty. The locality that fits its own type worst then founds it.
-        misfits = placed.where(f"centre_distance > {_SAME_PROFILE}").orderBy(F.round("centre_distance", 8).desc(), "locality")
-        if all(sizes) or not (misfit := misfits.first()):
+        if all(sizes) or not (misfit := _worst_fit(placed)):
             return placed, means
         moved = F.when(F.col("locality") == misfit.locality, sizes.index(0)).otherwise(F.col("community_type"))
         assigned = members.rows.withColumn("community_type", moved)
 
 
+def _worst_fit(placed: DataFrame) -> Row | None:
+    misfits = placed.where(f"centre_distance > {_SAME_PROFILE}")
+    return misfits.orderBy(F.round("centre_distance", 8).desc(), "locality").first()
+
+
 def _vectors(profiles: DataFrame) -> DataFrame:
     # Numbering within hash buckets gives nearly gapless numbers without sorting all species in one task.
     bucket = F.expr(f"pmod(hash(species), {_NUMBERING_BUCKETS})")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from wildtally import files
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.geo import is_located
-from wildtally.operators.checkpoints import measure
+from wildtally.operators.checkpoints import Measured, measure
 from wildtally.operators.shaping import fetch_names
-from wildtally.plans.models.sites import describe_sites
+from wildtally.plans.models.sites import Sites, describe_sites
 from wildtally.rules import MAX_WATCH_LIST
-from wildtally.session import Limit, run_together
+from wildtally.session import Limit
 from wildtally.sinks.tables import store
 from wildtally.sources.tables import Lookups, read_table
 
@@ -40,22 +40,39 @@ _SCORE_SCHEMA = "locality string, species string, recorded boolean, probability
 def species_distribution_model(sightings: DataFrame, watch_list: DataFrame, model_dir: str) -> DataFrame:
     """Fit and save the models, then score each locality with saved ones that were not trained on it."""
     spark = sightings.sparkSession
-    watched = fetch_names(watch_list, MAX_WATCH_LIST)
-    located = sightings.where(is_located()).withColumn("species", F.when(F.col("species").isin(watched), F.col("species")))
-    sites = describe_sites(with_event_time(located))
-    species, scaling = run_together(
-        spark,
-        [
-            lambda: sorted(name for (name,) in sites.lists.select("species").distinct().collect()),
-            lambda: _position_scaling(sites.profiles.rows),
-        ],
-    )
+    if_watched = F.when(F.col("species").isin(fetch_names(watch_list, MAX_WATCH_LIST)), F.col("species"))
+    sites = describe_sites(with_event_time(sightings.where(is_located()).withColumn("species", if_watched)))
+    species = fetch_names(sites.lists.select("species").distinct(), MAX_WATCH_LIST)
+    scaling = _position_scaling(sites.profiles.rows)
+    examples = measure(_examples(sites, scaling))
+
+    saved = store(_fit(examples, species), model_dir).toArrow().to_pandas()
+    terms = [*_SITE_TERMS, *sites.vocabulary]
+    files.write_json(spark, f"{model_dir}/_terms.json", {"terms": terms, "centre_and_spread": scaling})
+
+    models = np.zeros((FOLDS, len(terms), len(species)))
+    models[saved["held_out"], saved["term"], pd.Index(species).get_indexer(saved["species"])] = saved["weight"]
+    return examples.rows.mapInPandas(partial(_score, species, models), _SCORE_SCHEMA)
+
+
+def _position_scaling(profiles: DataFrame) -> dict[str, tuple[int, float]]:
+    """The median and a robust spread of each axis, from its histogram of at most 3,601 grid lines."""
+    lines = profiles.selectExpr("stack(2, 'x', cell_x, 'y', cell_y) AS (axis, line)").groupBy("axis", "line").count()
+    scaling = {"x": (0, 1.0), "y": (0, 1.0)}
+    for axis, bars in lines.toArrow().to_pandas().groupby("axis"):
+        low, centre, high = np.quantile(bars["line"], [0.16, 0.5, 0.84], weights=bars["count"], method="inverted_cdf")
+        scaling[axis] = (int(centre), max(float(high - low) / 2, 1.0))
+    return scaling
+
+
+def _examples(sites: Sites, scaling: dict[str, tuple[int, float]]) -> DataFrame:
+    """Each locality's ``fold``, its ``features`` and the watch-list species ``found`` there."""
     standardised = {
         axis: F.expr(f"least(greatest((cell_{axis} - {centre}) / {spread}D, -3), 3)")
         for axis, (centre, spread) in scaling.items()
     }
     found = sites.lists.groupBy("locality").agg(F.collect_list("species").alias("found"))
-    examples = measure(
+    return (
         sites.profiles.rows.join(found, "locality", "left")
         .withColumns(standardised)
         .selectExpr(
@@ -66,33 +83,20 @@ def species_distribution_model(sightings: DataFrame, watch_list: DataFrame, mode
         )
     )
 
-    shards = examples.count // SHARD_SITES.of(spark) + 1
-    weights = (
-        examples.rows.selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS held_out", f"pmod(hash(locality), {shards}) AS shard")
+
+def _fit(examples: Measured, species: list[str]) -> DataFrame:
+    """The ``weight`` of each ``term`` in the model of each ``species`` and ``held_out`` fold."""
+    shards = examples.count // SHARD_SITES.of(examples.rows.sparkSession) + 1
+    return (
+        examples.rows.withColumn("held_out", F.expr(f"explode(sequence(0, {FOLDS - 1}))"))
         .where("fold != held_out")
+        .withColumn("shard", F.pmod(F.hash("locality"), shards))
         .groupBy("held_out", "shard")
         .applyInPandas(lambda shard: _fit_shard(species, shard), _WEIGHT_SCHEMA)
         .groupBy("held_out", "species", "term")
         # Decimals add up to the same digits in any order.
         .agg(F.expr("double(avg(cast(weight AS decimal(24, 12)))) AS weight"))
     )
-    saved = store(weights, model_dir).toArrow().to_pandas()
-    terms = [*_SITE_TERMS, *sites.vocabulary]
-    files.write_json(spark, f"{model_dir}/_terms.json", {"terms": terms, "centre_and_spread": scaling})
-
-    models = np.zeros((FOLDS, len(terms), len(species)))
-    models[saved["held_out"], saved["term"], pd.Index(species).get_indexer(saved["species"])] = saved["weight"]
-    return examples.rows.mapInPandas(partial(_score, species, models), _SCORE_SCHEMA)
-
-
-def _position_scaling(profiles: DataFrame) -> dict[str, tuple[int, float]]:
-    """The median and a robust spread of each axis, from its histogram of at most 3,601 grid lines."""
-    lines = profiles.selectExpr("stack(2, 'x', cell_x, 'y', cell_y) AS (axis, line)").groupBy("axis", "line").count()
-    scaling = {"x": (0, 1.0), "y": (0, 1.0)}
-    for axis, histogram in lines.toArrow().to_pandas().groupby("axis"):
-        low, centre, high = np.quantile(histogram["line"], [0.16, 0.5, 0.84], weights=histogram["count"], method="inverted_cdf")
-        scaling[axis] = (int(centre), max(float(high - low) / 2, 1.0))
-    return scaling
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
@@ -144,4 +148,5 @@ def _score(species: list[str], models: np.ndarray, frames: Iterator[pd.DataFrame
 def run_species_distribution_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn where each watch-list species is likely to be recorded, and score every locality."""
     sightings, watch_list = read_table(spark, data_dir, "occurrences"), Lookups(spark, data_dir).listed("watch")
-    return species_distribution_model(sightings, watch_list, f"{files.output_folder(spark, output_dir)}/distribution_models")
+    model_dir = f"{files.output_folder(spark, output_dir)}/distribution_models"
+    return species_distribution_model(sightings, watch_list, model_dir)

@@ -42,7 +42,7 @@ def doubtful_identification_scores(sightings: DataFrame, revisions: DataFrame) -
 
     judged = join_lookup(records.rows, observers, ["observer"], "left")
     for kind in CIRCUMSTANCES:
-        known = surprises.rows.where(f"kind = '{kind}'").selectExpr("taxon", f"value AS {kind}", f"surprise AS by_{kind}")
+        known = surprises.rows.where(f"kind = '{kind}'").drop("kind").toDF("taxon", kind, f"by_{kind}")
         judged = join_sized(judged, known, surprises.size_bytes, ["taxon", kind], "left")
     observer_rate = f"""(mistaken - int(already_renamed) + {PRIOR_OBSERVER_SIGHTINGS * usual_rate}D)
                         / (observed - 1 + {PRIOR_OBSERVER_SIGHTINGS})"""
@@ -64,7 +64,8 @@ def doubtful_identification_scores(sightings: DataFrame, revisions: DataFrame) -
 
 
 def _circumstances(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
-    decided = latest_per_key(revisions.select("record_id", "change_type", "species", *PRECEDENCE), "record_id", PRECEDENCE)
+    namings = revisions.select("record_id", "change_type", "species", *PRECEDENCE)
+    decided = latest_per_key(namings, "record_id", PRECEDENCE)
     verdicts = decided.where(f"NOT {IS_WITHDRAWAL}").selectExpr("record_id", "struct(species) AS verdict")
     first_phrase = F.lower(trim(F.expr("substring_index(substring_index(habitat, ',', 1), ';', 1)")))
     return with_event_time(sightings).join(verdicts, "record_id", "left").select(
@@ -80,8 +81,9 @@ def _circumstances(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def _surprises(records: DataFrame) -> Measured:
     """For each ``taxon``, ``kind`` of circumstance and ``value``: how much rarer it is there than overall."""
+    stacked = records.unpivot("taxon", list(CIRCUMSTANCES), "kind", "value").dropna()
     counts = measure(
-        records.unpivot("taxon", list(CIRCUMSTANCES), "kind", "value").dropna().groupBy("taxon", "kind", "value").count(),
+        stacked.groupBy("taxon", "kind", "value").count(),
         **{kind: total("count", where=f"kind = '{kind}'") for kind in CIRCUMSTANCES},
     )
     all_of_kind = " ".join(f"WHEN '{kind}' THEN {counts.figures[kind]}L" for kind in CIRCUMSTANCES)

@@ -42,9 +42,8 @@ def habitat_text_topics(sightings: DataFrame, topics: int = 8) -> tuple[DataFram
     )
     vocabulary = commonest_words(uses, VOCABULARY_SIZE)
     weights = _factorise(_word_correlations(uses, vocabulary), topics)
-    themes = small_table(
-        sightings.sparkSession, list(zip(vocabulary, weights.tolist(), strict=True)), "word string, weights array<double>"
-    )
+    per_word = list(zip(vocabulary, weights.tolist(), strict=True))
+    themes = small_table(sightings.sparkSession, per_word, "word string, weights array<double>")
     labels = [
         ", ".join(vocabulary[word] for word in np.argsort(-theme, kind="stable")[:WORDS_PER_LABEL] if theme[word])
         for theme in weights.T

@@ -74,11 +74,12 @@ def _settings(sites: Sites) -> DataFrame:
 def _rank_species(settings: DataFrame, listings: DataFrame, entries: int) -> DataFrame:
     """The first ``depth`` species of each setting, with their ``place`` and ``score``."""
     by_type = ", ".join(f"sum(if(habitat_type = {no}, count, 0))" for no in range(HABITAT_TYPES))
+    commonest_first = Window.partitionBy("habitat_type").orderBy(F.expr("in_type + prior").desc(), "species")
     affinities = checkpoint(
         listings.groupBy("species")
         .agg(F.expr(f"{PRIOR_ENTRIES} * sum(count) / {entries} AS prior"), F.expr(f"array({by_type}, 0) AS by_type"))
         .selectExpr("species", "prior", "posexplode(by_type) AS (habitat_type, in_type)")
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY habitat_type ORDER BY in_type + prior DESC, species)"))
+        .withColumn("place", F.row_number().over(commonest_first))
     )
     regional = (
         listings.select("*", shifted_cells(list(product((-1, 0, 1), repeat=2))))
@@ -86,7 +87,8 @@ def _rank_species(settings: DataFrame, listings: DataFrame, entries: int) -> Dat
         .agg(F.expr("sum(count * pow(0.5, abs(near_x - cell_x) + abs(near_y - cell_y))) AS nearby"))
     )
     # Species unknown in a region rank by habitat alone, so only the head of that ranking can matter there.
-    from_elsewhere = settings.selectExpr("*", "explode(sequence(1, depth)) AS place").join(affinities, ["habitat_type", "place"])
+    heads = settings.selectExpr("*", "explode(sequence(1, depth)) AS place")
+    from_elsewhere = heads.join(affinities, ["habitat_type", "place"])
     best_first = Window.partitionBy(*_SETTING).orderBy(F.desc("score"), "species")
     return (
         settings.join(regional, _REGION)

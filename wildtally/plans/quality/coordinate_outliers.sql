@@ -7,7 +7,8 @@ WITH centred AS (
     QUALIFY count(*) OVER kin >= 10
 )
 SELECT record_id, species,
-    2 * 6371000 * asin(sqrt(sin((lat - centre_lat) / 2) ** 2 + cos(lat) * cos(centre_lat) * sin((lon - centre_lon) / 2) ** 2))
+    2 * 6371000 * asin(sqrt(sin((lat - centre_lat) / 2) ** 2
+        + cos(lat) * cos(centre_lat) * sin((lon - centre_lon) / 2) ** 2))
         AS distance_m,
     greatest(5 * median(distance_m) OVER (PARTITION BY species), 50000) AS limit_m
 FROM centred

@@ -1,5 +1,6 @@
 WITH anchors AS (
-    SELECT locality, radians((floor(latitude * 10) + 0.5) / 10) AS lat, radians((floor(longitude * 10) + 0.5) / 10) AS lon
+    SELECT locality, radians((floor(latitude * 10) + 0.5) / 10) AS lat,
+        radians((floor(longitude * 10) + 0.5) / 10) AS lon
     FROM sightings
     WHERE located
     GROUP BY 1, 2, 3
@@ -8,7 +9,8 @@ WITH anchors AS (
 readings AS (
     SELECT record_id, locality, latitude AS given_latitude, longitude AS given_longitude, lat, lon,
         unnest(['none', 'swapped', 'latitude_sign', 'longitude_sign']) AS slip,
-        unnest([latitude, longitude, -latitude, latitude]) AS y, unnest([longitude, latitude, longitude, -longitude]) AS x
+        unnest([latitude, longitude, -latitude, latitude]) AS y,
+            unnest([longitude, latitude, longitude, -longitude]) AS x
     FROM occurrences JOIN anchors USING (locality)
 )
 SELECT record_id, locality, given_latitude, given_longitude, slip, y AS latitude, x AS longitude

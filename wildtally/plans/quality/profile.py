@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.functions.aggregates import date_span, total
-from wildtally.functions.dates import FULL_ISO_8601, with_event_time
+from wildtally.functions.dates import FULL_ISO_8601, date_from_parts, with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.sources.tables import read_table
 

@@ -13,7 +13,8 @@ nests AS (
     SELECT latin_name,
         list_where(
             ['Burrow', 'Cup / bowl', 'Crevice', 'Cavity (tree)', 'Dome / oven', 'Half cup / shallow', 'No nest',
-             'Other bird''s nest', 'Platform', 'Pendant / bag / purse', 'Saucer', 'Scrape', 'Sphere / globular', 'Mound'],
+             'Other bird''s nest', 'Platform', 'Pendant / bag / purse', 'Saucer', 'Scrape', 'Sphere / globular',
+                 'Mound'],
             [used IS NOT DISTINCT FROM 1 FOR used IN type_indicators]) AS kinds,
         list_where(
             ['Bamboo', 'Building', 'Stump', 'Ground', 'Cactus', 'Nest', 'Pole', 'Rock', 'Shrub / bush / vine', 'Tree',

@@ -11,6 +11,7 @@ descriptions(class_display, description) AS (
         ('Mammalia_Chiroptera', 'bats'), ('Mammalia_Monotremata', 'echidnas'), ('Mammalia_other', 'other mammals'),
         ('Reptilia', 'lizards / reptiles')
 )
-SELECT classes.*, coalesce(description, '') AS class_description FROM classes LEFT JOIN descriptions USING (class_display)
+SELECT classes.*, coalesce(description, '') AS class_description
+FROM classes LEFT JOIN descriptions USING (class_display)
 UNION ALL
 SELECT 'Grand Total', coalesce(sum(num_observations), 0)::bigint, coalesce(sum(num_species), 0)::bigint, '' FROM classes

@@ -11,6 +11,7 @@ usual_names AS (
     GROUP BY ALL
 )
 SELECT orders.*,
-    round_even(total_observations / nullif(sum(total_observations) OVER (), 0)::double * 100 * 10, 0) / 10 AS proportion,
+    round_even(total_observations / nullif(sum(total_observations) OVER (), 0)::double * 100 * 10, 0) / 10
+        AS proportion,
     coalesce(usual_name, 'Other Species') AS order_description
 FROM orders JOIN usual_names USING (taxon_order)

@@ -34,7 +34,8 @@ def sightings_in_reserves(sightings: DataFrame, reserves: DataFrame) -> DataFram
     """Each sighting with every reserve that contains it, or once with nulls if none does."""
     matches = inside_reserves(sightings, reserves).select("record_id", "reserve_id")
     named = matches.join(reserves.select("reserve_id", "reserve_name"), "reserve_id")
-    return sightings.join(named, "record_id", "left").select("record_id", "reserve_id", "reserve_name", "scientific_name")
+    tagged = sightings.join(named, "record_id", "left")
+    return tagged.select("record_id", "reserve_id", "reserve_name", "scientific_name")
 
 
 def reserve_buffer_sightings(

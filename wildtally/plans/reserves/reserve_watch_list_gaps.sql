@@ -1,5 +1,6 @@
 WITH checklists AS (
-    SELECT reserve_id, unnest((SELECT list(DISTINCT taxon_name) FROM species_lists WHERE list_name = 'watch')) AS species
+    SELECT reserve_id, unnest((SELECT list(DISTINCT taxon_name) FROM species_lists WHERE list_name = 'watch'))
+        AS species
     FROM reserves
 )
 SELECT reserve_id, species, count(record_id) AS sightings, max(seen_on) AS last_date,

@@ -1,14 +1,17 @@
 -- The relations that every SQL definition may use. Timestamps are UTC clock times.
-WITH sightings AS NOT MATERIALIZED (
+WITH event_times AS NOT MATERIALIZED (
+    SELECT event_date,
+        try_cast(regexp_extract(event_date, '^.{10}(T[\d:.]+)?') AS timestamp)
+            - to_hours(coalesce(try_cast(regexp_extract(event_date, 'T.*([+-]\d\d):\d\d$', 1) AS int), 0))
+            - to_minutes(coalesce(try_cast(regexp_replace(event_date, '.*T.*([+-])\d\d:', '\1') AS int), 0)) AS seen_at
+    FROM (SELECT event_date FROM occurrences UNION SELECT event_date FROM occurrence_revisions)
+    WHERE event_date ~ '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d{3})?)?(Z|[+-]\d\d:\d\d)?)?'
+),
+sightings AS NOT MATERIALIZED (
     SELECT * REPLACE (make_timestamp(epoch_us(loaded_at)) AS loaded_at),
-        CASE WHEN regexp_full_match(event_date, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d{3})?)?(Z|[+-]\d\d:\d\d)?)?')
-            THEN try_cast(regexp_extract(event_date, '^.{10}(T[\d:.]+)?') AS timestamp)
-                - to_hours(coalesce(try_cast(regexp_extract(event_date, 'T.*([+-]\d\d):\d\d$', 1) AS int), 0))
-                - to_minutes(coalesce(try_cast(regexp_replace(event_date, '.*T.*([+-])\d\d:', '\1') AS int), 0))
-        END AS seen_at,
         seen_at::date AS seen_on,
         year(seen_at)::int AS survey_year,
-        [event_year, coalesce(if(isnan(event_month), NULL, event_month), 6), coalesce(if(isnan(event_day), NULL, event_day), 15)] AS parts,
+        [event_year, if(NOT isnan(event_month), event_month, 6), if(NOT isnan(event_day), event_day, 15)] AS parts,
         CASE WHEN event_year BETWEEN 1 AND 9999 AND parts[1] % 1 = 0 AND parts[2] % 1 = 0 AND parts[3] % 1 = 0
             THEN try(make_date(parts[1]::int, parts[2]::int, parts[3]::int))
         END AS parts_date,
@@ -30,7 +33,7 @@ WITH sightings AS NOT MATERIALIZED (
             AND NOT isnan(event_year) AND seen_at IS NOT NULL AND scientific_name IS NOT NULL,
             false
         ) AS fits_timeline
-    FROM occurrences
+    FROM occurrences LEFT JOIN event_times USING (event_date)
 ),
 mappable AS NOT MATERIALIZED (
     SELECT loaded_at, scientific_name, vernacular_name, taxon_class, taxon_order, taxon_family,
@@ -65,6 +68,7 @@ containment AS MATERIALIZED (
     SELECT record_id, reserve_id
     FROM in_bounding_box JOIN reserve_edges USING (reserve_id)
     GROUP BY ALL
-    HAVING count_if((y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+    HAVING count_if((y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1))
+        % 2 = 1
 ),
 reserve_sightings AS NOT MATERIALIZED (SELECT * FROM sightings JOIN containment USING (record_id))

@@ -2,7 +2,8 @@ WITH states AS (
     SELECT record_id, 0 AS phase, loaded_at AS valid_from, 0 AS revision_id, scientific_name, false AS withdrawn
     FROM sightings SEMI JOIN occurrence_revisions USING (record_id)
     UNION ALL
-    SELECT record_id, 1, revised_at, revision_id, if(change_type = 'delete', NULL, scientific_name), change_type = 'delete'
+    SELECT record_id, 1, revised_at, revision_id, if(change_type = 'delete', NULL, scientific_name),
+        change_type = 'delete'
     FROM revisions
 ),
 changes AS (

@@ -1,18 +1,10 @@
-WITH revised AS (
-    SELECT species,
-        CASE WHEN regexp_full_match(event_date, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d{3})?)?(Z|[+-]\d\d:\d\d)?)?')
-            THEN try_cast(regexp_extract(event_date, '^.{10}(T[\d:.]+)?') AS timestamp)
-                - to_hours(coalesce(try_cast(regexp_extract(event_date, 'T.*([+-]\d\d):\d\d$', 1) AS int), 0))
-                - to_minutes(coalesce(try_cast(regexp_replace(event_date, '.*T.*([+-])\d\d:', '\1') AS int), 0))
-        END::date AS seen_on
-    FROM deciding_revisions
-    WHERE change_type <> 'delete'
-),
-states AS (
+WITH states AS (
     SELECT species, seen_on, true AS earlier, record_id NOT IN (SELECT record_id FROM occurrence_revisions) AS later
     FROM sightings
     UNION ALL
-    SELECT species, seen_on, false, true FROM revised
+    SELECT species, seen_at::date, false, true
+    FROM deciding_revisions LEFT JOIN event_times USING (event_date)
+    WHERE change_type <> 'delete'
 )
 SELECT species, count(*) FILTER (earlier) AS sightings_before, count(*) FILTER (later) AS sightings_after,
     max(seen_on) FILTER (earlier) AS last_date_before, max(seen_on) FILTER (later) AS last_date_after

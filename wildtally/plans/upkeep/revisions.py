@@ -94,13 +94,14 @@ class SpeciesTotalsStore:
 
 def identification_history(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
     """The names that each revised record has carried, as dated versions. A withdrawal is a version too."""
+    revised_name = f"if({IS_WITHDRAWAL}, NULL, scientific_name)"
     revised = checkpoint(
         revisions.selectExpr(
             "record_id",
             "true AS is_revision",
             "revised_at AS valid_from",
             "revision_id",
-            f"struct(if({IS_WITHDRAWAL}, NULL, scientific_name) AS scientific_name, {IS_WITHDRAWAL} AS withdrawn) AS state",
+            f"struct({revised_name} AS scientific_name, {IS_WITHDRAWAL} AS withdrawn) AS state",
         ).distinct()
     )
     as_loaded = join_lookup(sightings, revised.select("record_id").distinct(), ["record_id"], "left_semi").selectExpr(

@@ -63,7 +63,8 @@ def write_csv_per_source(
     rows = reports.rows.drop(*omit)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, reports.size_bytes // BYTES_PER_WRITER)
     keys = dict.fromkeys([*order, *rows.columns])
-    write_csv(rows.repartition(tasks, file_id).sortWithinPartitions(file_id, *ascending(keys)), path, headers, [file_id])
+    ordered = rows.repartition(tasks, file_id).sortWithinPartitions(file_id, *ascending(keys))
+    write_csv(ordered, path, headers, partition_by=[file_id])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

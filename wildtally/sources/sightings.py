@@ -80,7 +80,9 @@ def read_sighting_csv(
     return typed_fields(raw.select(position.alias("record_id"), *present))
 
 
-def read_sightings(spark: SparkSession, path: str, encoding: str = "utf-8", date_format: str | None = None) -> DataFrame:
+def read_sightings(
+    spark: SparkSession, path: str, encoding: str = "utf-8", date_format: str | None = None
+) -> DataFrame:
     """Read a file or folder of sightings: Parquet if its files are named so, otherwise CSV.
 
     Event dates in ``date_format``, as a spreadsheet may have left them, are rewritten as ISO 8601.

@@ -64,7 +64,8 @@ class ExportIngestStream(StreamingJob):
         raw_files = read_empty_files(self.spark, self.landing_dir, self._encoding).unionByName(filled_files)
         arrivals = measure(self._mark_duplicates(raw_files))
         originals = arrivals.rows.where("duplicate_of IS NULL").selectExpr("export_id AS file_id")
-        scanned = checkpoint(scan_exports(join_sized(raw_files, originals, arrivals.size_bytes, ["file_id"], "left_semi")))
+        to_load = join_sized(raw_files, originals, arrivals.size_bytes, ["file_id"], "left_semi")
+        scanned = checkpoint(scan_exports(to_load))
         run_together(
             self.spark,
             [

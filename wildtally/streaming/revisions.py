@@ -64,7 +64,8 @@ class EarlyCorrectionStream(StreamingJob):
     def apply(self, arrivals: DataFrame, batch_no: int) -> None:
         self._arrivals.append(batch_no, arrivals.withColumn("batch_no", F.lit(batch_no).cast("long")))
         first, last = self._arrivals.read_batch(batch_no).selectExpr("min(micros)", "max(micros)").fillna(0).first()
-        in_reach = self._arrivals.read().where(F.col("micros").between(first - self._most_delay, last + self._most_delay))
+        can_match = F.col("micros").between(first - self._most_delay, last + self._most_delay)
+        in_reach = self._arrivals.read().where(can_match)
         sightings = in_reach.where("revision_id IS NULL").selectExpr(
             "record_id", "scientific_name AS old_name", "micros AS loaded", "batch_no AS loaded_in"
         )

@@ -77,8 +77,9 @@ class SurveySessionStream(StreamingJob):
                 F.expr("collect_set(if(is_stored, started_at, NULL)) AS stored_starts"),
                 F.bool_and("is_stored").alias("unchanged"),
             )
+            .where("NOT unchanged")
         )
-        keyed = merged.where("NOT unchanged").selectExpr("*", "explode(array_union(stored_starts, array(start))) AS started_at")
+        keyed = merged.selectExpr("*", "explode(array_union(stored_starts, array(start))) AS started_at")
         return keyed.selectExpr(
             *self.sessions.keys,
             "ended_at",

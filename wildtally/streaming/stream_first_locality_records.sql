@@ -1,4 +1,5 @@
-SELECT locality, species, first(record_id ORDER BY seen_at, record_id) AS first_record_id, min(seen_at) AS first_seen_at,
+SELECT locality, species, first(record_id ORDER BY seen_at, record_id) AS first_record_id,
+    min(seen_at) AS first_seen_at,
     first(recorded_by ORDER BY seen_at, record_id) AS recorded_by,
     first(record_id ORDER BY loaded_at, record_id) AS first_reported_id, count(*) AS sightings
 FROM sightings

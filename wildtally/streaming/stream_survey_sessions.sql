@@ -1,6 +1,7 @@
 WITH timed AS (
     SELECT recorded_by, locality, species, seen_at,
-        seen_at - lag(seen_at) OVER (PARTITION BY recorded_by, locality ORDER BY seen_at) > INTERVAL 30 MINUTE AS after_pause
+        seen_at - lag(seen_at) OVER (PARTITION BY recorded_by, locality ORDER BY seen_at) > INTERVAL 30 MINUTE
+            AS after_pause
     FROM sightings
     WHERE seen_at IS NOT NULL AND event_date LIKE '%T%' AND recorded_by IS NOT NULL AND locality IS NOT NULL
 )
