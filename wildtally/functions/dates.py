@@ -38,7 +38,7 @@ def to_iso_text(text: str, pattern: str) -> Column:
     """Column ``text`` rewritten as ISO 8601 where it fits a zone-less pattern such as ``d/M/yyyy``, read as UTC."""
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
     clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.coalesce(F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss'Z'"), text)
+    return F.coalesce(F.regexp_replace(clock.cast("string"), " (.*)", "T$1Z"), text)
 
 
 def utc_day(instant: str) -> Column:

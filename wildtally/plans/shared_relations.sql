@@ -5,7 +5,7 @@ WITH event_times AS NOT MATERIALIZED (
             - to_hours(coalesce(try_cast(regexp_extract(event_date, 'T.*([+-]\d\d):\d\d$', 1) AS int), 0))
             - to_minutes(coalesce(try_cast(regexp_replace(event_date, '.*T.*([+-])\d\d:', '\1') AS int), 0)) AS seen_at
     FROM (SELECT event_date FROM occurrences UNION SELECT event_date FROM occurrence_revisions)
-    WHERE event_date ~ '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d{3})?)?(Z|[+-]\d\d:\d\d)?)?'
+    WHERE regexp_full_match(event_date, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d{3})?)?(Z|[+-]\d\d:\d\d)?)?')
 ),
 sightings AS NOT MATERIALIZED (
     SELECT * REPLACE (make_timestamp(epoch_us(loaded_at)) AS loaded_at),
