@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -20,6 +21,9 @@ from tests.support import (
 from wildtally.plans.ingest import exports, per_export, study_areas, workbooks
 from wildtally.plans.upkeep.traits import run_upsert_bird_traits
 from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
+from wildtally.session import temporary_settings
+from wildtally.sources.exports import WHOLE_FILE_BYTES, scan_exports
+from wildtally.sources.folders import read_archive
 from wildtally.sources.sightings import NULL_TOKENS
 from wildtally.sources.workbooks import TRAIT_SHEET
 
@@ -96,6 +100,18 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark
     )
 
 
+def test_a_download_cut_into_pieces_reads_like_the_whole_file(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    # Deliberate gibberish with stray quotes and line breaks everywhere.
+    texts = ["locality,habitat\n" + "".join(chance.choices('aé,""\n\r', k=size)) for size in range(0, 400, 5)]
+    archive = _archived("export_id", [text.encode() for text in texts] + [b"\n\n", b"locality\n\xff"])
+    raw_files = read_archive(spark, write_data_folder(tmp_path, occurrence_exports=archive), "occurrence_exports")
+    whole = rows_of(scan_exports(raw_files))
+    monkeypatch.setattr("wildtally.sources.exports.PIECE_RECORDS", 3)
+    with temporary_settings(spark, {WHOLE_FILE_BYTES.key: 0}):
+        assert_same_rows(scan_exports(raw_files), whole)
+
+
 def test_the_audit_reads_only_headers(spark, tmp_path):
     contents = [b'\xef\xbb\xbf"class",scientificName,establishmentMeans,Order\n\xff', b""]
     data = write_data_folder(tmp_path, occurrence_exports=_archived("export_id", contents))

@@ -23,17 +23,28 @@ _BAND_HEIGHT = """greatest(
     2 * aggregate(zip_with(lats, slice(lats, 2, size(lats)), (a, b) -> abs(a - coalesce(b, a))),
                   0D, (climb, step) -> climb + step) / size(lats),
     1e-9)"""
+# Spark interprets lambdas, at ten times the cost of generated code. Nearly all bands hold a few edges of one
+# outline, so up to this many are tested by a written-out expression instead.
+_FEW_EDGES = 12
+
+
+def _crosses(edge: str) -> str:
+    """SQL: a ray going east from the position crosses the edge."""
+    return f"""({edge}.lat1 > latitude) != ({edge}.lat2 > latitude)
+               AND longitude < {edge}.lon1 + (latitude - {edge}.lat1) * {edge}.slope"""
 
 
 def _encloses(ring: str) -> str:
-    """SQL: a ray going east from the position crosses the ring an odd number of times."""
-    crosses = "(e.lat1 > latitude) != (e.lat2 > latitude) AND longitude < e.lon1 + (latitude - e.lat1) * e.slope"
-    return f"aggregate({ring}.edges, false, (odd, e) -> odd != ({crosses}))"
+    return f"aggregate({ring}.edges, false, (odd, edge) -> odd != ({_crosses('edge')}))"
 
 
-_IS_INSIDE = f"""exists(_rings, outline ->
-    NOT outline.is_hole AND {_encloses("outline")}
-    AND NOT exists(_rings, hole -> hole.is_hole AND hole.polygon = outline.polygon AND {_encloses("hole")}))"""
+def _is_inside() -> str:
+    """SQL: the position is in the area, given its band's ``_edges`` if they are few, or else its ``_rings``."""
+    crossings = (f"(size(_edges) > {place} AND {_crosses(f'_edges[{place}]')})" for place in range(_FEW_EDGES))
+    in_a_hole = f"exists(_rings, hole -> hole.is_hole AND hole.polygon = outline.polygon AND {_encloses('hole')})"
+    return f"""if(_rings IS NULL,
+        {" != ".join(crossings)},
+        exists(_rings, outline -> NOT outline.is_hole AND {_encloses("outline")} AND NOT {in_a_hole}))"""
 
 
 def ring_areas(rings: DataFrame) -> DataFrame:
@@ -84,19 +95,22 @@ class AreaIndex:
         """
         candidates = self._boxes.containing(points).withColumn("_band", F.expr("floor(latitude / _band_height)"))
         tested = join_lookup(candidates, self._bands, [*self._keys, "_band"])
-        return tested.where(_IS_INSIDE).select(*points.columns, *self._keys)
+        return tested.where(_is_inside()).select(*points.columns, *self._keys)
 
     def _cut_into_bands(self, shapes: DataFrame) -> DataFrame:
-        by_ring = """transform(array_distinct(edges.ring), ring -> struct(
-            ring.polygon AS polygon,
-            ring.ring > 0 AS is_hole,
-            filter(edges, edge -> edge.ring = ring).line AS edges))"""
-        line = "struct(lat1, lat2, lon1, (lon2 - lon1) / (lat2 - lat1) AS slope)"
+        edge = "struct(polygon, ring, lat1, lat2, lon1, (lon2 - lon1) / (lat2 - lat1) AS slope)"
+        by_ring = """transform(array_distinct(transform(edges, edge -> (edge.polygon, edge.ring))), id -> struct(
+            id.polygon AS polygon,
+            id.ring > 0 AS is_hole,
+            filter(edges, edge -> edge.polygon = id.polygon AND edge.ring = id.ring) AS edges))"""
         return (
-            area_edges(shapes)
+            area_edges(shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, *self._keys))
             .where("lat1 != lat2")
             .withColumn("_band", F.expr("explode(sequence(floor(lat1 / _band_height), floor(lat2 / _band_height)))"))
             .groupBy(*self._keys, "_band")
-            .agg(F.expr(f"collect_list(struct(struct(polygon, ring) AS ring, {line} AS line)) AS edges"))
-            .selectExpr(*self._keys, "_band", f"{by_ring} AS _rings")
+            .agg(
+                F.expr(f"collect_list({edge}) AS edges"),
+                F.expr(f"count(*) <= {_FEW_EDGES} AND max(ring) = 0 AND min(polygon) = max(polygon) AS few"),
+            )
+            .selectExpr(*self._keys, "_band", "if(few, edges, NULL) AS _edges", f"if(few, NULL, {by_ring}) AS _rings")
         )

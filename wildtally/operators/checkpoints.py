@@ -1,5 +1,6 @@
 """Intermediate results saved to shared storage, so that they are computed once and survive lost executors."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wildtally.files import shared_folder
+from wildtally.files import scratch_folder, shared_folder
 
 _SLOT_BYTES = 8
 
@@ -30,8 +31,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Checkpoint ``rows``, and in the same pass take its size and the aggregates in ``figures``."""
+    return _measure(checkpoint, rows, figures)
+
+
+def measure_afresh(rows: DataFrame, **figures: Column) -> Measured:
+    """Like ``measure``, but through a scratch table, for results that a loop feeds back into its own joins.
+
+    A checkpoint inherits the size estimate of its plan, and each join multiplies those. After a dozen passes
+    the estimate would have millions of digits, and planning would stall on the arithmetic.
+    """
+
+    def save(observed: DataFrame) -> DataFrame:
+        path = f"{scratch_folder(rows.sparkSession)}/table"
+        observed.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _measure(save, rows, figures)
+
+
+def _measure(save: Callable[[DataFrame], DataFrame], rows: DataFrame, figures: dict[str, Column]) -> Measured:
     observation = Observation()
-    saved = checkpoint(
+    saved = save(
         rows.observe(
             observation,
             F.expr("count(*) AS count"),
@@ -45,18 +65,25 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
 
 def row_bytes(rows: DataFrame) -> str:
     """SQL for the bytes that one of these rows takes in memory."""
-    return " + ".join([f"{_SLOT_BYTES}L", *(_width(f"`{field.name}`", field.dataType) for field in rows.schema)])
+    return f"bigint({_sum([_width(f'`{field.name}`', field.dataType) for field in rows.schema])})"
+
+
+def _sum(parts: list[int | str]) -> int | str:
+    """The size of a slot and its contents: a number if that is fixed, else SQL."""
+    fixed = _SLOT_BYTES + sum(part for part in parts if isinstance(part, int))
+    varying = [part for part in parts if isinstance(part, str)]
+    return f"({fixed}L + {' + '.join(varying)})" if varying else fixed
 
 
-def _width(value: str, kind: DataType, depth: int = 0) -> str:
+def _width(value: str, kind: DataType, depth: int = 0) -> int | str:
     if isinstance(kind, StringType | BinaryType):
-        content = f"octet_length({value})"
-    elif isinstance(kind, StructType):
-        content = " + ".join(_width(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)
-    elif isinstance(kind, ArrayType):
+        return _sum([f"coalesce(octet_length({value}), 0)"])
+    if isinstance(kind, StructType):
+        return _sum([_width(f"{value}.`{field.name}`", field.dataType, depth) for field in kind])
+    if isinstance(kind, ArrayType):
         item = f"item_{depth}"
-        item_width = _width(item, kind.elementType, depth + 1)
-        content = f"aggregate({value}, 0L, (so_far, {item}) -> so_far + {item_width})"
-    else:
-        return str(_SLOT_BYTES)
-    return f"{_SLOT_BYTES} + coalesce({content}, 0)"
+        each = _width(item, kind.elementType, depth + 1)
+        if isinstance(each, int):
+            return _sum([f"coalesce(array_size({value}), 0) * {each}L"])
+        return _sum([f"coalesce(aggregate({value}, 0L, (so_far, {item}) -> so_far + {each}), 0)"])
+    return _SLOT_BYTES

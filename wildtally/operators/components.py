@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildtally.operators.checkpoints import Measured, measure
+from wildtally.operators.checkpoints import Measured, measure, measure_afresh
 from wildtally.operators.joins import join_lookup
 from wildtally.operators.shaping import largest_group, spread_groups
 from wildtally.session import TASK_ROWS
@@ -50,7 +50,8 @@ def _contract(edges: DataFrame, merge: Measured, within: list[str]) -> Measured:
     for end in ("a", "b"):
         moved = join_lookup(edges.withColumnRenamed(end, "node"), merge, [*within, "node"])
         edges = moved.drop("node").withColumnRenamed("merged", end)
-    return measure(edges.where("a != b").selectExpr(*within, "least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    undirected = edges.where("a != b").selectExpr(*within, "least(a, b) AS a", "greatest(a, b) AS b")
+    return measure_afresh(undirected.distinct())
 
 
 def _label_partition(within: list[str], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

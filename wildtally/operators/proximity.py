@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wildtally.functions.columns import evaluate_once
 from wildtally.functions.geo import EARTH_RADIUS_M
-from wildtally.operators.checkpoints import Measured, measure
+from wildtally.operators.checkpoints import Measured, measure, measure_afresh
 from wildtally.operators.joins import join_lookup
 from wildtally.operators.shaping import task_count
 from wildtally.session import CELL_POINTS
@@ -159,9 +159,9 @@ class NeighbourSearch:
     def _descend(self, visits: DataFrame, members: DataFrame, limit: int) -> Iterator[DataFrame]:
         members = members.withColumn("path", F.col("parent"))
         while True:
-            saved = measure(members.select("parent", "path", "target"))
+            saved = measure_afresh(members.select("parent", "path", "target"))
             nodes = measure(saved.rows.groupBy("parent", "path").agg(self._summary(limit)))
-            judged = measure(
+            judged = measure_afresh(
                 self.judge(self._meetings(visits, nodes))
                 .where("verdict IS NOT NULL OR split IS NOT NULL")
                 .select("probe", "path", "verdict", "split", "node.is_small"),

@@ -1,9 +1,9 @@
 """How doubtful each identification is, to order the queue of sightings that experts verify.
 
 A misidentified sighting comes from wherever and whenever people record, while a correct one follows the
-habits of the species it names. So the odds of a mistake start at the observer's rate of later renamings and
+habits of the species it names. So the odds of a mistake start at the observers' rate of later renamings and
 are multiplied, for place, season and habitat, by how much commoner that circumstance is overall than for the
-species. A sighting is left out of every figure by which it is judged.
+species. A sighting is left out of the habits and the track record by which it is judged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,40 +12,40 @@ from pyspark.sql import functions as F
 from wildtally.functions.aggregates import total
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.geo import is_located
-from wildtally.functions.text import trim
-from wildtally.operators.checkpoints import Measured, measure
+from wildtally.functions.text import observer_names, words
+from wildtally.operators.checkpoints import Measured, checkpoint, measure
 from wildtally.operators.joins import join_lookup, join_sized
 from wildtally.operators.merges import latest_per_key
 from wildtally.plans.upkeep.revisions import IS_WITHDRAWAL, PRECEDENCE
+from wildtally.session import run_together
 from wildtally.sources.tables import read_tables
 
 CIRCUMSTANCES = ("place", "season", "habitat")
 # A species' habits, and an observer's record, are blended with the overall ones at these many sightings.
 PRIOR_SPECIES_SIGHTINGS = 20
 PRIOR_OBSERVER_SIGHTINGS = 200
-# Habitat phrases are hashed into this many kinds, which bounds the rows that one species can have.
-HABITAT_KINDS = 4096
+# Places, months and words are hashed into this many clues, which bounds the rows that one species can have.
+CLUES = 1 << 16
 
 
 def doubtful_identification_scores(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each sighting's ``doubt_score`` from 0 to 1, the evidence for it and the ``main_reason``.
 
-    Each ``*_surprise`` is a natural log of the factor on the odds; it is 0 where nothing is known.
+    Each ``*_surprise`` is the natural log of a factor on the odds; it is 0 where nothing is known.
     ``already_renamed`` marks sightings whose species a revision has changed since.
     """
     records = measure(_circumstances(sightings, revisions), renamed=F.count_if("already_renamed"))
     usual_rate = (records.figures["renamed"] + 1) / (records.count + 100)
-    surprises = _surprises(records.rows)
-    observers = records.rows.groupBy("observer").agg(
-        F.count("*").alias("observed"), F.count_if("already_renamed").alias("mistaken")
+    surprises, track_records = run_together(
+        sightings.sparkSession, [lambda: _surprises(records.rows), lambda: _track_records(records.rows)]
     )
 
-    judged = join_lookup(records.rows, observers, ["observer"], "left")
+    judged = join_lookup(records.rows, track_records, ["recorded_by"], "left")
     for kind in CIRCUMSTANCES:
         known = surprises.rows.where(f"kind = '{kind}'").drop("kind").toDF("taxon", kind, f"by_{kind}")
         judged = join_sized(judged, known, surprises.size_bytes, ["taxon", kind], "left")
-    observer_rate = f"""(mistaken - int(already_renamed) + {PRIOR_OBSERVER_SIGHTINGS * usual_rate}D)
-                        / (observed - 1 + {PRIOR_OBSERVER_SIGHTINGS})"""
+    observer_rate = f"""(mistaken - observers * int(already_renamed) + {PRIOR_OBSERVER_SIGHTINGS * usual_rate}D)
+                        / (observed - observers + {PRIOR_OBSERVER_SIGHTINGS})"""
     evidence = {f"{kind}_surprise": f"by_{kind}" for kind in CIRCUMSTANCES}
     evidence["observer_surprise"] = f"ln({observer_rate} / {usual_rate}D)"
     reasons = (f"struct({name} AS weight, '{name.removesuffix('_surprise')}' AS reason)" for name in evidence)
@@ -67,33 +67,55 @@ def _circumstances(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
     namings = revisions.select("record_id", "change_type", "species", *PRECEDENCE)
     decided = latest_per_key(namings, "record_id", PRECEDENCE)
     verdicts = decided.where(f"NOT {IS_WITHDRAWAL}").selectExpr("record_id", "struct(species) AS verdict")
-    first_phrase = F.lower(trim(F.expr("substring_index(substring_index(habitat, ',', 1), ';', 1)")))
-    return with_event_time(sightings).join(verdicts, "record_id", "left").select(
+    return with_event_time(sightings.join(verdicts, "record_id", "left")).select(
         "record_id",
         F.coalesce("species", "scientific_name").alias("taxon"),
-        F.when(is_located(), F.expr("floor(longitude) * 1000 + floor(latitude)")).alias("place"),
-        F.month("seen_on").alias("season"),
-        F.when(F.isnotnull("habitat"), F.pmod(F.hash(first_phrase), HABITAT_KINDS)).alias("habitat"),
-        F.lower(trim(F.substring_index("recorded_by", "|", 1))).alias("observer"),
+        F.when(is_located(), F.expr("floor(longitude) || ' ' || floor(latitude)")).alias("place"),
+        F.expr("string(month(seen_on)) AS season"),
+        "habitat",
+        "recorded_by",
         F.expr("verdict IS NOT NULL AND NOT verdict.species <=> species AS already_renamed"),
     )
 
 
 def _surprises(records: DataFrame) -> Measured:
-    """For each ``taxon``, ``kind`` of circumstance and ``value``: how much rarer it is there than overall."""
+    """For each ``taxon``, ``kind`` of circumstance and ``value``: how much rarer it is there than overall.
+
+    A place or a month is one clue. A habitat note has a clue for each word, and gets their mean.
+    """
     stacked = records.unpivot("taxon", list(CIRCUMSTANCES), "kind", "value").dropna()
+    parts = F.when(F.col("kind") == "habitat", words("value")).otherwise(F.array("value"))
+    clues = (
+        checkpoint(stacked.groupBy("taxon", "kind", "value").count())
+        .withColumn("part", F.explode(parts))
+        .withColumn("clue", F.pmod(F.hash("part"), CLUES))
+    )
     counts = measure(
-        stacked.groupBy("taxon", "kind", "value").count(),
+        clues.groupBy("taxon", "kind", "clue").agg(F.sum("count").alias("count")),
         **{kind: total("count", where=f"kind = '{kind}'") for kind in CIRCUMSTANCES},
     )
     all_of_kind = " ".join(f"WHEN '{kind}' THEN {counts.figures[kind]}L" for kind in CIRCUMSTANCES)
     shares = counts.rows.selectExpr(
         "*",
-        f"sum(count) OVER (PARTITION BY kind, value) / CASE kind {all_of_kind} END AS overall",
+        f"sum(count) OVER (PARTITION BY kind, clue) / CASE kind {all_of_kind} END AS overall",
         "sum(count) OVER (PARTITION BY kind, taxon) AS of_taxon",
     )
     own = f"(count - 1 + {PRIOR_SPECIES_SIGHTINGS} * overall) / (of_taxon - 1 + {PRIOR_SPECIES_SIGHTINGS})"
-    return measure(shares.selectExpr("taxon", "kind", "value", f"round(ln(overall / ({own})), 9) AS surprise"))
+    per_clue = shares.selectExpr("taxon", "kind", "clue", f"cast(ln(overall / ({own})) AS decimal(8, 5)) AS surprise")
+    rated = join_lookup(clues, per_clue, ["taxon", "kind", "clue"])
+    return measure(rated.groupBy("taxon", "kind", "value").agg(F.expr("double(avg(surprise)) AS surprise")))
+
+
+def _track_records(records: DataFrame) -> Measured:
+    """For each ``recorded_by``: its ``observers``, and all that they have ``observed`` and had ``mistaken``."""
+    teams = records.groupBy("recorded_by").agg(
+        F.count("*").alias("observed"), F.count_if("already_renamed").alias("mistaken")
+    )
+    members = checkpoint(teams.withColumn("observer", F.explode(observer_names("recorded_by"))))
+    sums = [F.sum(name).alias(name) for name in ("observed", "mistaken")]
+    careers = members.groupBy("observer").agg(*sums)
+    pooled = join_lookup(members.select("recorded_by", "observer"), careers, ["observer"]).groupBy("recorded_by")
+    return measure(pooled.agg(F.count("*").alias("observers"), *sums))
 
 
 def run_doubtful_identification_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """Raw CSV downloads, each with its own encoding and header.
 
-Spark's CSV reader applies one header and one encoding to all files and cannot number their records, so
-here each task splits its own files into fields. Typing the fields is left to Spark.
+Spark's CSV reader applies one header and one encoding to all files, cannot number their records and cannot
+split a file that has quoted line breaks. So here tasks split the files into fields, and Spark types those. A
+large file is first cut at record boundaries, which is far quicker than parsing it, and dealt out to many tasks.
 """
 
 import codecs
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from operator import itemgetter
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.schema import SIGHTING_COLUMNS, SIGHTING_HEADERS
+from wildtally.session import Limit
 from wildtally.sources.folders import decode_files
 from wildtally.sources.sightings import typed_fields
 
@@ -23,6 +26,14 @@ EMPTY_FILE = "empty_file"
 UNDECODABLE_FILE = "undecodable_file"
 TOO_MANY_FIELDS = "too_many_fields"
 
+# The largest download that one task parses whole.
+WHOLE_FILE_BYTES = Limit("spark.wildtally.wholeFileBytes", 4 << 20)
+PIECE_RECORDS = 5_000
+
+# Quotes open a field only at its start, as in the ``csv`` module. Blank lines belong to the next record.
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_RECORD = rf"[\r\n]*+(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
 
 def scan_exports(raw_files: DataFrame, columns: Sequence[str] = SIGHTING_COLUMNS) -> DataFrame:
     """One row per record, numbered from 1 within its ``export_id``, and a row numbered 0 for each file.
@@ -30,10 +41,16 @@ def scan_exports(raw_files: DataFrame, columns: Sequence[str] = SIGHTING_COLUMNS
     ``columns`` hold raw text. ``reason`` says why a record or a file is rejected, and ``header_mask`` is
     read by ``header_has``.
     """
+    is_large = f"file_size > {WHOLE_FILE_BYTES.of(raw_files.sparkSession)}"
+    piece_schema = "file_bytes binary, file_encoding string, first_no bigint"
+    pieces = decode_files(raw_files.where(is_large), _cut_into_pieces, piece_schema).repartition("file_id", "first_no")
+    whole = raw_files.where(f"NOT {is_large}").selectExpr("file_id", "file_bytes", "file_encoding", "1L AS first_no")
+
     schema = ["record_no bigint", "header_mask bigint", "reason string", "raw_fields array<string>"]
     schema += [f"{name} string" for name in columns]
     scan = partial(_scan, [SIGHTING_HEADERS[name] for name in columns])
-    return decode_files(raw_files, scan, ", ".join(schema)).withColumnRenamed("file_id", "export_id")
+    scanned = decode_files(whole.union(pieces), scan, ", ".join(schema), "first_no")
+    return scanned.withColumnRenamed("file_id", "export_id")
 
 
 def scan_headers(raw_files: DataFrame) -> DataFrame:
@@ -57,26 +74,20 @@ def header_has(column: str) -> Column:
     return F.expr(f"getbit(header_mask, {SIGHTING_COLUMNS.index(column)}) = 1")
 
 
-def _open(content: bytes, encoding: str | None, errors: str = "strict") -> io.TextIOWrapper:
-    stream = io.BytesIO(content)
-    if content.startswith(codecs.BOM_UTF8):
-        stream.seek(len(codecs.BOM_UTF8))
-    return io.TextIOWrapper(stream, encoding=encoding or "utf-8", errors=errors, newline="")
-
-
-def _is_decodable(content: bytes, encoding: str | None) -> bool:
+def _decode(content: bytes, encoding: str | None, errors: str = "strict") -> str | None:
     try:
-        text = _open(content, encoding)
-        while text.read(1 << 20):
-            pass
+        return content.removeprefix(codecs.BOM_UTF8).decode(encoding or "utf-8", errors)
     except (UnicodeError, LookupError):
-        return False
-    return True
+        return None
 
 
-def _records(text: io.TextIOWrapper) -> Iterator[list[str]]:
+def _records(text: str) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    return filter(None, csv.reader(text))
+    return filter(None, csv.reader(io.StringIO(text, newline="")))
+
+
+def _header_text(text: str) -> str:
+    return re.match(f"(?:{_RECORD})?", text)[0]
 
 
 def _mask(header: list[str]) -> int:
@@ -84,27 +95,42 @@ def _mask(header: list[str]) -> int:
 
 
 def _header_only(content: bytes, encoding: str | None) -> Iterator[tuple]:
-    try:
-        header = next(_records(_open(content, encoding, errors="replace")), [])
-    except LookupError:
-        header = []
-    yield (_mask(header),)
+    text = _decode(content, encoding, errors="replace") or ""
+    yield (_mask(next(_records(_header_text(text)), [])),)
 
 
-def _scan(wanted: list[str], content: bytes, encoding: str | None) -> Iterator[tuple]:
-    no_fields = (None,) * len(wanted)
-    if not _is_decodable(content, encoding):
+def _cut_into_pieces(content: bytes, encoding: str | None) -> Iterator[tuple]:
+    """Smaller files that each have the header, with the number of their first record."""
+    text = _decode(content, encoding)
+    if text is None:
+        yield content, encoding, 1
+        return
+    header = _header_text(text)
+    some_records, start = re.compile(f"(?:{_RECORD}){{0,{PIECE_RECORDS}}}+"), len(header)
+    for first_no in count(1, PIECE_RECORDS):
+        body = some_records.match(text, start)[0]
+        if not body and first_no > 1:
+            return
+        yield (header + body).encode(), "utf-8", first_no
+        start += len(body)
+
+
+def _scan(wanted: list[str], content: bytes, encoding: str | None, first_no: int) -> Iterator[tuple]:
+    text, no_fields = _decode(content, encoding), (None,) * len(wanted)
+    if text is None:
         yield 0, 0, UNDECODABLE_FILE, None, *no_fields
         return
-    records = _records(_open(content, encoding))
+    records = _records(text)
     header = next(records, [])
     mask, width = _mask(header), len(header)
-    yield 0, mask, None if header else EMPTY_FILE, None, *no_fields
+    if first_no == 1:
+        yield 0, mask, None if header else EMPTY_FILE, None, *no_fields
 
     # Records are padded to one place beyond the header; absent columns are read from that place.
-    pick = itemgetter(*(header.index(name) if name in header else width for name in wanted))
-    for record_no, fields in enumerate(records, start=1):
+    places = [header.index(name) if name in header else width for name in wanted]
+    for record_no, fields in enumerate(records, start=first_no):
         if len(fields) > width:
             yield record_no, mask, TOO_MANY_FIELDS, fields, *no_fields
         else:
-            yield record_no, mask, None, None, *pick(fields + [None] * (width + 1 - len(fields)))
+            fields += [None] * (width + 1 - len(fields))
+            yield record_no, mask, None, None, *[fields[place] for place in places]

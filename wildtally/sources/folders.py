@@ -1,4 +1,4 @@
-"""Raw files as rows: ``file_id``, ``file_name``, ``file_encoding``, ``received_at`` and ``file_bytes``.
+"""Raw files as rows: ``file_id``, ``file_name``, ``file_encoding``, ``received_at``, ``file_size``, ``file_bytes``.
 
 A file in a landing folder may be labelled ``<id>~<microseconds since 1970>~<encoding>~<name>``. Any other
 file is identified by a hash of its name, was received when it was last modified, and has the default
@@ -43,6 +43,7 @@ def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         "file_name",
         f"{encoding} AS file_encoding",
         f"{received_at} AS received_at",
+        f"bigint(length({content})) AS file_size",
         f"{content} AS file_bytes",
     )
 
@@ -110,24 +111,25 @@ def read_empty_files(spark: SparkSession, folder: str, default_encoding: str | N
     return _identify(_empty_files(spark, _list_files(spark, folder)), default_encoding)
 
 
-def decode_files(
-    raw_files: DataFrame, decode: Callable[[bytes, str | None], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Turn each file into rows of ``file_id`` and ``schema``, with ``decode(bytes, encoding)`` run in tasks."""
+def decode_files(raw_files: DataFrame, decode: Callable[..., Iterable[tuple]], schema: str, *more: str) -> DataFrame:
+    """Turn each file into rows of ``file_id`` and ``schema``.
+
+    Tasks call ``decode`` with the file's bytes, its encoding and the values of any ``more`` columns.
+    """
     struct = StructType.fromDDL(f"file_id bigint, {schema}")
     arrow_schema = to_arrow_schema(struct)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            (raw["file_id"], *row)
+            (file_id, *row)
             for batch in batches
-            for raw in batch.to_pylist()
-            for row in decode(raw["file_bytes"], raw["file_encoding"])
+            for file_id, *arguments in zip(*batch.to_pydict().values(), strict=True)
+            for row in decode(*arguments)
         )
         for chunk in batched(rows, ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 
-    return raw_files.select("file_id", "file_encoding", "file_bytes").mapInArrow(decode_all, struct)
+    return raw_files.select("file_id", "file_bytes", "file_encoding", *more).mapInArrow(decode_all, struct)
 
 
 def _list_files(spark: SparkSession, folder: str) -> list[arrow_fs.FileInfo]:
@@ -152,5 +154,6 @@ def _identify(found: DataFrame, default_encoding: str | None) -> DataFrame:
         F.expr(f"coalesce({plain_name}, {name}) AS file_name"),
         F.coalesce(F.expr(encoding), F.lit(default_encoding)).alias("file_encoding"),
         F.expr(f"coalesce(timestamp_micros(try_cast({micros} AS bigint)), modificationTime) AS received_at"),
+        F.expr("length AS file_size"),
         F.expr("content AS file_bytes"),
     )

@@ -113,5 +113,5 @@ def run_stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str
     cuts = archive.approxQuantile("second", [no / REPLAY_BATCHES for no in range(1, REPLAY_BATCHES)], 0.01)
     for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
         restore_files(archive.where((F.col("second") > start) & (F.col("second") <= end)), job.landing_dir)
-        job.start().awaitTermination()
+        job.catch_up()
     return job.read()

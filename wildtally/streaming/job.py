@@ -53,7 +53,8 @@ class StreamingJob:
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that is waiting, and return the stored result."""
-        self.start(*streams).awaitTermination()
+        with temporary_settings(self.spark, listing_settings(self.spark)):
+            self.start(*streams).awaitTermination()
         return self.read()
 
     def replay(self, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -74,7 +75,7 @@ class StreamingJob:
 
     def settings(self) -> dict[str, object]:
         """The settings that the query starts with, where the session has not made its own."""
-        settings = _STATE_SETTINGS | listing_settings(self.spark)
+        settings = dict(_STATE_SETTINGS)
         if self.spark.sparkContext.master.startswith("local"):
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
         if files.qualified(self.spark, self.folder).startswith("file:"):

@@ -64,9 +64,13 @@ class SurveySessionStream(StreamingJob):
         in_time = Window.partitionBy(*_OUTING).orderBy("started_at", "is_stored")
         ended_before = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("started_at") - F.unix_micros(ended_before)
+        piece = [*self.sessions.keys, "is_stored"]
+        # Only the times go through the window; the species rejoin them piece by piece.
+        numbered = pieces.withColumn("after_pause", pause > self._gap_micros).select(
+            *piece, F.count_if("after_pause").over(in_time).alias("session_no")
+        )
         merged = (
-            pieces.withColumn("after_pause", pause > self._gap_micros)
-            .withColumn("session_no", F.count_if("after_pause").over(in_time))
+            pieces.join(numbered, piece)
             .selectExpr("*", "posexplode_outer(species_seen) AS (place, species)")
             .groupBy(*_OUTING, "session_no")
             .agg(
