@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wildtally.operators.boxes import BoxIndex
 from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import join_lookup
-from wildtally.session import run_together
+from wildtally.session import BROADCAST_BYTES, run_together
 
 # Bands are twice as tall as the mean edge, so the bands hold fewer than three entries per point.
 _BAND_HEIGHT = """greatest(
@@ -97,6 +97,13 @@ class AreaIndex:
         tested = join_lookup(candidates, self._bands, [*self._keys, "_band"])
         return tested.where(_is_inside()).select(*points.columns, *self._keys)
 
+    def match_wide(self, points: DataFrame, row_id: str) -> DataFrame:
+        """``match`` for rows with many columns. If the joins must shuffle, only ids and positions go through them."""
+        if max(self._boxes.size_bytes, self._bands.size_bytes) <= BROADCAST_BYTES.of(points.sparkSession):
+            return self.match(points)
+        matches = self.match(points.select(row_id, "latitude", "longitude"))
+        return points.join(matches.select(row_id, *self._keys), row_id)
+
     def _cut_into_bands(self, shapes: DataFrame) -> DataFrame:
         edge = "struct(polygon, ring, lat1, lat2, lon1, (lon2 - lon1) / (lat2 - lat1) AS slope)"
         by_ring = """transform(array_distinct(transform(edges, edge -> (edge.polygon, edge.ring))), id -> struct(

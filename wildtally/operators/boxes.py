@@ -52,7 +52,7 @@ class BoxIndex:
         index_bytes = F.expr(f"coalesce(sum({cells} * ({row_bytes(levelled)})), 0)")
         saved = measure(levelled, levels=F.collect_set("_level"), index_bytes=index_bytes)
         self._boxes = saved.rows
-        self._index_bytes = saved.figures["index_bytes"]
+        self.size_bytes = saved.figures["index_bytes"]
         self._levels = sorted(saved.figures["levels"]) or [0]
 
     def containing(self, points: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ class BoxIndex:
         )
 
     def _join(self, probes: DataFrame) -> DataFrame:
-        return join_sized(probes, _with_cells(self._boxes), self._index_bytes, ["_cell"]).drop("_cell", "_level")
+        return join_sized(probes, _with_cells(self._boxes), self.size_bytes, ["_cell"]).drop("_cell", "_level")

@@ -37,7 +37,7 @@ def approx_similar_localities(sightings: DataFrame, min_species: int = 10) -> Da
         .where(f"size(species) >= {min_species}")
     )
     # Among more localities a good partner is less likely to land in the same run, so more sorts are made.
-    sorts = 4 + math.ceil(5 * math.log2(max(lists.count / RUN_LENGTH, 1)))
+    sorts = 4 + math.ceil(3 * math.log2(max(lists.count / RUN_LENGTH, 1)))
     tasks = task_count(spark, lists.count * sorts)
     sign = F.arrow_udf(lambda species: _signatures(species, sorts), "array<bigint>")
     signed = checkpoint(lists.rows.withColumn("signatures", sign("species")))

@@ -47,7 +47,7 @@ def study_area_extracts(sightings: DataFrame, areas: DataFrame, output_dir: str)
     """Replace the stored extracts by each area's sightings, and return the size and dates of each."""
     extracts = store(
         AreaIndex(areas, AREA_KEY)
-        .match(sightings)
+        .match_wide(sightings, "record_id")
         .withColumn("folder_no", F.expr(f"int(pmod(file_id, {EXTRACT_FOLDERS}))"))
         .hint("rebalance", "folder_no")
         .sortWithinPartitions("folder_no", *AREA_KEY),

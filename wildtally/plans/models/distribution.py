@@ -19,6 +19,7 @@ from wildtally.functions.dates import with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.operators.checkpoints import Measured, measure
 from wildtally.operators.shaping import fetch_names
+from wildtally.plans.ecology.surveys import species_if_watched
 from wildtally.plans.models.sites import Sites, describe_sites
 from wildtally.rules import MAX_WATCH_LIST
 from wildtally.session import Limit
@@ -40,8 +41,8 @@ _SCORE_SCHEMA = "locality string, species string, recorded boolean, probability
 def species_distribution_model(sightings: DataFrame, watch_list: DataFrame, model_dir: str) -> DataFrame:
     """Fit and save the models, then score each locality with saved ones that were not trained on it."""
     spark = sightings.sparkSession
-    if_watched = F.when(F.col("species").isin(fetch_names(watch_list, MAX_WATCH_LIST)), F.col("species"))
-    sites = describe_sites(with_event_time(sightings.where(is_located()).withColumn("species", if_watched)))
+    located = sightings.where(is_located()).withColumn("species", species_if_watched(watch_list))
+    sites = describe_sites(with_event_time(located))
     species = fetch_names(sites.lists.select("species").distinct(), MAX_WATCH_LIST)
     scaling = _position_scaling(sites.profiles.rows)
     examples = measure(_examples(sites, scaling))

@@ -52,11 +52,8 @@ def map_rows(sightings: DataFrame, cutoff: date, keep: Sequence[str] = ()) -> Da
 
 
 def survey_map(sightings: DataFrame, as_of: date | None = None, months: int = RECENT_MONTHS) -> DataFrame:
-    """The distinct map rows since ``months`` before ``as_of``, by default today. Future dates pass.
-
-    ``sightings`` may also be a stream.
-    """
-    return map_rows(sightings, recent_cutoff(as_of or today(), months)).dropDuplicates()
+    """The distinct map rows since ``months`` before ``as_of``, by default today. Future dates pass."""
+    return map_rows(sightings, recent_cutoff(as_of or today(), months)).distinct()
 
 
 def survey_map_preview(extract: DataFrame, rows: int = 5) -> DataFrame:

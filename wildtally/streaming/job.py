@@ -1,8 +1,9 @@
 """What all streaming jobs share: a checkpoint beside their output, state settings, and replay of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wildtally import files
@@ -85,15 +86,24 @@ class StreamingJob:
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """After each batch, upsert the groups of a streaming aggregate that the batch changed."""
+    return _store_changes(aggregate, table.upsert)
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        if not table.upsert(changed, batch_no):
-            # The table already has this batch, but Spark's state only moves on if the batch is computed.
-            changed.write.format("noop").mode("append").save()
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+def append_distinct(rows: DataFrame, table: BatchLog) -> DataStreamWriter:
+    """Append each distinct row of a stream once, in the batch that first shows it.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregate merges copies first.
+    In a stream the current timestamp is that of the batch, also when the batch is run again.
+    """
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns).agg(is_new)
+    return _store_changes(seen.where("_is_new").drop("_is_new"), lambda new, batch_no: table.append(batch_no, new))
 
 
-def append_rows(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet table through Spark's file sink, whose log shows each batch exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
+def _store_changes(aggregate: DataFrame, store: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
+    def handle(changed: DataFrame, batch_no: int) -> None:
+        if not store(changed, batch_no):
+            # The table already has this batch, but Spark's state only moves on if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(handle)

@@ -8,15 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wildtally.functions.dates import dated, recent_cutoff, utc_midnight, with_event_time
 from wildtally.operators.joins import join_lookup
-from wildtally.plans.reports.survey_map import MAP_COLUMNS, survey_map
+from wildtally.plans.reports.survey_map import MAP_COLUMNS, map_rows
 from wildtally.plans.reports.taxa import key_species
 from wildtally.plans.reserves.boundaries import inside_reserves
 from wildtally.rules import LAST_PLACEHOLDER_DAY, RELEASE_DAY
-from wildtally.schema import sighting_schema
 from wildtally.session import run_together
 from wildtally.sinks.tables import BatchLog, KeyedTable
 from wildtally.sources.tables import Lookups, read_table
-from wildtally.streaming.job import StreamingJob, append_rows, upsert_changes
+from wildtally.streaming.job import StreamingJob, append_distinct, upsert_changes
 
 # A sighting is late if it is loaded this many days or more after the end of its month.
 LATE_AFTER_DAYS = 30
@@ -46,13 +45,14 @@ class SurveyMapStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None, as_of: date):
         super().__init__(spark, output_dir)
-        self._as_of = as_of
+        self._cutoff = recent_cutoff(as_of)
+        self.map = BatchLog(spark, f"{self.folder}/map")
 
     def writer(self, sightings: DataFrame) -> DataStreamWriter:
-        return append_rows(survey_map(sightings, self._as_of), f"{self.folder}/map")
+        return append_distinct(map_rows(sightings, self._cutoff), self.map)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(sighting_schema(MAP_COLUMNS)).parquet(f"{self.folder}/map")
+        return self.map.read()
 
 
 class ThreatenedAlertStream(StreamingJob):
@@ -67,17 +67,17 @@ class ThreatenedAlertStream(StreamingJob):
         self._reserves = reserves
         self._statuses = statuses.withColumnRenamed("scientific_name", "species")
         self._cutoff = recent_cutoff(as_of)
+        self.alerts = BatchLog(spark, f"{self.folder}/alerts")
 
     def writer(self, sightings: DataFrame) -> DataStreamWriter:
         threatened = dated(sightings.join(self._statuses, "species"), first=self._cutoff)
         alerts = inside_reserves(threatened, self._reserves).selectExpr(
             "reserve_id", "species", "seen_on AS sighting_date", "aus_status", "nsw_status"
         )
-        return append_rows(alerts.dropDuplicates(["reserve_id", "species", "sighting_date"]), f"{self.folder}/alerts")
+        return append_distinct(alerts, self.alerts)
 
     def read(self) -> DataFrame:
-        schema = "reserve_id bigint, species string, sighting_date date, aus_status string, nsw_status string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/alerts")
+        return self.alerts.read()
 
 
 class MonthlyClassCountStream(StreamingJob):
