@@ -19,13 +19,13 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session is deliberately not in UTC, since no result may depend on its time zone."""
+    """A session that retries a failed task once. It is not in UTC, since no result may depend on its zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

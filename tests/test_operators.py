@@ -8,6 +8,7 @@ from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, flood_groups, rows_of
@@ -44,6 +45,18 @@ def test_a_salted_join_spreads_identical_rows_over_tasks(spark, small_tasks, no_
     assert sum(tasks.values()) == 1600 and max(tasks.values()) <= 600
 
 
+def test_a_task_that_dies_half_way_is_measured_once(spark):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    saved = measure(rows, total=F.sum("id"))
+    assert (saved.count, saved.figures["total"], saved.rows.count()) == (100_000, sum(range(100_000)), 100_000)
+
+
 def test_components_of_a_long_chain_a_star_and_scraps(spark, small_tasks, chance):
     graphs = {
         "chain": list(pairwise(range(300))),

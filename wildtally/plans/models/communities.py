@@ -18,7 +18,6 @@ from wildtally.sources.tables import read_table
 # profiles and distances are always worked out from the real species.
 MAX_DIMENSIONS = 1 << 20
 _NUMBERING_BUCKETS = 32
-_SAME_PROFILE = 1e-6
 
 
 def locality_community_types(
@@ -48,8 +47,7 @@ def locality_community_types(
 
 
 def _worst_fit(placed: DataFrame) -> Row | None:
-    misfits = placed.where(f"centre_distance > {_SAME_PROFILE}")
-    return misfits.orderBy(F.round("centre_distance", 8).desc(), "locality").first()
+    return placed.where("centre_distance > 0").orderBy(F.desc("centre_distance"), "locality").first()
 
 
 def _vectors(profiles: DataFrame) -> DataFrame:
@@ -80,7 +78,8 @@ def _distances_and_means(profiles: DataFrame, members: Measured, sizes: list[int
         **{f"norm_{no}": F.expr(f"sum(if(community_type = {no}, pow(mean_weight, 2), 0))") for no in range(len(sizes))},
     )
     squared_norm = per_type([means.figures[f"norm_{no}"] or 0 for no in range(len(sizes))])
-    distance = f"sqrt(greatest({squared_norm} + sum(weight * (weight - 2 * mean_weight)), 0))"
+    # The last digits of the sum depend on the order of the rows.
+    distance = f"sqrt(greatest(round({squared_norm} + sum(weight * (weight - 2 * mean_weight)), 11), 0))"
     placed = (
         join_lookup(typed, means, ["community_type", "species"])
         .groupBy("locality", "community_type")

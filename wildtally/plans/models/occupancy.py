@@ -17,6 +17,8 @@ from wildtally.sources.tables import Lookups, read_table
 GRID_POINTS = 17
 ZOOM_STEPS = 6
 BISECTION_STEPS = 32
+# Unless every survey found the species, the chance of missing it keeps a finite logarithm.
+NEARLY_CERTAIN = 1 - 1e-12
 
 _SCHEMA = (
     "species string, localities bigint, detected_localities bigint, "
@@ -50,6 +52,7 @@ def _fit(all_sites: pd.Series, detected: pd.DataFrame) -> pd.DataFrame:
 
     # The chance is lowest if every locality is occupied, and highest if only those with a detection are.
     lowest, highest = hits / (hits + misses + blank_surveys @ blank_sites), hits / (hits + misses)
+    highest = max(min(highest, NEARLY_CERTAIN), lowest)
     for _ in range(ZOOM_STEPS):
         detection = np.geomspace(lowest, highest, GRID_POINTS)
         ever_found = 1 - (1 - detection[:, None]) ** blank_surveys

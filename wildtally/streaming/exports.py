@@ -33,7 +33,8 @@ class ExportIngestStream(StreamingJob):
     """Appends the records of new downloads to ``sightings`` and accounts for every file in ``ledger``.
 
     A file with the bytes and encoding of an earlier one is a duplicate, whatever its name. Rejected files and
-    records go to ``quarantine``. The ledger is written last, so whatever it lists has been loaded.
+    records go to ``quarantine``. The ledger is written last, so whatever it lists has been loaded. Files must
+    land whole: copy them in under a name that starts with a dot, then rename them.
     """
 
     name = "export_ingest_stream"

@@ -14,6 +14,7 @@ from wildtally.sources.tables import read_table, table_path
 REPLAY_BATCHES = 3
 REPLAY_FILE_BYTES = 1 << 20
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 # State is never dropped, so it lives on disk, and a batch uploads only what it changed.
@@ -47,9 +48,13 @@ class StreamingJob:
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``; without one, stop when nothing is waiting."""
-        unset = {key: value for key, value in self.settings().items() if self.spark.conf.get(key, None) is None}
+        settings = {key: value for key, value in self.settings().items() if self.spark.conf.get(key, None) is None}
+        if self.spark.sparkContext.master.startswith("local"):
+            # Every state store costs time in every batch, and one machine gains nothing from more than one per core.
+            partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+            settings[_SHUFFLE_PARTITIONS] = min(partitions, self.spark.sparkContext.defaultParallelism)
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -76,12 +81,8 @@ class StreamingJob:
 
     def settings(self) -> dict[str, object]:
         """The settings that the query starts with, where the session has not made its own."""
-        settings = dict(_STATE_SETTINGS)
-        if self.spark.sparkContext.master.startswith("local"):
-            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        if files.qualified(self.spark, self.folder).startswith("file:"):
-            settings |= _MOUNTED_FOLDER_SETTINGS
-        return settings
+        is_mounted = files.qualified(self.spark, self.folder).startswith("file:")
+        return _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})
 
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
