@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -19,12 +20,14 @@ from tests.support import (
     write_data_folder,
 )
 from wildtally.plans.ingest import exports, per_export, study_areas, workbooks
+from wildtally.plans.reports.taxa import species_summary
 from wildtally.plans.upkeep.traits import run_upsert_bird_traits
 from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
 from wildtally.session import temporary_settings
 from wildtally.sources.exports import WHOLE_FILE_BYTES, scan_exports
 from wildtally.sources.folders import read_archive
 from wildtally.sources.sightings import NULL_TOKENS
+from wildtally.sources.tables import Lookups
 from wildtally.sources.workbooks import TRAIT_SHEET
 
 TRAIT_HEADERS = [*TRAIT_SHEET.texts.values(), *TRAIT_SHEET.numbers.values()]
@@ -278,3 +281,12 @@ def test_sample_study_areas_without_broadcasts(spark, data_dir, ask, tmp_path, n
     extracts = study_areas.run_study_area_extracts(spark, data_dir).where("sightings > 0")
     assert expected
     assert_same_rows(extracts.select("file_id", "placemark_no", "sightings"), expected)
+
+
+def test_each_study_area_gets_the_species_report_of_its_extract(spark, data_dir, tmp_path):
+    busiest = study_areas.run_study_area_extracts(spark, data_dir, str(tmp_path)).orderBy(F.desc("sightings")).first()
+    extract = study_areas.read_study_area(spark, str(tmp_path), busiest.file_id, busiest.placemark_no)
+    expected = rows_of(species_summary(extract, Lookups(spark, data_dir).listed("introduced_species")))
+    reports = rows_of(study_areas.run_study_area_species(spark, data_dir))
+    assert expected
+    assert_same_rows([row[2:] for row in reports if row[:2] == busiest[:2]], expected)

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     merges = []
     while edges.count > limit and largest_group(edges.rows, within) > limit:
         merges.append(_lowest_neighbours(edges.rows, within, seed=len(merges)))
-        edges = _contract(edges.rows, merges[-1], within)
+        edges = _merge_ends(edges.rows, merges[-1], within)
 
     schema = edges.rows.selectExpr(*within, "a AS node", "a AS component").schema
     labels = spread_groups(edges, within).mapInPandas(partial(_label_partition, within), schema)
@@ -46,7 +46,7 @@ def _lowest_neighbours(edges: DataFrame, within: list[str], seed: int) -> Measur
     return measure(offers.groupBy(*within, "node").agg(F.expr("min(offer).id AS merged")))
 
 
-def _contract(edges: DataFrame, merge: Measured, within: list[str]) -> Measured:
+def _merge_ends(edges: DataFrame, merge: Measured, within: list[str]) -> Measured:
     for end in ("a", "b"):
         moved = join_lookup(edges.withColumnRenamed(end, "node"), merge, [*within, "node"])
         edges = moved.drop("node").withColumnRenamed("merged", end)

@@ -129,7 +129,7 @@ class _AnyClosePair(NeighbourSearch):
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
         return pairs.select("probe.a", "probe.b")
 
-    def judge(self, meetings: DataFrame) -> DataFrame:
+    def assess(self, meetings: DataFrame) -> DataFrame:
         touches = f"{distance_sql('probe', 'node.witnesses[0]')} <= probe.reach"
         return meetings.selectExpr(
             "*",

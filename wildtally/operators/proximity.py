@@ -127,8 +127,8 @@ class NeighbourSearch:
         """The findings among ``close_pairs``."""
         raise NotImplementedError
 
-    def judge(self, meetings: DataFrame) -> DataFrame:
-        """Judge rows of ``probe``, ``path``, ``node``, ``nearest_m`` and ``farthest_m``.
+    def assess(self, meetings: DataFrame) -> DataFrame:
+        """Assess rows of ``probe``, ``path``, ``node``, ``nearest_m`` and ``farthest_m``.
 
         The result has ``probe``, whose reach may have shrunk, ``path``, a ``verdict`` or null, and ``split``:
         null if the probe is done with the node, else ``BY_SPACE`` or one of ``ranges``. Unless the node is
@@ -161,26 +161,26 @@ class NeighbourSearch:
         while True:
             saved = measure_afresh(members.select("parent", "path", "target"))
             nodes = measure(saved.rows.groupBy("parent", "path").agg(self._summary(limit)))
-            judged = measure_afresh(
-                self.judge(self._meetings(visits, nodes))
+            assessed = measure_afresh(
+                self.assess(self._meetings(visits, nodes))
                 .where("verdict IS NOT NULL OR split IS NOT NULL")
                 .select("probe", "path", "verdict", "split", "node.is_small"),
                 verdicts=F.count("verdict"),
                 to_compare=F.expr("count_if(split IS NOT NULL AND is_small)"),
                 to_split=F.expr("count_if(split IS NOT NULL AND NOT is_small)"),
             )
-            undecided = judged.rows.where("split IS NOT NULL")
-            if judged.figures["verdicts"]:
-                yield (findings := self.from_verdicts(judged.rows.where("verdict IS NOT NULL"), saved.rows))
+            undecided = assessed.rows.where("split IS NOT NULL")
+            if assessed.figures["verdicts"]:
+                yield (findings := self.from_verdicts(assessed.rows.where("verdict IS NOT NULL"), saved.rows))
                 undecided = self.still_open(undecided, findings)
-            if judged.figures["to_compare"]:
+            if assessed.figures["to_compare"]:
                 yield self.from_pairs(close_pairs(undecided.where("is_small"), saved, ["path"]))
-            if not judged.figures["to_split"]:
+            if not assessed.figures["to_split"]:
                 return
             visits = undecided.where("NOT is_small").withColumn("parent", F.concat_ws("/", "path", "split"))
             cuts = visits.select("path", "split", "parent").distinct().join(nodes.rows.drop("parent"), "path")
             members = join_lookup(saved.rows.drop("parent"), cuts, ["path"]).withColumn("path", self._child_path())
-            tasks = task_count(visits.sparkSession, judged.figures["to_split"] * RANGE_PARTS)
+            tasks = task_count(visits.sparkSession, assessed.figures["to_split"] * RANGE_PARTS)
             visits = visits.repartition(tasks, "probe.id")
 
     def _summary(self, limit: int) -> Column:

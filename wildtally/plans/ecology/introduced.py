@@ -42,7 +42,7 @@ class _NearestBefore(NeighbourSearch):
         in_time = pairs.where(f"target.time >= {self._since} AND target.time <= probe.time")
         return in_time.selectExpr("probe.id AS asker", f"{self._candidate('target', 'distance_m')} AS candidate")
 
-    def judge(self, meetings: DataFrame) -> DataFrame:
+    def assess(self, meetings: DataFrame) -> DataFrame:
         witnesses = (f"node.witnesses[{place}]" for place in range(len(self.witnesses)))
         candidates = (self._candidate(witness, distance_sql("probe", witness)) for witness in witnesses)
         split = f"""CASE

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
 from wildtally.functions.aggregates import date_span
+from wildtally.functions.columns import ascending
 from wildtally.functions.dates import with_event_time
 from wildtally.operators.areas import AreaIndex
-from wildtally.operators.checkpoints import checkpoint
+from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.plans.reports.publish import REPORTS
+from wildtally.plans.reports.taxa import species_summary
+from wildtally.sinks.csv_files import write_sorted_csv
 from wildtally.sinks.tables import store, store_with_quarantine
 from wildtally.sources.boundaries import scan_polygons
 from wildtally.sources.folders import read_folder, restored_archive, spread_archive
-from wildtally.sources.tables import read_table
+from wildtally.sources.tables import Lookups, read_table
 
 AREA_KEY = ["file_id", "placemark_no"]
 # Extracts share this many folders and are sorted by area within them; a folder each would mean millions.
@@ -75,6 +79,16 @@ def run_ingest_boundary_files(spark: SparkSession, data_dir: str, output_dir: st
     return ingest_boundary_files(spark, documents, output_folder(spark, output_dir)).drop("rings")
 
 
+def run_study_area_species(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the species report for every KML study area at once."""
+    areas = AreaIndex(study_areas(spread_archive(spark, data_dir, "boundary_files")), AREA_KEY)
+    inside = areas.match(read_table(spark, data_dir, "occurrences"))
+    species = measure(species_summary(inside, Lookups(spark, data_dir).listed("introduced_species"), within=AREA_KEY))
+    layout, path = REPORTS["species_summary"], f"{output_folder(spark, output_dir)}/study_area_species"
+    write_sorted_csv(species, path, ascending([*AREA_KEY, *layout.order]), layout.headers)
+    return species.rows
+
+
 def run_study_area_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the sightings into one extract per KML study area."""
     areas = study_areas(spread_archive(spark, data_dir, "boundary_files"))

@@ -28,7 +28,7 @@ class _EarlierMatches(NeighbourSearch):
             .agg(F.min("target.id").alias("first_id"), F.count("*").alias("matches"))
         )
 
-    def judge(self, meetings: DataFrame) -> DataFrame:
+    def assess(self, meetings: DataFrame) -> DataFrame:
         whole_crowd = "farthest_m <= probe.reach AND NOT node.is_small"
         return meetings.where("node.low.id < probe.id").selectExpr(
             "*", f"nullif({whole_crowd}, false) AS verdict", f"if({whole_crowd}, NULL, '{BY_SPACE}') AS split"

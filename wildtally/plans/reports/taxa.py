@@ -96,8 +96,8 @@ def class_summary(
     return with_grand_totals(counts, everything).withColumn("class_description", described)
 
 
-def species_summary(sightings: DataFrame, introduced_species: DataFrame) -> DataFrame:
-    """Every fully named species with its native status, number of sightings and latest date.
+def species_summary(sightings: DataFrame, introduced_species: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Every fully named species with its native status, number of sightings and latest date, per ``within``.
 
     This is the one report that dates an undated sighting by its year, month and day columns.
     """
@@ -107,9 +107,10 @@ def species_summary(sightings: DataFrame, introduced_species: DataFrame) -> Data
     )
     species = (
         with_event_time(named)
-        .groupBy(*naming)
+        .groupBy(*within, *naming)
         .agg(F.count("*").alias("sightings"), F.max(F.coalesce("seen_on", date_from_parts())).alias("latest"))
         .groupBy(
+            *within,
             class_label().alias("class_display"),
             "taxon_order",
             blank_qualifiers("scientific_name").alias("scientific_name_clean"),
@@ -118,6 +119,7 @@ def species_summary(sightings: DataFrame, introduced_species: DataFrame) -> Data
         .agg(F.sum("sightings").alias("num_observations"), F.max("latest").alias("latest"))
     )
     return flag_listed(species, "scientific_name_clean", introduced_species, "introduced").selectExpr(
+        *within,
         "class_display",
         "taxon_order",
         "scientific_name_clean",

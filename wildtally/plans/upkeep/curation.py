@@ -14,7 +14,7 @@ from wildtally.sinks.tables import store
 from wildtally.sources.tables import read_table
 
 
-def judge_occurrences(sightings: DataFrame) -> DataFrame:
+def assess_occurrences(sightings: DataFrame) -> DataFrame:
     """Add ``clean_name``, ``event_time``, its ``date_source`` and the first ``verdict`` that applies.
 
     The verdicts are ``repeat`` (of a record with a smaller id), ``no_name``, ``no_date``, ``no_position``
@@ -49,7 +49,7 @@ def curate_occurrences(sightings: DataFrame, output_dir: str) -> DataFrame:
     They are the folders ``zone=clean`` and ``zone=quarantine`` of a single write, so they always belong to
     the same run. Raises ``RuntimeError`` if they do not add up to the input.
     """
-    zoned = judge_occurrences(sightings).withColumns(
+    zoned = assess_occurrences(sightings).withColumns(
         {
             "zone": F.expr("if(verdict = 'ok', 'clean', 'quarantine')"),
             "utc_year": F.when(F.expr("verdict = 'ok'"), F.year(utc_day("event_time"))),

@@ -107,11 +107,12 @@ class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes made since.
 
     An upsert writes only the changed rows, and readers lay them over the snapshot. The snapshot is
-    rewritten once the changes are both numerous and a fair share of its size.
+    rewritten once several batches add up to a fair share of its size, or when there are very many.
     """
 
     COMPACT_AFTER_BATCHES = 16
     COMPACT_AT_SHARE = 0.25
+    MOST_BATCHES = 512
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.keys = list(keys)
@@ -186,4 +187,6 @@ class KeyedTable:
         def size(folders: list[str]) -> int:
             return sum(files.size_bytes(self._log.spark, f"{self._log.path}/{name}") for name in folders)
 
-        return len(batches) >= self.COMPACT_AFTER_BATCHES and size(batches) >= self.COMPACT_AT_SHARE * size(snapshot)
+        if len(batches) < self.COMPACT_AFTER_BATCHES:
+            return False
+        return len(batches) >= self.MOST_BATCHES or size(batches) >= self.COMPACT_AT_SHARE * size(snapshot)

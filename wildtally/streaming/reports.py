@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wildtally.functions.dates import dated, recent_cutoff, utc_midnight, with_event_time
-from wildtally.operators.joins import join_lookup
+from wildtally.operators.checkpoints import checkpoint
 from wildtally.plans.reports.survey_map import MAP_COLUMNS, map_rows
 from wildtally.plans.reports.taxa import key_species
 from wildtally.plans.reserves.boundaries import inside_reserves
@@ -83,8 +83,9 @@ class ThreatenedAlertStream(StreamingJob):
 class MonthlyClassCountStream(StreamingJob):
     """Sightings and species per event month and class. No month is ever closed.
 
-    Distinct counts cannot be added up, so each batch logs its counts per species, and the months it touches
-    are summed again from that log. Sightings without a date are set aside in ``undated``.
+    Distinct counts cannot be added up, so a second table remembers which species each month has had. It is
+    written after the months, so that a batch which runs again still knows which species it brought.
+    Sightings without a date are set aside in ``undated``.
     """
 
     name = "monthly_class_count_stream"
@@ -93,7 +94,7 @@ class MonthlyClassCountStream(StreamingJob):
         super().__init__(spark, output_dir)
         self.months = KeyedTable(spark, f"{self.folder}/months", ["month_start", "taxon_class"])
         self.undated = BatchLog(spark, f"{self.folder}/undated")
-        self._species_counts = BatchLog(spark, f"{self.folder}/species_counts")
+        self._species_seen = KeyedTable(spark, f"{self.folder}/species_seen", [*self.months.keys, "species"])
 
     def writer(self, sightings: DataFrame) -> DataStreamWriter:
         return sightings.writeStream.foreachBatch(self.apply)
@@ -102,30 +103,44 @@ class MonthlyClassCountStream(StreamingJob):
         return self.months.read()
 
     def apply(self, sightings: DataFrame, batch_no: int) -> None:
-        timed, key = with_event_time(sightings), self.months.keys
+        timed = with_event_time(sightings)
+        undated = timed.where("seen_at IS NULL").select(*sightings.columns)
+        counts, _ = run_together(
+            self.spark, [lambda: checkpoint(self._per_species(timed)), lambda: self.undated.append(batch_no, undated)]
+        )
+        self.months.upsert(self._changed_months(counts), batch_no)
+        self._species_seen.upsert(counts.where("species_count = 1").select(*self._species_seen.keys), batch_no)
+
+    def _per_species(self, timed: DataFrame) -> DataFrame:
+        """What each species of a batch adds to its month; its ``species_count`` is 1 if it is new there."""
         is_late = F.col("loaded_at") >= utc_midnight(F.date_add(F.last_day("seen_on"), 1 + LATE_AFTER_DAYS))
         counts = (
             timed.where("seen_at IS NOT NULL AND taxon_class IS NOT NULL")
             .groupBy(F.trunc("seen_on", "month").alias("month_start"), "taxon_class", "species")
-            .agg(F.count("*").alias("sightings"), F.count_if(is_late).alias("late"), F.max("loaded_at").alias("loaded"))
-        )
-        undated = timed.where("seen_at IS NULL").select(*sightings.columns)
-        run_together(
-            self.spark,
-            [lambda: self._species_counts.append(batch_no, counts), lambda: self.undated.append(batch_no, undated)],
+            .agg(
+                F.count("*").alias("sightings"),
+                F.count_if(is_late).alias("late_sightings"),
+                F.max("loaded_at").alias("last_loaded_at"),
+            )
         )
-        touched = self._species_counts.read_batch(batch_no).select(*key).distinct()
-        months = (
-            join_lookup(self._species_counts.read(), touched, key, "left_semi")
-            .groupBy(*key)
+        keys = self._species_seen.keys
+        seen = self._species_seen.read() if self._species_seen.exists() else counts.select(*keys).limit(0)
+        marked = counts.join(seen.withColumn("seen", F.lit(True)), keys, "left")
+        return marked.selectExpr(*counts.columns, "bigint(species IS NOT NULL AND seen IS NULL) AS species_count")
+
+    def _changed_months(self, counts: DataFrame) -> DataFrame:
+        parts = counts.drop("species").withColumn("changed", F.lit(True))
+        if self.months.exists():
+            parts = parts.unionByName(self.months.read().withColumn("changed", F.lit(False)))
+        return (
+            parts.groupBy(*self.months.keys)
             .agg(
-                F.sum("sightings").alias("sightings"),
-                F.count_distinct("species").alias("species_count"),
-                F.sum("late").alias("late_sightings"),
-                F.max("loaded").alias("last_loaded_at"),
+                *(F.sum(name).alias(name) for name in ("sightings", "species_count", "late_sightings")),
+                *(F.max(name).alias(name) for name in ("last_loaded_at", "changed")),
             )
+            .where("changed")
+            .drop("changed")
         )
-        self.months.upsert(months, batch_no)
 
 
 class FirstRecordStream(StreamingJob):
