@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildtally.functions.columns import evaluate_once
 from wildtally.functions.geo import EARTH_RADIUS_M
 from wildtally.operators.checkpoints import Measured, measure, measure_afresh
 from wildtally.operators.joins import join_lookup
@@ -105,11 +104,12 @@ class NeighbourGrid:
 
 def close_pairs(visits: DataFrame, members: DataFrame | Measured, on: Sequence[str]) -> DataFrame:
     """``probe``, ``target`` and ``distance_m`` of all pairs within the probe's reach. Cells must be uncrowded."""
-    # A chord is never longer than its arc, so this cheap test loses nothing.
-    chord_squared = _squared([f"probe.{axis} - target.{axis}" for axis in AXES])
-    plausible = join_lookup(visits, members, on).where(f"{chord_squared} <= probe.reach * probe.reach")
-    distance = evaluate_once(F.expr(distance_sql("probe", "target")))
-    return plausible.select("probe", "target", distance.alias("distance_m")).where("distance_m <= probe.reach")
+    # Comparing chords keeps trigonometry out of the test that every pair goes through.
+    reach = f"pow({2 * EARTH_RADIUS_M} * sin(probe.reach / {2 * EARTH_RADIUS_M}), 2)"
+    askers = visits.selectExpr(*on, "probe", f"{reach} AS _reach", *(f"probe.{axis} AS _{axis}" for axis in AXES))
+    apart = _squared([f"_{axis} - target.{axis}" for axis in AXES])
+    within = join_lookup(askers, members, on).where(f"{apart} <= _reach")
+    return within.selectExpr("probe", "target", f"{distance_sql('probe', 'target')} AS distance_m")
 
 
 class NeighbourSearch:
