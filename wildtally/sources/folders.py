@@ -94,10 +94,10 @@ def read_folder(spark: SparkSession, folder: str, default_encoding: str | None =
         sum(entry.size for entry in listing) // BYTES_PER_TASK,
         len(listing) // FILES_PER_TASK,
     )
-    found = spark.read.format("binaryFile").load(folder).coalesce(tasks)
+    found = spark.read.format("binaryFile").load(folder)
     if any(entry.size == 0 for entry in listing):
         found = found.unionByName(_empty_files(spark, listing))
-    return _identify(found, default_encoding)
+    return _identify(found.coalesce(tasks), default_encoding)
 
 
 def stream_folder(spark: SparkSession, folder: str, default_encoding: str | None = None) -> DataFrame:
@@ -141,7 +141,7 @@ def _list_files(spark: SparkSession, folder: str) -> list[arrow_fs.FileInfo]:
 
 def _empty_files(spark: SparkSession, listing: list[arrow_fs.FileInfo]) -> DataFrame:
     rows = [(entry.path, entry.mtime, 0, b"") for entry in listing if entry.size == 0]
-    return small_table(spark, rows, BINARY_FILE_SCHEMA).coalesce(1)
+    return small_table(spark, rows, BINARY_FILE_SCHEMA)
 
 
 def _identify(found: DataFrame, default_encoding: str | None) -> DataFrame:

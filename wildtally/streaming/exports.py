@@ -11,14 +11,7 @@ from wildtally.operators.joins import join_lookup, join_sized
 from wildtally.session import run_together
 from wildtally.sinks.tables import BatchLog
 from wildtally.sources.exports import accepted_records, rejections, scan_exports
-from wildtally.sources.folders import (
-    BYTES_PER_TASK,
-    FILES_PER_TASK,
-    read_archive,
-    read_empty_files,
-    restore_files,
-    stream_folder,
-)
+from wildtally.sources.folders import read_archive, read_empty_files, restore_files, stream_folder
 from wildtally.sources.tables import small_table
 from wildtally.streaming.job import REPLAY_BATCHES, StreamingJob
 
@@ -55,14 +48,12 @@ class ExportIngestStream(StreamingJob):
     def read(self) -> DataFrame:
         return self._entries().drop(*_CONTENT)
 
-    def settings(self) -> dict[str, object]:
-        # Most downloads are tiny, so let each task take many of them.
-        return super().settings() | {"spark.sql.files.openCostInBytes": BYTES_PER_TASK // FILES_PER_TASK}
-
     def apply(self, filled_files: DataFrame, batch_no: int) -> None:
         if batch_no < self.ledger.next_batch():
             return
-        raw_files = read_empty_files(self.spark, self.landing_dir, self._encoding).unionByName(filled_files)
+        empty_files = read_empty_files(self.spark, self.landing_dir, self._encoding)
+        # Most downloads are tiny and large ones are cut up later, so one task per core is enough.
+        raw_files = empty_files.unionByName(filled_files).coalesce(self.spark.sparkContext.defaultParallelism)
         arrivals = measure(self._mark_duplicates(raw_files))
         originals = arrivals.rows.where("duplicate_of IS NULL").selectExpr("export_id AS file_id")
         to_load = join_sized(raw_files, originals, arrivals.size_bytes, ["file_id"], "left_semi")

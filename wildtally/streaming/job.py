@@ -48,13 +48,8 @@ class StreamingJob:
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``; without one, stop when nothing is waiting."""
-        settings = {key: value for key, value in self.settings().items() if self.spark.conf.get(key, None) is None}
-        if self.spark.sparkContext.master.startswith("local"):
-            # Every state store costs time in every batch, and one machine gains nothing from more than one per core.
-            partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
-            settings[_SHUFFLE_PARTITIONS] = min(partitions, self.spark.sparkContext.defaultParallelism)
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, self._settings()):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -79,10 +74,16 @@ class StreamingJob:
         files_per_batch = max(len(rows.inputFiles()) // REPLAY_BATCHES, 1)
         return self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
-    def settings(self) -> dict[str, object]:
-        """The settings that the query starts with, where the session has not made its own."""
+    def _settings(self) -> dict[str, object]:
+        """The settings that the query starts with. How state is stored is left to the session if it says."""
         is_mounted = files.qualified(self.spark, self.folder).startswith("file:")
-        return _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})
+        defaults = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        if self.spark.sparkContext.master.startswith("local"):
+            # Every state store costs time in every batch, and one machine gains nothing from more than one per core.
+            partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+            settings[_SHUFFLE_PARTITIONS] = min(partitions, self.spark.sparkContext.defaultParallelism)
+        return settings
 
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
