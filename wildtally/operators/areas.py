@@ -23,7 +23,7 @@ _BAND_HEIGHT = """greatest(
     2 * aggregate(zip_with(lats, slice(lats, 2, size(lats)), (a, b) -> abs(a - coalesce(b, a))),
                   0D, (climb, step) -> climb + step) / size(lats),
     1e-9)"""
-# Spark interprets lambdas, at ten times the cost of generated code. Nearly all bands hold a few edges of one
+# Spark interprets lambdas, which is far slower than generated code. Nearly all bands hold a few edges of one
 # outline, so up to this many are tested by a written-out expression instead.
 _FEW_EDGES = 12
 

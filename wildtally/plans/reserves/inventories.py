@@ -8,7 +8,7 @@ from wildtally.functions.aggregates import most_frequent
 from wildtally.functions.columns import or_else
 from wildtally.functions.dates import in_years
 from wildtally.functions.labels import BIRDS
-from wildtally.operators.checkpoints import measure
+from wildtally.operators.checkpoints import checkpoint, measure
 from wildtally.operators.joins import flag_listed
 from wildtally.operators.merges import latest_per_key
 from wildtally.plans.reports.taxa import GRAND_TOTAL, class_counts, with_grand_totals
@@ -28,22 +28,21 @@ def reserve_class_summary(sightings: DataFrame, reserves: DataFrame) -> DataFram
 
 def reserve_top_species(sightings: DataFrame, reserves: DataFrame, top: int = 5) -> DataFrame:
     """Each reserve's most sighted species, with the common name used there and their share of its sightings."""
-    reserve = Window.partitionBy("reserve_id")
-    return (
+    species = checkpoint(
         inside_reserves(sightings.where("species IS NOT NULL"), reserves)
         .groupBy("reserve_id", "species", "vernacular_name")
         .count()
         .groupBy("reserve_id", "species")
         .agg(most_frequent("vernacular_name", "count").alias("common_name"), F.sum("count").alias("sightings"))
-        .select(
-            "reserve_id",
-            F.row_number().over(reserve.orderBy(F.desc("sightings"), "species")).alias("rank_no"),
-            "species",
-            "common_name",
-            "sightings",
-            (F.col("sightings") / F.sum("sightings").over(reserve)).alias("share"),
-        )
+    )
+    # With the totals kept out of the window, Spark cuts each task's rows to the top few before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("reserve_id").orderBy(F.desc("sightings"), "species"))
+    totals = species.groupBy("reserve_id").agg(F.sum("sightings").alias("total"))
+    return (
+        species.withColumn("rank_no", rank)
         .where(f"rank_no <= {top}")
+        .join(totals, "reserve_id")
+        .selectExpr("reserve_id", "rank_no", "species", "common_name", "sightings", "sightings / total AS share")
     )
 
 
