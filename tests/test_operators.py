@@ -98,7 +98,7 @@ def test_hulls_of_sets_beyond_a_task(spark, small_tasks, chance):
         "point": [(3, 3)],
     }
     rows = [(name, float(x), float(y)) for name, points in sets.items() for x, y in points]
-    areas = convex_hull_areas(measure(small_table(spark, rows, "name string, x double, y double")), "name")
+    areas = convex_hull_areas(small_table(spark, rows, "name string, x double, y double"), "name")
     expected = {"square": 4.0, "polygon": 50 * math.sin(math.tau / 100), "grid": 15.0, "line": 0.0, "point": 0.0}
     assert_same_rows(areas, expected.items())
 

@@ -87,8 +87,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:32} {inspect.getdoc(job)}")
+        print("\n".join(f"{name:32} {inspect.getdoc(job)}" for name, job in jobs().items()))
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wildtally").setLevel(logging.INFO)

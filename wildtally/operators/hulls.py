@@ -14,23 +14,25 @@ from wildtally.operators.shaping import largest_group, spread_groups, task_count
 from wildtally.session import TASK_ROWS
 
 
-def convex_hull_areas(points: Measured, key: str) -> DataFrame:
+def convex_hull_areas(points: DataFrame, key: str) -> DataFrame:
     """``key`` and the ``hull_area`` of its points ``x``, ``y``.
 
-    The hull of a set is the hull of its parts' corners. So while a set is too large for one task it is dealt
-    out at random, and each task keeps only the corners of its share.
+    The hull of a set is the hull of its parts' corners. So every task first keeps only the corners of the
+    points it has, and while a set is still too large for one task it is dealt out and thinned again.
     """
-    spark = points.rows.sparkSession
+    spark, points = points.sparkSession, points.select(key, "x", "y")
     limit = TASK_ROWS.of(spark)
-    schema = points.rows.select(key, "x", "y").schema
-    before = math.inf
+
+    def thinned(rows: DataFrame) -> Measured:
+        return measure(rows.mapInPandas(partial(_corners, key), points.schema))
+
+    corners, before = thinned(points), math.inf
     # A set that has stopped shrinking consists mostly of true corners.
-    while points.count > limit and limit < (largest := largest_group(points.rows, [key])) < 0.9 * before:
+    while corners.count > limit and limit < (largest := largest_group(corners.rows, [key])) < 0.9 * before:
         share = F.expr(f"pmod(xxhash64(x, y), {math.ceil(largest / limit)})")
-        dealt = points.rows.select(key, "x", "y").repartition(task_count(spark, points.count), key, share)
-        points, before = measure(dealt.mapInPandas(partial(_corners, key), schema)), largest
-    areas = points.rows.selectExpr(key, "x AS hull_area").schema
-    return spread_groups(points, [key]).select(key, "x", "y").mapInPandas(partial(_areas, key), areas)
+        corners, before = thinned(corners.rows.repartition(task_count(spark, corners.count), key, share)), largest
+    schema = points.selectExpr(key, "x AS hull_area").schema
+    return spread_groups(corners, [key]).mapInPandas(partial(_areas, key), schema)
 
 
 def _corners(key: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

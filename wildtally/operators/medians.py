@@ -9,6 +9,8 @@ from wildtally.operators.checkpoints import Measured, measure
 from wildtally.operators.joins import join_lookup
 from wildtally.session import TASK_ROWS
 
+# A value that ``median`` holds on the heap costs about as much as this many rows passing through a task.
+ROWS_PER_HELD_VALUE = 10
 MARKS = 256
 SKETCH_ACCURACY = 8 * MARKS
 # New bounds lie three marks apart, plus the error of the sketch on either side.
@@ -22,7 +24,7 @@ def exact_medians(table: Measured, key: str, columns: Sequence[str]) -> DataFram
     first find bounds that surely enclose the middle values. Clamping to those bounds leaves the median as
     it is, but only few distinct values.
     """
-    limit = max(TASK_ROWS.of(table.rows.sparkSession), SKETCH_ACCURACY)
+    limit = max(TASK_ROWS.of(table.rows.sparkSession) // ROWS_PER_HELD_VALUE, SKETCH_ACCURACY)
     values = table.rows.select(key, *columns)
     if table.count > limit and (bounds := _middle_bounds(values, key, columns, limit)).count:
         clamped = (f"least(greatest({name}, {name}_low), {name}_high) AS {name}" for name in columns)

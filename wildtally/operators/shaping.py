@@ -12,6 +12,8 @@ from wildtally.session import TASK_ROWS
 
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 10_000
+# A shuffle into more partitions than this costs more in bookkeeping than larger tasks do.
+MAX_TASKS = 200_000
 
 
 def add_absent(sightings: DataFrame, columns: Sequence[str], text: str | None = None) -> DataFrame:
@@ -38,7 +40,7 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks keep the cores busy, but not overloaded, with that many rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
-    return max(worthwhile, rows // TASK_ROWS.of(spark) + 1)
+    return min(max(worthwhile, rows // TASK_ROWS.of(spark) + 1), MAX_TASKS)
 
 
 def spread_groups(table: Measured, keys: Sequence[str]) -> DataFrame:

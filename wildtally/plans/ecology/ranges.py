@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildtally.functions.geo import METRES_PER_DEGREE, grid_cell, is_located, shifted_cells
-from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.checkpoints import checkpoint
 from wildtally.operators.components import connected_components
 from wildtally.operators.density import density_clusters
 from wildtally.operators.geometric_median import geometric_medians
@@ -28,7 +28,7 @@ def species_range_size(sightings: DataFrame) -> DataFrame:
 
     The extent is the convex hull, but never less than the occupied area. The placeholder (0, 0) is ignored.
     """
-    positions = measure(
+    positions = checkpoint(
         _located_species(sightings)
         .where("latitude != 0 OR longitude != 0")
         .select("species", "latitude", "longitude")

@@ -84,4 +84,4 @@ def describe_sites(sightings: DataFrame) -> Sites:
         )
     )
     lists = facts.where("kind = 'species'").selectExpr("locality", "value AS species")
-    return Sites(lists, measure(profiles), vocabulary)
+    return Sites(lists, measure(profiles, with_notes=F.count_if("has_notes")), vocabulary)

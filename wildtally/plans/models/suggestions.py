@@ -62,7 +62,7 @@ def likely_unrecorded_species(sightings: DataFrame, last_day: date = HISTORY_END
 def _settings(sites: Sites) -> DataFrame:
     """Each locality's region, as ``cell_x`` and ``cell_y`` of a coarser grid, and its ``habitat_type``."""
     described = sites.profiles.rows.where("has_notes").withColumn("features", array_to_vector(F.col("habitat")))
-    types = k_means(described, "locality", described.count(), HABITAT_TYPES, max_steps=10)
+    types = k_means(described, "locality", sites.profiles.figures["with_notes"], HABITAT_TYPES, max_steps=10)
     return sites.profiles.rows.join(types, "locality", "left").selectExpr(
         "locality",
         "species_count",

@@ -80,14 +80,11 @@ def reserve_buffer_sightings(
     return near.join(areas.match(points), ["record_id", "reserve_id"], "left_anti")
 
 
-def overlapping_reserves(reserves: DataFrame, index: AreaIndex) -> DataFrame:
-    """Links ``a``, ``b`` that connect all reserves sharing a point: outlines meet, or one lies in another."""
-    outlines = _outlines(reserves)
+def _meeting_outlines(outlines: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all reserves whose outlines cross or touch."""
     # Copies of one outline are linked to the first of them, and only that one is compared with others.
     originals = checkpoint(outlines.groupBy("polygons").agg(F.min("reserve_id").alias("a")))
     copies = outlines.join(originals, "polygons").selectExpr("a", "reserve_id AS b")
-    corners = originals.selectExpr("a", "polygons[0][0][0].lon AS longitude", "polygons[0][0][0].lat AS latitude")
-    nested = index.match(corners).selectExpr("a", "reserve_id AS b")
 
     def straddles(line: str, edge: str) -> str:
         sides = (
@@ -105,17 +102,27 @@ def overlapping_reserves(reserves: DataFrame, index: AreaIndex) -> DataFrame:
         .where(f"a != other.a AND {straddles('', 'other.')} AND {straddles('other.', '')}")
         .selectExpr("a", "other.a AS b")
     )
-    return crossing.union(nested).union(copies).distinct()
+    return checkpoint(crossing.union(copies).distinct())
+
+
+def _nested_outlines(outlines: DataFrame, index: AreaIndex) -> DataFrame:
+    """Links ``a``, ``b`` where the first corner of one reserve lies inside the other."""
+    corner = "polygons[0][0][0]"
+    corners = outlines.selectExpr("reserve_id AS a", f"{corner}.lon AS longitude", f"{corner}.lat AS latitude")
+    return index.match(checkpoint(corners)).selectExpr("a", "reserve_id AS b")
 
 
 def reserve_dissolve(sightings: DataFrame, reserves: DataFrame) -> DataFrame:
-    """Merge overlapping reserves into blocks, and count each block's sightings and species once."""
-    index = reserve_index(reserves)
-    components = connected_components(overlapping_reserves(reserves, index)).withColumnRenamed("node", "reserve_id")
+    """Merge reserves that share any point into blocks, and count each block's sightings and species once."""
+    outlines = _outlines(reserves)
+    index, meeting = run_together(
+        sightings.sparkSession, [lambda: reserve_index(reserves), lambda: _meeting_outlines(outlines)]
+    )
+    components = connected_components(meeting.union(_nested_outlines(outlines, index)))
     members = measure(
-        _outlines(reserves)
-        .join(components, "reserve_id", "left")
-        .selectExpr("reserve_id", "coalesce(component, reserve_id) AS component")
+        outlines.selectExpr("reserve_id AS node")
+        .join(components, "node", "left")
+        .selectExpr("node AS reserve_id", "coalesce(component, node) AS component")
     )
     blocks = members.rows.groupBy("component").agg(
         F.min("reserve_id").alias("block_id"), F.count("*").alias("reserve_count")

@@ -56,7 +56,7 @@ def spread_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def restore_files(raw_files: DataFrame, folder: str) -> None:
-    """Write raw files to a landing folder under labelled names. Each task writes its own rows."""
+    """Write raw files to a landing folder under labelled names that any file system accepts."""
     target = files.qualified(raw_files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def restore_files(raw_files: DataFrame, folder: str) -> None:
     labelled = raw_files.selectExpr(
         r"""concat_ws('~', string(file_id), coalesce(string(unix_micros(received_at)), ''),
                       regexp_replace(coalesce(file_encoding, ''), r'[^\w-]', '_'),
-                      regexp_replace(right(file_name, 100), r'[^\w.-]', '_')) AS name""",
+                      regexp_replace(right(file_name, 100), r'[^\p{Alnum}.]', '-')) AS name""",
         "file_bytes",
     )
     labelled.mapInArrow(write, "name string").write.format("noop").mode("append").save()
