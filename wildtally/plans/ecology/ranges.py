@@ -39,7 +39,7 @@ def species_range_size(sightings: DataFrame) -> DataFrame:
             f"{KM_PER_DEGREE}D * latitude AS y",
         )
     )
-    occupancy = positions.rows.groupBy("species").agg(
+    occupancy = positions.groupBy("species").agg(
         F.count("*").alias("positions"),
         F.expr(f"{SQUARE_KM**2} * count(DISTINCT floor(x / {SQUARE_KM}), floor(y / {SQUARE_KM})) AS occupied_km2"),
     )
