@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 
 from wildtally import plans, streaming
 
-_PACKAGE_DIR = Path(__file__).parent
-_SHARED_SQL = _PACKAGE_DIR / "plans" / "shared_relations.sql"
+_PACKAGES = (plans, streaming)
+_SHARED_SQL = Path(plans.__file__).with_name("shared_relations.sql")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ``run_<name>(spark, data_dir, ...)`` function, by name."""
     found = {}
-    for package in (plans, streaming):
+    for package in _PACKAGES:
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in vars(importlib.import_module(entry.name)).items():
                 if name.startswith("run_") and function.__module__ == entry.name:
@@ -29,7 +29,8 @@ def sql_definitions() -> dict[str, str]:
 
     They lie beside the jobs' code and are written for plainness, not speed. The tests compare the two.
     """
-    paths = (path for path in sorted(_PACKAGE_DIR.rglob("*.sql")) if path != _SHARED_SQL)
+    folders = (Path(package.__file__).parent for package in _PACKAGES)
+    paths = sorted(path for folder in folders for path in folder.rglob("*.sql") if path != _SHARED_SQL)
     return {path.stem: with_shared_relations(path.read_text(encoding="utf-8")) for path in paths}
 
 

@@ -4,6 +4,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -95,6 +97,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder that lasts only for a ``with`` block, for large intermediate tables."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, located = _locate(spark, folder)
+        system.delete(located, True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job writes: the folder its caller chose, or a scratch folder for a trial run."""
     return chosen.rstrip("/") if chosen else scratch_folder(spark)
