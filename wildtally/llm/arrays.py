@@ -36,6 +36,11 @@ def lengths_of(lists: pa.ListArray) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy()).astype(np.int64)
 
 
+def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column of one row that holds all ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def bounds(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

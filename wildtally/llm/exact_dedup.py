@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.functions.columns import ColumnOrName, or_else
-from wildtally.llm.tables import Keyed, keyed, save, shuffle_partitions
+from wildtally.llm.tables import Keyed, join_side, keyed, save, shuffle_partitions
 from wildtally.llm.text import SPACE, bind
 from wildtally.operators.joins import join_lookup
 
@@ -35,7 +35,7 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     """
     table = keyed(docs)
     defaults = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
-    marked = table.extended(_copies(table, block_bytes))
+    marked = table.extended(join_side(_copies(table, block_bytes)), "left")
     return marked.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
 
 

@@ -10,6 +10,8 @@ from wildtally.llm.byte_bpe import encode_texts, load_tokenizer
 from wildtally.llm.exact_dedup import mark_exact_duplicates, normalised
 from wildtally.llm.html_text import extract_main_text
 from wildtally.llm.jaccard_join import jaccard_join
+from wildtally.llm.katz import fit_and_score
+from wildtally.llm.licenses import scan_licenses
 from wildtally.llm.mixing import MixSettings, mix_sources
 from wildtally.llm.quality import judge_quality
 from wildtally.llm.sharding import assign_shards, write_shards
@@ -25,6 +27,16 @@ def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus(spark, data_dir))
 
 
+def run_katz_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every document by a trigram model that learns from four fifths of them."""
+    held_out = F.expr("crc32(cast(doc_id AS string)) % 5 <=> 1")
+    model, scores = fit_and_score(read_corpus(spark, data_dir), ~held_out, folder=output_dir)
+    train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
+    return scores.select(
+        "doc_id", (~scores.trained).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and show how many words of each document the mix takes."""
     return mix_sources(read_corpus(spark, data_dir), SOURCE_WEIGHTS, MIX).usage()
@@ -73,6 +85,12 @@ def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_corpus(spark, data_dir, "pages"))
 
 
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each document's best license match, and all its matches as JSON."""
+    scanned = scan_licenses(read_corpus(spark, data_dir))
+    return scanned.withColumns({"n_matches": F.size("matches"), "matches": F.to_json("matches")})
+
+
 def sql_definition(name: str) -> str:
     """The DuckDB statement of that name in this folder, which says plainly what a job, or part of one, returns."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")

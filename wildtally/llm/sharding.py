@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.llm.tables import keyed, sorted_parts, with_offsets
+from wildtally.llm.tables import join_side, keyed, sorted_parts, with_offsets
 from wildtally.operators.checkpoints import checkpoint, measure
 
 VIRTUAL_NODES = 512
@@ -49,7 +49,8 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, virtual_node
     cells = runs.selectExpr("*", f"explode(sequence(start DIV {stride}, (start + admitted - 1) DIV {stride})) AS cell")
     met = numbered.where("row IS NOT NULL").selectExpr("row", "offset", f"offset DIV {stride} AS cell")
     placed = met.join(F.broadcast(cells), "cell").where("offset >= start AND offset < start + admitted")
-    return table.extended(placed.selectExpr("row", "target AS shard", "first_slot + offset - start AS slot"), "inner")
+    places = placed.selectExpr("row", "target AS shard", "first_slot + offset - start AS slot")
+    return table.extended(join_side(places), "inner")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:

@@ -67,11 +67,11 @@ def with_offsets(parts: DataFrame, size: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Keyed:
-    """A table with a ``key`` column that is never null, never repeats, and rises with the table's ids."""
+    """A table of ``columns`` with a ``key`` that is never null, never repeats, and rises with the table's ids."""
 
     rows: DataFrame
     key: str
-    added: bool
+    columns: list[str]
 
     def select(self, *columns: ColumnOrName) -> DataFrame:
         """The key as ``row``, and ``columns``. Other columns are left out, so their names cannot clash."""
@@ -79,18 +79,14 @@ class Keyed:
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The table as it was given, less each ``row`` of ``dropped``."""
-        return self._joined(self.rows, dropped.select("row"), "left_anti")
+        return self.extended(join_side(dropped.select("row")), "left_anti")
 
-    def extended(self, additions: DataFrame, how: str = "left") -> DataFrame:
-        """The table with the columns that ``additions`` has per ``row``, which replace any of the same name."""
-        replaced = [name for name in additions.columns if name != "row"]
-        return self._joined(self.rows.drop(*replaced), additions, how)
-
-    def _joined(self, rows: DataFrame, side: DataFrame, how: str) -> DataFrame:
-        side = join_side(side)
-        joined = rows.join(side, rows[self.key] == side["row"], how)
-        joined = joined if how == "left_anti" else joined.drop(side["row"])
-        return joined.drop(self.key) if self.added else joined
+    def extended(self, additions: DataFrame, how: str) -> DataFrame:
+        """The table joined to ``additions`` by ``row``. Their other columns replace any of the same name."""
+        added = [name for name in additions.columns if name != "row"]
+        joined = self.rows.drop(*added).join(additions.withColumnRenamed("row", self.key), self.key, how)
+        names = dict.fromkeys(name for name in [*self.columns, *added] if name in joined.columns)
+        return joined.select(*(f"`{name.replace('`', '``')}`" for name in names))
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> Keyed:
@@ -101,8 +97,8 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", content: str = "text") ->
     """
     ids = rows.groupBy(id_column).count()
     if ids.where(F.col(id_column).isNull() | (F.col("count") > 1)).count() == 0:
-        return Keyed(rows, id_column, added=False)
+        return Keyed(rows, id_column, rows.columns)
     key = f"row_{uuid.uuid4().hex}"
     order = [F.asc_nulls_last(id_column), F.xxhash64(content), key]
     ordered = rows.withColumn(key, F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    return Keyed(save(ordered.withColumn(key, F.monotonically_increasing_id())).rows, key, added=True)
+    return Keyed(save(ordered.withColumn(key, F.monotonically_increasing_id())).rows, key, rows.columns)
