@@ -10,6 +10,7 @@ from tests.odd_rows import odd_tables
 from tests.support import arrow_table
 from wildtally.catalog import with_shared_relations
 from wildtally.session import BROADCAST_BYTES, CELL_POINTS, TASK_ROWS, build_session, temporary_settings
+from wildtally.sinks.keyed_tables import PART_ROWS
 from wildtally.sources.tables import TABLE_SCHEMAS
 
 
@@ -32,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -79,6 +82,13 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def small_parts(spark):
+    """Makes stored tables of a few dozen rows large enough to be partitioned."""
+    with temporary_settings(spark, {PART_ROWS.key: 10}):
+        yield
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     with temporary_settings(spark, {BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):

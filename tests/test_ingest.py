@@ -1,13 +1,16 @@
 """Loading raw files. The damaged files here are made up for the tests."""
 
 import csv
+import html
 import io
 import random
 import re
+import zipfile
 from collections import Counter
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -20,16 +23,15 @@ from tests.support import (
     write_data_folder,
 )
 from wildtally.plans.ingest import exports, per_export, study_areas, workbooks
-from wildtally.plans.reports.taxa import species_summary
 from wildtally.plans.upkeep.traits import run_upsert_bird_traits
-from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
+from wildtally.rules import NEST_SITES, NEST_TYPES
+from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS, TRAIT_COLUMNS, MissingTraitsError
 from wildtally.session import temporary_settings
-from wildtally.sources.exports import WHOLE_FILE_BYTES, scan_exports
-from wildtally.sources.folders import read_archive
-from wildtally.sources.sightings import NULL_TOKENS
-from wildtally.sources.tables import Lookups
+from wildtally.sources.exports import NULL_TOKENS, WHOLE_FILE_BYTES, accepted_records, scan_exports
+from wildtally.sources.folders import read_folder
 from wildtally.sources.workbooks import TRAIT_SHEET
 
+LARGEST_LOADED_FILE = "spark.sql.sources.binaryFile.maxLength"
 TRAIT_HEADERS = [*TRAIT_SHEET.texts.values(), *TRAIT_SHEET.numbers.values()]
 
 
@@ -94,7 +96,7 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark
         ],
     )
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/{exports.EXPORT_TABLE}_quarantine"),
+        exports.read_exported_sightings(spark, str(tmp_path)).rejected,
         [
             (1, 3, "too_many_fields", ["1", "2", "3", "4"]),
             (3, None, "undecodable_file", None),
@@ -103,18 +105,52 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark
     )
 
 
-def test_a_download_cut_into_pieces_reads_like_the_whole_file(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("piece_bytes", [2, 37])
+def test_a_download_cut_into_pieces_reads_like_the_whole_file(piece_bytes, spark, tmp_path):
     chance = random.Random(0)
     # Deliberate gibberish with stray quotes and line breaks everywhere.
-    texts = ["locality,habitat\n" + "".join(chance.choices('aé,""\n\r', k=size)) for size in range(0, 400, 5)]
-    archive = _archived("export_id", [text.encode() for text in texts] + [b"\n\n", b"locality\n\xff"])
-    raw_files = read_archive(spark, write_data_folder(tmp_path, occurrence_exports=archive), "occurrence_exports")
+    headers = ["locality,habitat\n", '\ufeff\n\n"a\nb",locality\r\n']
+    texts = [chance.choice(headers) + "".join(chance.choices('aé,""\n\r', k=size)) for size in range(0, 400, 7)]
+    for no, content in enumerate([text.encode() for text in texts] + [b"\n" * 50, b"locality\n" * 9 + b"\xff"]):
+        (tmp_path / f"{no}.csv").write_bytes(content)
+    raw_files = read_folder(spark, str(tmp_path))
     whole = rows_of(scan_exports(raw_files))
-    monkeypatch.setattr("wildtally.sources.exports.PIECE_RECORDS", 3)
-    with temporary_settings(spark, {WHOLE_FILE_BYTES.key: 0}):
+    with temporary_settings(spark, {WHOLE_FILE_BYTES.key: piece_bytes, LARGEST_LOADED_FILE: piece_bytes}):
         assert_same_rows(scan_exports(raw_files), whole)
 
 
+def test_one_large_download_is_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("locality,habitat\n" + "".join(f'{no},"two\nlines"\n' for no in range(1, 2001)))
+    with temporary_settings(spark, {WHOLE_FILE_BYTES.key: 1000}):
+        records = accepted_records(scan_exports(read_folder(spark, str(tmp_path / "a.csv"))))
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.record_no, row.locality) for row in found) == [(no, str(no)) for no in range(1, 2001)]
+    assert len({row.task for row in found}) > 4
+
+
+def test_files_in_subfolders_are_told_apart_by_their_paths(spark, tmp_path):
+    texts = {"a.csv": "x", "2026/a.csv": "yy", "2026/b/a.csv": "", "2026/.a.csv": "", "_old/a.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    assert sorted(dict(rows_of(read_folder(spark, str(tmp_path)).select("file_id", "file_size"))).values()) == [0, 1, 2]
+
+
+def test_recovered_dates_are_stored_beside_the_original_text(spark, tmp_path):
+    data = _downloads(tmp_path, "eventDate,locality\n18/07/2019,a\n1,2,3\n2019-07-18T01:00+11:00,b\n2019,c\n")
+    assert_same_rows(
+        exports.run_recover_export_dates(spark, data, str(tmp_path)),
+        [
+            (1, 1, "18/07/2019", "DD/MM/YYYY", datetime(2019, 7, 18)),
+            (1, 3, "2019-07-18T01:00+11:00", "iso", datetime(2019, 7, 17, 14)),
+            (1, 4, "2019", "none", None),
+        ],
+    )
+    stored = spark.read.parquet(f"{tmp_path}/{exports.EXPORT_TABLE}/zone=accepted").where("record_no = 1").first()
+    assert (stored.event_date, stored.verbatim_event_date) == ("2019-07-18T00:00:00Z", "18/07/2019")
+    assert stored.locality == "a"
+
+
 def test_the_audit_reads_only_headers(spark, tmp_path):
     contents = [b'\xef\xbb\xbf"class",scientificName,establishmentMeans,Order\n\xff', b""]
     data = write_data_folder(tmp_path, occurrence_exports=_archived("export_id", contents))
@@ -206,6 +242,84 @@ def test_trait_and_nest_sheets(spark, tmp_path):
     )
 
 
+def _sheets_by_pattern(content: bytes) -> dict[str, dict[int, dict[str, str | float]]]:
+    """Cells by sheet, row and column letters, picked from the text of a workbook without an XML parser."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.rpartition("/")[2]: book.read(name).decode() for name in book.namelist()}
+
+    def tags(name: str, part: str) -> list[dict]:
+        return [dict(re.findall(r'([\w:]+)="([^"]*)"', tag)) for tag in re.findall(f"<{name} [^>]*>", parts[part])]
+
+    def plain(markup: str) -> str:
+        return html.unescape(re.sub("<[^>]*>", "", markup))
+
+    shared = [plain(item) for item in re.findall("(?s)<si>(.*?)</si>", parts.get("sharedStrings.xml", ""))]
+    targets = {link["Id"]: link["Target"].rpartition("/")[2] for link in tags("Relationship", "workbook.xml.rels")}
+    sheets = {}
+    for tab in tags("sheet", "workbook.xml"):
+        rows = sheets[tab["name"]] = {}
+        markup = parts[targets[tab["r:id"]]]
+        for column, row, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', markup):
+            text = plain(body)
+            value = shared[int(text)] if 't="s"' in kind else text if "Str" in kind else float(text)
+            if value != "":
+                rows.setdefault(int(row), {})[column] = value
+    return sheets
+
+
+def test_sample_workbooks_load_as_a_second_reader_sees_them(spark, learning_dir):
+    def records(sheet: dict, header_row: int) -> list[tuple[int, dict]]:
+        below = ((no, cells) for no, cells in sheet.items() if no > header_row)
+        return [(no, {sheet[header_row].get(column): cells[column] for column in cells}) for no, cells in below]
+
+    def trait(record: dict, name: str) -> str | float | None:
+        value = record.get({**TRAIT_SHEET.texts, **TRAIT_SHEET.numbers}[name])
+        return None if value == "NA" or name in TRAIT_SHEET.numbers and isinstance(value, str) else value
+
+    def labels(record: dict, prefix: str, names: dict[str, str]) -> str | None:
+        return ", ".join(label for code, label in names.items() if record.get(prefix + code) == 1) or None
+
+    traits, nests = [], []
+    for book in pq.read_table(f"{learning_dir}/trait_workbooks.parquet").to_pylist():
+        if zipfile.is_zipfile(io.BytesIO(book["file_bytes"])):
+            sheets = _sheets_by_pattern(book["file_bytes"])
+            for no, record in records(next(iter(sheets.values())), header_row=2):
+                values = (trait(record, name) for name in ("latin_name", *TRAIT_COLUMNS))
+                traits.append((book["workbook_id"], no, *values))
+            for no, record in records(sheets.get("Nest Details", {}), header_row=1):
+                decoded = labels(record, "NestType_", NEST_TYPES), labels(record, "NestSBS_", NEST_SITES)
+                nests.append((book["workbook_id"], no, record.get("Latin.Name"), *decoded))
+    assert traits and nests
+    assert_same_rows(workbooks.run_ingest_trait_workbooks(spark, learning_dir), traits)
+    assert_same_rows(workbooks.run_ingest_nest_workbooks(spark, learning_dir), nests)
+
+
+def test_the_bird_report_takes_each_sheet_from_the_latest_workbook_with_the_name(spark, tmp_path):
+    def book(traits: list, nests: list | None = None) -> bytes:
+        nest_sheet = {"Nest Details": [["Latin.Name", "NestType_BU"], *nests]} if nests else {}
+        return workbook({"Traits": [[], TRAIT_HEADERS, *traits], **nest_sheet})
+
+    with_nests = book([["A", "LC"], ["B", "VU"]], [["A", 1], ["C ", 1]])
+    contents = [book([["A", "EN"], ["A"]]), with_nests, book([["B", "NT"]])]
+    received = [datetime(2026, 1, day, tzinfo=UTC) for day in (2, 1, 1, 3)]
+    archive = _archived("workbook_id", [*contents, b"not a workbook"], received_at=received)
+    birds = "class,species,eventDate\n" + "".join(f"Aves,{name},2020-01-02\n" for name in "ABC") + "Aves,D,1901-01-01\n"
+
+    with pytest.raises(MissingTraitsError, match="nest sheet"):
+        data = _downloads(tmp_path, birds, trait_workbooks=archive[:1])
+        workbooks.run_bird_report_from_workbooks(spark, data, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+    data = _downloads(tmp_path, birds, trait_workbooks=archive)
+    report = workbooks.run_bird_report_from_workbooks(spark, data, f"{tmp_path}/out")
+    assert_same_rows(
+        report.select("scientific_name", "iucn_status", "nest_type", "trait_workbook_id", "nest_workbook_id"),
+        [("A", "EN", "Burrow", 1, 2), ("A", None, "Burrow", 1, 2), ("B", "NT", None, 3, None), ("C", *[None] * 4)],
+    )
+    assert csv_text(tmp_path / "out/bird_trait_report").endswith("B,,2020-01-02,NT,,,,,,\nC,,2020-01-02,,,,,,,\n")
+    assert len(pq.read_table(tmp_path / "out/workbook_quarantine")) == 4
+
+
 def test_the_last_row_of_the_latest_workbook_wins_in_any_order(spark, tmp_path):
     def supplement(*rows):
         return workbook({"Traits": [[], TRAIT_HEADERS, *rows]})
@@ -281,12 +395,3 @@ def test_sample_study_areas_without_broadcasts(spark, data_dir, ask, tmp_path, n
     extracts = study_areas.run_study_area_extracts(spark, data_dir).where("sightings > 0")
     assert expected
     assert_same_rows(extracts.select("file_id", "placemark_no", "sightings"), expected)
-
-
-def test_each_study_area_gets_the_species_report_of_its_extract(spark, data_dir, tmp_path):
-    busiest = study_areas.run_study_area_extracts(spark, data_dir, str(tmp_path)).orderBy(F.desc("sightings")).first()
-    extract = study_areas.read_study_area(spark, str(tmp_path), busiest.file_id, busiest.placemark_no)
-    expected = rows_of(species_summary(extract, Lookups(spark, data_dir).listed("introduced_species")))
-    reports = rows_of(study_areas.run_study_area_species(spark, data_dir))
-    assert expected
-    assert_same_rows([row[2:] for row in reports if row[:2] == busiest[:2]], expected)

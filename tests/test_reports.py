@@ -1,22 +1,25 @@
 """The standard reports as their users meet them: CSV in, CSV out. All sightings here are made up."""
 
-import logging
+import codecs
 from datetime import date
 
 import pytest
 
 from tests.support import csv_text, file_stamps, rows_of, sightings_of, workbook
 from wildtally import cli
+from wildtally.functions.dates import recover_dates
+from wildtally.operators.checkpoints import Measured
 from wildtally.plans.reports import suite
-from wildtally.plans.reports.publish import REPORTS, ReportInput, publish_report
+from wildtally.plans.reports.publish import REPORTS, SUMMARY, ReportInput, publish_report
 from wildtally.plans.reports.risk import at_risk_species
 from wildtally.plans.reports.survey_map import survey_map
 from wildtally.plans.reports.taxa import key_species, order_summary
 from wildtally.plans.reports.timeline import species_timeline
-from wildtally.schema import MissingColumnsError
+from wildtally.schema import InputError, MissingColumnsError, MissingTraitsError
 from wildtally.session import temporary_settings
 from wildtally.sinks.csv_files import SINGLE_FILE_BYTES
-from wildtally.sources.sightings import read_sighting_csv, read_sightings
+from wildtally.sources.exports import WHOLE_FILE_BYTES
+from wildtally.sources.sightings import read_sighting_csv
 from wildtally.sources.tables import Lookups, read_table
 from wildtally.sources.workbooks import TRAIT_SHEET
 
@@ -86,6 +89,11 @@ Ninox strenua,Powerful Owl,Aves,Strigiformes,Strigidae,1991-01-02
 Ninox strenua,Big Owl,Aves,Strigiformes,Strigidae,1992-04-12
 """,
 }
+REMARKS = {
+    "at_risk_species": ["Species at risk: 2", "Aves Strigiformes Ninox strenua Powerful Owl 3", "Wombat, common"],
+    "survey_map": ["2 rows from 2026-02-28 to 2026-05-05", "As of 2026-08-31, with a cutoff of 2026-02-28"],
+    "species_timeline": ["loaded 7 0", "species_rank 6 1", "native 4 2", "dated_named 3 1", "repeated_species 2 1"],
+}
 TRAIT_BOOK = {
     "Birds": [
         ["Banner"],
@@ -104,15 +112,39 @@ def download(tmp_path):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_from_the_command_line(name, spark, download, tmp_path, caplog):
+def test_report_from_the_command_line(name, spark, download, tmp_path, capsys):
     arguments = ["report", name, "--input", str(download), "--output", str(tmp_path), "--as-of", str(AS_OF)]
     if name == "bird_trait_report":
         (tmp_path / "traits.xlsx").write_bytes(workbook(TRAIT_BOOK))
         arguments += ["--workbook", str(tmp_path / "traits.xlsx")]
-    with caplog.at_level(logging.INFO, logger="wildtally"):
-        cli.run(spark, cli.parse(arguments))
+    cli.run(spark, cli.parse(arguments))
     assert csv_text(tmp_path / name) == EXPECTED[name]
-    assert f"{EXPECTED[name].count('\n') - 1} rows" in caplog.text
+    assert f"{EXPECTED[name].count('\n') - 1} rows" in (shown := capsys.readouterr().out)
+    assert (tmp_path / name / SUMMARY).read_text() == shown
+    assert all(remark in " ".join(shown.split()) for remark in REMARKS.get(name, []))
+
+
+def test_a_large_download_with_a_mark_and_a_bad_record_gives_the_same_report(spark, download, tmp_path, capsys):
+    too_long = "Bus dus,Wombat, common,Mammalia" + ",burrow" * 10
+    download.write_bytes(codecs.BOM_UTF8 + f"{SIGHTINGS}{too_long}\n".encode())
+    with temporary_settings(spark, {WHOLE_FILE_BYTES.key: 100}):
+        publish_report(spark, "at_risk_species", str(download), str(tmp_path))
+    assert csv_text(tmp_path / "at_risk_species") == EXPECTED["at_risk_species"]
+    rejected = spark.read.parquet(f"{tmp_path}/at_risk_species_quarantine")
+    assert rows_of(rejected.drop("export_id")) == [(8, "too_many_fields", too_long.split(","))]
+    assert "Rejected records and files: 1" in capsys.readouterr().out
+
+
+def test_nothing_is_published_from_invalid_bytes_or_without_traits(spark, download, tmp_path):
+    output = str(tmp_path / "out")
+    with pytest.raises(MissingTraitsError):
+        publish_report(spark, "bird_trait_report", sightings_of(spark, [{}]), output)
+    with pytest.raises(MissingTraitsError):
+        suite.report_suite(spark, str(download.parent), output, AS_OF)
+    download.write_bytes(SIGHTINGS.encode() + b"\xff")
+    with pytest.raises(InputError, match="cannot be read as utf-8"):
+        publish_report(spark, "survey_map", str(download), output)
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_missing_column_leaves_the_old_report_alone(spark, download, tmp_path):
@@ -123,21 +155,42 @@ def test_a_missing_column_leaves_the_old_report_alone(spark, download, tmp_path)
     assert file_stamps(tmp_path) == before
 
 
-@pytest.mark.parametrize(
-    ("encoding", "prefix", "text"),
-    [("utf-8", "\ufeff", "Zoë – 🐾"), ("latin-1", "", "Zoë \x96"), ("cp1252", "", "Zoë – “€”")],
-)
-def test_csv_encodings(encoding, prefix, text, spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(f"{prefix}locality,year,other\r\n{text},c. 5,x\r\nN/A,2e3\r\n".encode(encoding))
-    read = read_sighting_csv(spark, str(tmp_path), encoding).drop("record_id")
+@pytest.mark.parametrize(("encoding", "text"), [("utf-8", "Zoë – 🐾"), ("latin-1", "Zoë \x96"), ("cp1252", "Zoë – “€”")])
+def test_csv_encodings(encoding, text, spark, tmp_path):
+    content = f"locality,year,other\r\n{text},c. 5,x\r\nN/A,2e3\r\n".encode(encoding)
+    (tmp_path / "a.csv").write_bytes(codecs.BOM_UTF8 + content)
+    read = read_sighting_csv(spark, str(tmp_path), encoding).sightings.drop("record_id")
     assert rows_of(read.select("locality", "event_year")) == [(text, None), (None, 2000.0)]
     assert len(read.columns) == 2
 
 
-def test_dates_in_a_declared_format_become_iso_8601(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("eventDate\n5/10/2025 02:30\n18/07/2019\n2020-01-02\n30/02/2019\n")
-    dates = read_sightings(spark, str(tmp_path), date_format="d/M/yyyy[ HH:mm]").select("event_date")
-    assert rows_of(dates) == [("2025-10-05T02:30:00Z",), ("2019-07-18T00:00:00Z",), ("2020-01-02",), ("30/02/2019",)]
+def test_dates_in_declared_formats_become_iso_8601(spark):
+    formats = ["YYYY-MM-DD hh:mm:ss", "DD/MM/YYYY", "MM/DD/YYYY", "D.M.YYYY h:mm"]
+    recovered = [
+        ("2025-10-05 02:30:59", "2025-10-05T02:30:59Z", formats[0]),
+        ("01/07/2019", "2019-07-01T00:00:00Z", formats[1]),
+        ("07/18/2019", "2019-07-18T00:00:00Z", formats[2]),
+        ("5.10.2025 2:30", "2025-10-05T02:30:00Z", formats[3]),
+        ("2020-01-02", "2020-01-02", "iso"),
+    ]
+    undated = [None, "2019", "30/02/2019", "1/07/2019", " 01/07/2019", "01/07/2019\n", "2025-10-05 24:00:00"]
+    expected = recovered + [(text, text, "none") for text in [*undated, "5x10x2025 2:30"]]
+    dates = recover_dates(sightings_of(spark, ({"event_date": row[0]} for row in expected)), formats)
+    assert rows_of(dates.select("verbatim_event_date", "event_date", "date_format")) == expected
+    with pytest.raises(ValueError, match="date format"):
+        recover_dates(dates, ["d/M/yyyy"])
+
+
+def test_the_suite_takes_workbooks_date_formats_and_subfolders(spark, download, tmp_path):
+    (download.parent / "2026").mkdir()
+    later = "class,species,eventDate\nAves,Ninox strenua,18/07/2026\nAves,Tyto alba,2026-01-02 03:04:05\n"
+    (download.parent / "2026" / download.name).write_text(later)
+    (tmp_path / "traits.xlsx").write_bytes(workbook(TRAIT_BOOK))
+    options = ["--input", str(download.parent), "--output", f"{tmp_path}/out", "--workbook", f"{tmp_path}/traits.xlsx"]
+    options += ["--date-format", "DD/MM/YYYY", "--date-format", "YYYY-MM-DD hh:mm:ss"]
+    cli.run(spark, cli.parse(["suite", *options]))
+    expected = EXPECTED["bird_trait_report"].replace("2026-02-28", "2026-07-18") + "Tyto alba,,2026-01-02,,,,,,,\n"
+    assert csv_text(tmp_path / "out" / "bird_trait_report") == expected
 
 
 def test_shares_go_to_the_even_tenth(spark):
@@ -156,8 +209,8 @@ def test_rules_follow_the_columns_that_are_present(spark):
 
     assert [sensitive(sightings), sensitive(sightings.drop("sensitivity", "habitat"))] == [0, 1]
     genera = lookups.listed("introduced_genera")
-    assert species_timeline(sightings, genera).count() == 2
-    assert species_timeline(sightings.drop("establishment_means"), genera).count() == 0
+    assert species_timeline(sightings, genera).rows.count() == 2
+    assert species_timeline(sightings.drop("establishment_means"), genera).rows.count() == 0
     assert rows_of(survey_map(sightings.drop("locality"), AS_OF).select("locality", "recorded_by")) == [("", None)]
     unclassified = key_species(sightings.drop("taxon_class"), lookups.listed("watch"))
     assert rows_of(unclassified) == [("", "Owl", "Ninox strenua", 1, None)]
@@ -176,17 +229,20 @@ def test_a_large_report_continues_in_order_across_its_files(spark, data_dir, tmp
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_plans_stay_in_the_jvm_and_skip_unused_columns(name, spark, data_dir, capsys):
     given = ReportInput(read_table(spark, data_dir, "occurrences"), Lookups(spark, data_dir), AS_OF)
-    REPORTS[name].build(given).explain("formatted")
+    built = REPORTS[name].build(given)
+    (built.rows if isinstance(built, Measured) else built).explain("formatted")
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "Window", "occurrence_remarks"))
     assert name != "survey_map" or "GreaterThanOrEqual(event_date,2026-02-27)" in plan
 
 
 def test_a_restarted_suite_makes_only_what_is_unfinished(spark, download, tmp_path, monkeypatch):
-    output = tmp_path / "out"
+    output, book = tmp_path / "out", tmp_path / "traits.xlsx"
+    book.write_bytes(workbook(TRAIT_BOOK))
 
     def run(as_of=AS_OF):
-        return {row[0]: row[1:] for row in rows_of(suite.report_suite(spark, str(download.parent), str(output), as_of))}
+        manifest = suite.report_suite(spark, str(download.parent), str(output), as_of, workbooks=str(book))
+        return {row[0]: row[1:] for row in rows_of(manifest)}
 
     def stop_at_the_map(spark, name, *arguments):
         result = publish_report(spark, name, *arguments)
@@ -212,6 +268,7 @@ def test_a_restarted_suite_makes_only_what_is_unfinished(spark, download, tmp_pa
         "survey_map": (2, 17, "2026-05-05"),
         "species_timeline": (4, 6, "2001-01-01"),
     }
-    assert all(csv_text(output / name) == EXPECTED[name] for name in ("at_risk_species", "survey_map"))
+    for name in ("at_risk_species", "bird_trait_report", "survey_map"):
+        assert csv_text(output / name) == EXPECTED[name]
     assert csv_text(output / "manifest").count("\n") == 9
     assert run(date(2030, 1, 1))["survey_map"] == (0, 17, None)

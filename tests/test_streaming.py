@@ -9,6 +9,7 @@ import pytest
 from tests.support import LOADED, arrow_table, assert_same_rows, numbered, square, table, write_data_folder
 from wildtally.plans.upkeep.revisions import SightingStore
 from wildtally.rules import RELEASE_DAY
+from wildtally.sinks import keyed_tables
 from wildtally.sources.tables import TABLE_SCHEMAS, Lookups
 from wildtally.streaming.exports import ExportIngestStream, run_stream_export_ingest
 from wildtally.streaming.reports import (
@@ -17,6 +18,7 @@ from wildtally.streaming.reports import (
     MonthlyClassCountStream,
     SurveyMapStream,
     ThreatenedAlertStream,
+    run_stream_monthly_class_counts,
 )
 from wildtally.streaming.revisions import EarlyCorrectionStream, RevisionUpsertStream
 from wildtally.streaming.sessions import SurveySessionStream
@@ -63,8 +65,7 @@ def _alerts(spark, folder):
     ("make_job", "columns", "expected"),
     [
         (
-            lambda spark,
-            folder: KeySpeciesStream(spark, folder, Lookups(spark).listed("watch")),
+            lambda spark, folder: KeySpeciesStream(spark, folder, Lookups(spark).listed("watch")),
             ["num_observations"],
             (4,),
         ),
@@ -86,6 +87,36 @@ def test_a_restart_neither_loses_nor_doubles_sightings(make_job, columns, expect
     assert make_job is not MonthlyClassCountStream or job.undated.read().count() == 1
 
 
+def test_undated_sightings_are_set_aside_with_all_their_columns(spark, tmp_path):
+    run_stream_monthly_class_counts(spark, write_data_folder(tmp_path / "data", occurrences=OWLS), str(tmp_path))
+    undated = MonthlyClassCountStream(spark, str(tmp_path)).undated.read()
+    assert_same_rows(undated, table(spark, "occurrences", OWLS[3:]))
+
+
+def test_alerts_are_the_same_when_the_reserves_are_too_many_to_broadcast(spark, tmp_path, no_broadcasts):
+    feed, job = Feed(spark, tmp_path, "occurrences"), _alerts(spark, str(tmp_path))
+    feed.deliver(OWLS)
+    assert_same_rows(job.catch_up(feed.stream).select("reserve_id", "nsw_status"), [(7, "Vulnerable")])
+
+
+@pytest.mark.parametrize("make_job", [SurveySessionStream, MonthlyClassCountStream, EarlyCorrectionStream])
+def test_a_batch_of_one_row_reads_few_of_the_stored_parts(make_job, spark, tmp_path, small_parts, monkeypatch):
+    def batch(years: range):
+        rows = ({**OWL, "locality": str(year), "event_date": f"{year}-05-01T10:00Z"} for year in years)
+        sightings = table(spark, "occurrences", numbered(rows, start=years.start * len(years)))
+        if make_job is not EarlyCorrectionStream:
+            return sightings
+        unrevised = ["bigint(NULL) AS revision_id", "string(NULL) AS change_type"]
+        return sightings.selectExpr("record_id", "scientific_name", "locality * 31536000000000 AS micros", *unrevised)
+
+    job, read, read_folders = make_job(spark, str(tmp_path)), [], keyed_tables.read_folders
+    job.apply(batch(range(1950, 2020)), 0)
+    monkeypatch.setattr(keyed_tables, "read_folders", lambda *given: read.extend(given[2:]) or read_folders(*given))
+    job.apply(batch(range(2000, 2001)), 1)
+    assert len(list(tmp_path.rglob("_part=*"))) >= 6
+    assert sum("-merged" in path for path in read) <= 2 and not any(path.endswith("-merged") for path in read)
+
+
 def test_an_older_upsert_never_restores_a_withdrawn_record(spark, tmp_path):
     sightings = table(spark, "occurrences", OWLS)
     batches = [
@@ -159,5 +190,14 @@ def test_each_download_is_loaded_once(spark, tmp_path):
             (7, "duplicate", 2, 0, 0),
         ],
     )
-    assert len(job.ledger.folders()) == 3
+    assert job.ledger.next_batch() == 3
     assert (job.sightings.read().count(), job.quarantine.read().count()) == (4, 4)
+
+
+def test_a_backlog_of_downloads_is_loaded_in_bounded_batches(spark, tmp_path):
+    for folder in ("2025", "2026"):
+        (tmp_path / "landing" / folder).mkdir(parents=True)
+        (tmp_path / "landing" / folder / "a.csv").write_text(f"locality\n{folder}\n")
+    job = ExportIngestStream(spark, str(tmp_path), str(tmp_path / "landing"), batch_bytes=20)
+    assert_same_rows(job.catch_up().select("outcome", "records_loaded"), [("loaded", 1)] * 2)
+    assert job.ledger.next_batch() == 2

@@ -1,5 +1,7 @@
 """Stored tables stay right when jobs stop half-way, run twice or get their input in pieces."""
 
+import random
+import shutil
 from datetime import UTC, date, datetime
 
 import pytest
@@ -9,12 +11,12 @@ from tests.support import assert_same_rows, file_stamps, rows_of, sightings_of,
 from wildtally import files
 from wildtally.plans.quality import consistency
 from wildtally.plans.reports.survey_map import survey_map
-from wildtally.plans.upkeep.curation import curate_occurrences
+from wildtally.plans.upkeep.curation import assess_occurrences, curate_occurrences
 from wildtally.plans.upkeep.map_window import StoredSurveyMap
 from wildtally.plans.upkeep.release import DisclosureError, hide_sensitive_places, publish_release
 from wildtally.plans.upkeep.revisions import SpeciesTotalsStore
 from wildtally.session import temporary_settings
-from wildtally.sinks.tables import REMOVED, KeyedTable
+from wildtally.sinks.keyed_tables import REMOVED, KeyedTable
 from wildtally.sources.tables import small_table
 
 
@@ -22,6 +24,12 @@ def _changes(spark, *rows):
     return small_table(spark, rows, f"key int, value string, {REMOVED} boolean")
 
 
+def _clear(folders: list[str]) -> None:
+    """What a retention job does."""
+    for folder in folders:
+        shutil.rmtree(folder, ignore_errors=True)
+
+
 def test_a_batch_counts_only_once_and_only_when_finished(spark, tmp_path, monkeypatch):
     stored = KeyedTable(spark, str(tmp_path), ["key"]).create(_changes(spark, (1, "a", False)).drop(REMOVED))
 
@@ -37,17 +45,31 @@ def test_a_batch_counts_only_once_and_only_when_finished(spark, tmp_path, monkey
     assert rows_of(stored.read()) == [(1, "b")]
 
 
-def test_compaction_keeps_the_rows_and_frees_old_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER_BATCHES", 2)
+def test_merged_layers_keep_the_rows_and_free_old_folders(spark, tmp_path, small_parts):
+    chance, expected = random.Random(4), {key: "first" for key in range(70)}
     stored = KeyedTable(spark, str(tmp_path), ["key"])
-    stored.upsert(_changes(spark, (1, "a", False), (2, "b", False), (3, "c", False)))
-    stored.upsert(_changes(spark, (1, None, True), (2, "B", False)))
-    stored.upsert(_changes(spark, (3, None, True), (4, "d", False)))
-    assert_same_rows(stored.read(), [(2, "B"), (4, "d")])
-    assert [path[-7:] for path in stored.unused_folders()] == ["0-batch", "1-batch"]
+    stored.create(_changes(spark, *((*row, False) for row in expected.items())).drop(REMOVED))
+    for batch in "abcdef":
+        changes = [(key, batch, chance.random() < 0.4) for key in chance.sample(range(60, 76), 6)]
+        stored.upsert(_changes(spark, *changes))
+        expected |= {key: None if removed else value for key, value, removed in changes}
+        _clear(stored.unused_folders())
+        assert_same_rows(stored.read(), [row for row in expected.items() if row[1]])
+    assert not (tmp_path / "000000000-merged").exists()
+    found = stored.look_up(spark.range(55, 80).selectExpr("int(id) AS key"))
+    assert_same_rows(found, [row for row in expected.items() if row[1] and row[0] >= 55])
+
 
+def test_a_lookup_reads_only_the_part_that_it_touches(spark, tmp_path, small_parts):
+    stored = KeyedTable(spark, str(tmp_path), ["id"]).create(spark.range(100).selectExpr("id", "-id AS value"))
+    found = stored.look_up(spark.range(7, 8))
+    assert rows_of(found) == [(7, -7)]
+    assert len(found.inputFiles()) == 1 and len(stored.read().inputFiles()) > 10
+
+
+def test_species_totals_follow_batches_in_any_order_through_stops_and_retention(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MERGE_AFTER_BATCHES", 1)
 
-def test_species_totals_follow_batches_in_any_order(spark, tmp_path):
     def revision(number, record_id, change_type, **values):
         revised_at = datetime(2026, 1, number, tzinfo=UTC)
         return {
@@ -65,8 +87,19 @@ def test_species_totals_follow_batches_in_any_order(spark, tmp_path):
     older = table(
         spark, "occurrence_revisions", [revision(1, 2, "upsert", species="B"), revision(2, 9, "upsert", species="C")]
     )
-    stored.apply(newer)
+    upsert = KeyedTable.upsert
+
+    def stop_after_the_totals(table, *arguments):
+        if table is not stored.totals:
+            raise InterruptedError
+        return upsert(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_after_the_totals)
+        stored.apply(newer)
     stored.apply(older)
+    _clear(stored.unused_folders())
+    assert_same_rows(stored.opening_totals.read().drop("last_date"), [("A", 2), ("B", 1), ("C", 1)])
     assert_same_rows(stored.totals.read(), [("A", 1, date(2020, 1, 1)), ("C", 2, None), ("D", 1, None)])
     before = file_stamps(tmp_path)
     stored.apply(newer)
@@ -90,6 +123,10 @@ def test_rolling_the_map_leaves_stored_days_untouched(spark, tmp_path):
     assert first_roll.items() <= second_roll.items() == file_stamps(tmp_path).items()
     assert_same_rows(stored.read(), survey_map(old.union(new), date(2026, 8, 31)))
     assert [path.rpartition("/")[2] for path in stored.unused_folders()] == ["map_date=2026-02-01"]
+    _clear(stored.unused_folders())
+    assert len(stored.read().inputFiles()) == 3
+    changes = [(date(2026, 2, 1), 0, 0, 1), (date(2026, 8, 5), 0, 1, 0)]
+    assert_same_rows(stored.last_roll(), changes + [(date(2026, month, 1), 1, 0, 0) for month in (3, 4)])
     with pytest.raises(ValueError, match="rolled back"):
         stored.roll(new, date(2026, 7, 31))
 
@@ -105,6 +142,14 @@ def test_curation_replaces_the_clean_table_and_the_quarantine(spark, tmp_path):
     assert_same_rows(quarantine.select("record_id", "verdict"), [(2, "repeat"), (3, "no_name")])
 
 
+def test_a_crowd_of_copies_is_spread_over_tasks_and_keeps_one_original(spark, small_tasks):
+    rows = [{"scientific_name": str(no % 100)} for no in range(150)] + [{"scientific_name": "crowd"}] * 400
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assessed = assess_occurrences(sightings_of(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.record_id for row in assessed if row.verdict != "repeat") == [*range(1, 101), 151]
+    assert len({row.task for row in assessed if row.scientific_name == "crowd"}) > 2
+
+
 @pytest.mark.parametrize("leak", [{"locality": "Secret Creek"}, {"latitude": -36.5612}])
 def test_a_release_that_gives_a_place_away_is_not_written(leak, spark, tmp_path):
     owl = {"species": "Owl", "sensitivity": "alreadyGeneralised", "latitude": -36.5612, "longitude": 149.4}

@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,13 +11,14 @@ from wildtally.catalog import jobs
 from wildtally.functions.dates import today
 from wildtally.plans.ingest.exports import ingest_occurrence_exports
 from wildtally.plans.ingest.study_areas import ingest_boundary_files
-from wildtally.plans.ingest.workbooks import ingest_nest_workbooks, ingest_trait_workbooks, with_workbook
+from wildtally.plans.ingest.workbooks import TraitWorkbooks, ingest_nest_workbooks, ingest_trait_workbooks
+from wildtally.plans.reports.per_area import study_area_report_suite
 from wildtally.plans.reports.publish import REPORTS, publish_report
 from wildtally.plans.reports.suite import report_suite
-from wildtally.schema import MissingColumnsError
+from wildtally.schema import InputError
 from wildtally.session import build_session
 from wildtally.sinks.tables import store
-from wildtally.sources.sightings import read_sightings
+from wildtally.sources.csv_pieces import ENCODINGS
 from wildtally.sources.tables import Lookups
 from wildtally.streaming.exports import ExportIngestStream
 
@@ -39,23 +39,27 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     job.add_argument("name", choices=jobs(), metavar="JOB")
     report = commands.add_parser("report", help="make one standard report from sighting CSV or Parquet")
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--workbook", help="an XLSX file with the bird traits and nests")
-    report.add_argument("--date-format", help="a pattern such as d/M/yyyy, for dates that are not ISO 8601")
     suite = commands.add_parser("suite", help="make all standard reports from a folder of CSV downloads")
+    areas = commands.add_parser("areas", help="make all standard reports for each study area, from a Parquet table")
+    areas.add_argument("--boundaries", required=True, help="a KML file, or a folder of them")
     load = commands.add_parser("load", help="load a folder of raw files into a table")
     load.add_argument("name", choices=LOADERS)
     watch = commands.add_parser("watch", help="keep loading CSV downloads as they land in a folder")
     watch.add_argument("--every", help="an interval such as '1 minute'; by default, stop when nothing is waiting")
 
-    for command in (job, report, suite, load, watch):
+    for command in (job, report, suite, areas, load, watch):
         command.add_argument("--input", required=True, help="the file or folder to read")
         command.add_argument("--output", required=True, help="the folder to write into")
-    for command in (job, report, suite):
+    for command in (job, report, suite, areas):
         command.add_argument("--as-of", type=date.fromisoformat, help="the day that 'the past six months' end on")
-    for command in (report, suite):
+    for command in (job, report, suite):
+        explained = "a format such as DD/MM/YYYY for dates that are not ISO 8601; may be given several times"
+        command.add_argument("--date-format", action="append", default=[], dest="date_formats", help=explained)
+    for command in (report, suite, areas):
+        command.add_argument("--workbook", help="an XLSX file with the bird traits and nests, or a folder of them")
         command.add_argument("--lookups", help="a data folder with species lists, statuses and bird traits")
     for command in (report, suite, watch):
-        command.add_argument("--encoding", choices=["utf-8", "latin-1", "cp1252"], help="of the CSV input")
+        command.add_argument("--encoding", choices=ENCODINGS, help="of the CSV input")
     return parser.parse_args(arguments)
 
 
@@ -63,19 +67,20 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     match options.command:
         case "run":
             job = jobs()[options.name]
-            offered = {"output_dir": options.output, "as_of": options.as_of}
+            offered = {"output_dir": options.output, "as_of": options.as_of, "date_formats": options.date_formats}
             taken = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
             store(job(spark, options.input, **taken), f"{options.output}/results/{options.name}").show()
         case "report":
-            lookups = Lookups(spark, options.lookups)
-            if options.workbook:
-                lookups = with_workbook(lookups, options.workbook)
-            encoding = options.encoding or REPORTS[options.name].encoding
-            sightings = read_sightings(spark, options.input, encoding, options.date_format)
-            publish_report(spark, options.name, sightings, options.output, lookups, options.as_of)
+            settings = _lookups(spark, options), options.as_of, options.encoding, options.date_formats
+            publish_report(spark, options.name, options.input, options.output, *settings)
         case "suite":
-            lookups, as_of = Lookups(spark, options.lookups), options.as_of or today()
-            report_suite(spark, options.input, options.output, as_of, lookups, options.encoding or "utf-8").show()
+            lookups, encoding = Lookups(spark, options.lookups), options.encoding or "utf-8"
+            settings = options.as_of or today(), lookups, encoding, options.workbook, options.date_formats
+            report_suite(spark, options.input, options.output, *settings).show()
+        case "areas":
+            sightings = spark.read.parquet(options.input)
+            settings = options.as_of or today(), _lookups(spark, options)
+            study_area_report_suite(sightings, options.boundaries, options.output, *settings).show()
         case "load":
             LOADERS[options.name](spark, options.input, options.output).show()
         case "watch":
@@ -84,14 +89,21 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             stream.read().groupBy("outcome").count().show()
 
 
+def _lookups(spark: SparkSession, options: argparse.Namespace) -> Lookups:
+    lookups = Lookups(spark, options.lookups)
+    if not options.workbook:
+        return lookups
+    books = TraitWorkbooks(spark, options.workbook)
+    books.quarantine(options.output)
+    return books.added_to(lookups)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse(arguments)
     if options.command == "jobs":
         print("\n".join(f"{name:32} {inspect.getdoc(job)}" for name, job in jobs().items()))
         return
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("wildtally").setLevel(logging.INFO)
     try:
         run(build_session(), options)
-    except MissingColumnsError as problem:
+    except InputError as problem:
         raise SystemExit(str(problem)) from None

@@ -34,6 +34,11 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getFileCount()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, located = _locate(spark, folder)
@@ -43,12 +48,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: object) -> None:
-    """Create a small JSON file under a hidden name and then rename it, so that it is never seen in part."""
+    write_text(spark, path, json.dumps(content))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file under a hidden name and then rename it, so that it is never seen in part."""
     folder, name = path.rsplit("/", 1)
     system, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     _, target = _locate(spark, path)
@@ -75,7 +84,7 @@ def arrow_location(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -84,7 +93,11 @@ def shared_folder(spark: SparkSession) -> str:
         return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wildtally-"))
+    if not configured:
+        configured = f"file:{tempfile.mkdtemp(prefix='wildtally-')}"
+        system, located = _locate(spark, configured)
+        system.deleteOnExit(located)
+    context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

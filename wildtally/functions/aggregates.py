@@ -22,6 +22,6 @@ def total(count: str, where: str = "true") -> Column:
     return F.expr(f"coalesce(sum(if({where}, {count}, NULL)), 0L)")
 
 
-def date_span(first: str = "seen_on", last: str = "seen_on") -> list[Column]:
+def date_span(first: Column | str = "seen_on", last: Column | str = "seen_on") -> list[Column]:
     """``first_date`` and ``last_date`` of a group."""
     return [F.min(first).alias("first_date"), F.max(last).alias("last_date")]

@@ -1,6 +1,8 @@
 """Event times. Everything here is in UTC, whatever the session's time zone."""
 
 import calendar
+import re
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +36,39 @@ def parse_event_time(text: str) -> Column:
         END""")
 
 
-def to_iso_text(text: str, pattern: str) -> Column:
-    """Column ``text`` rewritten as ISO 8601 where it fits a zone-less pattern such as ``d/M/yyyy``, read as UTC."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
-    clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.coalesce(F.regexp_replace(clock.cast("string"), " (.*)", "T$1Z"), text)
+def to_iso_text(text: str, date_format: str) -> Column:
+    """Column ``text`` as full ISO 8601 in UTC, if all of it is a real date in a format like ``DD/MM/YYYY hh:mm``.
+
+    Each letter stands for a digit, but a lone ``D``, ``M`` or ``h`` for one or two. Other characters must be there.
+    """
+    pieces = re.split("(YYYY|MM?|DD?|hh?|mm|ss)", date_format)
+    letters = [part[0] for part in pieces[1::2]]
+    if len(set(letters)) < len(letters) or not set(letters) >= set("YMD"):
+        raise ValueError(f"Expected YYYY, MM and DD, and no part twice, in the date format {date_format!r}")
+    pieces[0::2] = map(re.escape, pieces[0::2])
+    pieces[1::2] = (f"([0-9]{{{len(part)},{max(len(part), 2)}}})" for part in pieces[1::2])
+    pattern = rf"^{''.join(pieces)}\z"
+
+    def digits(letter: str) -> Column:
+        given = F.regexp_extract(text, pattern, letters.index(letter) + 1) if letter in letters else F.lit("")
+        return F.lpad(given, 4 if letter == "Y" else 2, "0")
+
+    rewritten = F.when(F.col(text).rlike(pattern), F.format_string("%s-%s-%sT%s:%s:%sZ", *map(digits, "YMDhms")))
+    return F.when(rewritten.try_cast("timestamp_ltz").isNotNull(), rewritten)
+
+
+def recover_dates(sightings: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Rewrite each undated ``event_date`` by the first of ``date_formats`` that fits it (see ``to_iso_text``).
+
+    The original text stays as ``verbatim_event_date``. ``date_format`` is ``iso``, the format used, or ``none``.
+    """
+    readings = {"iso": F.when(parse_event_time("event_date").isNotNull(), F.col("event_date"))}
+    readings |= {date_format: to_iso_text("event_date", date_format) for date_format in date_formats}
+    used = F.coalesce(*(F.when(text.isNotNull(), name) for name, text in readings.items()), F.lit("none"))
+    rewritten = (F.when(F.col("date_format") == name, readings[name]) for name in date_formats)
+    recovered = F.coalesce(*rewritten, "event_date")
+    judged = sightings.withColumns({"verbatim_event_date": F.col("event_date"), "date_format": used})
+    return judged.withColumn("event_date", recovered)
 
 
 def utc_day(instant: str) -> Column:

@@ -15,12 +15,13 @@ _SLOT_BYTES = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """A saved table with its size, and any other figures that were taken while it was written."""
+    """A table with its size and other figures. Unless it ``is_saved``, every use computes its rows again."""
 
     rows: DataFrame
     count: int
     size_bytes: int
     figures: dict[str, Any]
+    is_saved: bool = True
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,10 +36,10 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
 
 
 def measure_afresh(rows: DataFrame, **figures: Column) -> Measured:
-    """Like ``measure``, but through a scratch table, for results that a loop feeds back into its own joins.
+    """Like ``measure``, but through a scratch Parquet table: for large results, and for those of a loop.
 
-    A checkpoint inherits the size estimate of its plan, and each join multiplies those. After a dozen passes
-    the estimate would have millions of digits, and planning would stall on the arithmetic.
+    Readers of Parquet skip the columns that they do not need. And a checkpoint inherits the size estimate of
+    its plan, which each join multiplies, so that after a dozen passes planning would stall on the arithmetic.
     """
 
     def save(observed: DataFrame) -> DataFrame:

@@ -11,6 +11,14 @@ from wildtally.session import BROADCAST_BYTES, TASK_ROWS
 
 # Only this many keys are split, which bounds their broadcast. Any other key has under 1/10,000 of the rows.
 MAX_SPLIT_KEYS = 10_000
+# A stream's keys cannot be counted beforehand, so each of them is spread over this many tasks.
+STREAM_SALTS = 16
+_LIST_BLOCK = 1_000
+
+
+def broadcast_if_small(side: Measured) -> DataFrame:
+    """One side of a join that has no busy keys, marked for a broadcast if its measured size allows."""
+    return F.broadcast(side.rows) if side.size_bytes <= BROADCAST_BYTES.of(side.rows.sparkSession) else side.rows
 
 
 def join_lookup(
@@ -42,7 +50,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     on = list(on)
     if facts.isStreaming:
-        return facts.join(lookup, on, how)
+        spread = facts.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+        copied = lookup.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        return spread.join(copied, [*on, "_salt"], how).drop("_salt")
     task_rows = TASK_ROWS.of(facts.sparkSession)
     salts = facts.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {task_rows})) AS _salts"))
     busy = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SPLIT_KEYS)))
@@ -67,3 +77,17 @@ def flag_listed(rows: DataFrame, column: str, names: DataFrame, flag: str) -> Da
     """Add ``flag``: whether ``column`` is in the one-column table ``names``. Never null."""
     marked = names.toDF(column).distinct().withColumn(flag, F.lit(True))
     return rows.join(marked, column, "left").withColumn(flag, or_else(flag, False))
+
+
+def checklists(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Each row once for every distinct name in the one-column table ``names``, which may be of any length.
+
+    The list is packed into blocks of bounded size, and each row fetches them by number.
+    """
+    listed = measure(names.toDF(column).dropna().distinct())
+    blocks = listed.count // _LIST_BLOCK + 1
+    block = F.pmod(F.hash(column), blocks).alias("_block")
+    packed = listed.rows.groupBy(block).agg(F.collect_list(column).alias(column))
+    asking = rows.withColumn("_block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    fetched = join_sized(asking, packed, listed.size_bytes, ["_block"])
+    return fetched.select(*rows.columns, F.explode(column).alias(column))

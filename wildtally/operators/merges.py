@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildtally.operators.joins import join_lookup
+from wildtally.sinks.keyed_tables import KeyedTable
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
@@ -16,15 +16,16 @@ def latest_per_key(rows: DataFrame, key: str, precedence: Sequence[str]) -> Data
     return rows.groupBy(key).agg(F.max_by(others, F.struct(*precedence)).alias("latest")).select(key, "latest.*")
 
 
-def winning_changes(stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+def winning_changes(table: KeyedTable, changes: DataFrame, precedence: Sequence[str], **carried: str) -> DataFrame:
     """Each key's latest change, if it outranks the stored row, with the row's new ``origin``.
 
-    ``stored`` has ``key``, ``origin`` and the ``precedence`` columns, which are null on a row that was never
-    changed. Any further columns of it are carried over to the change.
+    ``table`` has one key column, ``origin`` and the ``precedence`` columns, which are null on a row that was
+    never changed. ``carried`` names further columns for the change, and the stored columns that fill them.
     """
-    carried = [name for name in stored.columns if name not in (key, "origin", *precedence)]
-    touched = join_lookup(stored, changes.select(key).distinct(), [key], "left_semi")
-    before = touched.select(key, *carried, "origin", F.struct(*precedence).alias("_stored"))
+    (key,) = table.keys
+    touched = table.look_up(changes.select(key), [*precedence, "origin", *carried.values()])
+    kept = (F.col(stored).alias(name) for name, stored in carried.items())
+    before = touched.select(key, *kept, "origin", F.struct(*precedence).alias("_stored"))
     return (
         latest_per_key(changes, key, precedence)
         .join(before, key, "left")

@@ -1,29 +1,53 @@
 """Loading CSV downloads into one typed table, and checking their headers beforehand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
-from wildtally.operators.checkpoints import checkpoint
+from wildtally.functions.dates import parse_event_time, recover_dates
 from wildtally.schema import NEEDED_COLUMNS, SIGHTING_HEADERS, STAND_INS, sighting_schema
-from wildtally.sinks.tables import store_with_quarantine
-from wildtally.sources.exports import accepted_records, header_has, rejections, scan_exports, scan_headers
+from wildtally.session import temporary_settings
+from wildtally.sinks.tables import store
+from wildtally.sources.exports import header_has, rejections, scan_exports, scan_headers, typed_fields
 from wildtally.sources.folders import read_archive, read_folder, restored_archive
+from wildtally.sources.sightings import Loaded, pooled
 
 EXPORT_TABLE = "exported_sightings"
-EXPORT_TABLE_SCHEMA = f"export_id bigint, record_no bigint, {sighting_schema()}"
+_STORED_SCHEMA = f"export_id bigint, record_no bigint, {sighting_schema()}, reason string, raw_fields array<string>"
 
 
 def ingest_occurrence_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, default_encoding: str = "utf-8"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    default_encoding: str = "utf-8",
+    date_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace the table of exported sightings by the records of all CSV files in ``input_dir``.
 
-    Empty and undecodable files, and records longer than their header, go to a quarantine with the reason.
+    One write fills its folders ``zone=accepted`` and ``zone=quarantine``. The latter gets empty and undecodable
+    files, and records longer than their header, with the reason. For ``date_formats`` see ``recover_dates``.
     """
-    scanned = checkpoint(scan_exports(read_folder(spark, input_dir, default_encoding)))
-    records = accepted_records(scanned).drop("header_mask")
-    return store_with_quarantine(records, rejections(scanned), f"{output_dir}/{EXPORT_TABLE}")
+    scanned = scan_exports(read_folder(spark, input_dir, default_encoding)).drop("header_mask")
+    records = typed_fields(scanned.where("record_no > 0 OR reason IS NOT NULL"))
+    if date_formats is not None:
+        records = recover_dates(records, date_formats)
+    zoned = records.withColumn("zone", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
+    # With a file open for each zone, tasks need not sort their records first.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        return _accepted(store(zoned, f"{output_dir}/{EXPORT_TABLE}", partition_by=["zone"]))
+
+
+def read_exported_sightings(spark: SparkSession, output_dir: str) -> Loaded:
+    """What ``ingest_occurrence_exports`` has stored, ready for any report."""
+    stored = spark.read.schema(f"{_STORED_SCHEMA}, zone string").parquet(f"{output_dir}/{EXPORT_TABLE}")
+    return Loaded(pooled(_accepted(stored)), rejections(stored.where("zone = 'quarantine'")))
+
+
+def _accepted(stored: DataFrame) -> DataFrame:
+    return stored.where("zone = 'accepted'").drop("zone", "reason", "raw_fields")
 
 
 def export_schema_audit(raw_files: DataFrame) -> DataFrame:
@@ -56,3 +80,16 @@ def run_ingest_occurrence_exports(spark: SparkSession, data_dir: str, output_dir
 def run_export_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each download's header against the columns that each report cannot run without."""
     return export_schema_audit(read_archive(spark, data_dir, "occurrence_exports"))
+
+
+def run_recover_export_dates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = ("YYYY-MM-DD hh:mm:ss", "DD/MM/YYYY"),
+) -> DataFrame:
+    """Load the archived downloads with their non-ISO dates rewritten, and show how each record was dated."""
+    downloads = restored_archive(spark, data_dir, "occurrence_exports")
+    loaded = ingest_occurrence_exports(spark, downloads, output_folder(spark, output_dir), date_formats=date_formats)
+    original, event_time = F.col("verbatim_event_date"), parse_event_time("event_date").alias("event_time")
+    return loaded.select("export_id", "record_no", original.alias("event_date"), "date_format", event_time)

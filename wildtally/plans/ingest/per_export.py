@@ -18,7 +18,7 @@ from wildtally.functions.labels import (
     is_marked_sensitive,
 )
 from wildtally.functions.text import clean_name
-from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.checkpoints import measure_afresh
 from wildtally.operators.joins import flag_listed
 from wildtally.operators.shaping import keep_repeated
 from wildtally.plans.reports.survey_map import MAP_COLUMNS, MAP_ORDER, map_rows
@@ -27,7 +27,7 @@ from wildtally.rules import RELEASE_DAY
 from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
 from wildtally.sinks.csv_files import write_csv_per_source
 from wildtally.sources.exports import accepted_records, header_has, scan_exports
-from wildtally.sources.folders import read_folder, restored_archive, spread_archive
+from wildtally.sources.folders import read_folder, restored_archive
 from wildtally.sources.tables import Lookups
 
 
@@ -39,7 +39,7 @@ def survey_map_from_exports(raw_files: DataFrame, output_dir: str, as_of: date)
         if name not in NUMBER_COLUMNS
     }
     records = accepted_records(scan_exports(raw_files, MAP_COLUMNS)).withColumns(padded)
-    extracts = measure(map_rows(records, recent_cutoff(as_of), keep=["export_id"]).distinct())
+    extracts = measure_afresh(map_rows(records, recent_cutoff(as_of), keep=["export_id"]).distinct())
     write_csv_per_source(extracts, f"{output_dir}/survey_maps", "export_id", MAP_ORDER, SIGHTING_HEADERS)
     return extracts.rows
 
@@ -55,10 +55,10 @@ def species_timeline_from_exports(raw_files: DataFrame, output_dir: str, introdu
             "introduced": F.when(declared, is_declared_introduced()).otherwise(F.col("listed")),
         }
     )
-    dots = checkpoint(
+    dots = measure_afresh(
         qualifying(flagged).selectExpr("export_id", "native_rule", *TIMELINE_NAMES, "string(seen_on) AS event_date")
-    )
-    timelines = measure(keep_repeated(dots, ["export_id", "scientific_name"], MIN_RECORDS).select(*dots.columns))
+    ).rows
+    timelines = measure_afresh(keep_repeated(dots, ["export_id", "scientific_name"], MIN_RECORDS).select(*dots.columns))
     path = f"{output_dir}/species_timelines"
     write_csv_per_source(timelines, path, "export_id", TIMELINE_ORDER, SIGHTING_HEADERS, omit=["native_rule"])
     return timelines.rows
@@ -107,4 +107,4 @@ def run_species_timeline_from_exports(spark: SparkSession, data_dir: str, output
 
 def run_risk_flags_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensitive and shelter-using species in every archived download."""
-    return risk_flags_from_exports(spread_archive(spark, data_dir, "occurrence_exports"))
+    return risk_flags_from_exports(read_folder(spark, restored_archive(spark, data_dir, "occurrence_exports")))

@@ -1,13 +1,21 @@
 """Loading bird traits and nesting habits from many XLSX workbooks."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
 from wildtally.functions.labels import nest_labels
-from wildtally.operators.checkpoints import checkpoint
-from wildtally.schema import TRAIT_COLUMNS
-from wildtally.sinks.tables import store_with_quarantine
+from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.joins import join_lookup, join_sized
+from wildtally.plans.ingest.exports import ingest_occurrence_exports
+from wildtally.plans.reports.birds import bird_trait_report
+from wildtally.plans.reports.publish import REPORTS
+from wildtally.schema import TRAIT_COLUMNS, MissingTraitsError
+from wildtally.session import run_together
+from wildtally.sinks.tables import store_with_quarantine, write_table
 from wildtally.sources.folders import read_folder, restored_archive
 from wildtally.sources.tables import Lookups
 from wildtally.sources.workbooks import NEST_SHEET, TRAIT_SHEET, SheetLayout, scan_sheet
@@ -30,16 +38,62 @@ def ingest_nest_workbooks(spark: SparkSession, input_dir: str, output_dir: str)
     return _ingest(read_folder(spark, input_dir), NEST_SHEET, nest_labels(), f"{output_dir}/workbook_nests")
 
 
-def with_workbook(lookups: Lookups, path: str) -> Lookups:
-    """Take the bird traits and nests from a workbook. Raises ``ValueError`` if a sheet cannot be read."""
-    raw_files = read_folder(lookups.spark, path)
-    sheets = {}
-    for table, layout in (("bird_traits", TRAIT_SHEET), ("bird_nests", NEST_SHEET)):
-        scanned = checkpoint(scan_sheet(raw_files, layout))
-        if problem := scanned.where("reason IS NOT NULL").first():
-            raise ValueError(f"Cannot use {path}: {problem.reason}")
-        sheets[table] = scanned.drop("reason")
-    return lookups.using(**sheets)
+class TraitWorkbooks:
+    """The current bird ``traits`` and ``nests`` of a workbook, or of a folder of them.
+
+    On each of the two sheets, a name has all its rows from the latest workbook that lists it there. Raises
+    ``MissingTraitsError`` if either sheet is readable in no workbook.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._raw_files, self._path = read_folder(spark, path), path
+        self._arrivals = measure(self._raw_files.selectExpr("file_id AS workbook_id", "received_at"))
+        sheets = [partial(self._read, "trait", TRAIT_SHEET), partial(self._read, "nest", NEST_SHEET)]
+        (self.traits, without_traits), (self.nests, without_nests) = run_together(spark, sheets)
+        self._rejected = without_traits.union(without_nests)
+
+    def added_to(self, lookups: Lookups) -> Lookups:
+        return lookups.using(bird_traits=self.traits, bird_nests=self.nests)
+
+    def quarantine(self, output_dir: str) -> None:
+        """Replace the table that gives the reason for each sheet that could not be read."""
+        write_table(self._rejected, f"{output_dir}/workbook_quarantine")
+
+    def _read(self, sheet: str, layout: SheetLayout) -> tuple[DataFrame, DataFrame]:
+        scanned = measure(scan_sheet(self._raw_files, layout), rejected=F.count("reason"), reason=F.min("reason"))
+        if scanned.figures["rejected"] == self._arrivals.count:
+            reason = scanned.figures["reason"] or "no files"
+            raise MissingTraitsError(f"No workbook at {self._path} has a readable {sheet} sheet ({reason})")
+        named = scanned.rows.where("latin_name IS NOT NULL").drop("reason")
+        latest = (
+            join_lookup(named, self._arrivals, ["workbook_id"])
+            .groupBy("latin_name")
+            .agg(F.expr("max(struct(received_at, workbook_id)).workbook_id AS workbook_id"))
+        )
+        rejected = scanned.rows.where("reason IS NOT NULL").select("workbook_id", F.lit(sheet).alias("sheet"), "reason")
+        return join_sized(named, latest, scanned.size_bytes, latest.columns, "left_semi"), rejected
+
+
+def bird_report_from_workbooks(
+    spark: SparkSession, input_dir: str, workbook_dir: str, output_dir: str, default_encoding: str = "utf-8"
+) -> DataFrame:
+    """Publish the bird report of the CSV downloads in ``input_dir``, with the traits of ``TraitWorkbooks``.
+
+    The rows that are returned also name the workbooks that they come from.
+    """
+    workbooks = TraitWorkbooks(spark, workbook_dir)
+    workbooks.quarantine(output_dir)
+    sightings = ingest_occurrence_exports(spark, input_dir, output_dir, default_encoding)
+    birds = measure(bird_trait_report(sightings, workbooks.traits, workbooks.nests, origin=["workbook_id"]))
+    published = replace(birds, rows=birds.rows.drop("trait_workbook_id", "nest_workbook_id"))
+    REPORTS["bird_trait_report"].write(published, f"{output_dir}/bird_trait_report")
+    return birds.rows
+
+
+def run_bird_report_from_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the bird report straight from the archived downloads and trait workbooks."""
+    folders = (restored_archive(spark, data_dir, table) for table in ("occurrence_exports", "trait_workbooks"))
+    return bird_report_from_workbooks(spark, *folders, output_folder(spark, output_dir))
 
 
 def run_ingest_trait_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

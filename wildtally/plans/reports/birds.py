@@ -1,5 +1,7 @@
 """Sighted birds set against the trait tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +20,32 @@ from wildtally.sources.tables import Lookups, read_table
 MOST_SPECIALISED = 2.0
 
 
-def bird_trait_report(sightings: DataFrame, traits: DataFrame, nests: DataFrame) -> DataFrame:
+def bird_trait_report(
+    sightings: DataFrame, traits: DataFrame, nests: DataFrame, within: Sequence[str] = (), origin: Sequence[str] = ()
+) -> DataFrame:
     """Each bird with a real sighting date: its usual common name, latest date, traits and nesting habits.
 
-    A bird gets one row per pairing of its trait and nest rows, so that conflicting entries stay visible.
+    Per ``within``, a bird gets one row per pairing of its trait and nest rows, so that conflicting entries stay
+    visible. The ``origin`` columns of those two rows come last, with ``trait_`` and ``nest_`` in front.
     """
     birds = (
         dated(sightings.where(f"taxon_class = '{BIRDS}' AND species IS NOT NULL"))
         .where(F.col("seen_at") > utc_midnight(LAST_PLACEHOLDER_DAY))
-        .groupBy(F.col("species").alias("latin_name"), "vernacular_name")
+        .groupBy(*within, F.col("species").alias("latin_name"), "vernacular_name")
         .agg(F.count("*").alias("sightings"), F.max("seen_on").alias("latest"))
-        .groupBy("latin_name")
+        .groupBy(*within, "latin_name")
         .agg(
             most_frequent("vernacular_name", "sightings").alias("common_name"),
             F.expr("string(max(latest)) AS most_recent_date"),
         )
     )
+    of_traits, of_nests = ({name: f"{side}_{name}" for name in origin} for side in ("trait", "nest"))
+    traits = traits.select("latin_name", *TRAIT_COLUMNS, *origin).withColumnsRenamed(of_traits)
+    nests = nests.select("latin_name", *nest_labels(), *origin).withColumnsRenamed(of_nests)
     return (
-        birds.join(traits.select("latin_name", *TRAIT_COLUMNS), "latin_name", "left")
-        .join(nests.select("latin_name", *nest_labels()), "latin_name", "left")
+        birds.join(traits, "latin_name", "left")
+        .join(nests, "latin_name", "left")
+        .select(*birds.columns, *TRAIT_COLUMNS, "nest_type", "nest_site", *of_traits.values(), *of_nests.values())
         .withColumnRenamed("latin_name", "scientific_name")
     )
 

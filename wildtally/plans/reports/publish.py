@@ -1,112 +1,147 @@
 """The eight standard reports as CSV: how each is made, sorted, headed and summarised."""
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.files import output_folder
-from wildtally.functions.dates import recent_cutoff, today
+from wildtally.files import output_folder, write_text
+from wildtally.functions.dates import recent_cutoff, recover_dates, today
 from wildtally.operators.checkpoints import Measured, measure
 from wildtally.plans.reports.birds import bird_trait_report
 from wildtally.plans.reports.risk import at_risk_species
 from wildtally.plans.reports.survey_map import MAP_ORDER, survey_map
 from wildtally.plans.reports.taxa import GRAND_TOTAL, class_summary, key_species, order_summary, species_summary
-from wildtally.plans.reports.timeline import TIMELINE_ORDER, species_timeline, timeline_filter_funnel
+from wildtally.plans.reports.timeline import TIMELINE_ORDER, species_timeline
 from wildtally.rules import RELEASE_DAY
 from wildtally.schema import SIGHTING_HEADERS, require_columns
 from wildtally.sinks.csv_files import write_sorted_csv
-from wildtally.sources.sightings import read_sightings
+from wildtally.sinks.tables import store
+from wildtally.sources.sightings import Loaded, read_sightings
 from wildtally.sources.tables import Lookups, table_path
 
-log = logging.getLogger(__name__)
+# Lies among a report's CSV files; readers of the folder pass over it.
+SUMMARY = "_SUMMARY.txt"
 
 
 @dataclass(frozen=True)
 class ReportInput:
+    """With ``groups``, a report is made for each of its rows, from the sightings that have the same values."""
+
     sightings: DataFrame
     lookups: Lookups
     as_of: date
+    groups: DataFrame | None = None
+
+    @property
+    def within(self) -> list[str]:
+        return [] if self.groups is None else self.groups.columns
 
 
 @dataclass(frozen=True)
 class Report:
     """One standard report.
 
-    ``order`` holds SQL expressions, sorted ascending with nulls last. ``encoding`` is assumed for CSV
-    input. ``remarks`` gives text to show beside the first ``rows_shown`` rows.
+    ``order`` holds SQL expressions, sorted ascending with nulls last. ``encoding`` is assumed for CSV input.
+    ``observations`` is an SQL aggregate for the sightings that the rows account for. The summary has the
+    ``remarks`` and the first ``rows_shown`` rows.
     """
 
-    build: Callable[[ReportInput], DataFrame]
+    build: Callable[[ReportInput], DataFrame | Measured]
     order: tuple[str, ...]
     encoding: str = "utf-8"
     headers: Mapping[str, str] = field(default_factory=lambda: SIGHTING_HEADERS)
-    date_column: str | None = None
-    rows_shown: int = 20
-    remarks: Callable[[ReportInput], str] | None = None
+    date_column: str = "string(NULL)"
+    observations: str | None = None
+    remarks: Callable[[ReportInput, Measured], str] | None = None
+    rows_shown: int = 0
+
+    def sort_keys(self) -> list[Column]:
+        return [F.expr(key).asc_nulls_last() for key in self.order]
+
+    def make(self, given: ReportInput) -> Measured:
+        """The rows, with their ``first_date`` and ``last_date`` among the figures."""
+        built, dates = self.build(given), F.expr(self.date_column)
+        return built if isinstance(built, Measured) else measure(built, first_date=F.min(dates), last_date=F.max(dates))
+
+    def write(self, result: Measured, path: str) -> None:
+        write_sorted_csv(result, path, self.sort_keys(), self.headers)
+
+    def summary(self, given: ReportInput, result: Measured) -> Iterator[str]:
+        span = " from {first_date} to {last_date}".format(**result.figures) if result.figures["last_date"] else ""
+        yield f"{result.count} rows{span}"
+        if self.remarks:
+            yield self.remarks(given, result)
+        if self.rows_shown and result.count:
+            yield _as_text(result.rows.orderBy(*self.sort_keys()).take(self.rows_shown))
 
 
-def _as_text(rows: DataFrame) -> str:
-    return rows.toPandas().to_string(index=False)
+def _as_text(rows: list[Row]) -> str:
+    return pd.DataFrame([row.asDict() for row in rows]).to_string(index=False, na_rep="")
 
 
 REPORTS = {
     "order_summary": Report(
-        lambda given: order_summary(given.sightings),
+        lambda given: order_summary(given.sightings, given.within),
         order=("-total_observations", "taxon_order", "taxon_class"),
+        observations="sum(total_observations)",
     ),
     "class_summary": Report(
-        lambda given: class_summary(given.sightings),
+        lambda given: class_summary(given.sightings, groups=given.groups),
         order=(f"class_display = '{GRAND_TOTAL}'", "class_display"),
         encoding="latin-1",
+        # No row has more sightings than the grand total.
+        observations="max(num_observations)",
     ),
     "species_summary": Report(
-        lambda given: species_summary(given.sightings, given.lookups.listed("introduced_species")),
+        lambda given: species_summary(given.sightings, given.lookups.listed("introduced_species"), given.within),
         order=("class_display", "vernacular_name", "taxon_order", "scientific_name_clean"),
         encoding="latin-1",
         headers={**SIGHTING_HEADERS, "scientific_name_clean": "scientificName_clean"},
         date_column="most_recent_date",
+        observations="sum(num_observations)",
     ),
     "key_species": Report(
-        lambda given: key_species(given.sightings, given.lookups.listed("watch")),
+        lambda given: key_species(given.sightings, given.lookups.listed("watch"), given.within),
         order=("class_display", "common_name", "scientific_name"),
         encoding="latin-1",
         headers={"class_display": "class"},
         date_column="most_recent_date",
+        observations="sum(num_observations)",
     ),
     "at_risk_species": Report(
-        lambda given: at_risk_species(given.sightings, given.lookups.statuses()),
+        lambda given: at_risk_species(given.sightings, given.lookups.statuses(), given.within),
         order=("taxon_class", "taxon_order", "vernacular_name", "scientific_name"),
         encoding="cp1252",
         date_column="most_recent_observation",
+        observations="sum(number_of_observations)",
+        remarks=lambda _, result: f"Species at risk: {result.count}",
+        rows_shown=20,
     ),
     "bird_trait_report": Report(
         lambda given: bird_trait_report(
-            given.sightings, given.lookups.table("bird_traits"), given.lookups.table("bird_nests")
+            given.sightings, given.lookups.table("bird_traits"), given.lookups.table("bird_nests"), given.within
         ),
         order=("scientific_name",),
         headers={},
         date_column="most_recent_date",
     ),
     "survey_map": Report(
-        lambda given: survey_map(given.sightings, given.as_of),
+        lambda given: survey_map(given.sightings, given.as_of, within=given.within),
         order=MAP_ORDER,
         date_column="event_date",
+        remarks=lambda given, _: f"As of {given.as_of}, with a cutoff of {recent_cutoff(given.as_of)}",
         rows_shown=5,
-        remarks=lambda given: f"As of {given.as_of}, with a cutoff of {recent_cutoff(given.as_of)}",
     ),
     "species_timeline": Report(
-        lambda given: species_timeline(given.sightings, given.lookups.listed("introduced_genera")),
+        lambda given: species_timeline(given.sightings, given.lookups.listed("introduced_genera"), within=given.within),
         order=TIMELINE_ORDER,
         encoding="latin-1",
         date_column="event_date",
-        rows_shown=5,
-        remarks=lambda given: _as_text(
-            timeline_filter_funnel(given.sightings, given.lookups.listed("introduced_genera"))
-        ),
+        remarks=lambda _, result: _as_text(result.figures["funnel"]),
     ),
 }
 
@@ -119,29 +154,30 @@ def publish_report(
     lookups: Lookups | None = None,
     as_of: date | None = None,
     encoding: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> Measured:
-    """Make one report and replace the CSV folder ``output_dir/name``.
+    """Make one report and replace the CSV folder ``output_dir/name``. Its summary is printed and kept there too.
 
-    ``source`` is a table of sightings, or the path of Parquet or CSV files. If it lacks a needed column,
-    ``MissingColumnsError`` is raised before anything is written. ``as_of`` defaults to today in UTC. The
-    result's figures are the ``first_date`` and ``last_date`` of the report.
+    ``source`` is a table of sightings, or the path of Parquet or CSV files. Rejected CSV records and files go to
+    the table ``<name>_quarantine``. If the input cannot be read or lacks a needed column, ``InputError`` is raised
+    before anything is written. ``as_of`` defaults to today in UTC. For ``date_formats`` see ``recover_dates``.
     """
-    report = REPORTS[name]
-    sightings = read_sightings(spark, source, encoding or report.encoding) if isinstance(source, str) else source
+    report, path = REPORTS[name], f"{output_dir}/{name}"
+    is_path = isinstance(source, str)
+    sightings, rejected = read_sightings(spark, source, encoding or report.encoding) if is_path else Loaded(source)
     require_columns(name, sightings.columns)
+    if date_formats and "event_date" in sightings.columns:
+        sightings = recover_dates(sightings, date_formats)
     given = ReportInput(sightings, lookups or Lookups(spark), as_of or today())
-
-    dates = F.expr(report.date_column or "string(NULL)")
-    result = measure(report.build(given), first_date=F.min(dates), last_date=F.max(dates))
-    order = [F.expr(key).asc_nulls_last() for key in report.order]
-    write_sorted_csv(result, f"{output_dir}/{name}", order, report.headers)
-
-    if log.isEnabledFor(logging.INFO):
-        span = " from {first_date} to {last_date}".format(**result.figures) if result.figures["last_date"] else ""
-        log.info("Wrote %s/%s: %d rows%s", output_dir, name, result.count, span)
-        if report.remarks:
-            log.info("%s", report.remarks(given))
-        log.info("%s", _as_text(result.rows.orderBy(*order).limit(report.rows_shown)))
+    result = report.make(given)
+    report.write(result, path)
+
+    summary = list(report.summary(given, result))
+    if rejected is not None and (count := store(rejected, f"{path}_quarantine").count()):
+        summary.append(f"Rejected records and files: {count}; see {name}_quarantine")
+    text = f"{name}: " + "\n".join(summary)
+    write_text(spark, f"{path}/{SUMMARY}", f"{text}\n")
+    print(text)
     return result
 
 

@@ -1,5 +1,7 @@
 """Species that forest work could harm: the threatened, the sensitive and those living in burrows or hollows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ _SHELTERS = {
 }
 
 
-def at_risk_species(sightings: DataFrame, statuses: DataFrame) -> DataFrame:
-    """One row per clean name that is listed as threatened, has withheld positions or uses shelters.
+def at_risk_species(sightings: DataFrame, statuses: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per ``within`` and clean name that is listed as threatened, has withheld positions or uses shelters.
 
     A species takes the first class, order and common name given for it, by ``record_id``.
     """
-    species = _per_species(sightings).join(statuses, "scientific_name", "left")
+    species = _per_species(sightings, within).join(statuses, "scientific_name", "left")
     reasons = F.concat_ws(
         "; ",
         _listing("Aus", "aus_status"),
@@ -36,6 +38,7 @@ def at_risk_species(sightings: DataFrame, statuses: DataFrame) -> DataFrame:
     )
     names = ("taxon_class", "taxon_order", "scientific_name", "vernacular_name")
     return species.select(
+        *within,
         *(or_else(name, "").alias(name) for name in names),
         "number_of_observations",
         "most_recent_observation",
@@ -58,11 +61,12 @@ def _sensitivity_rule(sightings: DataFrame) -> Column:
     return has_generalisation_note() if "data_generalizations" in sightings.columns else F.lit(False)
 
 
-def _per_species(sightings: DataFrame) -> DataFrame:
+def _per_species(sightings: DataFrame, within: Sequence[str]) -> DataFrame:
     # Grouping by the raw text first leaves only fixed-width aggregates, which Spark need not sort for.
     variants = (
         with_event_time(add_absent(sightings, ["habitat"]))
         .groupBy(
+            *within,
             "scientific_name",
             *_TAXONOMY,
             habitat_mentions("burrow").alias("burrow"),
@@ -78,7 +82,7 @@ def _per_species(sightings: DataFrame) -> DataFrame:
         )
     )
     shelters = (F.when(F.bool_or(F.expr(condition)), label) for label, condition in _SHELTERS.items())
-    return variants.groupBy(clean_name("scientific_name").alias("scientific_name")).agg(
+    return variants.groupBy(*within, clean_name("scientific_name").alias("scientific_name")).agg(
         *(first_present(name, "first_id").alias(name) for name in _TAXONOMY),
         F.sum("sightings").alias("number_of_observations"),
         F.expr("string(max(latest)) AS most_recent_observation"),

@@ -1,19 +1,19 @@
 """The whole reporting job: from a folder of CSV downloads to all eight reports and a manifest.
 
 Each step leaves a receipt inside its own output folder once that is complete. The receipt names the inputs
-it was made from, so a restart skips the finished steps, while new downloads, other lookup tables or
-another as-of day make everything afresh. Rewriting a folder takes its old receipt away first.
+it was made from, so a restart skips the finished steps, while new downloads, other lookup tables, other date
+formats or another as-of day make everything afresh. Rewriting a folder takes its old receipt away first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wildtally import files
-from wildtally.plans.ingest.exports import EXPORT_TABLE, EXPORT_TABLE_SCHEMA, ingest_occurrence_exports
+from wildtally.plans.ingest.exports import EXPORT_TABLE, ingest_occurrence_exports, read_exported_sightings
+from wildtally.plans.ingest.workbooks import TraitWorkbooks
 from wildtally.plans.reports.publish import REPORTS, publish_report
 from wildtally.rules import RELEASE_DAY
 from wildtally.session import run_together
@@ -32,10 +32,19 @@ def report_suite(
     as_of: date,
     lookups: Lookups | None = None,
     default_encoding: str = "utf-8",
+    workbooks: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Load the downloads in ``input_dir``, write all reports to ``output_dir`` and return the manifest."""
+    """Load the downloads in ``input_dir``, write all reports to ``output_dir`` and return the manifest.
+
+    Bird traits come from the file or folder ``workbooks``, or else from ``lookups``. Without either,
+    ``MissingTraitsError`` is raised before anything is written. For ``date_formats`` see ``recover_dates``.
+    """
     lookups = lookups or Lookups(spark)
-    inputs = f"{as_of}/{_fingerprint(read_folder(spark, input_dir, default_encoding), lookups)}"
+    if books := workbooks and TraitWorkbooks(spark, workbooks):
+        lookups = books.added_to(lookups)
+    sources = [read_folder(spark, folder, default_encoding) for folder in (input_dir, workbooks) if folder]
+    inputs = [str(as_of), _fingerprint(sources, lookups), *date_formats]
 
     def finished(step: str) -> dict | None:
         path = f"{output_dir}/{step}/{RECEIPT}"
@@ -50,12 +59,13 @@ def report_suite(
         return receipt
 
     def load() -> dict:
-        ingest_occurrence_exports(spark, input_dir, output_dir, default_encoding)
+        ingest_occurrence_exports(spark, input_dir, output_dir, default_encoding, date_formats or None)
+        if books:
+            books.quarantine(output_dir)
         return {}
 
     def publish(name: str) -> dict:
-        records = spark.read.schema(EXPORT_TABLE_SCHEMA).parquet(f"{output_dir}/{EXPORT_TABLE}")
-        sightings = records.withColumn("record_id", F.struct("export_id", "record_no"))
+        sightings = read_exported_sightings(spark, output_dir).sightings
         report = publish_report(spark, name, sightings, output_dir, lookups, as_of)
         return {"entry": [name, report.count, len(report.rows.columns), report.figures["last_date"]]}
 
@@ -71,9 +81,9 @@ def report_suite(
     return write_manifest(run_together(spark, [partial(once, name, partial(publish, name)) for name in REPORTS]))
 
 
-def _fingerprint(raw_files: DataFrame, lookups: Lookups) -> str:
+def _fingerprint(sources: list[DataFrame], lookups: Lookups) -> str:
     """A value that changes when a file is added, removed or delivered anew, or a lookup table is edited."""
-    tables = [raw_files.drop("file_bytes"), *(lookups.table(name) for name in LOOKUP_TABLES)]
+    tables = [*(raw_files.drop("file_path", "file_bytes") for raw_files in sources), *map(lookups.table, LOOKUP_TABLES)]
     hashes = reduce(DataFrame.union, (table.selectExpr("xxhash64(*) AS row_hash") for table in tables))
     return hashes.selectExpr("concat_ws(':', count(*), sum(cast(row_hash AS decimal(38, 0))))").first()[0]
 

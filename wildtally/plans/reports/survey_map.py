@@ -51,9 +51,11 @@ def map_rows(sightings: DataFrame, cutoff: date, keep: Sequence[str] = ()) -> Da
     return recent.selectExpr(*keep, *(f"{_TIDIED.get(name, name)} AS {name}" for name in MAP_COLUMNS))
 
 
-def survey_map(sightings: DataFrame, as_of: date | None = None, months: int = RECENT_MONTHS) -> DataFrame:
-    """The distinct map rows since ``months`` before ``as_of``, by default today. Future dates pass."""
-    return map_rows(sightings, recent_cutoff(as_of or today(), months)).distinct()
+def survey_map(
+    sightings: DataFrame, as_of: date | None = None, months: int = RECENT_MONTHS, within: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct map rows per ``within`` since ``months`` before ``as_of``, by default today. Future dates pass."""
+    return map_rows(sightings, recent_cutoff(as_of or today(), months), keep=within).distinct()
 
 
 def survey_map_preview(extract: DataFrame, rows: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Each report first counts by the raw column values. That step absorbs any dominant species inside the scan's
 own tasks, and names are then cleaned once per spelling instead of once per sighting.
+
+With ``within``, a report is made for each value of those columns as if its sightings were the whole table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,18 +25,19 @@ GRAND_TOTAL = "Grand Total"
 UNDESCRIBED_ORDER = "Other Species"
 
 
-def order_summary(sightings: DataFrame) -> DataFrame:
+def order_summary(sightings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per order and class: raw names, named sightings, their percentage, and the order's usual common name."""
     # Scientific names are tallied per order and class, common names per order. Stacked, they share the work.
     stacked = "stack(2, false, taxon_class, scientific_name, true, NULL, vernacular_name)"
+    order = [*within, "taxon_order"]
     tallies = measure(
         sightings.where("taxon_order IS NOT NULL")
-        .groupBy("taxon_order", "taxon_class", "scientific_name", "vernacular_name")
+        .groupBy(*order, "taxon_class", "scientific_name", "vernacular_name")
         .count()
-        .selectExpr("taxon_order", "count", f"{stacked} AS (is_common, taxon_class, name)")
-        .groupBy("taxon_order", "is_common", "taxon_class", "name")
+        .selectExpr(*order, "count", f"{stacked} AS (is_common, taxon_class, name)")
+        .groupBy(*order, "is_common", "taxon_class", "name")
         .agg(F.sum("count").alias("count"))
-        .groupBy("taxon_order", "is_common", "taxon_class")
+        .groupBy(*order, "is_common", "taxon_class")
         .agg(
             F.count("name").alias("total_species"),
             total("count", where="name IS NOT NULL").alias("total_observations"),
@@ -43,13 +46,15 @@ def order_summary(sightings: DataFrame) -> DataFrame:
         classified=total("total_observations", where="taxon_class IS NOT NULL"),
     )
     orders = tallies.rows.where("taxon_class IS NOT NULL").drop("usual_name")
-    descriptions = tallies.rows.where("is_common").select("taxon_order", "usual_name")
-    return join_sized(orders, descriptions, tallies.size_bytes, ["taxon_order"]).selectExpr(
-        "taxon_order",
+    descriptions = tallies.rows.where("is_common").select(*order, "usual_name")
+    of_group = f"sum(total_observations) OVER (PARTITION BY {', '.join(within)})"
+    classified = of_group if within else tallies.figures["classified"]
+    return join_sized(orders, descriptions, tallies.size_bytes, order).selectExpr(
+        *order,
         "taxon_class",
         "total_species",
         "total_observations",
-        f"rint(try_divide(total_observations, {tallies.figures['classified']}) * 100 * 10) / 10 AS proportion",
+        f"rint(try_divide(total_observations, {classified}) * 100 * 10) / 10 AS proportion",
         f"coalesce(usual_name, '{UNDESCRIBED_ORDER}') AS order_description",
     )
 
@@ -88,12 +93,16 @@ def class_summary(
     sightings: DataFrame,
     exotic_orders: Sequence[str] = EXOTIC_MAMMAL_ORDERS,
     descriptions: Mapping[str, str] = CLASS_DESCRIPTIONS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Sightings and names per class, with mammals split by order, exotic ones left out, and a grand total."""
-    counts = class_counts(add_absent(sightings, ["taxon_order"]), exotic_orders=exotic_orders)
-    everything = sightings.sparkSession.range(1, numPartitions=1).select()
+    """Sightings and names per class, with mammals split by order, exotic ones left out, and a grand total.
+
+    The report is made within each row of ``groups``, so that those without sightings have a total too.
+    """
+    groups = sightings.sparkSession.range(1, numPartitions=1).select() if groups is None else groups
+    counts = class_counts(add_absent(sightings, ["taxon_order"]), groups.columns, exotic_orders)
     described = or_else(look_up("class_display", descriptions), "")
-    return with_grand_totals(counts, everything).withColumn("class_description", described)
+    return with_grand_totals(counts, groups).withColumn("class_description", described)
 
 
 def species_summary(sightings: DataFrame, introduced_species: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +139,7 @@ def species_summary(sightings: DataFrame, introduced_species: DataFrame, within:
     )
 
 
-def key_species(sightings: DataFrame, watch_list: DataFrame) -> DataFrame:
+def key_species(sightings: DataFrame, watch_list: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """How often, and when last, each watch-list species was seen under each of its common names.
 
     It aggregates only once, so ``sightings`` may also be a stream.
@@ -143,6 +152,7 @@ def key_species(sightings: DataFrame, watch_list: DataFrame) -> DataFrame:
     return (
         with_event_time(keep_listed(named, "scientific_name", watch_list))
         .groupBy(
+            *within,
             class_label(" – ").alias("class_display"),
             F.col("vernacular_name").alias("common_name"),
             "scientific_name",

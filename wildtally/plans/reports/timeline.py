@@ -1,5 +1,6 @@
 """The long-term timeline of native species, and an account of what its filters remove."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
@@ -7,10 +8,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildtally.functions.aggregates import date_span, total
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.labels import is_declared_introduced
-from wildtally.operators.joins import flag_listed
-from wildtally.operators.shaping import keep_repeated
+from wildtally.operators.checkpoints import Measured, measure, row_bytes
+from wildtally.operators.joins import flag_listed, join_sized
 from wildtally.rules import FIRST_YEAR
 from wildtally.sources.tables import Lookups, read_table
 
@@ -45,11 +47,26 @@ def species_timeline(
     introduced_genera: DataFrame,
     first_year: int = FIRST_YEAR,
     min_records: int = MIN_RECORDS,
-) -> DataFrame:
-    """One dot for each qualifying sighting of a raw name that has at least ``min_records`` of them."""
-    dots = qualifying(flag_introduced(sightings, introduced_genera), first_year)
-    repeated = keep_repeated(dots, ["scientific_name"], min_records)
-    return repeated.selectExpr(*TIMELINE_NAMES, "string(seen_on) AS event_date")
+    within: Sequence[str] = (),
+) -> Measured:
+    """One dot for each qualifying sighting of a raw name that has at least ``min_records`` of them per ``within``.
+
+    The timeline is nearly as long as the table, so it is not saved. One tally per name gives the names that
+    stay, the timeline's size, its ``first_date`` and ``last_date``, and its ``funnel`` of filters.
+    """
+    flagged, name = flag_introduced(sightings, introduced_genera), [*within, "scientific_name"]
+    tallies = measure(
+        _tally(flagged, name, first_year, min_records),
+        dots=total("dots"),
+        dot_bytes=total("dot_bytes", where="dots > 0"),
+        first_date=F.expr("string(min(if(dots > 0, first_date, NULL)))"),
+        last_date=F.expr("string(max(if(dots > 0, last_date, NULL)))"),
+        funnel=_funnel(first_year),
+    )
+    repeated = tallies.rows.where("dots > 0").select(*name)
+    dots = join_sized(qualifying(flagged, first_year), repeated, tallies.size_bytes, name, "left_semi")
+    rows = dots.selectExpr(*within, *TIMELINE_NAMES, "string(seen_on) AS event_date")
+    return Measured(rows, tallies.figures["dots"], tallies.figures["dot_bytes"], tallies.figures, is_saved=False)
 
 
 def timeline_filter_funnel(
@@ -59,24 +76,40 @@ def timeline_filter_funnel(
     min_records: int = MIN_RECORDS,
 ) -> DataFrame:
     """The rows and names that each step of the timeline leaves, and the rows it removes, from one scan."""
-    filters = {"loaded": F.lit(True), **_filters(first_year)}
-    passed_so_far = accumulate(filters.values(), and_)
-    last = len(filters)
-    per_name = (
-        with_event_time(flag_introduced(sightings, introduced_genera))
-        .groupBy("scientific_name")
-        .agg(*(F.count(F.when(passed, 1)).alias(f"left_{no}") for no, passed in enumerate(passed_so_far, 1)))
-        .withColumn(f"left_{last + 1}", F.expr(f"if(left_{last} >= {min_records}, left_{last}, 0)"))
+    tallies = _tally(flag_introduced(sightings, introduced_genera), ["scientific_name"], first_year, min_records)
+    return tallies.select(F.inline(_funnel(first_year)))
+
+
+def _tally(flagged: DataFrame, name: list[str], first_year: int, min_records: int) -> DataFrame:
+    """Per name: the rows ``left_<n>`` after each filter, and the number, size and dates of its ``dots``."""
+    passed = list(accumulate(_filters(first_year).values(), and_, initial=F.lit(True)))
+    day = F.when(passed[-1], F.col("seen_on"))
+    dot_bytes = F.when(passed[-1], F.expr(row_bytes(flagged.select(*TIMELINE_NAMES, "event_date"))))
+    return (
+        with_event_time(flagged)
+        .groupBy(*name)
+        .agg(
+            *(F.count(F.when(so_far, 1)).alias(f"left_{no}") for no, so_far in enumerate(passed, 1)),
+            F.sum(dot_bytes).alias("dot_bytes"),
+            *date_span(day, day),
+        )
+        .withColumn("dots", F.expr(f"if(left_{len(passed)} >= {min_records}, left_{len(passed)}, 0)"))
     )
-    stages = (
+
+
+def _funnel(first_year: int) -> Column:
+    """An aggregate over the tallies: the array of all stages."""
+    stages = ["loaded", *_filters(first_year), "repeated_species"]
+    left = ["left_1", *(f"left_{no}" for no in range(1, len(stages))), "dots"]
+    figures = (
         f"""struct({no} AS stage_no,
                    '{stage}' AS stage,
-                   coalesce(sum(left_{no}), 0) AS rows_left,
-                   coalesce(sum(left_{max(no - 1, 1)} - left_{no}), 0) AS rows_removed,
-                   count(if(left_{no} > 0, scientific_name, NULL)) AS names_left)"""
-        for no, stage in enumerate([*filters, "repeated_species"], 1)
+                   coalesce(sum({left[no]}), 0) AS rows_left,
+                   coalesce(sum({left[no - 1]} - {left[no]}), 0) AS rows_removed,
+                   count(if({left[no]} > 0, scientific_name, NULL)) AS names_left)"""
+        for no, stage in enumerate(stages, 1)
     )
-    return per_name.selectExpr(f"inline(array({', '.join(stages)}))")
+    return F.expr(f"array({', '.join(figures)})")
 
 
 def run_timeline_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

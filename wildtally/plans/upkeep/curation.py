@@ -4,43 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
-from wildtally.functions.columns import fingerprint
+from wildtally.functions.columns import fingerprint, or_else
 from wildtally.functions.dates import date_from_parts, utc_day, utc_midnight, with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.functions.text import clean_name
+from wildtally.operators.checkpoints import measure
+from wildtally.operators.joins import join_sized
 from wildtally.schema import SIGHTING_COLUMNS
-from wildtally.session import run_together
+from wildtally.session import TASK_ROWS, run_together
 from wildtally.sinks.tables import store
 from wildtally.sources.tables import read_table
 
+_COPIES = ["hash_high", "hash_low"]
+
 
 def assess_occurrences(sightings: DataFrame) -> DataFrame:
     """Add ``clean_name``, ``event_time``, its ``date_source`` and the first ``verdict`` that applies.
 
-    The verdicts are ``repeat`` (of a record with a smaller id), ``no_name``, ``no_date``, ``no_position``
-    and ``ok``. Originals are found by an aggregate and joined back on the unique record id, so that any
-    number of copies of one record stays spread out.
+    The verdicts are ``repeat`` (of a record with a smaller id), ``no_name``, ``no_date``, ``no_position`` and
+    ``ok``. Copies have the same year, so one shuffle both brings them together and readies the rows for a write
+    by year. A year is cut into task-sized slices, and so is a record with too many copies for one task.
     """
-    originals = sightings.groupBy(*fingerprint(*SIGHTING_COLUMNS)).agg(F.min("record_id").alias("record_id"))
-    flagged = sightings.join(originals.selectExpr("record_id", "true AS original"), "record_id", "left")
+    task_rows = TASK_ROWS.of(sightings.sparkSession)
+    keyed = _standardised(sightings).select("*", *fingerprint(*SIGHTING_COLUMNS))
+    keyed = keyed.withColumn("year", or_else(F.year(utc_day("event_time")), 0))
+    sizes = measure(
+        keyed.groupBy("year", *_COPIES)
+        .agg(F.count("*").alias("copies"), F.min("record_id").alias("first_id"))
+        .groupBy("year", *(F.expr(f"if(copies > {task_rows}, {half}, NULL) AS {half}") for half in _COPIES))
+        .agg(F.expr(f"ceil(sum(copies) / {task_rows}) AS slices"), F.min("first_id").alias("first_id"))
+    )
+    years = sizes.rows.where("hash_high IS NULL").select("year", "slices")
+    crowds = sizes.rows.where("hash_high IS NOT NULL").selectExpr(*_COPIES, "first_id", "slices AS own_slices")
+    sized = join_sized(keyed, years, sizes.size_bytes, ["year"], "left")
+    sized = join_sized(sized, crowds, sizes.size_bytes, _COPIES, "left")
+    slice_no = F.expr("coalesce(-1 - pmod(xxhash64(record_id), own_slices), pmod(hash_low, slices))")
+    first_id = f"coalesce(first_id, min(record_id) OVER (PARTITION BY year, slice_no, {', '.join(_COPIES)}))"
     verdict = (
-        F.when(F.isnull("original"), "repeat")
+        F.when(F.expr(f"record_id > {first_id}"), "repeat")
         .when(F.expr("coalesce(clean_name, '') = ''"), "no_name")
         .when(F.isnull("event_time"), "no_date")
         .when(~is_located(), "no_position")
         .otherwise("ok")
     )
+    sliced = sized.withColumn("slice_no", slice_no).repartition("year", "slice_no")
+    return sliced.select(*sightings.columns, "clean_name", "event_time", "date_source", verdict.alias("verdict"))
+
+
+def _standardised(sightings: DataFrame) -> DataFrame:
     date_source = "CASE WHEN seen_at IS NOT NULL THEN 'text' WHEN event_time IS NULL THEN 'none' ELSE 'parts' END"
     standard = {
         "clean_name": clean_name("scientific_name"),
         "event_time": F.coalesce("seen_at", utc_midnight(date_from_parts())),
     }
-    return (
-        with_event_time(flagged)
-        .withColumns(standard)
-        .withColumns({"date_source": F.expr(date_source), "verdict": verdict})
-        .drop("original", "seen_at", "seen_on")
-    )
+    return with_event_time(sightings).withColumns(standard).withColumn("date_source", F.expr(date_source))
 
 
 def curate_occurrences(sightings: DataFrame, output_dir: str) -> DataFrame:
@@ -55,8 +72,7 @@ def curate_occurrences(sightings: DataFrame, output_dir: str) -> DataFrame:
             "utc_year": F.when(F.expr("verdict = 'ok'"), F.year(utc_day("event_time"))),
         }
     )
-    folders = ["zone", "utc_year"]
-    written = store(zoned.hint("rebalance", *folders), f"{output_dir}/curated_occurrences", folders)
+    written = store(zoned, f"{output_dir}/curated_occurrences", ["zone", "utc_year"])
     given, kept = run_together(sightings.sparkSession, [sightings.count, written.count])
     if given != kept:
         raise RuntimeError(f"The clean table and the quarantine hold {kept:,} of {given:,} sightings")

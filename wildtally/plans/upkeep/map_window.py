@@ -1,76 +1,94 @@
 """A stored survey map whose six-month window is moved on without rewriting the days that stay."""
 
 from datetime import date, timedelta
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally import files
+from wildtally.functions.aggregates import total
 from wildtally.functions.dates import recent_cutoff, utc_midnight
 from wildtally.operators.checkpoints import measure
 from wildtally.plans.reports.survey_map import MAP_COLUMNS, map_rows
 from wildtally.rules import RELEASE_DAY
-from wildtally.sinks.tables import BatchLog, by_partition
-from wildtally.sources.tables import read_table
+from wildtally.schema import sighting_schema
+from wildtally.sinks.tables import BatchLog, by_partition, read_folders
+from wildtally.sources.tables import read_table, small_table
+
+
+class _DayFolder(NamedTuple):
+    roll_no: int
+    day: str
+    rows: int
 
 
 class StoredSurveyMap:
     """Map rows in one folder per roll and day.
 
-    A roll writes only the rows that are new. Its receipt carries the new cutoff, so the new rows enter the
-    map and the expired days leave it in the same instant.
+    A roll writes only the rows that are new. Its receipt lists the folders that are on the map from then on,
+    with their row counts, so the new rows enter the map and the expired days leave it in the same instant.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._rolls = BatchLog(spark, path)
 
-    def cutoff(self, rolls_ago: int = 0) -> date | None:
-        """The first day on the map, now or some rolls ago; ``None`` before the first roll."""
-        rolls = self._rolls.folders()[::-1][rolls_ago:]
-        return date.fromisoformat(self._rolls.receipt(rolls[0])["cutoff"]) if rolls else None
+    def cutoff(self) -> date | None:
+        """The first day on the map; ``None`` before the first roll."""
+        rolls = self._rolls.next_batch()
+        return date.fromisoformat(self._rolls.receipt(rolls - 1)["cutoff"]) if rolls else None
 
     def roll(self, arrivals: DataFrame, as_of: date) -> None:
-        """Move the window on to ``as_of`` and add the map rows of ``arrivals`` that are not stored yet."""
-        cutoff, stored_cutoff = recent_cutoff(as_of), self.cutoff()
+        """Move the window on to ``as_of`` and add the new map rows of ``arrivals``. Only their days are read."""
+        cutoff, stored_cutoff, roll_no = recent_cutoff(as_of), self.cutoff(), self._rolls.next_batch()
         if stored_cutoff and cutoff < stored_cutoff:
             raise ValueError(f"The map starts at {stored_cutoff} and cannot be rolled back to {cutoff}")
+        staying = [folder for folder in self._folders() if not _is_before(folder.day, cutoff)]
         rows = map_rows(arrivals, cutoff).distinct()
-        if stored_cutoff:
-            rows = rows.subtract(self.read())
-        added = measure(rows.withColumn("map_date", F.col("event_date").cast("date")))
+        if staying:
+            offered = measure(rows, days=F.collect_set("event_date"))
+            days = set(offered.figures["days"])
+            rows = offered.rows.subtract(self._read([folder for folder in staying if folder.day in days]))
+        added = measure(rows.withColumn("map_date", F.col("event_date")))
         if added.count or cutoff != stored_cutoff:
-            roll_no = self._rolls.next_batch()
-            self._rolls.append(roll_no, by_partition(added, "map_date"), ["map_date"], cutoff=str(cutoff))
+            new = [_DayFolder(roll_no, *day) for day in added.rows.groupBy("map_date").count().collect()]
+            notes = {"cutoff": str(cutoff), "folders": [*staying, *new]}
+            self._rolls.append(roll_no, by_partition(added, "map_date"), ["map_date"], **notes)
 
     def read(self) -> DataFrame:
         """The rows now on the map."""
-        return self._since(self.cutoff()).select(*MAP_COLUMNS)
+        return self._read(self._folders())
 
     def last_roll(self) -> DataFrame:
         """For each day, the rows that the latest roll kept, added and expired."""
-        cutoff = self.cutoff()
-        return (
-            self._since(self.cutoff(rolls_ago=1) or cutoff)
-            .groupBy("map_date")
-            .agg(
-                F.expr(f"count_if(NOT is_new AND map_date >= DATE '{cutoff}') AS rows_kept"),
-                F.expr("count_if(is_new) AS rows_added"),
-                F.expr(f"count_if(map_date < DATE '{cutoff}') AS rows_expired"),
-            )
-        )
+        before, after = set(self._folders(rolls_ago=1)), set(self._folders())
+        fates = {"kept": before & after, "added": after - before, "expired": before - after}
+        entries = [(folder.day, fate, folder.rows) for fate, folders in fates.items() for folder in folders]
+        tallies = small_table(self._rolls.spark, entries, "day string, fate string, size bigint")
+        totals = (total("size", where=f"fate = '{fate}'").alias(f"rows_{fate}") for fate in fates)
+        return tallies.groupBy(F.expr("date(day) AS map_date")).agg(*totals)
 
     def unused_folders(self) -> list[str]:
         """The folders of expired days, for a retention job to clear."""
-        rolls = [f"{self._rolls.path}/{name}" for name in self._rolls.folders()]
-        first = f"map_date={self.cutoff()}"
-        days = ((roll, day) for roll in rolls for day in files.child_names(self._rolls.spark, roll))
-        return [f"{roll}/{day}" for roll, day in days if day.startswith("map_date=") and day < first]
-
-    def _since(self, first_day: date) -> DataFrame:
-        rolls = self._rolls.folders()
-        parts = (self._rolls.read_folders([name]).withColumn("is_new", F.lit(name == rolls[-1])) for name in rolls)
-        return reduce(DataFrame.unionByName, parts).where(f"map_date >= DATE '{first_day}'")
+        rolls = [self._rolls.folder(roll_no) for roll_no in range(self._rolls.next_batch())]
+        in_use = {self._path(folder) for folder in self._folders()}
+        found = ((roll, name) for roll in rolls for name in files.child_names(self._rolls.spark, roll))
+        return sorted({f"{roll}/{name}" for roll, name in found if name.startswith("map_date=")} - in_use)
+
+    def _folders(self, rolls_ago: int = 0) -> list[_DayFolder]:
+        roll_no = self._rolls.next_batch() - 1 - rolls_ago
+        return [_DayFolder(*folder) for folder in self._rolls.receipt(roll_no)["folders"]] if roll_no >= 0 else []
+
+    def _path(self, folder: _DayFolder) -> str:
+        return f"{self._rolls.folder(folder.roll_no)}/map_date={folder.day}"
+
+    def _read(self, folders: list[_DayFolder]) -> DataFrame:
+        return read_folders(self._rolls.spark, sighting_schema(MAP_COLUMNS), *map(self._path, folders))
+
+
+def _is_before(day: str, cutoff: date) -> bool:
+    """Compares text, since an offset can carry a mistyped date into the year that is written ``+10000``."""
+    return not day.startswith("+") and day < str(cutoff)
 
 
 def run_roll_survey_map_window(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wildtally.files import output_folder
 from wildtally.functions.geo import GRID_CELLS_PER_DEGREE, is_located
 from wildtally.functions.labels import is_marked_sensitive
-from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import join_lookup
 from wildtally.sinks.csv_files import read_csv, write_csv
 from wildtally.sources.tables import read_table
@@ -58,11 +57,10 @@ def publish_release(release: DataFrame, path: str) -> DataFrame:
     """Write a release as CSV, unless a withheld row has a place name or a position off a cell's centre."""
     giveaways = [f"{name} IS NOT NULL" for name in _PLACE_NAMES]
     giveaways += [f"abs(pmod({axis} * {GRID_CELLS_PER_DEGREE}, 1) - 0.5) > 1e-9" for axis in _AXES]
-    checked = measure(release, leaks=F.expr(f"count_if(withheld AND ({' OR '.join(giveaways)}))"))
-    if checked.figures["leaks"]:
-        raise DisclosureError(f"{checked.figures['leaks']:,} withheld rows show their place; nothing was written")
-    write_csv(checked.rows, path)
-    return checked.rows
+    if leaks := release.where(f"withheld AND ({' OR '.join(giveaways)})").count():
+        raise DisclosureError(f"{leaks:,} withheld rows show their place; nothing was written")
+    write_csv(release, path)
+    return release
 
 
 def run_public_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

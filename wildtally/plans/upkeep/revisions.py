@@ -17,11 +17,14 @@ from wildtally.operators.merges import UNCHANGED, winning_changes
 from wildtally.operators.versions import state_versions
 from wildtally.schema import SIGHTING_COLUMNS
 from wildtally.session import run_together
-from wildtally.sinks.tables import REMOVED, KeyedTable, store
+from wildtally.sinks.keyed_tables import REMOVED, KeyedTable
+from wildtally.sinks.tables import BatchLog, store
 from wildtally.sources.tables import read_tables
 
 PRECEDENCE = ("revised_at", "revision_id")
 IS_WITHDRAWAL = "change_type = 'delete'"
+# Undated sightings are counted under this day number, which is below that of every date.
+_UNDATED = -(2**31)
 
 
 class SightingStore:
@@ -39,12 +42,11 @@ class SightingStore:
         )
         return self
 
-    def changes_from(self, revisions: DataFrame) -> DataFrame:
-        """The rows that merging ``revisions`` would write."""
-        stored = self.table.read([*PRECEDENCE, "origin", "loaded_at"])
+    def changes_from(self, revisions: DataFrame, **carried: str) -> DataFrame:
+        """The rows that merging ``revisions`` would write. For ``carried`` see ``winning_changes``."""
         values = (f"if({IS_WITHDRAWAL}, NULL, {name}) AS {name}" for name in self._columns)
         offered = revisions.selectExpr("record_id", *values, *PRECEDENCE, f"{IS_WITHDRAWAL} AS withdrawn")
-        return winning_changes(stored, offered, "record_id", PRECEDENCE)
+        return winning_changes(self.table, offered, PRECEDENCE, loaded_at="loaded_at", **carried)
 
     def merge(self, revisions: DataFrame) -> None:
         self.table.upsert(self.changes_from(revisions))
@@ -54,42 +56,78 @@ class SightingStore:
         return self.table.read().where("NOT withdrawn").drop("withdrawn")
 
 
-def species_totals(sightings: DataFrame) -> DataFrame:
-    """The number of ``sightings`` and the ``last_date`` of each species."""
-    per_species = with_event_time(sightings.where("species IS NOT NULL")).groupBy("species")
-    return per_species.agg(F.count("*").alias("sightings"), F.max("seen_on").alias("last_date"))
+def _per_day(sightings: DataFrame, weight: str = "1L") -> DataFrame:
+    timed = with_event_time(sightings.where("species IS NOT NULL"))
+    day = F.expr(f"coalesce(unix_date(seen_on), {_UNDATED}) AS day")
+    return timed.groupBy("species", day).agg(F.expr(f"sum({weight}) AS sightings"))
+
+
+def _per_species(days: DataFrame) -> DataFrame:
+    last_date = f"date_from_unix_date(nullif(max(if(sightings > 0, day, NULL)), {_UNDATED})) AS last_date"
+    return days.groupBy("species").agg(F.sum("sightings").alias("sightings"), F.expr(last_date))
 
 
 class SpeciesTotalsStore:
-    """Stored ``species_totals`` that follow the revision feed.
+    """The stored number of ``sightings`` and the ``last_date`` of each species, following the revision feed.
+
+    A withdrawal can move a latest day back, which no arithmetic on totals can do. So sightings are also counted
+    per species and day: a revision takes one from the record's old day and adds one to its new day.
 
-    A withdrawal can move a latest day back, which no arithmetic on totals can do. So each record's species
-    and date are kept too, and the species that a batch touches are counted again from that narrow table.
+    Such steps must not be repeated. Each batch is therefore first written to a journal and then applied to the
+    tables under its number, so that a stopped batch is finished by the next call.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.totals = KeyedTable(spark, f"{folder}/species_totals", ["species"])
+        self.opening_totals = BatchLog(spark, f"{folder}/species_totals_opening")
+        self._days = KeyedTable(spark, f"{folder}/species_totals_days", ["species", "day"], located_by=["species"])
         self._records = SightingStore(spark, f"{folder}/species_totals_records", ["species", "event_date"])
+        self._journal = BatchLog(spark, f"{folder}/species_totals_journal")
 
     def create(self, sightings: DataFrame) -> "SpeciesTotalsStore":
         """Store the totals of ``sightings``, unless totals are stored already."""
-        steps = [lambda: self._records.create(sightings), lambda: self.totals.create(species_totals(sightings))]
-        run_together(sightings.sparkSession, steps)
+
+        def count() -> None:
+            days = measure(_per_day(sightings))
+            self._days.create(days.rows, days.count)
+            self.opening_totals.append(0, _per_species(days.rows))
+
+        if not self.totals.exists():
+            run_together(sightings.sparkSession, [count, lambda: self._records.create(sightings)])
+            self.totals.create(self.opening_totals.read())
         return self
 
     def apply(self, revisions: DataFrame) -> None:
-        """Bring the totals up to date. The records are written last, so a stopped batch is simply redone."""
-        changes = measure(self._records.changes_from(revisions))
-        if not changes.count:
+        """Bring the totals up to date, reading only the stored parts with the records and species concerned."""
+        self._finish_journal()
+        changes = measure(self._records.changes_from(revisions, old_species="species", old_date="event_date"))
+        if changes.count:
+            self._journal.append(self._journal.next_batch(), changes.rows)
+            self._finish_journal()
+
+    def unused_folders(self) -> list[str]:
+        """What a retention job may clear: merged batches, and the journal's finished entries."""
+        tables = (self.totals, self._days, self._records.table)
+        finished = map(self._journal.folder, range(self._records.table.next_batch() - 1))
+        return [*finished, *(folder for table in tables for folder in table.unused_folders())]
+
+    def _finish_journal(self) -> None:
+        # Batch 0 of the tables is their creation, so they number each entry one higher than the journal does.
+        batch_no = self._journal.next_batch()
+        if batch_no < self._records.table.next_batch():
             return
-        records = self._records.table.read(["species", "event_date"])
-        arriving = changes.rows.select(*records.columns)
-        leaving = join_lookup(records, changes, ["record_id"], "left_semi")
-        staying = join_lookup(records, changes, ["record_id"], "left_anti")
-        touched = measure(leaving.union(arriving).where("species IS NOT NULL").select("species").distinct())
-        recounted = species_totals(join_lookup(staying.union(arriving), touched, ["species"], "left_semi"))
-        self.totals.upsert(touched.rows.join(recounted, "species", "left").withColumn(REMOVED, F.isnull("sightings")))
-        self._records.table.upsert(changes.rows)
+        changes = self._journal.read([batch_no - 1])
+        moves = "stack(2, old_species, old_date, -1L, species, event_date, 1L) AS (species, event_date, sign)"
+        steps = checkpoint(_per_day(changes.selectExpr(moves), "sign").withColumn("changed", F.lit(True)))
+        days = checkpoint(
+            steps.unionByName(self._days.look_up(steps.select("species")), allowMissingColumns=True)
+            .groupBy("species", "day")
+            .agg(F.sum("sightings").alias("sightings"), F.max("changed").alias("changed"))
+        )
+        is_gone = F.expr("sightings = 0")
+        self.totals.upsert(_per_species(days).withColumn(REMOVED, is_gone), batch_no)
+        self._days.upsert(days.where("changed").drop("changed").withColumn(REMOVED, is_gone), batch_no)
+        self._records.table.upsert(changes.drop("old_species", "old_date"), batch_no)
 
 
 def identification_history(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -129,7 +167,7 @@ def run_refresh_species_totals(spark: SparkSession, data_dir: str, output_dir: s
     sightings, revisions = read_tables(spark, data_dir, "occurrences", "occurrence_revisions")
     stored = SpeciesTotalsStore(spark, output_folder(spark, output_dir)).create(sightings)
     stored.apply(revisions)
-    before, after = stored.totals.as_created().alias("before"), stored.totals.read().alias("after")
+    before, after = stored.opening_totals.read().alias("before"), stored.totals.read().alias("after")
     return before.join(after, "species", "full").selectExpr(
         "species",
         "coalesce(before.sightings, 0) AS sightings_before",

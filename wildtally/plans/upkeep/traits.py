@@ -6,7 +6,7 @@ from wildtally.files import output_folder
 from wildtally.operators.checkpoints import checkpoint
 from wildtally.operators.merges import UNCHANGED, latest_per_key, winning_changes
 from wildtally.schema import TRAIT_COLUMNS
-from wildtally.sinks.tables import KeyedTable
+from wildtally.sinks.keyed_tables import KeyedTable
 from wildtally.sources.folders import spread_archive
 from wildtally.sources.tables import read_table
 from wildtally.sources.workbooks import TRAIT_SHEET, scan_sheet
@@ -34,7 +34,7 @@ def upsert_bird_traits(table: KeyedTable, workbooks: DataFrame) -> None:
     arrivals = workbooks.selectExpr("file_id AS workbook_id", "received_at")
     rows = scan_sheet(workbooks, TRAIT_SHEET).where("latin_name IS NOT NULL").join(arrivals, "workbook_id")
     offered = checkpoint(rows.selectExpr("latin_name AS scientific_name", *TRAIT_COLUMNS, *PRECEDENCE))
-    table.upsert(winning_changes(table.read([*PRECEDENCE, "origin"]), offered, "scientific_name", PRECEDENCE))
+    table.upsert(winning_changes(table, offered, PRECEDENCE))
 
 
 def run_upsert_bird_traits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -57,10 +57,18 @@ NEEDED_COLUMNS = {
 STAND_INS = {"genus": "establishment_means"}
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """A report cannot be made from what it was given. Nothing has been written."""
+
+
+class MissingColumnsError(InputError):
     """The input lacks columns that a report cannot do without."""
 
 
+class MissingTraitsError(InputError):
+    """The bird report has no source of traits or of nests."""
+
+
 def require_columns(report: str, present: Collection[str]) -> None:
     """Raise ``MissingColumnsError`` unless ``report`` can be made from the ``present`` columns."""
     missing = [

@@ -44,13 +44,25 @@ def write_sorted_csv(
     """
     order = [*order, *ascending(report.rows.columns)]
     if report.size_bytes <= SINGLE_FILE_BYTES.of(report.rows.sparkSession):
-        ordered = report.rows.coalesce(1).sortWithinPartitions(*order)
+        gathered = report.rows.coalesce(1) if report.is_saved else report.rows.repartition(1)
+        ordered = gathered.sortWithinPartitions(*order)
     else:
         # The last key lets the sort spread a great many copies of one row over several tasks.
         ordered = report.rows.withColumn("_part", F.spark_partition_id()).orderBy(*order, "_part").drop("_part")
     write_csv(ordered, path, headers)
 
 
+def write_csv_per_group(
+    reports: Measured, path: str, groups: Sequence[str], order: Sequence[Column], headers: Mapping[str, str]
+) -> None:
+    """Write a folder for each value of the ``groups`` columns. A large group's files continue one another."""
+    rows = reports.rows.withColumn("_part", F.spark_partition_id())
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, reports.size_bytes // BYTES_PER_WRITER)
+    order = [*groups, *order, *ascending(rows.columns)]
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    write_csv(ordered.drop("_part"), path, headers, partition_by=groups)
+
+
 def write_csv_per_source(
     reports: Measured,
     path: str,

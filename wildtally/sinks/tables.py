@@ -1,15 +1,14 @@
-"""Parquet tables that are replaced whole, appended to in batches, or updated by key.
+"""Parquet tables that are replaced whole, or appended to in batches.
 
 A batch is a folder of ordinary Parquet files. It counts only once its receipt has been written, so a job
 that stops half-way leaves the table as it was, and a repeated batch is recognised by its number. Finished
-files are never changed or removed; ``unused_folders`` tells a retention job what readers no longer need.
-Each table has one writer at a time.
+files are never changed or removed. Each table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wildtally import files
@@ -17,8 +16,6 @@ from wildtally.operators.checkpoints import Measured
 from wildtally.session import listing_settings, run_together, temporary_settings
 
 BYTES_PER_WRITER = 128 << 20
-REMOVED = "_removed"
-_BATCH_NO = "_batch_no"
 
 
 def by_partition(table: Measured, column: str) -> DataFrame:
@@ -37,7 +34,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and continue from the written rows."""
     write_table(rows, path, partition_by)
-    return _read(rows.sparkSession, rows.schema, path).select(*rows.columns)
+    return read_folders(rows.sparkSession, rows.schema, path).select(*rows.columns)
 
 
 def store_with_quarantine(
@@ -48,145 +45,60 @@ def store_with_quarantine(
     return run_together(accepted.sparkSession, writes)[0]
 
 
-def _read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+def read_folders(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     with temporary_settings(spark, listing_settings(spark)):
         return spark.read.schema(schema).parquet(*paths)
 
 
-def _number(folder: str) -> int:
-    return int(folder.split("-")[0])
-
-
 class BatchLog:
-    """An append-only table made of numbered batches."""
+    """An append-only table made of batches, which are numbered from 0 without gaps."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def folders(self) -> list[str]:
-        """The names of the finished folders, oldest first."""
-        receipts = files.child_names(self.spark, f"{self.path}/_receipts")
-        return [name.removesuffix(".json") for name in receipts if name.endswith(".json")]
-
     def next_batch(self) -> int:
-        """The first batch number that is still free; 0 for a table that does not exist yet."""
-        folders = self.folders()
-        return _number(folders[-1]) + 1 if folders else 0
+        """The first batch number that is still free, found by bisection so that the log is never listed."""
+
+        def is_free(batch_no: int) -> bool:
+            return not files.exists(self.spark, self._receipt_path(batch_no))
+
+        beyond = 1
+        while not is_free(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=is_free)
+
+    def awaits(self, batch_no: int) -> bool:
+        """Whether that batch is the next one; false if it is there already."""
+        if batch_no > (expected := self.next_batch()):
+            raise ValueError(f"{self.path} expects batch {expected}, not {batch_no}")
+        return batch_no == expected
+
+    def folder(self, batch_no: int) -> str:
+        return f"{self.path}/{batch_no:09d}-batch"
+
+    def receipt(self, batch_no: int) -> dict:
+        return files.read_json(self.spark, self._receipt_path(batch_no))
 
-    def receipt(self, folder: str) -> dict:
-        return files.read_json(self.spark, f"{self.path}/_receipts/{folder}.json")
+    def finish(self, batch_no: int, **notes: object) -> None:
+        """Write a batch's receipt, from which moment it counts."""
+        files.write_json(self.spark, self._receipt_path(batch_no), notes)
 
     def append(self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> bool:
         """Add a batch, with ``notes`` on its receipt. Returns false, doing nothing, if it is already there."""
-        if batch_no < self.next_batch():
+        if not self.awaits(batch_no):
             return False
-        self.write_folder(f"{batch_no:09d}-batch", rows, partition_by, **notes)
+        write_table(rows, self.folder(batch_no), partition_by)
+        self.finish(batch_no, schema=rows.schema.jsonValue(), **notes)
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self.read_folders(self.folders())
-
-    def read_batch(self, batch_no: int) -> DataFrame:
-        return self.read_folders([name for name in self.folders() if _number(name) == batch_no])
-
-    def write_folder(self, folder: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
-        write_table(rows, f"{self.path}/{folder}", partition_by)
-        receipt = {"schema": rows.schema.jsonValue(), **notes}
-        files.write_json(self.spark, f"{self.path}/_receipts/{folder}.json", receipt)
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"No batch has been stored in {self.path}")
-        schema = StructType.fromJson(self.receipt(folders[-1])["schema"])
-        return _read(self.spark, schema, *(f"{self.path}/{name}" for name in folders))
-
-
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the batches of changes made since.
-
-    An upsert writes only the changed rows, and readers lay them over the snapshot. The snapshot is
-    rewritten once several batches add up to a fair share of its size, or when there are very many.
-    """
-
-    COMPACT_AFTER_BATCHES = 16
-    COMPACT_AT_SHARE = 0.25
-    MOST_BATCHES = 512
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._log = BatchLog(spark, path)
-
-    def exists(self) -> bool:
-        return bool(self._log.folders())
-
-    def create(self, rows: DataFrame) -> "KeyedTable":
-        """Store ``rows`` as batch 0, unless the table exists already."""
-        if not self.exists():
-            self._write_snapshot(0, rows)
-        return self
-
-    def upsert(self, changes: DataFrame, batch_no: int | None = None) -> bool:
-        """Replace or add one row per key; a row whose ``REMOVED`` column is true deletes its key.
-
-        Returns false, doing nothing, if batch ``batch_no`` has been applied before.
-        """
-        batch_no = self._log.next_batch() if batch_no is None else batch_no
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        marked = changes.withColumns({REMOVED: removed, _BATCH_NO: F.lit(batch_no).cast("long")})
-        applied = self._log.append(batch_no, marked)
-        if applied and self._worth_compacting():
-            self._write_snapshot(batch_no, self.read())
-        return applied
-
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, with all columns or with the keys and the other ``columns`` named."""
-        snapshot, batches = self._live_folders()
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some finished batches, by default of all."""
+        batches = range(self.next_batch()) if batches is None else batches
         if not batches:
-            stored = self._log.read_folders(snapshot)
-            return stored if columns is None else stored.select(*self.keys, *columns)
-        changes = self._log.read_folders(batches)
-        if columns is None:
-            names = [name for name in changes.columns if name not in (REMOVED, _BATCH_NO)]
-        else:
-            names = [*self.keys, *columns]
-        if len(batches) > 1:
-            values = F.struct(REMOVED, *(name for name in names if name not in self.keys))
-            latest = changes.groupBy(*self.keys).agg(F.max_by(values, _BATCH_NO).alias("latest"))
-            current = latest.select(*self.keys, "latest.*")
-        else:
-            current = changes
-        current = current.where(f"NOT {REMOVED}").select(*names)
-        if not snapshot:
-            return current
-        untouched = self._log.read_folders(snapshot).join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.select(*names).unionByName(current)
-
-    def as_created(self) -> DataFrame:
-        """The rows that ``create`` stored."""
-        return self._log.read_batch(0)
-
-    def unused_folders(self) -> list[str]:
-        """The folders that a later snapshot has made redundant."""
-        snapshot, batches = self._live_folders()
-        return [f"{self._log.path}/{name}" for name in self._log.folders() if name not in snapshot + batches]
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        folders = self._log.folders()
-        snapshot = [name for name in folders if name.endswith("-snapshot")][-1:]
-        return snapshot, [name for name in folders if not snapshot or name > snapshot[0]]
-
-    def _write_snapshot(self, batch_no: int, rows: DataFrame) -> None:
-        self._log.write_folder(f"{batch_no:09d}-snapshot", rows)
-
-    def _worth_compacting(self) -> bool:
-        snapshot, batches = self._live_folders()
-
-        def size(folders: list[str]) -> int:
-            return sum(files.size_bytes(self._log.spark, f"{self._log.path}/{name}") for name in folders)
-
-        if len(batches) < self.COMPACT_AFTER_BATCHES:
-            return False
-        return len(batches) >= self.MOST_BATCHES or size(batches) >= self.COMPACT_AT_SHARE * size(snapshot)
+            raise FileNotFoundError(f"No batch has been stored in {self.path}")
+        schema = StructType.fromJson(self.receipt(batches[-1])["schema"])
+        return read_folders(self.spark, schema, *map(self.folder, batches))
+
+    def _receipt_path(self, batch_no: int) -> str:
+        return f"{self.path}/_receipts/{batch_no:09d}.json"

@@ -1,56 +1,77 @@
 """Raw CSV downloads, each with its own encoding and header.
 
-Spark's CSV reader applies one header and one encoding to all files, cannot number their records and cannot
-split a file that has quoted line breaks. So here tasks split the files into fields, and Spark types those. A
-large file is first cut at record boundaries, which is far quicker than parsing it, and dealt out to many tasks.
+Spark's CSV reader applies one header and one encoding to all files, accepts invalid bytes, cannot number records
+and cannot split a file that has quoted line breaks. So here tasks split the files into fields, and Spark types
+those. A large file is first cut into pieces, so that no task ever holds or parses the whole of it.
 """
 
-import codecs
 import csv
 import io
-import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count
+from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildtally.schema import SIGHTING_COLUMNS, SIGHTING_HEADERS
+from wildtally.schema import NUMBER_COLUMNS, SIGHTING_COLUMNS, SIGHTING_HEADERS
 from wildtally.session import Limit
-from wildtally.sources.folders import decode_files
-from wildtally.sources.sightings import typed_fields
+from wildtally.sources.csv_pieces import cut_into_pieces, decode, header_of, read_piece
+from wildtally.sources.folders import decode_files, plain_rows
 
 EMPTY_FILE = "empty_file"
 UNDECODABLE_FILE = "undecodable_file"
 TOO_MANY_FIELDS = "too_many_fields"
 
-# The largest download that one task parses whole.
+# What spreadsheets and statistics tools write in a CSV field that has no value.
+NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+DECIMAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+
+# The largest download that one task parses whole, and the size of the pieces of a larger one.
 WHOLE_FILE_BYTES = Limit("spark.wildtally.wholeFileBytes", 4 << 20)
-PIECE_RECORDS = 5_000
-
-# Quotes open a field only at its start, as in the ``csv`` module. Blank lines belong to the next record.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_RECORD = rf"[\r\n]*+(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CHARACTERS_PER_BATCH = 4 << 20
 
 
 def scan_exports(raw_files: DataFrame, columns: Sequence[str] = SIGHTING_COLUMNS) -> DataFrame:
     """One row per record, numbered from 1 within its ``export_id``, and a row numbered 0 for each file.
 
     ``columns`` hold raw text. ``reason`` says why a record or a file is rejected, and ``header_mask`` is
-    read by ``header_has``.
+    read by ``header_has``. The files must come from a folder, where tasks can read pieces of them.
     """
-    is_large = f"file_size > {WHOLE_FILE_BYTES.of(raw_files.sparkSession)}"
-    piece_schema = "file_bytes binary, file_encoding string, first_no bigint"
-    pieces = decode_files(raw_files.where(is_large), _cut_into_pieces, piece_schema).repartition("file_id", "first_no")
-    whole = raw_files.where(f"NOT {is_large}").selectExpr("file_id", "file_bytes", "file_encoding", "1L AS first_no")
+    most_bytes = WHOLE_FILE_BYTES.of(raw_files.sparkSession)
+    # This filter reaches the file source, which then never loads the large files.
+    whole = raw_files.where(f"file_size <= {most_bytes}").select("file_id", "file_encoding", "file_bytes")
+    ranges = cut_into_pieces(raw_files.where(f"file_size > {most_bytes}"), most_bytes)
+    pieces = whole.unionByName(ranges, allowMissingColumns=True)
 
-    schema = ["record_no bigint", "header_mask bigint", "reason string", "raw_fields array<string>"]
+    schema = ["export_id bigint, record_no bigint, header_mask bigint, reason string, raw_fields array<string>"]
     schema += [f"{name} string" for name in columns]
-    scan = partial(_scan, [SIGHTING_HEADERS[name] for name in columns])
-    scanned = decode_files(whole.union(pieces), scan, ", ".join(schema), "first_no")
-    return scanned.withColumnRenamed("file_id", "export_id")
+    return pieces.mapInArrow(partial(_scan, list(columns)), ", ".join(schema))
 
 
 def scan_headers(raw_files: DataFrame) -> DataFrame:
@@ -58,6 +79,20 @@ def scan_headers(raw_files: DataFrame) -> DataFrame:
     return decode_files(raw_files, _header_only, "header_mask bigint").withColumnRenamed("file_id", "export_id")
 
 
+def typed_fields(fields: DataFrame) -> DataFrame:
+    """Turn the raw text of whichever sighting columns are present into numbers, text and nulls."""
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+
+    def typed(name: str) -> str:
+        if name in NUMBER_COLUMNS:
+            return f"if({name} RLIKE r'{DECIMAL_NUMBER}', try_cast({name} AS double), NULL) AS {name}"
+        if name in SIGHTING_HEADERS:
+            return f"if({name} IN ({tokens}), NULL, {name}) AS {name}"
+        return name
+
+    return fields.selectExpr(*map(typed, fields.columns))
+
+
 def accepted_records(scanned: DataFrame) -> DataFrame:
     """``export_id``, ``record_no``, ``header_mask`` and the typed sighting columns of each good record."""
     return typed_fields(scanned.where("record_no > 0 AND reason IS NULL").drop("reason", "raw_fields"))
@@ -74,11 +109,14 @@ def header_has(column: str) -> Column:
     return F.expr(f"getbit(header_mask, {SIGHTING_COLUMNS.index(column)}) = 1")
 
 
-def _decode(content: bytes, encoding: str | None, errors: str = "strict") -> str | None:
-    try:
-        return content.removeprefix(codecs.BOM_UTF8).decode(encoding or "utf-8", errors)
-    except (UnicodeError, LookupError):
-        return None
+class _Piece(NamedTuple):
+    """Consecutive records of one file. Record 0 has no fields and stands for the file itself."""
+
+    export_id: int
+    first_no: int
+    header: list[str]
+    reason: str | None
+    records: list[list[str]]
 
 
 def _records(text: str) -> Iterator[list[str]]:
@@ -86,51 +124,47 @@ def _records(text: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(io.StringIO(text, newline="")))
 
 
-def _header_text(text: str) -> str:
-    return re.match(f"(?:{_RECORD})?", text)[0]
-
-
 def _mask(header: list[str]) -> int:
     return sum(1 << bit for bit, name in enumerate(SIGHTING_HEADERS.values()) if name in header)
 
 
 def _header_only(content: bytes, encoding: str | None) -> Iterator[tuple]:
-    text = _decode(content, encoding, errors="replace") or ""
-    yield (_mask(next(_records(_header_text(text)), [])),)
-
-
-def _cut_into_pieces(content: bytes, encoding: str | None) -> Iterator[tuple]:
-    """Smaller files that each have the header, with the number of their first record."""
-    text = _decode(content, encoding)
-    if text is None:
-        yield content, encoding, 1
-        return
-    header = _header_text(text)
-    some_records, start = re.compile(f"(?:{_RECORD}){{0,{PIECE_RECORDS}}}+"), len(header)
-    for first_no in count(1, PIECE_RECORDS):
-        body = some_records.match(text, start)[0]
-        if not body and first_no > 1:
-            return
-        yield (header + body).encode(), "utf-8", first_no
-        start += len(body)
-
-
-def _scan(wanted: list[str], content: bytes, encoding: str | None, first_no: int) -> Iterator[tuple]:
-    text, no_fields = _decode(content, encoding), (None,) * len(wanted)
-    if text is None:
-        yield 0, 0, UNDECODABLE_FILE, None, *no_fields
-        return
-    records = _records(text)
-    header = next(records, [])
-    mask, width = _mask(header), len(header)
-    if first_no == 1:
-        yield 0, mask, None if header else EMPTY_FILE, None, *no_fields
-
-    # Records are padded to one place beyond the header; absent columns are read from that place.
-    places = [header.index(name) if name in header else width for name in wanted]
-    for record_no, fields in enumerate(records, start=first_no):
-        if len(fields) > width:
-            yield record_no, mask, TOO_MANY_FIELDS, fields, *no_fields
-        else:
-            fields += [None] * (width + 1 - len(fields))
-            yield record_no, mask, None, None, *[fields[place] for place in places]
+    yield (_mask(next(_records(decode(header_of(content), encoding, errors="replace") or ""), [])),)
+
+
+def _scan(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces, characters = [], 0
+    for export_id, encoding, content, path, start, end, first_no in plain_rows(batches):
+        content = read_piece(path, start, end) if path else content
+        text = None if content is None else decode(content, encoding)
+        header, *records = list(_records(text or "")) or [[]]
+        reason = UNDECODABLE_FILE if text is None else None if header else EMPTY_FILE
+        pieces.append(_Piece(export_id, first_no or 0, header, reason, records if first_no else [[], *records]))
+        characters += len(text or "")
+        if characters >= _CHARACTERS_PER_BATCH:
+            yield _tabulate(columns, pieces)
+            pieces, characters = [], 0
+    if pieces:
+        yield _tabulate(columns, pieces)
+
+
+def _tabulate(columns: list[str], pieces: list[_Piece]) -> pa.RecordBatch:
+    """All fields go into one array, from which each column picks its own by their places in the headers."""
+    export_ids, first_nos, headers, reasons, records = zip(*pieces, strict=True)
+    counts = np.array([len(some) for some in records])
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    fields = pa.array(list(chain.from_iterable(records)), pa.list_(pa.string()))
+    starts, lengths = fields.offsets.to_numpy()[:-1], fields.value_lengths().to_numpy()
+    too_long = lengths > np.array([len(header) for header in headers])[piece]
+    table = {
+        "export_id": np.array(export_ids)[piece],
+        "record_no": np.arange(len(piece)) + (np.array(first_nos) - (counts.cumsum() - counts))[piece],
+        "header_mask": np.array([_mask(header) for header in headers])[piece],
+        "reason": pc.if_else(too_long, TOO_MANY_FIELDS, pa.array(reasons, pa.string()).take(piece)),
+        "raw_fields": fields.take(pa.array(np.arange(len(piece)), mask=~too_long)),
+    }
+    for name in columns:
+        wanted = SIGHTING_HEADERS[name]
+        place = np.array([header.index(wanted) if wanted in header else len(header) for header in headers])[piece]
+        table[name] = fields.values.take(pa.array(starts + place, mask=too_long | (place >= lengths)))
+    return pa.record_batch(table)

@@ -1,12 +1,13 @@
-"""Raw files as rows: ``file_id``, ``file_name``, ``file_encoding``, ``received_at``, ``file_size``, ``file_bytes``.
+"""Raw files as rows: ``file_id``, ``file_path``, ``file_encoding``, ``received_at``, ``file_size``, ``file_bytes``.
 
 A file in a landing folder may be labelled ``<id>~<microseconds since 1970>~<encoding>~<name>``. Any other
-file is identified by a hash of its name, was received when it was last modified, and has the default
-encoding.
+file is identified by a hash of its path within the folder, was received when it was last modified, and has the
+default encoding.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -18,14 +19,14 @@ from pyspark.sql.types import StructType
 
 from wildtally import files
 from wildtally.files import arrow_location
-from wildtally.sources.tables import read_table, small_table, table_path
+from wildtally.sources.tables import read_table, table_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ROWS_PER_BATCH = 10_000
 BYTES_PER_TASK = 32 << 20
 FILES_PER_TASK = 1_000
 
-_LABELLED_NAME = r"^(-?\d+)~(-?\d*)~([^~]*)~(.*)$"
+_LABELLED_NAME = r"/(-?\d+)~(-?\d*)~([^~/]*)~[^/]*$"
 
 # How each archive table spells the columns of a raw file.
 _ARCHIVES = {
@@ -40,7 +41,7 @@ def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     file_id, encoding, received_at, content = _ARCHIVES[table]
     return read_table(spark, data_dir, table).selectExpr(
         f"{file_id} AS file_id",
-        "file_name",
+        "string(NULL) AS file_path",
         f"{encoding} AS file_encoding",
         f"{received_at} AS received_at",
         f"bigint(length({content})) AS file_size",
@@ -56,7 +57,7 @@ def spread_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def restore_files(raw_files: DataFrame, folder: str) -> None:
-    """Write raw files to a landing folder under labelled names that any file system accepts."""
+    """Write raw files to a landing folder, named by their labels alone so that any file system accepts them."""
     target = files.qualified(raw_files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +73,7 @@ def restore_files(raw_files: DataFrame, folder: str) -> None:
 
     labelled = raw_files.selectExpr(
         r"""concat_ws('~', string(file_id), coalesce(string(unix_micros(received_at)), ''),
-                      regexp_replace(coalesce(file_encoding, ''), r'[^\w-]', '_'),
-                      regexp_replace(right(file_name, 100), r'[^\p{Alnum}.]', '-')) AS name""",
+                      regexp_replace(coalesce(file_encoding, ''), r'[^\w-]', '_'), 'restored') AS name""",
         "file_bytes",
     )
     labelled.mapInArrow(write, "name string").write.format("noop").mode("append").save()
@@ -87,71 +87,73 @@ def restored_archive(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_folder(spark: SparkSession, folder: str, default_encoding: str | None = None) -> DataFrame:
-    """The raw files in a folder, empty ones included. ``folder`` may also name a single file."""
-    listing = _list_files(spark, folder)
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        sum(entry.size for entry in listing) // BYTES_PER_TASK,
-        len(listing) // FILES_PER_TASK,
-    )
-    found = spark.read.format("binaryFile").load(folder)
-    if any(entry.size == 0 for entry in listing):
-        found = found.unionByName(_empty_files(spark, listing))
-    return _identify(found.coalesce(tasks), default_encoding)
+    """The raw files in a folder and its subfolders, empty ones included. ``folder`` may also name one file."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    raw_files = _identify(found.unionByName(_empty_files(spark, folder)), folder, default_encoding)
+    return pack_files(raw_files, files.file_count(spark, folder), files.size_bytes(spark, folder))
 
 
-def stream_folder(spark: SparkSession, folder: str, default_encoding: str | None = None) -> DataFrame:
-    """The raw files of a folder as they land. Spark passes over empty ones; see ``read_empty_files``."""
-    arriving = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
-    return _identify(arriving, default_encoding)
+def stream_folder(spark: SparkSession, folder: str, default_encoding: str, batch_bytes: int) -> DataFrame:
+    """The raw files of a folder as they land, oldest first. Spark passes over empty ones; see ``read_empty_files``."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return _identify(reader.schema(BINARY_FILE_SCHEMA).load(folder), folder, default_encoding)
 
 
 def read_empty_files(spark: SparkSession, folder: str, default_encoding: str | None = None) -> DataFrame:
     """The raw files of a folder that have no bytes, for which Spark's file sources give no row."""
-    return _identify(_empty_files(spark, _list_files(spark, folder)), default_encoding)
+    return _identify(_empty_files(spark, folder), folder, default_encoding)
+
 
+def pack_files(raw_files: DataFrame, count: int, size_bytes: int) -> DataFrame:
+    """Size tasks by the bytes of their files. Spark would give a task only a few dozen, however small."""
+    cores = raw_files.sparkSession.sparkContext.defaultParallelism
+    return raw_files.coalesce(max(cores, size_bytes // BYTES_PER_TASK, count // FILES_PER_TASK))
 
-def decode_files(raw_files: DataFrame, decode: Callable[..., Iterable[tuple]], schema: str, *more: str) -> DataFrame:
-    """Turn each file into rows of ``file_id`` and ``schema``.
 
-    Tasks call ``decode`` with the file's bytes, its encoding and the values of any ``more`` columns.
-    """
+def decode_files(
+    raw_files: DataFrame,
+    decode: Callable[..., Iterable[tuple]],
+    schema: str,
+    arguments: Sequence[str] = ("file_bytes", "file_encoding"),
+) -> DataFrame:
+    """Turn each file into rows of ``file_id`` and ``schema``. Tasks call ``decode`` with the columns ``arguments``."""
     struct = StructType.fromDDL(f"file_id bigint, {schema}")
     arrow_schema = to_arrow_schema(struct)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (file_id, *row)
-            for batch in batches
-            for file_id, *arguments in zip(*batch.to_pydict().values(), strict=True)
-            for row in decode(*arguments)
-        )
+        rows = ((file_id, *row) for file_id, *values in plain_rows(batches) for row in decode(*values))
         for chunk in batched(rows, ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 
-    return raw_files.select("file_id", "file_bytes", "file_encoding", *more).mapInArrow(decode_all, struct)
+    return raw_files.select("file_id", *arguments).mapInArrow(decode_all, struct)
 
 
-def _list_files(spark: SparkSession, folder: str) -> list[arrow_fs.FileInfo]:
-    system, root = arrow_location(files.qualified(spark, folder))
-    itself = system.get_file_info(root)
-    entries = [itself] if itself.is_file else system.get_file_info(arrow_fs.FileSelector(root))
-    return [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
+def plain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
 
 
-def _empty_files(spark: SparkSession, listing: list[arrow_fs.FileInfo]) -> DataFrame:
-    rows = [(entry.path, entry.mtime, 0, b"") for entry in listing if entry.size == 0]
-    return small_table(spark, rows, BINARY_FILE_SCHEMA)
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """They are looked for in a task, so that no listing is brought to the application's own process."""
+    location = files.qualified(spark, folder)
 
+    def find() -> Iterator[tuple]:
+        system, root = arrow_location(location)
+        itself = system.get_file_info(root)
+        for entry in [itself] if itself.is_file else system.get_file_info(arrow_fs.FileSelector(root, recursive=True)):
+            if entry.size == 0 and not re.search("/[._]", within := entry.path.removeprefix(root)):
+                yield location + within, entry.mtime, 0, b""
 
-def _identify(found: DataFrame, default_encoding: str | None) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    file_id, micros, encoding, plain_name = (
-        f"nullif(regexp_extract({name}, r'{_LABELLED_NAME}', {part}), '')" for part in (1, 2, 3, 4)
-    )
+    start = spark.range(1, numPartitions=1).toDF("file_id")
+    return decode_files(start, find, BINARY_FILE_SCHEMA, arguments=()).drop("file_id")
+
+
+def _identify(found: DataFrame, folder: str, default_encoding: str | None) -> DataFrame:
+    within = f"substring(path, {len(files.qualified(found.sparkSession, folder)) + 2})"
+    name = f"coalesce(nullif({within}, ''), substring_index(path, '/', -1))"
+    file_id, micros, encoding = (f"nullif(regexp_extract(path, r'{_LABELLED_NAME}', {part}), '')" for part in (1, 2, 3))
     return found.select(
         F.expr(f"coalesce(try_cast({file_id} AS bigint), shiftrightunsigned(xxhash64({name}), 1)) AS file_id"),
-        F.expr(f"coalesce({plain_name}, {name}) AS file_name"),
+        F.expr("path AS file_path"),
         F.coalesce(F.expr(encoding), F.lit(default_encoding)).alias("file_encoding"),
         F.expr(f"coalesce(timestamp_micros(try_cast({micros} AS bigint)), modificationTime) AS received_at"),
         F.expr("length AS file_size"),

@@ -1,98 +1,52 @@
-"""Sightings from a Parquet table or from CSV files that share one header."""
+"""The input of a single report: a Parquet table of sightings, or CSV files read as the loaders read them."""
 
-import codecs
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.functions.dates import to_iso_text
-from wildtally.schema import NUMBER_COLUMNS, SIGHTING_HEADERS
+from wildtally.operators.checkpoints import measure_afresh
+from wildtally.schema import SIGHTING_COLUMNS, InputError
+from wildtally.sources.exports import UNDECODABLE_FILE, accepted_records, rejections, scan_exports
+from wildtally.sources.folders import read_folder
 
-# What spreadsheets and statistics tools write in a CSV field that has no value.
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-DECIMAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
-# Spark has no Windows-1252 decoder. That encoding is Latin-1 with other characters on bytes 0x80 to 0x9F.
-_SPARK_CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "cp1252": "ISO-8859-1"}
-_WINDOWS_CHARACTERS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
-_READ_AS_LATIN_1 = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
+class Loaded(NamedTuple):
+    """The usable ``sightings`` of an input and, for CSV, the ``rejected`` records and files with the reason."""
 
+    sightings: DataFrame
+    rejected: DataFrame | None = None
 
-def typed_fields(fields: DataFrame) -> DataFrame:
-    """Turn the raw text of whichever sighting columns are present into numbers, text and nulls."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 
-    def typed(name: str) -> str:
-        if name in NUMBER_COLUMNS:
-            return f"if({name} RLIKE r'{DECIMAL_NUMBER}', try_cast({name} AS double), NULL) AS {name}"
-        if name in SIGHTING_HEADERS:
-            return f"if({name} IN ({tokens}), NULL, {name}) AS {name}"
-        return name
+def read_sightings(spark: SparkSession, path: str, encoding: str = "utf-8") -> Loaded:
+    """Read a file or folder of sightings: Parquet if its files are named so, otherwise CSV."""
+    if path.rstrip("/").endswith(".parquet") or _holds_parquet(spark, path):
+        return Loaded(spark.read.parquet(path))
+    return read_sighting_csv(spark, path, encoding)
 
-    return fields.selectExpr(*map(typed, fields.columns))
 
+def read_sighting_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> Loaded:
+    """Read sighting CSV of any size with Darwin Core headers. Columns that no header has stay absent.
 
-def read_sighting_csv(
-    spark: SparkSession, path: str, encoding: str = "utf-8", quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Read sighting CSV with Darwin Core headers. Columns that the header lacks stay absent.
-
-    ``record_id`` sorts like the position in the files. Without ``quoted_line_breaks`` Spark can split one
-    large file over many tasks. For files with differing headers or encodings see ``sources.exports``.
+    Records longer than their header and files with invalid bytes are rejected. Raises ``InputError`` if that
+    leaves no file to read.
     """
-    codec = codecs.lookup(encoding).name
-    if codec not in _SPARK_CHARSETS:
-        raise ValueError(f"Unsupported encoding {encoding!r}; use utf-8, latin-1 or cp1252")
-    raw = spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=quoted_line_breaks,
-        encoding=_SPARK_CHARSETS[codec],
-        enforceSchema=False,
+    scanned = measure_afresh(
+        scan_exports(read_folder(spark, path, encoding)),
+        header_mask=F.expr("coalesce(bit_or(header_mask), 0)"),
+        undecodable=F.count_if(F.col("reason") == UNDECODABLE_FILE),
     )
-
-    def decoded(header: str) -> Column:
-        return F.translate(raw[header], _READ_AS_LATIN_1, _WINDOWS_CHARACTERS) if codec == "cp1252" else raw[header]
-
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    present = [decoded(header).alias(name) for name, header in SIGHTING_HEADERS.items() if header in raw.columns]
-    return typed_fields(raw.select(position.alias("record_id"), *present))
+    if scanned.figures["undecodable"] and not scanned.figures["header_mask"]:
+        raise InputError(f"{path} cannot be read as {encoding}")
+    absent = (name for bit, name in enumerate(SIGHTING_COLUMNS) if not scanned.figures["header_mask"] >> bit & 1)
+    return Loaded(pooled(accepted_records(scanned.rows).drop("header_mask", *absent)), rejections(scanned.rows))
 
 
-def read_sightings(
-    spark: SparkSession, path: str, encoding: str = "utf-8", date_format: str | None = None
-) -> DataFrame:
-    """Read a file or folder of sightings: Parquet if its files are named so, otherwise CSV.
-
-    Event dates in ``date_format``, as a spreadsheet may have left them, are rewritten as ISO 8601.
-    """
-    is_parquet = path.rstrip("/").endswith(".parquet") or _holds_parquet(spark, path)
-    sightings = spark.read.parquet(path) if is_parquet else read_sighting_csv(spark, path, encoding)
-    if date_format and "event_date" in sightings.columns:
-        return sightings.withColumn("event_date", to_iso_text("event_date", date_format))
-    return sightings
+def pooled(records: DataFrame) -> DataFrame:
+    """The records of many files as one table of sightings, whose ``record_id`` keeps the order within each file."""
+    return records.withColumn("record_id", F.struct("export_id", "record_no")).drop("export_id", "record_no")
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    return any(name.endswith(".parquet") for name in spark.read.format("binaryFile").load(path).inputFiles())
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(path)
+    return not found.isEmpty()

@@ -10,13 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wildtally.rules import DEFAULT_SPECIES_LISTS, DEFAULT_STATUSES
-from wildtally.schema import NEST_SITE_COLUMNS, NEST_TYPE_COLUMNS, sighting_schema
+from wildtally.schema import NEST_SITE_COLUMNS, NEST_TYPE_COLUMNS, MissingTraitsError, sighting_schema
 
 TABLE_SCHEMAS = {
     "occurrences": f"record_id bigint, {sighting_schema()}, loaded_at timestamp",
     "occurrence_revisions": (
         f"revision_id bigint, record_id bigint, change_type string, revised_at timestamp, {sighting_schema()}"
     ),
+    "identification_reviews": (
+        "review_id bigint, record_id bigint, reviewed_at timestamp, reviewer string, verdict string, new_name string"
+    ),
     "occurrence_exports": (
         "export_id bigint, file_name string, file_encoding string, received_at timestamp, file_bytes binary"
     ),
@@ -38,10 +41,8 @@ TABLE_SCHEMAS = {
 _BUILT_IN_ROWS = {
     "species_lists": [(name, taxon) for name, taxa in DEFAULT_SPECIES_LISTS.items() for taxon in taxa],
     "species_statuses": list(DEFAULT_STATUSES),
-    "bird_traits": [],
-    "bird_nests": [],
 }
-LOOKUP_TABLES = tuple(_BUILT_IN_ROWS)
+LOOKUP_TABLES = (*_BUILT_IN_ROWS, "bird_traits", "bird_nests")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,7 +67,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 @dataclass(frozen=True)
 class Lookups:
-    """Species lists, statuses and bird traits: those of a data folder, or else the built-in defaults."""
+    """Species lists, statuses and bird traits: those of a data folder, or else the built-in lists and statuses."""
 
     spark: SparkSession
     data_dir: str | None = None
@@ -81,6 +82,8 @@ class Lookups:
             return self.supplied[name]
         if self.data_dir:
             return read_table(self.spark, self.data_dir, name)
+        if name not in _BUILT_IN_ROWS:
+            raise MissingTraitsError("The bird report needs trait workbooks, or a data folder with traits and nests")
         return small_table(self.spark, _BUILT_IN_ROWS[name], TABLE_SCHEMAS[name])
 
     def listed(self, list_name: str) -> DataFrame:

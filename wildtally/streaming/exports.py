@@ -1,20 +1,25 @@
 """Loading CSV downloads as they land in a folder, once each."""
 
-from itertools import pairwise
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.functions.aggregates import total
+from wildtally.functions.dates import utc_day
+from wildtally.operators.checkpoints import checkpoint, measure, measure_afresh
 from wildtally.operators.joins import join_lookup, join_sized
 from wildtally.session import run_together
 from wildtally.sinks.tables import BatchLog
 from wildtally.sources.exports import accepted_records, rejections, scan_exports
-from wildtally.sources.folders import read_archive, read_empty_files, restore_files, stream_folder
+from wildtally.sources.folders import pack_files, read_archive, read_empty_files, restore_files, stream_folder
 from wildtally.sources.tables import small_table
 from wildtally.streaming.job import REPLAY_BATCHES, StreamingJob
 
+# A backlog of downloads is loaded in batches of this size.
+BATCH_BYTES = 64 << 30
+
 _CONTENT = ["digest", "file_encoding"]
 _LEDGER_SCHEMA = (
     "export_id bigint, outcome string, duplicate_of bigint, records_loaded bigint, records_rejected bigint, "
@@ -33,31 +38,38 @@ class ExportIngestStream(StreamingJob):
     name = "export_ingest_stream"
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None, landing_dir: str | None = None, encoding: str = "utf-8"
+        self,
+        spark: SparkSession,
+        output_dir: str | None,
+        landing_dir: str | None = None,
+        encoding: str = "utf-8",
+        batch_bytes: int = BATCH_BYTES,
     ):
         super().__init__(spark, output_dir)
         self.landing_dir = landing_dir or f"{self.folder}/landing"
         self._encoding = encoding
+        self._batch_bytes = batch_bytes
         self.sightings = BatchLog(spark, f"{self.folder}/sightings")
         self.quarantine = BatchLog(spark, f"{self.folder}/quarantine")
         self.ledger = BatchLog(spark, f"{self.folder}/ledger")
 
     def writer(self) -> DataStreamWriter:
-        return stream_folder(self.spark, self.landing_dir, self._encoding).writeStream.foreachBatch(self.apply)
+        landing = stream_folder(self.spark, self.landing_dir, self._encoding, self._batch_bytes)
+        return landing.writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
         return self._entries().drop(*_CONTENT)
 
     def apply(self, filled_files: DataFrame, batch_no: int) -> None:
-        if batch_no < self.ledger.next_batch():
+        if not self.ledger.awaits(batch_no):
             return
         empty_files = read_empty_files(self.spark, self.landing_dir, self._encoding)
-        # Most downloads are tiny and large ones are cut up later, so one task per core is enough.
-        raw_files = empty_files.unionByName(filled_files).coalesce(self.spark.sparkContext.defaultParallelism)
-        arrivals = measure(self._mark_duplicates(raw_files))
+        raw_files = filled_files.unionByName(empty_files)
+        arrivals = measure(self._mark_duplicates(raw_files), file_bytes=total("file_size"))
+        raw_files = pack_files(raw_files, arrivals.count, arrivals.figures["file_bytes"])
         originals = arrivals.rows.where("duplicate_of IS NULL").selectExpr("export_id AS file_id")
         to_load = join_sized(raw_files, originals, arrivals.size_bytes, ["file_id"], "left_semi")
-        scanned = checkpoint(scan_exports(to_load))
+        scanned = measure_afresh(scan_exports(to_load)).rows
         run_together(
             self.spark,
             [
@@ -78,12 +90,12 @@ class ExportIngestStream(StreamingJob):
         self.ledger.append(batch_no, entries)
 
     def _entries(self) -> DataFrame:
-        return self.ledger.read() if self.ledger.folders() else small_table(self.spark, [], _LEDGER_SCHEMA)
+        return self.ledger.read() if self.ledger.next_batch() else small_table(self.spark, [], _LEDGER_SCHEMA)
 
     def _mark_duplicates(self, raw_files: DataFrame) -> DataFrame:
         """The files that the ledger lacks, each with the first export of its content as ``duplicate_of``."""
         arrivals = raw_files.selectExpr(
-            "file_id AS export_id", "received_at", "sha2(file_bytes, 256) AS digest", "file_encoding"
+            "file_id AS export_id", "received_at", "sha2(file_bytes, 256) AS digest", "file_encoding", "file_size"
         )
         ledger = self._entries()
         arrivals = checkpoint(arrivals.join(ledger, "export_id", "left_anti"))
@@ -95,15 +107,18 @@ class ExportIngestStream(StreamingJob):
             .agg(F.expr("min(struct(received_at, export_id)).export_id AS first_id"))
         )
         marked = join_lookup(arrivals, firsts, _CONTENT)
-        return marked.selectExpr("export_id", "nullif(first_id, export_id) AS duplicate_of", *_CONTENT)
+        return marked.selectExpr("export_id", "nullif(first_id, export_id) AS duplicate_of", "file_size", *_CONTENT)
 
 
 def run_stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the archived downloads in several deliveries, oldest first, and return the load ledger."""
-    job = ExportIngestStream(spark, output_dir)
-    archive = read_archive(spark, data_dir, "occurrence_exports").withColumn("second", F.unix_seconds("received_at"))
-    cuts = archive.approxQuantile("second", [no / REPLAY_BATCHES for no in range(1, REPLAY_BATCHES)], 0.01)
-    for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
-        restore_files(archive.where((F.col("second") > start) & (F.col("second") <= end)), job.landing_dir)
+    archive = read_archive(spark, data_dir, "occurrence_exports").withColumn("day", F.unix_date(utc_day("received_at")))
+    sizes = dict(sorted(archive.groupBy("day").agg(F.expr("sum(file_size + 1)")).collect()))
+    share = min(BATCH_BYTES, sum(sizes.values()) / REPLAY_BATCHES)
+    before = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+    # Files that land together are put in order only within a batch, so each delivery has to fit into one.
+    job = ExportIngestStream(spark, output_dir, batch_bytes=BATCH_BYTES + max(sizes.values(), default=0))
+    for days in (list(days) for _, days in groupby(sizes, key=lambda day: before[day] // share)):
+        restore_files(archive.where(F.col("day").between(days[0], days[-1])), job.landing_dir)
         job.catch_up()
     return job.read()

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wildtally import files
 from wildtally.session import listing_settings, temporary_settings
-from wildtally.sinks.tables import BatchLog, KeyedTable
+from wildtally.sinks.keyed_tables import KeyedTable
+from wildtally.sinks.tables import BatchLog
 from wildtally.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -70,7 +71,7 @@ class StreamingJob:
             pieces = REPLAY_BATCHES * min(worthwhile, self.spark.sparkContext.defaultParallelism)
             copy = BatchLog(self.spark, f"{self.folder}/replayed_{table}")
             copy.append(0, rows.repartition(pieces, rows.columns[0]))
-            rows, source = copy.read(), f"{copy.path}/{copy.folders()[0]}"
+            rows, source = copy.read(), copy.folder(0)
         files_per_batch = max(len(rows.inputFiles()) // REPLAY_BATCHES, 1)
         return self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 

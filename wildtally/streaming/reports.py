@@ -13,7 +13,8 @@ from wildtally.plans.reports.taxa import key_species
 from wildtally.plans.reserves.boundaries import inside_reserves
 from wildtally.rules import LAST_PLACEHOLDER_DAY, RELEASE_DAY
 from wildtally.session import run_together
-from wildtally.sinks.tables import BatchLog, KeyedTable
+from wildtally.sinks.keyed_tables import KeyedTable
+from wildtally.sinks.tables import BatchLog
 from wildtally.sources.tables import Lookups, read_table
 from wildtally.streaming.job import StreamingJob, append_distinct, upsert_changes
 
@@ -85,16 +86,17 @@ class MonthlyClassCountStream(StreamingJob):
 
     Distinct counts cannot be added up, so a second table remembers which species each month has had. It is
     written after the months, so that a batch which runs again still knows which species it brought.
-    Sightings without a date are set aside in ``undated``.
+    Sightings without a date are set aside whole in ``undated``, where they can be repaired.
     """
 
     name = "monthly_class_count_stream"
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         super().__init__(spark, output_dir)
-        self.months = KeyedTable(spark, f"{self.folder}/months", ["month_start", "taxon_class"])
+        month = ["month_start", "taxon_class"]
+        self.months = KeyedTable(spark, f"{self.folder}/months", month)
         self.undated = BatchLog(spark, f"{self.folder}/undated")
-        self._species_seen = KeyedTable(spark, f"{self.folder}/species_seen", [*self.months.keys, "species"])
+        self._species_seen = KeyedTable(spark, f"{self.folder}/species_seen", [*month, "species"], located_by=month)
 
     def writer(self, sightings: DataFrame) -> DataStreamWriter:
         return sightings.writeStream.foreachBatch(self.apply)
@@ -114,7 +116,7 @@ class MonthlyClassCountStream(StreamingJob):
     def _per_species(self, timed: DataFrame) -> DataFrame:
         """What each species of a batch adds to its month; its ``species_count`` is 1 if it is new there."""
         is_late = F.col("loaded_at") >= utc_midnight(F.date_add(F.last_day("seen_on"), 1 + LATE_AFTER_DAYS))
-        counts = (
+        counts = checkpoint(
             timed.where("seen_at IS NOT NULL AND taxon_class IS NOT NULL")
             .groupBy(F.trunc("seen_on", "month").alias("month_start"), "taxon_class", "species")
             .agg(
@@ -123,24 +125,17 @@ class MonthlyClassCountStream(StreamingJob):
                 F.max("loaded_at").alias("last_loaded_at"),
             )
         )
-        keys = self._species_seen.keys
-        seen = self._species_seen.read() if self._species_seen.exists() else counts.select(*keys).limit(0)
-        marked = counts.join(seen.withColumn("seen", F.lit(True)), keys, "left")
+        keys = counts.select(*self._species_seen.keys)
+        seen = self._species_seen.look_up(keys) if self._species_seen.exists() else keys.limit(0)
+        marked = counts.join(seen.withColumn("seen", F.lit(True)), keys.columns, "left")
         return marked.selectExpr(*counts.columns, "bigint(species IS NOT NULL AND seen IS NULL) AS species_count")
 
     def _changed_months(self, counts: DataFrame) -> DataFrame:
-        parts = counts.drop("species").withColumn("changed", F.lit(True))
+        parts = counts.drop("species")
         if self.months.exists():
-            parts = parts.unionByName(self.months.read().withColumn("changed", F.lit(False)))
-        return (
-            parts.groupBy(*self.months.keys)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("sightings", "species_count", "late_sightings")),
-                *(F.max(name).alias(name) for name in ("last_loaded_at", "changed")),
-            )
-            .where("changed")
-            .drop("changed")
-        )
+            parts = parts.unionByName(self.months.look_up(counts.select(*self.months.keys)))
+        sums = (F.sum(name).alias(name) for name in ("sightings", "species_count", "late_sightings"))
+        return parts.groupBy(*self.months.keys).agg(*sums, F.max("last_loaded_at").alias("last_loaded_at"))
 
 
 class FirstRecordStream(StreamingJob):
@@ -206,8 +201,7 @@ def run_stream_threatened_alerts(
 def run_stream_monthly_class_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the sightings into the streaming counts per month and class."""
     job = MonthlyClassCountStream(spark, output_dir)
-    columns = ["record_id", "taxon_class", "species", "event_date", "event_year", "event_month", "loaded_at"]
-    return job.catch_up(job.replay(data_dir, "occurrences", columns))
+    return job.catch_up(job.replay(data_dir, "occurrences"))
 
 
 def run_stream_first_locality_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

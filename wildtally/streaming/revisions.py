@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wildtally.functions.dates import MICROS_PER_DAY
+from wildtally.operators.checkpoints import checkpoint
+from wildtally.operators.joins import join_lookup
 from wildtally.plans.upkeep.revisions import IS_WITHDRAWAL, SightingStore
+from wildtally.session import run_together
+from wildtally.sinks.keyed_tables import KeyedTable
 from wildtally.sinks.tables import BatchLog
 from wildtally.sources.tables import read_table
 from wildtally.streaming.job import StreamingJob
@@ -39,8 +43,8 @@ class EarlyCorrectionStream(StreamingJob):
     """Withdrawals and renamings within ``days`` of a sighting's arrival, so that notices can be recalled.
 
     Either side may come first, by any length of time. A stream-stream join without a watermark would keep
-    every sighting in state for ever and give a much revised record to one task. Instead both sides are logged
-    as Parquet, and a batch reads back only the stretch of time that its own rows can match.
+    every sighting in state for ever and give a much revised record to one task. Instead both sides are stored
+    by periods of ``days``, and a new row is looked up in just the two periods of the other side that it can match.
     """
 
     name = "early_correction_stream"
@@ -48,7 +52,9 @@ class EarlyCorrectionStream(StreamingJob):
     def __init__(self, spark: SparkSession, output_dir: str | None, days: int = 30):
         super().__init__(spark, output_dir)
         self._most_delay = days * MICROS_PER_DAY
-        self._arrivals = BatchLog(spark, f"{self.folder}/arrivals")
+        record = ["period", "record_id"]
+        self._loaded = KeyedTable(spark, f"{self.folder}/loaded", record, located_by=["period"])
+        self._revised = KeyedTable(spark, f"{self.folder}/revised", [*record, "revision_id"], located_by=["period"])
         self.corrections = BatchLog(spark, f"{self.folder}/corrections")
 
     def writer(self, sightings: DataFrame, revisions: DataFrame) -> DataStreamWriter:
@@ -62,22 +68,37 @@ class EarlyCorrectionStream(StreamingJob):
         return self.corrections.read()
 
     def apply(self, arrivals: DataFrame, batch_no: int) -> None:
-        self._arrivals.append(batch_no, arrivals.withColumn("batch_no", F.lit(batch_no).cast("long")))
-        first, last = self._arrivals.read_batch(batch_no).selectExpr("min(micros)", "max(micros)").fillna(0).first()
-        can_match = F.col("micros").between(first - self._most_delay, last + self._most_delay)
-        in_reach = self._arrivals.read().where(can_match)
-        sightings = in_reach.where("revision_id IS NULL").selectExpr(
-            "record_id", "scientific_name AS old_name", "micros AS loaded", "batch_no AS loaded_in"
-        )
-        revisions = (
-            in_reach.where("revision_id IS NOT NULL")
-            .groupBy("revision_id", "record_id", "change_type", "scientific_name", "micros")
-            .agg(F.min("batch_no").alias("revised_in"))
-        )
-        # A pair belongs to the batch that completed it, so a revision delivered again adds nothing.
-        completed = revisions.join(sightings, "record_id").where(f"greatest(loaded_in, revised_in) = {batch_no}")
-        corrections = (
-            completed.where(f"micros >= loaded AND micros - loaded <= {self._most_delay}L")
+        batch = checkpoint(arrivals.withColumn("period", F.expr(f"micros DIV {self._most_delay + 1}L")))
+        sightings = batch.where("revision_id IS NULL").drop("revision_id", "change_type")
+        revisions = batch.where("revision_id IS NOT NULL").distinct()
+        # The sides are stored last, so that a batch which runs again still knows which rows it brought.
+        if self.corrections.awaits(batch_no):
+            self.corrections.append(batch_no, self._corrections(self._new_pairs(sightings, revisions, batch_no)))
+        sides = [lambda: self._loaded.upsert(sightings, batch_no), lambda: self._revised.upsert(revisions, batch_no)]
+        run_together(self.spark, sides)
+
+    def _new_pairs(self, sightings: DataFrame, revisions: DataFrame, batch_no: int) -> DataFrame:
+        """Revisions with their sightings, where either is new. A revision that is delivered again is not."""
+
+        def reach(rows: DataFrame, step: int) -> DataFrame:
+            return rows.selectExpr(f"explode(array(period, period + {step})) AS period", "record_id")
+
+        def marked(new: DataFrame, table: KeyedTable, probes: DataFrame) -> DataFrame:
+            stored = table.look_up(probes) if batch_no else new.limit(0)
+            return new.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
+
+        sides = [
+            lambda: marked(sightings, self._loaded, reach(revisions, -1)),
+            lambda: marked(revisions, self._revised, reach(sightings, 1).union(reach(revisions, 0))),
+        ]
+        loaded, revised = run_together(self.spark, sides)
+        loaded = loaded.selectExpr("record_id", "scientific_name AS old_name", "micros AS loaded", "is_new AS is_fresh")
+        revised = revised.groupBy(*revisions.columns).agg(F.bool_and("is_new").alias("is_new"))
+        return join_lookup(revised, loaded, ["record_id"]).where("is_new OR is_fresh")
+
+    def _corrections(self, pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.where(f"micros >= loaded AND micros - loaded <= {self._most_delay}L")
             .where(f"{IS_WITHDRAWAL} OR NOT scientific_name <=> old_name")
             .selectExpr(
                 "revision_id",
@@ -88,7 +109,6 @@ class EarlyCorrectionStream(StreamingJob):
                 "(micros - loaded) DIV 1000000 AS delay_seconds",
             )
         )
-        self.corrections.append(batch_no, corrections)
 
 
 def run_stream_revision_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

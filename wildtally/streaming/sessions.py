@@ -1,13 +1,12 @@
 """Field sessions rebuilt from arriving sightings: the time spent and species found on each outing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wildtally.functions.dates import dated
-from wildtally.operators.checkpoints import measure
-from wildtally.operators.joins import join_sized
-from wildtally.sinks.tables import REMOVED, KeyedTable
+from wildtally.operators.checkpoints import checkpoint
+from wildtally.sinks.keyed_tables import REMOVED, KeyedTable
 from wildtally.streaming.job import StreamingJob
 
 _OUTING = ["recorded_by", "locality"]
@@ -18,8 +17,8 @@ class SurveySessionStream(StreamingJob):
 
     Spark's session windows need a watermark, after which a late sighting could no longer unite two sessions.
     So each batch is merged into the stored sessions instead. Its sightings are first gathered into slots as
-    long as the gap, which cannot straddle a pause. The calendar thus bounds the rows of the busiest team, and
-    the number of species bounds the list that each session keeps.
+    long as the gap, which cannot straddle a pause, and only the stored sessions next to those slots take part.
+    The calendar thus bounds the rows of the busiest team, and the number of species the list of a session.
     """
 
     name = "survey_session_stream"
@@ -27,7 +26,7 @@ class SurveySessionStream(StreamingJob):
     def __init__(self, spark: SparkSession, output_dir: str | None, gap_minutes: int = 30):
         super().__init__(spark, output_dir)
         self._gap_micros = gap_minutes * 60_000_000
-        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", [*_OUTING, "started_at"])
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", [*_OUTING, "started_at"], located_by=_OUTING)
 
     def writer(self, sightings: DataFrame) -> DataStreamWriter:
         return sightings.writeStream.foreachBatch(self.apply)
@@ -36,27 +35,33 @@ class SurveySessionStream(StreamingJob):
         return self.sessions.read(["ended_at", "sightings", "species_count"])
 
     def apply(self, sightings: DataFrame, batch_no: int) -> None:
-        slots = measure(self._slots(sightings))
-        pieces = slots.rows.withColumn("is_stored", F.lit(False))
+        slots = checkpoint(self._slots(sightings))
+        pieces = slots.drop("slot").withColumn("is_stored", F.lit(False))
         if self.sessions.exists():
-            stored = self.sessions.read(["ended_at", "sightings", "species_seen"]).withColumn("is_stored", F.lit(True))
-            touched = slots.rows.select(*_OUTING).distinct()
-            pieces = join_sized(stored, touched, slots.size_bytes, _OUTING, "left_semi").unionByName(pieces)
+            pieces = checkpoint(self._stored_beside(slots)).withColumn("is_stored", F.lit(True)).unionByName(pieces)
         self.sessions.upsert(self._changes(pieces), batch_no)
 
+    def _slot(self, instant: str) -> Column:
+        micros, gap = f"unix_micros({instant})", f"{self._gap_micros}L"
+        return F.expr(f"({micros} - pmod({micros}, {gap})) DIV {gap}")
+
+    def _stored_beside(self, slots: DataFrame) -> DataFrame:
+        stored = self.sessions.look_up(slots.select(*_OUTING), ["ended_at", "sightings", "species_seen"])
+        reach = F.explode(F.sequence(self._slot("started_at") - 1, self._slot("ended_at") + 1))
+        touched = stored.select(*self.sessions.keys, reach.alias("slot")).join(slots, [*_OUTING, "slot"], "left_semi")
+        return stored.join(touched, self.sessions.keys, "left_semi")
+
     def _slots(self, sightings: DataFrame) -> DataFrame:
         timed = sightings.where("recorded_by IS NOT NULL AND locality IS NOT NULL AND contains(event_date, 'T')")
-        slot = F.expr(f"unix_micros(seen_at) - pmod(unix_micros(seen_at), {self._gap_micros}L) AS slot")
         return (
             dated(timed)
-            .groupBy(*_OUTING, slot)
+            .groupBy(*_OUTING, self._slot("seen_at").alias("slot"))
             .agg(
                 F.min("seen_at").alias("started_at"),
                 F.max("seen_at").alias("ended_at"),
                 F.count("*").alias("sightings"),
                 F.collect_set("species").alias("species_seen"),
             )
-            .drop("slot")
         )
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
