@@ -1,11 +1,13 @@
 """Each estimate keeps its error bound against exact figures."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import sightings_of
+from tests.support import assert_same_rows, sightings_of
 from wildtally.plans.estimates import sketches
 from wildtally.plans.estimates.similar_localities import approx_similar_localities, run_approx_similar_localities
+from wildtally.session import temporary_settings
 
 
 def _beside(estimates, exact, keys):
@@ -25,6 +27,14 @@ def test_cell_richness(spark, data_dir, ask):
         assert (error <= np.maximum(0.2 * cells[name], 3)).all() and not error[cells[name] == 0].any()
 
 
+def test_repeats_and_layout_do_not_change_the_richness_of_large_cells(spark):
+    position = ["double(id % 5) AS latitude", "0D AS longitude"]
+    day = "string(date_from_unix_date(int(id % 2999))) AS event_date"
+    sightings = spark.range(4_000, numPartitions=1).selectExpr(*position, "string(id) AS species", day)
+    once = sketches.approx_cell_richness(sightings).drop("sightings")
+    assert_same_rows(sketches.approx_cell_richness(sightings.union(sightings).repartition(7)).drop("sightings"), once)
+
+
 def test_richness_over_periods(spark, data_dir, ask):
     exact = ask("""
         WITH seen AS (SELECT taxon_class, survey_year, scientific_name, count(*) AS n FROM sightings
@@ -95,3 +105,17 @@ def test_many_identical_lists_all_find_a_twin(spark):
     ]
     found = approx_similar_localities(sightings_of(spark, rows)).toPandas()
     assert len(found) == 300 and (found.jaccard == 1).all() and (found.locality != found.partner).all()
+
+
+def test_barely_similar_partners_are_found_among_many_runs_at_any_batch_size(spark):
+    # Made-up pairs of lists that share 14 of their 40 species, far more than they share with any other list.
+    chance = np.random.default_rng(0)
+    draws = (chance.choice(1_000, 66, replace=False) for _ in range(600))
+    lists = np.array([part for draw in draws for part in (draw[:40], draw[26:])])
+    columns = {"locality": np.repeat(np.arange(len(lists)), 40).astype(str), "species": lists.ravel().astype(str)}
+    sightings = spark.createDataFrame(pd.DataFrame(columns))
+    found = approx_similar_localities(sightings, run_length=24).toArrow()
+    assert (found["jaccard"].to_numpy() >= 0.75 * 14 / 66).sum() >= 0.93 * len(lists)
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 17, "spark.sql.shuffle.partitions": 3}
+    with temporary_settings(spark, settings):
+        assert_same_rows(approx_similar_localities(sightings, run_length=24), found)

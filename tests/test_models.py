@@ -8,7 +8,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, sightings_of, table
+from tests.support import assert_same_rows, numbered, rows_of, sightings_of, square, table, write_data_folder
+from wildtally.catalog import jobs
+from wildtally.files import scratch_folder
+from wildtally.operators.logistic import RIDGE, logistic_regressions
 from wildtally.plans.models.birds import (
     bird_mass_imputation,
     bird_threat_model,
@@ -16,14 +19,14 @@ from wildtally.plans.models.birds import (
     run_bird_threat_model,
 )
 from wildtally.plans.models.communities import locality_community_types, run_locality_community_types
-from wildtally.plans.models.distribution import SHARD_SITES, run_species_distribution_model
+from wildtally.plans.models.distribution import run_species_distribution_model, species_distribution_model
 from wildtally.plans.models.doubt import doubtful_identification_scores, run_doubtful_identification_scores
 from wildtally.plans.models.habitat_topics import habitat_text_topics
 from wildtally.plans.models.occupancy import run_occupancy_detection_model
 from wildtally.plans.models.suggestions import likely_unrecorded_species, run_likely_unrecorded_species
 from wildtally.plans.models.trends import run_species_trend_model
-from wildtally.session import temporary_settings
-from wildtally.sources.tables import read_table
+from wildtally.session import TASK_ROWS, temporary_settings
+from wildtally.sources.tables import read_table, small_table
 
 WATCHED = "species IN (SELECT taxon_name FROM species_lists WHERE list_name = 'watch')"
 
@@ -59,18 +62,60 @@ def test_no_occupancy_and_detection_on_a_grid_fit_better(spark, data_dir, ask):
         assert log_likelihood == pytest.approx(surface[0, 0]) and log_likelihood >= surface.max() - 1e-6
 
 
-@pytest.mark.parametrize("shard_sites", [SHARD_SITES.default, 200])
-def test_distribution_models_beat_each_species_overall_share(shard_sites, spark, learning_dir, ask_learning, tmp_path):
+def test_distribution_models_beat_each_species_overall_share(spark, learning_dir, ask_learning, tmp_path):
     truth = ask_learning(
         f"SELECT DISTINCT locality, if({WATCHED}, species, NULL) AS species FROM sightings WHERE located"
     )
-    with temporary_settings(spark, {SHARD_SITES.key: shard_sites}):
-        scores = run_species_distribution_model(spark, learning_dir, str(tmp_path)).toPandas()
+    scores = run_species_distribution_model(spark, learning_dir, str(tmp_path)).toPandas()
     assert len(scores) == truth.locality.nunique() * truth.dropna().species.nunique()
     assert_same_rows(scores[scores.recorded][["locality", "species"]].to_numpy(), truth.dropna().to_numpy())
     baseline = scores.groupby("species").recorded.transform("mean")
     assert ((scores.recorded - scores.probability) ** 2).sum() <= 0.8 * ((scores.recorded - baseline) ** 2).sum()
-    assert (tmp_path / "distribution_models" / "_terms.json").exists()
+    assert (tmp_path / "distribution_models" / "weights" / "_terms.json").exists()
+
+
+def _word(number: int) -> str:
+    return "wor" + str(number).translate(str.maketrans("0123456789", "aeioubdklm"))
+
+
+def test_a_signal_in_a_rare_word_is_learned(spark):
+    chance, common = random.Random(1), [_word(number) for number in range(1_100)]
+    rows = [
+        {"locality": f"L{site}", "latitude": 1.0, "longitude": 2.0, "habitat": note, "species": species}
+        for site in range(120)
+        for note, species in [(" ".join(chance.sample(common, 700)), None), *[("sphagnum", "Frog")] * (site < 24)]
+    ]
+    watch_list = small_table(spark, [("Frog",)], "name string")
+    scores = species_distribution_model(sightings_of(spark, rows), watch_list, scratch_folder(spark)).toPandas()
+    assert scores.probability[scores.recorded].min() > scores.probability[~scores.recorded].max()
+
+
+def test_regressions_reach_the_same_optimum_however_the_rows_are_spread(spark):
+    chance = np.random.default_rng(0)
+    examples = pd.DataFrame({"model": np.arange(600) % 2, "a": chance.normal(size=600), "b": chance.normal(size=600)})
+    # The second model's classes can be told apart perfectly, so only the ridge keeps its weights finite.
+    examples["hit"] = examples.a - 2 * examples.b > np.where(examples.model, 0, chance.logistic(size=600))
+    layouts = (spark.createDataFrame(examples).repartition(parts) for parts in (1, 7))
+    one, many = (dict(logistic_regressions(rows, ["model"], ["a", "b"], "hit").collect()) for rows in layouts)
+    assert one == many
+    for model, own in examples.groupby("model"):
+        design, weights = np.c_[np.ones(len(own)), own.a, own.b], np.array(one[model])
+        residuals = own.hit - 1 / (1 + np.exp(-design @ weights))
+        assert design.T @ residuals == pytest.approx(weights * [RIDGE / 50, RIDGE, RIDGE], abs=1e-3)
+
+
+def test_a_watch_list_may_be_of_any_length(spark, tmp_path):
+    listed = [{"list_name": "watch", "taxon_name": f"S{number}"} for number in range(6_000)] * 2
+    seen = {"event_date": "2026-05-01", "latitude": 0.5, "longitude": 0.5}
+    sightings = numbered({**seen, "locality": f"L{site}", "species": f"S{5_998 + site % 3}"} for site in range(12))
+    reserves = [{"reserve_id": 1, "ring": square(0, 0, 1)}]
+    data = write_data_folder(tmp_path, occurrences=sightings, species_lists=listed, reserves=reserves)
+    gaps = jobs()["reserve_watch_list_gaps"](spark, data).groupBy("finding").count()
+    assert_same_rows(gaps, [("recent", 2), ("never", 5_998)])
+    rates = jobs()["watch_list_reporting_rates"](spark, data)
+    assert_same_rows(rates, [(name, 2026, 4, 4, 1.0, 1.0) for name in ("S5998", "S5999")])
+    assert run_occupancy_detection_model(spark, data).count() == 2
+    assert run_species_distribution_model(spark, data).count() == 24
 
 
 def test_threatened_birds_score_higher_when_held_out(spark, data_dir, tmp_path):
@@ -157,6 +202,15 @@ def test_suggestions_are_found_later_more_often_than_common_species(spark, learn
     assert len(later & set(zip(found.locality, found.species, strict=True))) >= 1.2 * len(later & baseline)
 
 
+def test_suggestions_are_the_same_when_the_species_are_too_many_for_one_task(spark):
+    chance = random.Random(5)
+    places = ({"locality": f"L{chance.randrange(12)}", "event_date": "2020-01-01"} for _ in range(600))
+    sightings = sightings_of(spark, [{**place, "species": f"S{int(150 ** chance.random())}"} for place in places])
+    expected = rows_of(likely_unrecorded_species(sightings))
+    with temporary_settings(spark, {TASK_ROWS.key: 30}):
+        assert_same_rows(likely_unrecorded_species(sightings), expected)
+
+
 def test_suggestions_ignore_later_sightings_and_run_out_gracefully(spark):
     seen = [("A", "x", "2020-01-01"), ("B", "x", "2020-01-01"), ("B", "y", "2025-12-31"), ("A", "z", "2026-01-01")]
     sightings = sightings_of(spark, ({"locality": at, "species": name, "event_date": day} for at, name, day in seen))
@@ -189,7 +243,8 @@ def test_every_sighting_gets_a_doubt_score(spark, data_dir):
     assert scores.doubt_score.between(0, 1).all()
 
 
-def test_species_that_share_words_share_a_theme(spark):
+@pytest.mark.parametrize("commoner_words", [0, 1_100])
+def test_species_that_share_words_share_a_theme(commoner_words, spark):
     chance = random.Random(3)
     themes = ["reed swamp sedge bog".split(), "dune shell beach tide".split(), "fern gully moss canopy".split()]
     rows = [
@@ -197,6 +252,8 @@ def test_species_that_share_words_share_a_theme(spark):
         for kind, words in enumerate(themes)
         for no in list(range(20)) * 8
     ]
+    boilerplate = " ".join(map(_word, range(commoner_words)))
+    rows += [{"species": f"{kind}-{no}", "habitat": boilerplate} for kind in range(3) for no in list(range(20)) * 2]
     tags, _ = habitat_text_topics(sightings_of(spark, [*rows, {"species": "mute", "habitat": "?"}, {}]), topics=3)
     tags = tags.collect()
     assert len(tags) == 60

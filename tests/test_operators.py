@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -11,7 +11,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, flood_groups, rows_of
+from tests.support import assert_same_rows, flood_groups, rows_of, sightings_of
+from wildtally.operators import ConvergenceError
 from wildtally.operators.checkpoints import measure
 from wildtally.operators.components import connected_components
 from wildtally.operators.cooccurrence import frequent_pairs
@@ -21,6 +22,7 @@ from wildtally.operators.joins import join_lookup
 from wildtally.operators.medians import exact_medians
 from wildtally.operators.set_cover import greedy_cover
 from wildtally.operators.versions import state_versions
+from wildtally.plans.ecology.observers import observer_effort
 from wildtally.session import temporary_settings
 from wildtally.sources.tables import small_table
 
@@ -125,6 +127,25 @@ def test_geometric_medians_of_awkward_sets(spark, chance):
         assert mean_distance <= 1.001 * abs(points - best).mean()
 
 
+def test_a_centre_that_cannot_be_proven_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr("wildtally.operators.geometric_median.MAX_PASSES", 1)
+    monkeypatch.setattr("wildtally.operators.geometric_median.SECTOR_RADIANS", 100.0)
+    points = small_table(spark, [(1, x, x * x % 7) for x in map(float, range(20))], "key int, x double, y double")
+    with pytest.raises(ConvergenceError):
+        geometric_medians(points, "key")
+
+
+def test_companions_in_overlapping_crowds(spark, chance):
+    teams = [range(2_000), range(1_500, 2_500), range(2_490, 2_520)]
+    teams += [chance.sample(range(2_600), 3) for _ in range(300)]
+    mates = defaultdict(set)
+    for team in teams:
+        for observer in team:
+            mates[str(observer)].update(team)
+    effort = observer_effort(sightings_of(spark, ({"recorded_by": "|".join(map(str, team))} for team in teams)))
+    assert_same_rows(effort.select("observer", "companions"), [(name, len(met) - 1) for name, met in mates.items()])
+
+
 def test_versions_of_a_key_that_spans_many_tasks(spark, small_tasks, chance):
     states = {1: [chance.choice("ab") for _ in range(200)] + ["c"] * 300 + ["a", None, None], 2: ["a"], 3: [None] * 150}
     rows = [(key, time, (state,)) for key in states for time, state in enumerate(states[key])]

@@ -5,14 +5,19 @@ import re
 import pytest
 
 from wildtally.catalog import jobs
-from wildtally.plans.reserves.boundaries import inside_reserves
+from wildtally.plans.reserves.boundaries import inside_reserves, sightings_in_reserves
+from wildtally.plans.upkeep.curation import assess_occurrences
+from wildtally.session import temporary_settings
 from wildtally.sources.tables import read_tables
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys):
+    """Plans as they are when no table is small enough for Spark to broadcast it of its own accord."""
+
     def explain(rows) -> str:
-        rows.explain("formatted")
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            rows.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -37,3 +42,23 @@ def test_top_species_are_cut_before_the_shuffle(spark, data_dir, plan_of):
 def test_sightings_are_scanned_and_their_dates_parsed_once(name, spark, data_dir, plan_of):
     plan = plan_of(jobs()[name](spark, data_dir))
     assert plan.count("occurrences.parquet") == plan.count("RLIKE") == 1
+
+
+def _shuffle_keys(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*)\)", plan)]
+
+
+def test_tagging_sightings_takes_one_scan_and_no_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(sightings_in_reserves(*read_tables(spark, data_dir, "occurrences", "reserves")))
+    assert plan.count("occurrences.parquet") == 1 and not _shuffle_keys(plan)
+
+
+@pytest.mark.parametrize("name", ["species_reserve_coverage", "reserve_dissolve", "public_release", "species_timeline"])
+def test_sightings_are_neither_copied_nor_shuffled_one_by_one(name, spark, data_dir, plan_of):
+    plan = plan_of(jobs()[name](spark, data_dir))
+    assert plan.count("occurrences.parquet") == 1 and not any("record_id" in keys for keys in _shuffle_keys(plan))
+
+
+def test_curation_shuffles_the_sightings_once(spark, data_dir, plan_of):
+    plan = plan_of(assess_occurrences(*read_tables(spark, data_dir, "occurrences")))
+    assert plan.count("occurrences.parquet") == 1 and _shuffle_keys(plan) == [{"year", "slice_no"}]

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, flood_groups, metres, ring, rows_of, sightings_of, square, table
+from tests.support import assert_same_rows, encloses, flood_groups, metres, ring, rows_of, sightings_of, square, table
+from wildtally.catalog import sql_definitions
 from wildtally.plans.ecology.introduced import nearest_introduced_sighting
 from wildtally.plans.ecology.ranges import (
     run_species_median_centre,
@@ -19,7 +21,7 @@ from wildtally.plans.ecology.ranges import (
 )
 from wildtally.plans.quality.duplicates import cross_source_duplicates
 from wildtally.plans.quality.names import name_spelling_clusters
-from wildtally.plans.reserves.boundaries import reserve_dissolve
+from wildtally.plans.reserves.boundaries import reserve_dissolve, run_reserve_dissolve
 from wildtally.plans.reserves.protection import run_reserve_priority_ranking
 from wildtally.sources.tables import small_table
 
@@ -159,6 +161,37 @@ def test_reserves_merge_only_where_they_share_a_point(spark):
     assert_same_rows(reserve_dissolve(sightings, reserves), blocks)
 
 
+def test_blocks_of_the_sample_reserves(spark, data_dir, ask):
+    rings = {
+        reserve_id: outline
+        for reserve_id, outline in rows_of(ask("SELECT reserve_id, ring FROM reserves WHERE ring IS NOT NULL"))
+        if all(point and np.isfinite(np.array([*point.values()], float)).all() for point in outline)
+        and len({tuple(point.values()) for point in outline}) >= 3
+    }
+    corners = {key: np.array([complex(point["lon"], point["lat"]) for point in rings[key]]) for key in rings}
+    boxes = {key: [(axis.min(), axis.max()) for axis in (points.real, points.imag)] for key, points in corners.items()}
+
+    def straddles(a: int, b: int) -> np.ndarray:
+        edges = np.roll(corners[a], -1) - corners[a]
+        sides = np.sign((edges.conj()[:, None] * (corners[b] - corners[a][:, None])).imag)
+        return (sides * np.roll(sides, -1, axis=1) <= 0) & (abs(sides) + abs(np.roll(sides, -1, axis=1)) > 0)
+
+    def meet(a: int, b: int) -> bool:
+        if any(own[0] > other[1] or other[0] > own[1] for own, other in zip(boxes[a], boxes[b], strict=True)):
+            return False
+        nested = encloses(rings[a], **rings[b][0]) or encloses(rings[b], **rings[a][0])
+        return nested or (straddles(a, b) & straddles(b, a).T).any()
+
+    matches = sql_definitions()["sightings_in_reserves"]
+    tagged = f"SELECT reserve_id, record_id, species FROM ({matches}) JOIN occurrences"
+    inside, expected = rows_of(ask(f"{tagged} USING (record_id) WHERE reserve_id IS NOT NULL")), []
+    for block in flood_groups(rings, (pair for pair in combinations(rings, 2) if meet(*pair))):
+        held = {row[1:] for row in inside if row[0] in block}
+        expected.append((min(block), len(block), len(held), len({species for _, species in held} - {None})))
+    assert max(row[1] for row in expected) > 2
+    assert_same_rows(run_reserve_dissolve(spark, data_dir), expected)
+
+
 def test_reserve_priorities(spark, data_dir, ask):
     held = defaultdict(set)
     holdings = """SELECT reserve_id, species FROM reserve_sightings

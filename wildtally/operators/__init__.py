@@ -1 +1,5 @@
 """Distributed building blocks that Spark lacks: spatial joins, graph components, exact medians and more."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iteration did not reach the accuracy that its result promises."""

@@ -34,17 +34,18 @@ def _crosses(edge: str) -> str:
                AND longitude < {edge}.lon1 + (latitude - {edge}.lat1) * {edge}.slope"""
 
 
-def _encloses(ring: str) -> str:
+def encloses_sql(ring: str) -> str:
+    """SQL: the position is inside a struct whose ``edges`` are all of a ring's at that latitude."""
     return f"aggregate({ring}.edges, false, (odd, edge) -> odd != ({_crosses('edge')}))"
 
 
 def _is_inside() -> str:
     """SQL: the position is in the area, given its band's ``_edges`` if they are few, or else its ``_rings``."""
     crossings = (f"(size(_edges) > {place} AND {_crosses(f'_edges[{place}]')})" for place in range(_FEW_EDGES))
-    in_a_hole = f"exists(_rings, hole -> hole.is_hole AND hole.polygon = outline.polygon AND {_encloses('hole')})"
+    in_a_hole = f"exists(_rings, hole -> hole.is_hole AND hole.polygon = outline.polygon AND {encloses_sql('hole')})"
     return f"""if(_rings IS NULL,
         {" != ".join(crossings)},
-        exists(_rings, outline -> NOT outline.is_hole AND {_encloses("outline")} AND NOT {in_a_hole}))"""
+        exists(_rings, outline -> NOT outline.is_hole AND {encloses_sql("outline")} AND NOT {in_a_hole}))"""
 
 
 def ring_areas(rings: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ BOX_COLUMNS = ("min_lon", "max_lon", "min_lat", "max_lat")
 CELL_DEGREES = (1 / 256, 1 / 16, 1, 16, 256)
 MAX_CELLS_ACROSS = 4
 # Coordinates beyond this, which are mistakes anyway, share the outermost cells.
-_EDGE_DEGREES = 512
+EDGE_DEGREES = 512
 
 
 def _index(degrees: str, level: int | str) -> str:
     sizes = ", ".join(f"{size}D" for size in CELL_DEGREES)
-    return f"floor(least(greatest({degrees}, -{_EDGE_DEGREES}), {_EDGE_DEGREES}) / array({sizes})[{level}])"
+    return f"floor(least(greatest({degrees}, -{EDGE_DEGREES}), {EDGE_DEGREES}) / array({sizes})[{level}])"
 
 
 def _cell(level: int | str, x: str, y: str) -> str:

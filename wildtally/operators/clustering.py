@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wildtally.operators.checkpoints import checkpoint
+from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.joins import join_lookup
+from wildtally.operators.numbering import numbered
 
 SEED = 7
 ROWS_PER_PARTITION = 20_000
@@ -19,16 +21,26 @@ def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
-def sparse_vector(size: int, indices: str, values: str) -> Column:
+def k_means(entries: DataFrame, key: str, item: str, clusters: int, max_steps: int = 40) -> DataFrame:
+    """A ``cluster`` number for each ``key``, whose ``entries`` give it a ``weight`` for some values of ``item``.
+
+    Every item is a dimension of its own. The vectors are sparse; only the centres are dense.
+    """
+    dimensions = numbered(entries.select(item).distinct(), [item], "dimension")
+    bags = measure(
+        join_lookup(entries, dimensions, [item])
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(dimension, weight))) AS bag"))
+    )
+    if not bags.count:
+        return bags.rows.select(key, F.lit(0).alias("cluster"))
+    features = _sparse_vector(dimensions.count, "bag.dimension", "bag.weight")
+    laid_out = in_fixed_order(bags.rows.select(key, features.alias("features")), key, bags.count)
+    model = KMeans(k=clusters, seed=SEED, maxIter=max_steps, tol=5e-3, predictionCol="cluster").fit(laid_out)
+    return model.transform(laid_out).select(key, "cluster")
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """An MLlib vector from sorted ``indices`` and their ``values``, built without a Python worker."""
     stored_form = F.expr(f"struct(struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values) AS v)")
     return F.from_json(F.to_json(stored_form), StructType().add("v", VectorUDT()))["v"]
-
-
-def k_means(vectors: DataFrame, key: str, count: int, clusters: int, max_steps: int = 40) -> DataFrame:
-    """``key`` and a ``cluster`` number for each of ``count`` rows with a ``features`` vector."""
-    if not count:
-        return vectors.select(key, F.lit(0).alias("cluster"))
-    laid_out = in_fixed_order(vectors.select(key, "features"), key, count)
-    model = KMeans(k=clusters, seed=SEED, maxIter=max_steps, tol=5e-3, predictionCol="cluster").fit(laid_out)
-    return model.transform(laid_out).select(key, "cluster")

@@ -14,18 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wildtally.operators import ConvergenceError
 from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import join_lookup
 
 # The mean distance may exceed the least possible one by this share.
 TOLERANCE = 0.001
 SECTOR_RADIANS = 2 * math.pi / 128
-MAX_PASSES = 8
+MAX_PASSES = 32
 MAX_SOLVER_STEPS = 5_000
 
 
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
-    """``key``, ``count``, ``centre_x``, ``centre_y`` and the ``mean_distance`` of its points ``x``, ``y``."""
+    """``key``, ``count``, ``centre_x``, ``centre_y`` and the ``mean_distance`` of its points ``x``, ``y``.
+
+    Every centre is proven to be within ``TOLERANCE``. Raises ``ConvergenceError`` rather than return one that is not.
+    """
     # Clamping keeps the mean of identical positions from drifting by a rounding error.
     means = {axis: F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis}))") for axis in ("x", "y")}
     distance = "sqrt((x - centre_x) * (x - centre_x) + (y - centre_y) * (y - centre_y))"
@@ -34,7 +38,7 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
 
     guesses = points.groupBy(key).agg(*(mean.alias(f"centre_{axis}") for axis, mean in means.items()))
     finished = []
-    for passes_left in reversed(range(MAX_PASSES)):
+    for _ in range(MAX_PASSES):
         cells = (
             join_lookup(points, guesses, [key])
             .groupBy(
@@ -52,12 +56,11 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
             .agg(F.count("*").alias("count"), F.expr(f"avg({distance}) AS mean_distance"))
         )
         checked = measure(scored, unproven=F.expr(f"count_if(NOT {proven})"))
-        if not checked.figures["unproven"] or not passes_left:
-            finished.append(checked.rows)
-            break
         finished.append(checked.rows.where(proven))
+        if not checked.figures["unproven"]:
+            return reduce(DataFrame.union, finished).select(key, "count", "centre_x", "centre_y", "mean_distance")
         guesses = checked.rows.where(f"NOT {proven}").select(key, "centre_x", "centre_y")
-    return reduce(DataFrame.union, finished).select(key, "count", "centre_x", "centre_y", "mean_distance")
+    raise ConvergenceError(f"{checked.figures['unproven']:,} centres were still unproven after {MAX_PASSES} passes")
 
 
 def _solve(problems: pa.Array) -> pa.Array:

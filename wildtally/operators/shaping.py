@@ -57,11 +57,3 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     saved = measure(rows)
     ranges = saved.rows.repartitionByRange(task_count(rows.sparkSession, saved.count), *order)
     return ranges.withColumn("part", F.spark_partition_id())
-
-
-def fetch_names(names: DataFrame, most: int) -> list[str]:
-    """The sorted, distinct values of a short one-column list. Raises ``ValueError`` beyond ``most`` rows."""
-    fetched = names.limit(most + 1).collect()
-    if len(fetched) > most:
-        raise ValueError(f"Expected a list of at most {most:,} names")
-    return sorted({name for (name,) in fetched if name is not None})

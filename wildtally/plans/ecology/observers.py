@@ -9,15 +9,18 @@ from wildtally.functions.dates import with_event_time
 from wildtally.functions.text import observer_names
 from wildtally.operators.checkpoints import Measured, checkpoint, measure
 from wildtally.operators.joins import join_lookup, join_sized
+from wildtally.operators.shaping import task_count
 from wildtally.sources.tables import read_table
 
 _TALLIES = {"species": "species_count", "locality": "locality_count", "day": "field_days"}
+# The members of a team up to this size are simply paired up.
+SMALL_TEAM = 16
 
 
 def observer_effort(sightings: DataFrame) -> DataFrame:
     """Each observer's sightings, species, localities, companions and days in the field.
 
-    ``recorded_by`` is split into names once per spelling, not once per sighting.
+    Sightings are tallied per spelling of ``recorded_by``, and only those tallies are credited to its names.
     """
     credited = sightings.where("recorded_by IS NOT NULL").withColumn("spelling", F.unhex(F.md5("recorded_by")))
     members = measure(
@@ -29,12 +32,12 @@ def observer_effort(sightings: DataFrame) -> DataFrame:
     )
     # Stacking the three things to count lets one pair of aggregates count the distinct values of all.
     values = with_event_time(credited).selectExpr("spelling", "species", "locality", "string(seen_on) AS day")
+    per_spelling = values.unpivot("spelling", list(_TALLIES), "kind", "value").groupBy("spelling", "kind", "value")
     day = "if(kind = 'day', date(value), NULL)"
     effort = (
-        join_lookup(values, members, ["spelling"])
-        .unpivot("observer", list(_TALLIES), "kind", "value")
+        join_lookup(per_spelling.count(), members, ["spelling"])
         .groupBy("observer", "kind", "value")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("observer")
         .agg(
             total("count", where="kind = 'day'").alias("sightings"),
@@ -50,27 +53,31 @@ def observer_effort(sightings: DataFrame) -> DataFrame:
 def _companions(members: Measured) -> DataFrame:
     """How many others share a team, a distinct set of names, with each observer.
 
-    An observer's largest team is counted by its size, so a crowd is not paired up with itself. Only the
-    members of their smaller teams are listed, to see who is not in the largest.
+    A large team is not paired up. Observers who belong to just the same large teams form a *circle*, which is
+    counted by its size, so the work follows the number of ways in which large teams overlap.
     """
 
-    def join(rows: DataFrame, part_of_members: DataFrame, *on: str, how: str = "inner") -> DataFrame:
-        return join_sized(rows, part_of_members, members.size_bytes, on, how)
+    def join(rows: DataFrame, part_of_members: DataFrame, on: str) -> DataFrame:
+        return join_sized(rows, part_of_members, members.size_bytes, [on])
 
-    teams = checkpoint(members.rows.drop("spelling").distinct())
-    largest = checkpoint(
-        teams.groupBy("observer").agg(F.expr("max(struct(team_size, team)) AS main")).select("observer", "main.*")
-    )
-    smaller = join(teams.selectExpr("observer", "team AS smaller"), largest, "observer").where("smaller != team")
-    mates = join(smaller, teams.selectExpr("team AS smaller", "observer AS mate"), "smaller")
+    teams = members.rows.drop("spelling").distinct()
+    halves = (f"bit_xor(if(team_size > {SMALL_TEAM}, xxhash64({half}, team), 0))" for half in (1, 2))
+    circles = checkpoint(teams.groupBy("observer").agg(F.expr(f"struct({', '.join(halves)}) AS circle")))
+    seats = checkpoint(join(teams, circles, "observer"))
+    large, small = seats.where(f"team_size > {SMALL_TEAM}"), seats.where(f"team_size <= {SMALL_TEAM}")
+
+    blocks = large.groupBy("team", "circle").count()
+    spread = blocks.drop("count").repartition(task_count(seats.sparkSession, members.count * SMALL_TEAM), "circle")
+    acquainted = measure(join(spread, blocks.toDF("team", "other", "size"), "team").drop("team").distinct())
+    mates = join(small, small.selectExpr("team", "observer AS mate", "circle AS other"), "team")
     further = (
-        join(mates, teams.selectExpr("team", "observer AS mate"), "team", "mate", how="left_anti")
+        join_lookup(mates, acquainted, ["circle", "other"], "left_anti")
         .groupBy("observer")
-        .agg(F.count_distinct("mate").alias("further"))
-    )
-    return largest.join(further, "observer", "left").selectExpr(
-        "observer", "team_size - 1 + coalesce(further, 0) AS companions"
+        .agg(F.count_distinct("mate").alias("size"))
     )
+    in_large = join(circles, acquainted.rows.groupBy("circle").agg(F.sum("size").alias("size")), "circle")
+    # Each observer has met themselves exactly once: in their circle if they have one, and else in a small team.
+    return further.unionByName(in_large.drop("circle")).groupBy("observer").agg(F.expr("sum(size) - 1 AS companions"))
 
 
 def run_observer_effort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,28 @@
 """Analyses whose unit is a survey: one locality on one UTC day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildtally.functions.dates import dated, in_years
 from wildtally.operators.checkpoints import checkpoint, measure
 from wildtally.operators.cooccurrence import frequent_pairs
-from wildtally.operators.shaping import fetch_names
-from wildtally.rules import MAX_WATCH_LIST
+from wildtally.operators.joins import flag_listed
 from wildtally.sources.tables import Lookups, read_table
 
 SURVEY = ["locality", "seen_on"]
 COUNTS_FOR_SURVEY = "locality IS NOT NULL AND species IS NOT NULL"
 
 
-def species_if_watched(watch_list: DataFrame) -> Column:
-    """``species`` where it is on the watch list, and null elsewhere."""
-    species = F.col("species")
-    return F.when(species.isin(fetch_names(watch_list, MAX_WATCH_LIST)), species).alias("species")
+def blank_unwatched(sightings: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Set ``species`` to null where it is not on the watch list. The sighting still shows survey effort."""
+    flagged = flag_listed(sightings, "species", watch_list, "watched")
+    return flagged.withColumn("species", F.expr("if(watched, species, NULL)")).drop("watched")
 
 
 def watch_list_findings(dated_sightings: DataFrame, watch_list: DataFrame) -> DataFrame:
     """One row per survey with ``found``, the watch-list species that it recorded."""
-    findings = dated_sightings.where(COUNTS_FOR_SURVEY).select(*SURVEY, species_if_watched(watch_list)).distinct()
-    return findings.groupBy(*SURVEY).agg(F.collect_list("species").alias("found"))
+    findings = blank_unwatched(dated_sightings.where(COUNTS_FOR_SURVEY), watch_list).select(*SURVEY, "species")
+    return findings.distinct().groupBy(*SURVEY).agg(F.collect_list("species").alias("found"))
 
 
 def watch_list_reporting_rates(sightings: DataFrame, watch_list: DataFrame) -> DataFrame:

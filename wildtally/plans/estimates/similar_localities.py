@@ -1,33 +1,43 @@
 """A comparison site for each locality: another one with nearly the most similar species list.
 
-Localities are sorted by a MinHash signature of their lists, which tends to put similar lists close together,
-and each is compared exactly with those just before and after it. That is repeated for several independent
-signatures. Unlike hash buckets, a sort has no hot spot however many lists are alike, and the work per
-locality is fixed. A list holds each species once, as eight bytes, so the taxonomy bounds its size.
+Localities are sorted by a MinHash signature of their lists, which tends to put similar lists close together. The
+order is cut into runs, and within a run all lists are compared exactly. Unlike hash buckets, runs have no hot spot
+however many lists are alike. A list holds each species once, as eight bytes, so the taxonomy bounds its size.
+
+If a run holds everyone who shares a locality's first d hashes, a partner of similarity s is in it with a chance of
+at least s**d. So each locality knows how likely a much better partner is to have been missed, and the search goes
+on with new signatures until that is unlikely, however many sorts it takes.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.checkpoints import Measured, checkpoint, measure, measure_afresh
+from wildtally.operators.joins import join_lookup
+from wildtally.operators.numbering import numbered
 from wildtally.operators.shaping import task_count
 from wildtally.sources.tables import read_table
 
+# Where a partner of the least similarity exists, all but this share of localities get one near enough to their best.
+LEAST_SIMILARITY = 0.2
+NEAR_ENOUGH = 0.75
+MISS_RATE = 0.05
+
+RUN_LENGTH = 512
+FIRST_SORTS = 12
 SIGNATURE_LENGTH = 6
-# Localities are compared in overlapping runs of this many.
-RUN_LENGTH = 96
-RUN_OVERLAP = 16
-_PARTNER_SCHEMA = "locality string, species_count bigint, partner string, jaccard double"
+_HASH_BITS = 63 // SIGNATURE_LENGTH
+_DEPTHS = range(1, SIGNATURE_LENGTH + 1)
+_SPECIES_AT_ONCE = 8_192
+_PARTNER_SCHEMA = "locality string, species_count bigint, partner string, jaccard double, depth bigint"
 
 
-def approx_similar_localities(sightings: DataFrame, min_species: int = 10) -> DataFrame:
+def approx_similar_localities(sightings: DataFrame, min_species: int = 10, run_length: int = RUN_LENGTH) -> DataFrame:
     """For localities with ``min_species`` or more: the best ``partner`` found, and their exact Jaccard index."""
-    spark = sightings.sparkSession
     lists = measure(
         sightings.where("locality IS NOT NULL AND species IS NOT NULL")
         .selectExpr("locality", "xxhash64(species) AS species")
@@ -36,64 +46,83 @@ def approx_similar_localities(sightings: DataFrame, min_species: int = 10) -> Da
         .agg(F.collect_list("species").alias("species"))
         .where(f"size(species) >= {min_species}")
     )
-    # Among more localities a good partner is less likely to land in the same run, so more sorts are made.
-    sorts = 4 + math.ceil(3 * math.log2(max(lists.count / RUN_LENGTH, 1)))
-    tasks = task_count(spark, lists.count * sorts)
+    runs = max(math.ceil(lists.count / run_length), 1)
+    best = [F.expr("min_by(partner, struct(-jaccard, partner)) AS partner"), F.max("jaccard").alias("jaccard")]
+    sorts, found = range(FIRST_SORTS if runs > 1 else 1), None
+    while True:
+        at_depths = (f"int(depth = {depth}) AS at_{depth}" for depth in _DEPTHS)
+        met = _compare(lists, sorts, runs).selectExpr("* EXCEPT (depth)", *at_depths)
+        so_far = (met if found is None else met.unionByName(found.rows)).groupBy("locality", "species_count")
+        tallies = so_far.agg(*best, *(F.sum(f"at_{depth}").alias(f"at_{depth}") for depth in _DEPTHS))
+        found = measure_afresh(tallies, missed=F.round(F.avg(_chance_of_a_miss(sorts.stop, runs)), 12))
+        if (missed := found.figures["missed"] or 0) <= MISS_RATE:
+            return found.rows.where("jaccard > 0").select("locality", "species_count", "partner", "jaccard")
+        growth = min(1.15 * math.log(MISS_RATE) / math.log(missed), 8)
+        sorts = range(sorts.stop, math.ceil(sorts.stop * growth))
+
+
+def _chance_of_a_miss(sorts: int, runs: int) -> Column:
+    """For a partner just good enough to matter. At any depth, it is in the run at least as often as any other."""
+    similarity = f"least(greatest(jaccard / {NEAR_ENOUGH}D, {LEAST_SIMILARITY}D), 1)"
+    by_depth = [f"pow(1 - greatest(pow({similarity}, {depth}), {1 / runs}D), at_{depth})" for depth in _DEPTHS]
+    too_crowded = " - ".join([str(sorts), *(f"at_{depth}" for depth in _DEPTHS)])
+    return F.expr(" * ".join([*by_depth, f"pow({1 - 1 / runs}D, {too_crowded})"]))
+
+
+def _compare(lists: Measured, sorts: range, runs: int) -> DataFrame:
+    """Each locality's best partner in each of these sorts. The lists join the runs only after the sorting."""
     sign = F.arrow_udf(lambda species: _signatures(species, sorts), "array<bigint>")
-    signed = checkpoint(lists.rows.withColumn("signatures", sign("species")))
-    return (
-        signed.selectExpr("locality", "species", "posexplode(signatures) AS (sort_no, signature)")
-        .withColumn("tie_break", F.xxhash64("sort_no", "locality"))
-        .repartitionByRange(tasks, "sort_no", "signature", "tie_break")
-        .sortWithinPartitions("sort_no", "signature", "tie_break")
-        .select("locality", "species")
-        .mapInArrow(_best_in_runs, _PARTNER_SCHEMA)
-        .groupBy("locality", "species_count")
-        .agg(F.expr("min_by(partner, struct(-jaccard, partner)) AS partner"), F.max("jaccard").alias("jaccard"))
+    signed = checkpoint(lists.rows.select("locality", sign("species").alias("signatures")))
+    entries = signed.selectExpr("locality", "posexplode(signatures) AS (sort_no, signature)")
+    order = ["sort_no", "signature", F.xxhash64(F.col("sort_no") + sorts.start, "locality"), "locality"]
+    in_runs = (
+        numbered(entries, order, "place")
+        .rows.selectExpr("locality", "signature", f"floor(place / {max(lists.count, 1)}D * {runs}) AS run")
+        .repartition(task_count(signed.sparkSession, lists.count * len(sorts)), "run")
+        .sortWithinPartitions("run")
     )
+    return join_lookup(in_runs, lists, ["locality"]).groupBy("run").applyInArrow(_best_in_run, _PARTNER_SCHEMA)
 
 
-def _signatures(lists: pa.Array, sorts: int) -> pa.Array:
+def _signatures(lists: pa.Array, sorts: range) -> pa.Array:
     """For each list, one number per sort that strings together a few bits of each of its minimum hashes."""
     species = lists.flatten().to_numpy().astype(np.uint64)
     sizes = lists.value_lengths().to_numpy()
-    bits = np.uint64(63 // SIGNATURE_LENGTH)
-    multipliers = np.random.default_rng(0).integers(2**64, size=(sorts, SIGNATURE_LENGTH), dtype=np.uint64) | 1
-    signatures = np.zeros((len(lists), sorts), dtype=np.uint64)
-    for sort_no, place in np.ndindex(multipliers.shape):
-        least = np.minimum.reduceat(species * multipliers[sort_no, place], sizes.cumsum() - sizes)
-        signatures[:, sort_no] = signatures[:, sort_no] << bits | least >> 16 & (1 << bits) - 1
-    offsets = np.arange(len(lists) + 1, dtype=np.int32) * sorts
+    signatures = np.zeros((len(lists), len(sorts)), dtype=np.uint64)
+    for signature, sort_no in zip(signatures.T, sorts, strict=True):
+        for multiplier in np.random.default_rng(sort_no).integers(2**64, size=SIGNATURE_LENGTH, dtype=np.uint64) | 1:
+            least = np.minimum.reduceat(species * multiplier, sizes.cumsum() - sizes)
+            signature[:] = signature << _HASH_BITS | least >> 16 & (1 << _HASH_BITS) - 1
+    offsets = np.arange(len(lists) + 1, dtype=np.int32) * len(sorts)
     return pa.ListArray.from_arrays(offsets, signatures.astype(np.int64).ravel())
 
 
-def _best_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        coded = batch["locality"].dictionary_encode()
-        names, locality = coded.dictionary, coded.indices.to_numpy()
-        species = batch["species"].flatten().to_numpy()
-        sizes = batch["species"].value_lengths().to_numpy().astype(np.int64)
-        starts = np.concatenate([[0], sizes.cumsum()])
-        partner, jaccard = np.zeros(len(batch), dtype=int), np.zeros(len(batch))
-        for first in range(0, len(batch), RUN_LENGTH - RUN_OVERLAP):
-            run = np.arange(first, min(first + RUN_LENGTH, len(batch)))
-            similarity = _jaccard_matrix(species[starts[first] : starts[run[-1] + 1]], sizes[run])
-            similarity[locality[run, None] == locality[run]] = 0
-            better = similarity.max(axis=1) > jaccard[run]
-            partner[run[better]] = locality[first + similarity.argmax(axis=1)[better]]
-            jaccard[run[better]] = similarity.max(axis=1)[better]
-        columns = [batch["locality"], sizes, names.take(partner), jaccard]
-        yield pa.record_batch(columns, ["locality", "species_count", "partner", "jaccard"]).filter(jaccard > 0)
-
-
-def _jaccard_matrix(species: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _best_in_run(run: pa.Table) -> pa.Table:
+    """``depth`` is the number of hashes after which a locality differs from both ends of its run."""
+    run = run.sort_by("locality")
+    lists, signature = run["species"].combine_chunks(), run["signature"].to_numpy()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    similarity = _jaccard_matrix(lists.flatten(), sizes)
+    np.fill_diagonal(similarity, 0)
+    nearer_end = np.minimum(signature ^ signature.min(), signature ^ signature.max())
+    depth = 1 + sum(nearer_end >> _HASH_BITS * dropped == 0 for dropped in range(SIGNATURE_LENGTH))
+    partner, jaccard = run["locality"].take(similarity.argmax(axis=1)), similarity.max(axis=1)
+    columns = [run["locality"], sizes, partner, jaccard, depth]
+    return pa.table(columns, ["locality", "species_count", "partner", "jaccard", "depth"])
+
+
+def _jaccard_matrix(species: pa.Array, sizes: np.ndarray) -> np.ndarray:
     """The similarities of consecutive lists. Only species on two lists or more need a matrix column."""
-    _, number, lists_with = np.unique(species, return_inverse=True, return_counts=True)
-    common = lists_with > 1
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    present = np.zeros((len(sizes), common.sum()), dtype=np.float32)
-    present[owner[common[number]], (common.cumsum() - 1)[number[common[number]]]] = 1
-    shared = (present @ present.T).astype(np.int64)
+    number = species.dictionary_encode().indices.to_numpy()
+    is_common = np.bincount(number) > 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)[is_common[number]]
+    column, columns = (is_common.cumsum() - 1)[number[is_common[number]]], is_common.sum()
+    shared = np.zeros((len(sizes), len(sizes)))
+    for first in range(0, columns, _SPECIES_AT_ONCE):
+        here = (column >= first) & (column < first + _SPECIES_AT_ONCE)
+        present = np.zeros((len(sizes), min(_SPECIES_AT_ONCE, columns - first)), dtype=np.float32)
+        present[owner[here], column[here] - first] = 1
+        shared += present @ present.T
     return shared / (sizes[:, None] + sizes - shared)
 
 

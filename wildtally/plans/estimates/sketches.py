@@ -26,18 +26,20 @@ FIRST_LOAD_DAY = date(2015, 1, 1)
 
 
 def approx_cell_richness(sightings: DataFrame) -> DataFrame:
-    """The exact sightings and the estimated species and survey days of every grid cell."""
+    """The exact sightings and the estimated species and survey days of every grid cell.
+
+    A sketch that was never merged estimates from the order in which it saw its values. Merging each with itself
+    makes the estimate depend on the set of values alone, so that repeats and the file layout change nothing.
+    """
     distinct = {"species_estimate": "species", "days_estimate": "unix_date(seen_on)"}
     return (
         with_event_time(sightings.where(is_located()))
         .groupBy(*grid_cell())
         .agg(
             F.count("*").alias("sightings"),
-            *(
-                F.expr(f"hll_sketch_estimate(hll_sketch_agg({value}, {CELL_SKETCH_BITS})) AS {name}")
-                for name, value in distinct.items()
-            ),
+            *(F.hll_sketch_agg(F.expr(value), CELL_SKETCH_BITS).alias(name) for name, value in distinct.items()),
         )
+        .withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in distinct})
     )
 
 

@@ -4,21 +4,16 @@ A locality's profile is the square root of each species' share of its sightings
 That makes Euclidean distance, and so k-means, meaningful for species counts.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
 from wildtally.operators.checkpoints import Measured, checkpoint, measure
-from wildtally.operators.clustering import k_means, sparse_vector
+from wildtally.operators.clustering import k_means
 from wildtally.operators.joins import join_lookup
 from wildtally.sinks.tables import write_table
 from wildtally.sources.tables import read_table
 
-# K-means holds its centres as dense vectors, so beyond this many species some share a dimension. Mean
-# profiles and distances are always worked out from the real species.
-MAX_DIMENSIONS = 1 << 20
-_NUMBERING_BUCKETS = 32
-
 
 def locality_community_types(
     sightings: DataFrame, types: int = 8, min_species: int = 10
@@ -32,7 +27,7 @@ def locality_community_types(
         .where(f"species_count >= {min_species}")
     )
     profiles = join_lookup(counts, sites, ["locality"]).withColumn("weight", F.expr("sqrt(count / sightings)"))
-    clusters = k_means(_vectors(profiles), "locality", sites.count, types)
+    clusters = k_means(profiles, "locality", "species", types)
     assigned = clusters.withColumnRenamed("cluster", "community_type")
 
     while True:
@@ -50,24 +45,6 @@ def _worst_fit(placed: DataFrame) -> Row | None:
     return placed.where("centre_distance > 0").orderBy(F.desc("centre_distance"), "locality").first()
 
 
-def _vectors(profiles: DataFrame) -> DataFrame:
-    # Numbering within hash buckets gives nearly gapless numbers without sorting all species in one task.
-    bucket = F.expr(f"pmod(hash(species), {_NUMBERING_BUCKETS})")
-    number = (F.row_number().over(Window.partitionBy(bucket).orderBy("species")) - 1) * _NUMBERING_BUCKETS + bucket
-    dimensions = measure(
-        profiles.select("species").distinct().withColumn("dimension", number % MAX_DIMENSIONS),
-        size=F.expr("coalesce(max(dimension), 0) + 1"),
-    )
-    return (
-        join_lookup(profiles, dimensions, ["species"])
-        .groupBy("locality", "dimension")
-        .agg(F.max("weight").alias("weight"))
-        .groupBy("locality")
-        .agg(F.expr("sort_array(collect_list(struct(dimension, weight))) AS entries"))
-        .withColumn("features", sparse_vector(dimensions.figures["size"], "entries.dimension", "entries.weight"))
-    )
-
-
 def _distances_and_means(profiles: DataFrame, members: Measured, sizes: list[int]) -> tuple[DataFrame, DataFrame]:
     def per_type(values: list[float]) -> str:
         return f"array({', '.join(f'{value}D' for value in values)})[community_type]"

@@ -1,59 +1,48 @@
 """Where each watch-list species is likely to be recorded.
 
-Each species gets logistic regressions on a locality's survey effort, position and habitat words, one for
-each fold of localities that is held out. MLlib would fit these hundreds of models one job after another.
-Here the localities are dealt into shards of bounded size, a task fits all species on its shard, and the
-shards' weights are averaged.
+The model has two stages. First, every habitat word gets a *lift* for each species that it has been noted with:
+how much more of it than usual there is at the species' localities. Then each species gets a logistic regression on
+a locality's survey effort, position and summed lifts. Both stages are fitted once for each fold of localities
+that is held out, and the lifts of a locality never come from its own fold either.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally import files
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.geo import is_located
-from wildtally.operators.checkpoints import Measured, measure
-from wildtally.operators.shaping import fetch_names
-from wildtally.plans.ecology.surveys import species_if_watched
+from wildtally.operators.checkpoints import measure, measure_afresh
+from wildtally.operators.joins import checklists, join_lookup, join_sized
+from wildtally.operators.logistic import logistic_regressions, predicted
+from wildtally.plans.ecology.surveys import blank_unwatched
 from wildtally.plans.models.sites import Sites, describe_sites
-from wildtally.rules import MAX_WATCH_LIST
-from wildtally.session import Limit
 from wildtally.sinks.tables import store
 from wildtally.sources.tables import Lookups, read_table
 
 FOLDS = 4
-SHARD_SITES = Limit("spark.wildtally.shardSites", 20_000)
-# Habitat words go together, so a few combinations of them carry the signal.
-HABITAT_COMPONENTS = 12
-RIDGE = 0.5
-NEWTON_STEPS = 12
-
-_SITE_TERMS = ("1D", "ln(1 + survey_days) - 2", "x", "y", "x * x", "y * y", "x * y")
-_WEIGHT_SCHEMA = "held_out int, species string, term int, weight double"
-_SCORE_SCHEMA = "locality string, species string, recorded boolean, probability double"
+TERMS = ("ln(1 + survey_days) - 2", "x", "y", "x * x", "y * y", "x * y", "habitat")
+# Lifts are summed on this scale, on which the ridge penalty leaves their weight alone.
+_LIFT_SCALE = 10
+_FOLD = f"int(pmod(xxhash64(locality), {FOLDS})) AS fold"
+_MODEL = ["held_out", "species"]
 
 
 def species_distribution_model(sightings: DataFrame, watch_list: DataFrame, model_dir: str) -> DataFrame:
     """Fit and save the models, then score each locality with saved ones that were not trained on it."""
-    spark = sightings.sparkSession
-    located = sightings.where(is_located()).withColumn("species", species_if_watched(watch_list))
-    sites = describe_sites(with_event_time(located))
-    species = fetch_names(sites.lists.select("species").distinct(), MAX_WATCH_LIST)
+    sites = describe_sites(with_event_time(blank_unwatched(sightings.where(is_located()), watch_list)))
     scaling = _position_scaling(sites.profiles.rows)
-    examples = measure(_examples(sites, scaling))
+    lifts = store(_word_lifts(sites), f"{model_dir}/word_lifts")
+    examples = measure_afresh(_examples(sites, lifts, scaling)).rows
+    examples = examples.selectExpr("*", "posexplode(habitats) AS (held_out, habitat)")
 
-    saved = store(_fit(examples, species), model_dir).toArrow().to_pandas()
-    terms = [*_SITE_TERMS, *sites.vocabulary]
-    files.write_json(spark, f"{model_dir}/_terms.json", {"terms": terms, "centre_and_spread": scaling})
-
-    models = np.zeros((FOLDS, len(terms), len(species)))
-    models[saved["held_out"], saved["term"], pd.Index(species).get_indexer(saved["species"])] = saved["weight"]
-    return examples.rows.mapInPandas(partial(_score, species, models), _SCORE_SCHEMA)
+    fitted = logistic_regressions(examples.where("fold != held_out"), _MODEL, TERMS, "recorded")
+    saved = store(fitted, f"{model_dir}/weights")
+    described = {"terms": ["1", *TERMS], "centre_and_spread": scaling}
+    files.write_json(sightings.sparkSession, f"{model_dir}/weights/_terms.json", described)
+    scored = join_lookup(examples.where("fold = held_out"), saved, _MODEL)
+    return scored.select("locality", "species", "recorded", F.round(predicted(TERMS), 8).alias("probability"))
 
 
 def _position_scaling(profiles: DataFrame) -> dict[str, tuple[int, float]]:
@@ -66,84 +55,61 @@ def _position_scaling(profiles: DataFrame) -> dict[str, tuple[int, float]]:
     return scaling
 
 
-def _examples(sites: Sites, scaling: dict[str, tuple[int, float]]) -> DataFrame:
-    """Each locality's ``fold``, its ``features`` and the watch-list species ``found`` there."""
-    standardised = {
-        axis: F.expr(f"least(greatest((cell_{axis} - {centre}) / {spread}D, -3), 3)")
-        for axis, (centre, spread) in scaling.items()
-    }
-    found = sites.lists.groupBy("locality").agg(F.collect_list("species").alias("found"))
-    return (
-        sites.profiles.rows.join(found, "locality", "left")
-        .withColumns(standardised)
-        .selectExpr(
-            "locality",
-            f"int(pmod(xxhash64(locality), {FOLDS})) AS fold",
-            f"concat(array({', '.join(_SITE_TERMS)}), habitat) AS features",
-            "coalesce(found, array()) AS found",
-        )
-    )
+def _word_lifts(sites: Sites) -> DataFrame:
+    """Per ``word``, ``species`` and ``fold`` of the locality that it is used for: the ``lifts`` by held-out fold."""
+
+    def per_fold(value: str) -> str:
+        return f"array({', '.join(f'sum(if(fold = {fold}, {value}, 0))' for fold in range(FOLDS))})"
+
+    def summed(array: str) -> str:
+        return f"array({', '.join(f'coalesce(sum({array}[{fold}]), 0)' for fold in range(FOLDS))})"
 
+    def lift(held_out: int) -> str:
+        def taught(array: str) -> str:
+            return f"({' + '.join(f'if(fold = {no}, 0, {array}[{no}])' for no in range(FOLDS) if no != held_out)})"
 
-def _fit(examples: Measured, species: list[str]) -> DataFrame:
-    """The ``weight`` of each ``term`` in the model of each ``species`` and ``held_out`` fold."""
-    shards = examples.count // SHARD_SITES.of(examples.rows.sparkSession) + 1
+        ratio = f"{taught('together')} * {taught('of_all')} / ({taught('of_word')} * {taught('of_species')})"
+        # One standard error comes off, so that the chance lifts of many words do not drown a real one.
+        return f"if({taught('hits')} > 0, round(greatest(ln({ratio}) - 1 / sqrt({taught('hits')}), 0), 6), 0)"
+
+    uses = sites.habitats.selectExpr("*", _FOLD)
+    per_word = uses.groupBy("word").agg(F.expr(f"{per_fold('share')} AS of_word"))
+    per_word = measure(per_word, of_all=F.expr(summed("of_word")))
+    pairs = measure(
+        join_lookup(uses, sites.lists, ["locality"])
+        .groupBy("word", "species")
+        .agg(F.expr(f"{per_fold('share')} AS together"), F.expr(f"{per_fold('1')} AS hits"))
+    )
+    per_species = pairs.rows.groupBy("species").agg(F.expr(f"{summed('together')} AS of_species"))
     return (
-        examples.rows.withColumn("held_out", F.expr(f"explode(sequence(0, {FOLDS - 1}))"))
-        .where("fold != held_out")
-        .withColumn("shard", F.pmod(F.hash("locality"), shards))
-        .groupBy("held_out", "shard")
-        .applyInPandas(lambda shard: _fit_shard(species, shard), _WEIGHT_SCHEMA)
-        .groupBy("held_out", "species", "term")
-        # Decimals add up to the same digits in any order.
-        .agg(F.expr("double(avg(cast(weight AS decimal(24, 12)))) AS weight"))
+        join_sized(join_lookup(pairs.rows, per_word, ["word"]), per_species, pairs.size_bytes, ["species"])
+        .withColumn("of_all", F.lit(list(per_word.figures["of_all"])))
+        .withColumn("fold", F.explode(F.lit(list(range(FOLDS)))))
+        .selectExpr("word", "species", "fold", f"explode(array(array({', '.join(map(lift, range(FOLDS)))}))) AS lifts")
+        .where("array_max(lifts) > 0")
     )
 
 
-def _sigmoid(logit: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logit / 2)
-
-
-def _recorded(species: list[str], found: pd.Series) -> np.ndarray:
-    recorded = np.zeros((len(found), len(species)), dtype=bool)
-    site = np.repeat(np.arange(len(found)), found.map(len))
-    recorded[site, pd.Index(species).get_indexer(np.concatenate(found.to_list()))] = True
-    return recorded
-
-
-def _fit_shard(species: list[str], shard: pd.DataFrame) -> pd.DataFrame:
-    shard = shard.sort_values("locality")
-    features, fixed = np.stack(shard["features"]), len(_SITE_TERMS)
-    components = np.linalg.eigh(features[:, fixed:].T @ features[:, fixed:])[1][:, -HABITAT_COMPONENTS:]
-    basis = np.eye(features.shape[1], fixed + components.shape[1])
-    basis[fixed:, fixed:] = components
-    design = features @ basis
-    weights = [basis @ _logistic_fit(design, outcome) for outcome in _recorded(species, shard["found"]).T]
-    index = pd.MultiIndex.from_product([species, range(len(basis))], names=["species", "term"])
-    return pd.DataFrame({"held_out": shard["held_out"].iloc[0], "weight": np.ravel(weights)}, index).reset_index()
-
-
-def _logistic_fit(design: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, with steps kept short enough not to overshoot."""
-    penalty = np.r_[RIDGE / 50, np.full(design.shape[1] - 1, RIDGE)]
-    weights = np.zeros(design.shape[1])
-    for _ in range(NEWTON_STEPS):
-        fitted = _sigmoid(design @ weights)
-        curvature = (design.T * (fitted * (1 - fitted))) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, design.T @ (outcome - fitted) - penalty * weights)
-        weights += step / max(1, np.linalg.norm(step) / 3)
-    return weights
-
-
-def _score(species: list[str], models: np.ndarray, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for fold, sites in frame.groupby("fold"):
-            index = pd.MultiIndex.from_product([sites["locality"], species], names=["locality", "species"])
-            scores = {
-                "recorded": _recorded(species, sites["found"]).ravel(),
-                "probability": _sigmoid(np.stack(sites["features"]) @ models[fold]).round(8).ravel(),
-            }
-            yield pd.DataFrame(scores, index).reset_index()
+def _examples(sites: Sites, lifts: DataFrame, scaling: dict[str, tuple[int, float]]) -> DataFrame:
+    """Each locality with each species: whether it is ``recorded`` there, and ``habitats`` by held-out fold."""
+    standardised = (
+        f"least(greatest((cell_{axis} - {centre}) / {spread}D, -3), 3) AS {axis}"
+        for axis, (centre, spread) in scaling.items()
+    )
+    places = sites.profiles.rows.selectExpr("locality", _FOLD, "survey_days", *standardised)
+    evidence = (f"round({_LIFT_SCALE} * sum(sqrt(share) * lifts[{held_out}]), 6)" for held_out in range(FOLDS))
+    habitats = (
+        join_lookup(sites.habitats.selectExpr("*", _FOLD), lifts, ["word", "fold"])
+        .groupBy("locality", "species")
+        .agg(F.expr(f"array({', '.join(evidence)}) AS habitats"))
+    )
+    return (
+        checklists(places, "species", sites.lists.select("species"))
+        .join(habitats, ["locality", "species"], "left")
+        .join(sites.lists.withColumn("recorded", F.lit(True)), ["locality", "species"], "left")
+        .fillna({"recorded": False})
+        .withColumn("habitats", F.expr(f"coalesce(habitats, array_repeat(0D, {FOLDS}))"))
+    )
 
 
 def run_species_distribution_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

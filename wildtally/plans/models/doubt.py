@@ -13,7 +13,7 @@ from wildtally.functions.aggregates import total
 from wildtally.functions.dates import with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.functions.text import observer_names, words
-from wildtally.operators.checkpoints import Measured, checkpoint, measure
+from wildtally.operators.checkpoints import Measured, checkpoint, measure, measure_afresh
 from wildtally.operators.joins import join_lookup, join_sized
 from wildtally.operators.merges import latest_per_key
 from wildtally.plans.upkeep.revisions import IS_WITHDRAWAL, PRECEDENCE
@@ -24,8 +24,6 @@ CIRCUMSTANCES = ("place", "season", "habitat")
 # A species' habits, and an observer's record, are blended with the overall ones at these many sightings.
 PRIOR_SPECIES_SIGHTINGS = 20
 PRIOR_OBSERVER_SIGHTINGS = 200
-# Places, months and words are hashed into this many clues, which bounds the rows that one species can have.
-CLUES = 1 << 16
 
 
 def doubtful_identification_scores(sightings: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -34,7 +32,7 @@ def doubtful_identification_scores(sightings: DataFrame, revisions: DataFrame) -
     Each ``*_surprise`` is the natural log of a factor on the odds; it is 0 where nothing is known.
     ``already_renamed`` marks sightings whose species a revision has changed since.
     """
-    records = measure(_circumstances(sightings, revisions), renamed=F.count_if("already_renamed"))
+    records = measure_afresh(_circumstances(sightings, revisions), renamed=F.count_if("already_renamed"))
     usual_rate = (records.figures["renamed"] + 1) / (records.count + 100)
     surprises, track_records = run_together(
         sightings.sparkSession, [lambda: _surprises(records.rows), lambda: _track_records(records.rows)]
@@ -85,21 +83,17 @@ def _surprises(records: DataFrame) -> Measured:
     """
     stacked = records.unpivot("taxon", list(CIRCUMSTANCES), "kind", "value").dropna()
     parts = F.when(F.col("kind") == "habitat", words("value")).otherwise(F.array("value"))
-    clues = (
-        checkpoint(stacked.groupBy("taxon", "kind", "value").count())
-        .withColumn("part", F.explode(parts))
-        .withColumn("clue", F.pmod(F.hash("part"), CLUES))
-    )
+    clues = checkpoint(stacked.groupBy("taxon", "kind", "value").count()).withColumn("clue", F.explode(parts))
     counts = measure(
         clues.groupBy("taxon", "kind", "clue").agg(F.sum("count").alias("count")),
         **{kind: total("count", where=f"kind = '{kind}'") for kind in CIRCUMSTANCES},
     )
     all_of_kind = " ".join(f"WHEN '{kind}' THEN {counts.figures[kind]}L" for kind in CIRCUMSTANCES)
-    shares = counts.rows.selectExpr(
-        "*",
-        f"sum(count) OVER (PARTITION BY kind, clue) / CASE kind {all_of_kind} END AS overall",
-        "sum(count) OVER (PARTITION BY kind, taxon) AS of_taxon",
-    )
+    margins = {"clue": f"sum(count) / CASE kind {all_of_kind} END AS overall", "taxon": "sum(count) AS of_taxon"}
+    shares = counts.rows
+    for key, margin in margins.items():
+        totals = counts.rows.groupBy("kind", key).agg(F.expr(margin))
+        shares = join_sized(shares, totals, counts.size_bytes, ["kind", key])
     own = f"(count - 1 + {PRIOR_SPECIES_SIGHTINGS} * overall) / (of_taxon - 1 + {PRIOR_SPECIES_SIGHTINGS})"
     per_clue = shares.selectExpr("taxon", "kind", "clue", f"cast(ln(overall / ({own})) AS decimal(8, 5)) AS surprise")
     rated = join_lookup(clues, per_clue, ["taxon", "kind", "clue"])

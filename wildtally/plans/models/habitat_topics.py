@@ -1,27 +1,27 @@
 """Habitat themes learned from free-text notes, and the theme of each species.
 
-Single notes are a few words long, so all notes on one species are pooled. Spark measures how the words'
-shares correlate across species, which takes one pass and gives a matrix no larger than the vocabulary
-squared. A non-negative factorisation of that matrix yields the themes: groups of words that go together.
+Single notes are a few words long, so all notes on one species are pooled. A word *marks* a species by how far its
+use there exceeds what the word's overall frequency would give. A non-negative factorisation of those marks, by
+MLlib's alternating least squares, yields the themes. Both factors stay distributed, so every word takes part.
 """
 
-import numpy as np
-from pyspark.ml.stat import Correlation
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
 from wildtally.functions.text import words
-from wildtally.operators.checkpoints import checkpoint, measure
-from wildtally.operators.clustering import SEED, sparse_vector
-from wildtally.plans.models.sites import commonest_words, word_list
+from wildtally.operators.checkpoints import Measured, measure
+from wildtally.operators.clustering import SEED
+from wildtally.operators.joins import join_lookup
+from wildtally.operators.numbering import best_of_groups, numbered
+from wildtally.session import run_together
 from wildtally.sinks.tables import write_table
-from wildtally.sources.tables import read_table, small_table
+from wildtally.sources.tables import read_table
 
-VOCABULARY_SIZE = 1_000
 WORDS_PER_LABEL = 6
-RESTARTS = 8
-FACTORISATION_STEPS = 200
+FACTORISATION_STEPS = 9
+MARKS_PER_BLOCK = 2_000_000
 # Joining words that say nothing about a habitat.
 STOP_WORDS = ("after", "along", "and", "beside", "from", "near", "the", "under", "with")
 
@@ -32,64 +32,60 @@ def habitat_text_topics(sightings: DataFrame, topics: int = 8) -> tuple[DataFram
     ``topic_share`` is the main theme's part of all the theme weight in the species' notes. A species whose
     words belong to no theme has a null ``topic_no``.
     """
-    uses = checkpoint(
+    uses = measure(
         sightings.where("species IS NOT NULL AND habitat IS NOT NULL")
         .groupBy("species", "habitat")
         .count()
         .withColumn("word", F.explode(F.array_except(words("habitat"), F.lit(list(STOP_WORDS)))))
         .groupBy("species", "word")
-        .agg(F.sum("count").alias("uses"))
+        .agg(F.sum("count").alias("uses")),
+        total=F.expr("coalesce(sum(uses), 1)"),
+    )
+    per_word = measure(_factorise(uses, topics))
+    themes = per_word.rows.selectExpr("word", "posexplode(weights) AS (topic_no, weight)").where("weight > 0")
+    candidates = themes.selectExpr("topic_no", "word", "weight AS score", f"{WORDS_PER_LABEL} AS depth")
+    labels = (
+        best_of_groups(candidates, ["topic_no"], "word", WORDS_PER_LABEL, per_word.count)
+        .groupBy("topic_no")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ', ') AS topic_words"))
     )
-    vocabulary = commonest_words(uses, VOCABULARY_SIZE)
-    weights = _factorise(_word_correlations(uses, vocabulary), topics)
-    per_word = list(zip(vocabulary, weights.tolist(), strict=True))
-    themes = small_table(sightings.sparkSession, per_word, "word string, weights array<double>")
-    labels = [
-        ", ".join(vocabulary[word] for word in np.argsort(-theme, kind="stable")[:WORDS_PER_LABEL] if theme[word])
-        for theme in weights.T
-    ]
 
     evidence = [f"round(sum(uses * weights[{topic}]), 3)" for topic in range(topics)]
     strongest = f"nullif(array_max(array({', '.join(evidence)})), 0)"
     tags = (
-        uses.join(F.broadcast(themes), "word", "left")
+        join_lookup(uses.rows, per_word, ["word"], "left")
         .groupBy("species")
         .agg(
             F.sum("uses").alias("words_read"),
             F.expr(f"int(array_position(array({', '.join(evidence)}), {strongest})) - 1 AS topic_no"),
             F.expr(f"try_divide({strongest}, {' + '.join(evidence)}) AS topic_share"),
         )
-        .withColumn("topic_words", F.get(F.lit(labels), F.col("topic_no")))
     )
-    return tags, themes.selectExpr("word", "posexplode(weights) AS (topic_no, weight)").where("weight > 0")
+    return tags.join(F.broadcast(labels), "topic_no", "left").select(*tags.columns, "topic_words"), themes
 
 
-def _word_correlations(uses: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The positive correlations, across species, of the square roots of the words' shares."""
-    bags = measure(
-        uses.withColumn("word_no", F.array_position(word_list(vocabulary), F.col("word")) - 1)
-        .where("word_no >= 0")
-        .groupBy("species")
-        .agg(F.sum("uses").alias("total"), F.expr("sort_array(collect_list(struct(word_no, uses))) AS bag"))
-    )
-    if bags.count < 2:
-        return np.ones((len(vocabulary), len(vocabulary)))
-    shares = sparse_vector(len(vocabulary), "bag.word_no", "transform(bag.uses, uses -> sqrt(uses / total))")
-    correlations = Correlation.corr(bags.rows.select(shares.alias("shares")), "shares").first()[0].toArray()
-    return np.maximum(np.nan_to_num(correlations).round(6), 0)
+def _factorise(uses: Measured, topics: int) -> DataFrame:
+    """The ``weights`` in each theme of every ``word`` that marks some species."""
 
+    def totals(name: str) -> Measured:
+        return numbered(uses.rows.groupBy(name).agg(F.sum("uses").alias(f"of_{name}")), [name], f"{name}_no")
 
-def _factorise(affinity: np.ndarray, topics: int) -> np.ndarray:
-    """Word-by-theme weights whose product with themselves is nearest to ``affinity``, largest theme first."""
-    attempts = np.random.default_rng(SEED).uniform(0.01, 0.5, (RESTARTS, len(affinity), topics))
-    for _ in range(FACTORISATION_STEPS):
-        attempts *= 0.5 + 0.5 * (affinity @ attempts) / (attempts @ (attempts.mT @ attempts) + 1e-12)
-    best = min(attempts, key=lambda weights: np.linalg.norm(affinity - weights @ weights.T))
-    return best[:, np.argsort(-best.sum(axis=0), kind="stable")].round(3)
+    species, vocabulary = run_together(uses.rows.sparkSession, [lambda: totals("species"), lambda: totals("word")])
+    excess = f"sqrt(uses) - sqrt(of_species / {uses.figures['total']}D * of_word) AS rating"
+    known = join_lookup(join_lookup(uses.rows, species, ["species"]), vocabulary, ["word"])
+    marks = measure(known.selectExpr("species_no AS user", "word_no AS item", excess).where("rating > 0"))
+    if not marks.count:
+        return vocabulary.rows.selectExpr("word", f"array_repeat(0D, {topics}) AS weights")
+    # The blocks follow the data alone, because they decide the random start.
+    blocks = dict.fromkeys(["numUserBlocks", "numItemBlocks"], marks.count // MARKS_PER_BLOCK + 2)
+    model = ALS(rank=topics, maxIter=FACTORISATION_STEPS, implicitPrefs=True, nonnegative=True, seed=SEED, **blocks)
+    weights = "transform(features, weight -> round(double(weight), 3)) AS weights"
+    factors = model.fit(marks.rows).itemFactors.selectExpr("bigint(id) AS word_no", weights)
+    return factors.join(vocabulary.rows, "word_no").select("word", "weights")
 
 
 def run_habitat_text_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn habitat themes from the notes, write them, and tag each species with its main one."""
     tags, themes = habitat_text_topics(read_table(spark, data_dir, "occurrences"))
-    write_table(themes.coalesce(1), f"{output_folder(spark, output_dir)}/habitat_topics")
+    write_table(themes, f"{output_folder(spark, output_dir)}/habitat_topics")
     return tags

@@ -2,40 +2,28 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.functions.aggregates import most_frequent
 from wildtally.functions.geo import grid_cell, is_located
 from wildtally.functions.text import words
-from wildtally.operators.checkpoints import Measured, checkpoint, measure
-
-VOCABULARY_SIZE = 96
+from wildtally.operators.checkpoints import Measured, checkpoint, measure, measure_afresh
+from wildtally.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
 class Sites:
     """``lists`` pairs each ``locality`` with its ``species``; ``profiles`` has one row per locality.
 
-    A profile has ``survey_days``, ``species_count``, the grid cell ``cell_x``, ``cell_y`` of most of its
-    sightings (stray coordinates would spoil a mean), and ``habitat``: a unit vector over ``vocabulary``,
-    which is all zeros unless it ``has_notes``.
+    A profile has ``survey_days``, ``species_count`` and the grid cell ``cell_x``, ``cell_y`` of most of its
+    sightings (stray coordinates would spoil a mean). ``habitats`` has every ``word`` of a locality's notes, with
+    its ``share`` of them.
     """
 
     lists: DataFrame
     profiles: Measured
-    vocabulary: list[str]
-
-
-def commonest_words(uses: DataFrame, size: int) -> list[str]:
-    """The ``size`` values of column ``word`` that most rows have, in alphabetical order."""
-    ranked = uses.groupBy("word").count().orderBy(F.desc("count"), "word")
-    return sorted(row.word for row in ranked.limit(size).collect())
-
-
-def word_list(vocabulary: list[str]) -> Column:
-    """A vocabulary as one array constant."""
-    return F.array_remove(F.split(F.lit(" ".join(vocabulary)), " "), "")
+    habitats: DataFrame
 
 
 def describe_sites(sightings: DataFrame) -> Sites:
@@ -46,42 +34,27 @@ def describe_sites(sightings: DataFrame) -> Sites:
         "cell": F.when(is_located(), F.concat_ws(" ", *grid_cell())),
         "note": F.col("habitat"),
     }
-    facts = checkpoint(
+    facts = measure_afresh(
         sightings.where("locality IS NOT NULL")
         .withColumns(kinds)
         .unpivot("locality", list(kinds), "kind", "value")
         .where("value IS NOT NULL")
         .groupBy("locality", "kind", "value")
         .count()
-    )
-    uses = facts.where("kind = 'note'").withColumn("word", F.explode(words("value")))
-    vocabulary = commonest_words(uses, VOCABULARY_SIZE)
-    word_facts = (
-        uses.where(F.array_contains(word_list(vocabulary), F.col("word")))
-        .groupBy("locality", "kind", "word")
-        .sum("count")
-    )
-    profiles = (
-        facts.where("kind != 'note'")
-        .union(word_facts)
-        .groupBy("locality")
+    ).rows
+    profiles = measure(
+        facts.groupBy("locality")
         .agg(
             F.expr("count_if(kind = 'day') AS survey_days"),
             F.expr("count_if(kind = 'species') AS species_count"),
             F.split(most_frequent("if(kind = 'cell', value, NULL)", "count"), " ").alias("cell"),
-            F.expr("map_from_entries(collect_list(struct(value, count)) FILTER (WHERE kind = 'note')) AS uses"),
-            F.expr("sum(count) FILTER (WHERE kind = 'note') AS all_uses"),
-        )
-        .withColumn("vocabulary", word_list(vocabulary))
-        .selectExpr(
-            "locality",
-            "survey_days",
-            "species_count",
-            "int(cell[0]) AS cell_x",
-            "int(cell[1]) AS cell_y",
-            "all_uses IS NOT NULL AS has_notes",
-            "transform(vocabulary, word -> coalesce(sqrt(uses[word] / all_uses), 0)) AS habitat",
+            F.sum(F.when(F.col("kind") == "note", F.col("count") * F.size(words("value")))).alias("word_count"),
         )
+        .selectExpr("* EXCEPT (cell)", "int(cell[0]) AS cell_x", "int(cell[1]) AS cell_y")
     )
+    uses = facts.where("kind = 'note'").withColumn("word", F.explode(words("value")))
+    per_word = uses.groupBy("locality", "word").agg(F.sum("count").alias("uses"))
+    share = "uses / word_count AS share"
+    habitats = join_lookup(per_word, profiles, ["locality"]).selectExpr("locality", "word", share)
     lists = facts.where("kind = 'species'").selectExpr("locality", "value AS species")
-    return Sites(lists, measure(profiles, with_notes=F.count_if("has_notes")), vocabulary)
+    return Sites(lists, profiles, checkpoint(habitats))

@@ -11,7 +11,6 @@ push the suggestions. So localities are never paired with all species.
 from datetime import date
 from itertools import product
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from wildtally.functions.geo import shifted_cells
 from wildtally.operators.checkpoints import checkpoint, measure
 from wildtally.operators.clustering import k_means
 from wildtally.operators.joins import join_lookup
+from wildtally.operators.numbering import best_of_groups
 from wildtally.plans.models.sites import Sites, describe_sites
 from wildtally.rules import LAST_YEAR
 from wildtally.sources.tables import read_table
@@ -43,13 +43,16 @@ def likely_unrecorded_species(sightings: DataFrame, last_day: date = HISTORY_END
     ``score`` is relative to the likeliest species for such a place, recorded there or not.
     """
     sites = describe_sites(dated(sightings.where("species IS NOT NULL"), last=last_day))
-    places = measure(_settings(sites), entries=F.expr("coalesce(sum(species_count), 1)"))
+    places = measure(
+        _settings(sites).withColumn("depth", F.expr(f"int(species_count) + {suggestions}")),
+        entries=F.expr("coalesce(sum(species_count), 1)"),
+        deepest=F.expr("coalesce(max(depth), 1)"),
+    )
     listings = checkpoint(join_lookup(sites.lists, places, ["locality"]).groupBy(*_SETTING, "species").count())
-    readers = places.rows.withColumn("depth", F.expr(f"int(species_count) + {suggestions}"))
-    settings = readers.groupBy(*_SETTING).agg(F.max("depth").alias("depth"))
+    settings = places.rows.groupBy(*_SETTING).agg(F.max("depth").alias("depth"))
 
-    rankings = _rank_species(settings, listings, places.figures["entries"])
-    wanted = readers.selectExpr("locality", *_SETTING, "explode(sequence(1, depth)) AS place")
+    rankings = _rank_species(settings, listings, **places.figures)
+    wanted = places.rows.selectExpr("locality", *_SETTING, "explode(sequence(1, depth)) AS place")
     return (
         join_lookup(wanted, rankings, [*_SETTING, "place"])
         .join(sites.lists, ["locality", "species"], "left_anti")
@@ -61,8 +64,8 @@ def likely_unrecorded_species(sightings: DataFrame, last_day: date = HISTORY_END
 
 def _settings(sites: Sites) -> DataFrame:
     """Each locality's region, as ``cell_x`` and ``cell_y`` of a coarser grid, and its ``habitat_type``."""
-    described = sites.profiles.rows.where("has_notes").withColumn("features", array_to_vector(F.col("habitat")))
-    types = k_means(described, "locality", sites.profiles.figures["with_notes"], HABITAT_TYPES, max_steps=10)
+    entries = sites.habitats.withColumn("weight", F.sqrt("share"))
+    types = k_means(entries, "locality", "word", HABITAT_TYPES, max_steps=10)
     return sites.profiles.rows.join(types, "locality", "left").selectExpr(
         "locality",
         "species_count",
@@ -71,42 +74,36 @@ def _settings(sites: Sites) -> DataFrame:
     )
 
 
-def _rank_species(settings: DataFrame, listings: DataFrame, entries: int) -> DataFrame:
+def _rank_species(settings: DataFrame, listings: DataFrame, entries: int, deepest: int) -> DataFrame:
     """The first ``depth`` species of each setting, with their ``place`` and ``score``."""
     by_type = ", ".join(f"sum(if(habitat_type = {no}, count, 0))" for no in range(HABITAT_TYPES))
-    commonest_first = Window.partitionBy("habitat_type").orderBy(F.expr("in_type + prior").desc(), "species")
-    affinities = checkpoint(
-        listings.groupBy("species")
-        .agg(F.expr(f"{PRIOR_ENTRIES} * sum(count) / {entries} AS prior"), F.expr(f"array({by_type}, 0) AS by_type"))
-        .selectExpr("species", "prior", "posexplode(by_type) AS (habitat_type, in_type)")
-        .withColumn("place", F.row_number().over(commonest_first))
+    species = measure(
+        listings.groupBy("species").agg(
+            F.expr(f"{PRIOR_ENTRIES} * sum(count) / {entries} AS prior"), F.expr(f"array({by_type}, 0) AS by_type")
+        )
     )
+    affinities = species.rows.selectExpr("species", "prior", "posexplode(by_type) AS (habitat_type, in_type)")
     regional = (
         listings.select("*", shifted_cells(list(product((-1, 0, 1), repeat=2))))
         .groupBy(F.col("near_x").alias("cell_x"), F.col("near_y").alias("cell_y"), "species")
         .agg(F.expr("sum(count * pow(0.5, abs(near_x - cell_x) + abs(near_y - cell_y))) AS nearby"))
     )
     # Species unknown in a region rank by habitat alone, so only the head of that ranking can matter there.
-    heads = settings.selectExpr("*", "explode(sequence(1, depth)) AS place")
-    from_elsewhere = heads.join(affinities, ["habitat_type", "place"])
-    best_first = Window.partitionBy(*_SETTING).orderBy(F.desc("score"), "species")
-    return (
+    by_habitat = affinities.selectExpr("habitat_type", "species", "in_type + prior AS score", f"{deepest} AS depth")
+    heads = best_of_groups(by_habitat, ["habitat_type"], "species", deepest, species.count).drop("depth")
+    asked = settings.selectExpr("*", "explode(sequence(1, depth)) AS place")
+    from_elsewhere = asked.join(heads, ["habitat_type", "place"])
+    scored = (
         settings.join(regional, _REGION)
         .unionByName(from_elsewhere.selectExpr(*_SETTING, "depth", "species", "0D AS nearby"))
-        .repartition(*_SETTING)
         .groupBy(*_SETTING, "depth", "species")
         .agg(F.max("nearby").alias("nearby"))
-        .join(affinities.drop("place"), ["habitat_type", "species"])
-        .withColumn("score", F.expr("(1 + nearby / prior) * (in_type + prior)"))
-        .select(
-            *_SETTING,
-            "depth",
-            "species",
-            F.row_number().over(best_first).alias("place"),
-            (F.col("score") / F.first("score").over(best_first)).alias("score"),
-        )
-        .where("place <= depth")
+        .join(affinities, ["habitat_type", "species"])
+        .selectExpr(*_SETTING, "depth", "species", "(1 + nearby / prior) * (in_type + prior) AS score")
     )
+    best = F.first("score").over(Window.partitionBy(*_SETTING).orderBy(F.desc("score"), "species"))
+    ranked = best_of_groups(scored, _SETTING, "species", deepest, species.count)
+    return ranked.select(*_SETTING, "species", "place", (F.col("score") / best).alias("score"))
 
 
 def run_likely_unrecorded_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wildtally.operators.boxes import BoxIndex
 from wildtally.operators.checkpoints import checkpoint, measure
 from wildtally.operators.components import connected_components
 from wildtally.operators.joins import join_lookup, keep_listed
+from wildtally.operators.outlines import tag_with_outlines
 from wildtally.session import run_together
 from wildtally.sinks.tables import store
 from wildtally.sources.tables import Lookups, read_tables
@@ -30,12 +31,16 @@ def inside_reserves(sightings: DataFrame, reserves: DataFrame) -> DataFrame:
     return reserve_index(reserves).match(sightings)
 
 
+def tag_with_reserves(sightings: DataFrame, reserves: DataFrame, *columns: str) -> DataFrame:
+    """Each sighting once, with the list ``around`` of the ``reserve_id`` and ``columns`` of its reserves."""
+    keys = ["reserve_id", *columns]
+    return tag_with_outlines(sightings, ring_areas(reserves.select(*keys, "ring")), keys)
+
+
 def sightings_in_reserves(sightings: DataFrame, reserves: DataFrame) -> DataFrame:
     """Each sighting with every reserve that contains it, or once with nulls if none does."""
-    matches = inside_reserves(sightings, reserves).select("record_id", "reserve_id")
-    named = matches.join(reserves.select("reserve_id", "reserve_name"), "reserve_id")
-    tagged = sightings.join(named, "record_id", "left")
-    return tagged.select("record_id", "reserve_id", "reserve_name", "scientific_name")
+    tagged = tag_with_reserves(sightings, reserves, "reserve_name")
+    return tagged.selectExpr("record_id", "inline_outer(around)", "scientific_name")
 
 
 def reserve_buffer_sightings(
@@ -128,9 +133,8 @@ def reserve_dissolve(sightings: DataFrame, reserves: DataFrame) -> DataFrame:
         F.min("reserve_id").alias("block_id"), F.count("*").alias("reserve_count")
     )
     counts = (
-        join_lookup(index.match(sightings), members, ["reserve_id"])
-        .select("component", "record_id", "species")
-        .distinct()
+        tag_with_reserves(sightings, join_lookup(reserves, members, ["reserve_id"]), "component")
+        .selectExpr("species", "explode(array_distinct(around.component)) AS component")
         .groupBy("component")
         .agg(F.count("*").alias("sightings"), F.count_distinct("species").alias("species_count"))
     )

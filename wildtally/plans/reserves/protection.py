@@ -5,17 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.functions.aggregates import date_span, most_frequent
+from wildtally.functions.aggregates import date_span, most_frequent, total
 from wildtally.functions.columns import evaluate_once
 from wildtally.functions.dates import recent_cutoff, with_event_time
 from wildtally.functions.geo import is_located
 from wildtally.functions.text import clean_name
 from wildtally.operators.checkpoints import measure
-from wildtally.operators.joins import flag_listed, keep_listed
+from wildtally.operators.joins import checklists, flag_listed, keep_listed
 from wildtally.operators.set_cover import greedy_cover
-from wildtally.operators.shaping import fetch_names
-from wildtally.plans.reserves.boundaries import inside_reserves
-from wildtally.rules import MAX_WATCH_LIST, RELEASE_DAY
+from wildtally.plans.reserves.boundaries import inside_reserves, tag_with_reserves
+from wildtally.rules import RELEASE_DAY
 from wildtally.sources.tables import Lookups, read_tables, small_table
 
 
@@ -44,14 +43,13 @@ def reserve_watch_list_gaps(
     sightings: DataFrame, reserves: DataFrame, watch_list: DataFrame, as_of: date
 ) -> DataFrame:
     """A checklist for every reserve: whether each watch-list species is recent, lapsed, undated or never seen."""
-    names = fetch_names(watch_list, MAX_WATCH_LIST)
-    checklists = reserves.select("reserve_id", F.explode(F.lit(names).cast("array<string>")).alias("species"))
+    wanted = checklists(reserves.select("reserve_id"), "species", watch_list)
     seen = (
-        with_event_time(inside_reserves(sightings.where(F.col("species").isin(names)), reserves))
+        with_event_time(inside_reserves(keep_listed(sightings, "species", watch_list), reserves))
         .groupBy("reserve_id", "species")
         .agg(F.count("*").alias("count"), F.max("seen_on").alias("last_date"))
     )
-    return checklists.join(seen, ["reserve_id", "species"], "left").selectExpr(
+    return wanted.join(seen, ["reserve_id", "species"], "left").selectExpr(
         "reserve_id",
         "species",
         "coalesce(count, 0) AS sightings",
@@ -67,27 +65,26 @@ def species_reserve_coverage(sightings: DataFrame, reserves: DataFrame, threaten
     """The share of each species' located sightings that lies in any reserve, and the reserve with most."""
     located = sightings.where(is_located()).where("species IS NOT NULL")
     # Where reserves overlap, only the first of them credits the sighting to the species' inside total.
-    is_first = "reserve_id = min(reserve_id) OVER (PARTITION BY record_id) AS is_first"
-    protected = (
-        inside_reserves(located, reserves)
-        .selectExpr("species", "reserve_id", is_first)
+    species = (
+        tag_with_reserves(located, reserves)
+        .selectExpr("species", "posexplode_outer(around.reserve_id) AS (place, reserve_id)")
         .groupBy("species", "reserve_id")
-        .agg(F.count("*").alias("held"), F.count_if("is_first").alias("credited"))
+        .agg(F.count("*").alias("held"), F.expr("count_if(coalesce(place, 0) = 0) AS credited"))
         .groupBy("species")
         .agg(
-            F.sum("credited").alias("inside"),
-            F.count("*").alias("reserves"),
+            total("credited").alias("sightings"),
+            total("credited", where="reserve_id IS NOT NULL").alias("inside_sightings"),
+            F.count("reserve_id").alias("reserve_count"),
             most_frequent("reserve_id", "held").alias("best_reserve_id"),
         )
     )
-    species = flag_listed(located.groupBy("species").count(), "species", threatened, "threatened")
-    return species.join(protected, "species", "left").selectExpr(
+    return flag_listed(species, "species", threatened, "threatened").selectExpr(
         "species",
         "threatened",
-        "count AS sightings",
-        "coalesce(inside, 0) AS inside_sightings",
-        "coalesce(inside, 0) / count AS inside_share",
-        "coalesce(reserves, 0) AS reserve_count",
+        "sightings",
+        "inside_sightings",
+        "inside_sightings / sightings AS inside_share",
+        "reserve_count",
         "best_reserve_id",
     )
 

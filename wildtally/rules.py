@@ -12,9 +12,6 @@ LAST_YEAR = RELEASE_DAY.year
 # Collections use midnight of this day, and earlier dates, to mean "date unknown".
 LAST_PLACEHOLDER_DAY = date(1901, 1, 1)
 
-# A watch list is picked by hand. Jobs that pair every place with every listed species refuse a longer one.
-MAX_WATCH_LIST = 5_000
-
 # Mammal orders that are reported apart from other mammals, and orders with no native members.
 SEPARATE_MAMMAL_ORDERS = ("Chiroptera", "Monotremata")
 EXOTIC_MAMMAL_ORDERS = ("Artiodactyla", "Carnivora", "Lagomorpha")
