@@ -12,13 +12,17 @@ def corpus_dir(samples, tmp_path_factory) -> Path:
     """The sample corpus, with the odd documents added under ids of their own."""
     folder = tmp_path_factory.mktemp("corpus")
     odd = {
-        "documents": [dict(zip(("doc_id", "text", "lang", "source"), (-at, *row[1:]))) for at, row in enumerate(odd_rows(), 1)],
+        "documents": [
+            {"doc_id": -at, "text": text, "lang": lang, "source": source}
+            for at, (_, text, lang, source) in enumerate(odd_rows(), 1)
+        ],
         "labels": [{"doc_id": -1}],
         "pages": [{"page_id": -1}],
     }
     for name, rows in odd.items():
         sample = pq.read_table(samples / "sf0.01" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        added = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([sample, added]), folder / f"{name}.parquet")
     return folder
 
 

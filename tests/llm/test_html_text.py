@@ -18,7 +18,8 @@ MENU = "<ul>" + "".join(f'<li><a href="/{at}">Section number {at}</a>' for at in
 def test_the_job_finds_the_articles_of_the_sample(spark, corpus_dir):
     def expected(page_id: int, url: str, page: str | None) -> tuple:
         article = (page or "").partition("<article>")[2].partition("</article>")[0].replace("<b>", "")
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+        text = "\n".join(filter(None, blocks))
         return page_id, url, text, len(text)
 
     pages = database(corpus_dir).sql("FROM pages").fetchall()
@@ -28,7 +29,8 @@ def test_the_job_finds_the_articles_of_the_sample(spark, corpus_dir):
 def test_the_distribution_alone_finds_an_article_that_no_markup_names():
     page = f"""<div><div>Welcome to our site</div></div><div>{MENU}</div>
         <div><h2>Short</h2><p>{FIRST}</p><p>Yes.</p><div><div><img src=x></div></div><p>{SECOND}<p>The end.</div>
-        <div><div><div>Ask us anything, any time.</div></div></div><div><a href=/a>Terms</a> | <a href=/b>Jobs</a></div>"""
+        <div><div><div>Ask us anything, any time.</div></div></div>
+        <div><a href=/a>Terms</a> | <a href=/b>Jobs</a></div>"""
     assert main_text(page) == f"Short\n{FIRST}\nYes.\n{SECOND}\nThe end."
 
 
@@ -58,8 +60,10 @@ def test_small_pages(page, text):
 
 def test_odd_rows_and_no_rows(spark):
     long = [prose(at, 20) for at in range(5000)]
-    rows = [(None, None, None), (1, "u", ""), (2, "u", "<p>a"), (2, "u", "<p>a"), (3, None, "<div><b>" + "<p><b>".join(long))]
-    pages = small_table(spark, rows, "page_id long, url string, html string").selectExpr("*", "1 AS text", "2 AS n_chars")
+    unclosed = "<div><b>" + "<p><b>".join(long)
+    rows = [(None, None, None), (1, "u", ""), (2, "u", "<p>a"), (2, "u", "<p>a"), (3, None, unclosed)]
+    pages = small_table(spark, rows, "page_id long, url string, html string")
+    pages = pages.selectExpr("*", "1 AS text", "2 AS n_chars")
     texts = ["", "", "a", "a", "\n".join(long)]
     assert_same_rows(extract_main_text(pages), [(*row[:2], text, len(text)) for row, text in zip(rows, texts)])
     assert extract_main_text(pages.limit(0)).isEmpty()

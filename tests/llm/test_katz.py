@@ -28,7 +28,9 @@ class PlainKatz:
         for gram in (gram for text in texts for gram in self.grams(text)):
             for start in range(order):
                 self.followers[gram[start:-1]][gram[-1]] += 1
-        self.having = Counter((len(context), count) for context, seen in self.followers.items() for count in seen.values())
+        self.having = Counter(
+            (len(context), count) for context, seen in self.followers.items() for count in seen.values()
+        )
         self.figures = cache(self._figures)
 
     def grams(self, text: str | None) -> list[tuple]:
@@ -68,7 +70,8 @@ def test_the_job_matches_sql_and_the_plain_model_and_beats_the_base_on_held_out_
     assert_same_rows(actual.drop_columns("score"), tables.sql(sql_definition("base_scores")).to_arrow_table())
 
     plain = PlainKatz([text for doc_id, text in texts.items() if doc_id not in held_out], order=3)
-    assert_same_rows(actual.select(["doc_id", "score"]), [(doc_id, plain.score(text)) for doc_id, text in texts.items()])
+    expected = [(doc_id, plain.score(text)) for doc_id, text in texts.items()]
+    assert_same_rows(actual.select(["doc_id", "score"]), expected)
     unseen = actual.to_pandas().query("held_out")
     assert unseen.score.sum() > unseen.base_score.sum()
 

@@ -20,7 +20,8 @@ SAMPLE_NOTICES = {
 
 
 def found_in(spark, texts: list[str], **options) -> list[list]:
-    return [row.matches for row in scan_licenses(documents(spark, enumerate(texts)), **options).orderBy("doc_id").collect()]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), **options)
+    return [row.matches for row in scanned.orderBy("doc_id").collect()]
 
 
 def test_the_job_finds_the_notices_of_the_sample_and_nothing_else(spark, corpus_dir):

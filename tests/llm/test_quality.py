@@ -37,17 +37,20 @@ def test_the_job_matches_its_sql_and_tells_junk_from_prose(spark, corpus_dir):
 def test_signals_worked_by_hand(spark):
     rows = [(1, "a b c d e #x|\n \na b c d e #x|\n \né🦜"), (2, "z z z z z z"), (3, None)]
     judged = judge_quality(documents(spark, rows), labels_of(spark, []))
-    signals = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters")
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters"]
+    signals = judged.select("doc_id", *names)
     assert_same_rows(signals, [(1, 13, 18, 4, 1, 12, 0), (2, 6, 6, 0, 0, 6, 5), (3, 0, 0, 0, 0, 0, 0)])
 
 
 def test_each_stratum_gets_cutoffs_that_keep_the_risk_on_unlabelled_documents(spark):
     # Good code has many symbols and overlaps with the bad, so only the bound keeps its cutoff from tightening.
-    luck, spans = random.Random(5), {("en", 1): (0, 0.1), ("en", 0): (0.3, 2), ("code", 1): (0, 1.5), ("code", 0): (0.5, 2)}
+    luck = random.Random(5)
+    spans = {("en", 1): (0, 0.1), ("en", 0): (0.3, 2), ("code", 1): (0, 1.5), ("code", 0): (0.5, 2)}
     kinds = [kind for kind in spans for _ in range(800)] + [("unlabelled", 0)] * 20
     rows = [(at, with_symbols(at, luck.uniform(*spans.get(kind, (1, 2)))), kind[0]) for at, kind in enumerate(kinds)]
     docs, labels = documents(spark, rows), labels_of(spark, ((at, kinds[at][1]) for at in range(0, 3200, 2)))
-    rejected = Counter(kinds[row.doc_id] for row in judge_quality(docs, labels).where("NOT kept AND doc_id % 2 = 1").collect())
+    unlabelled = judge_quality(docs, labels).where("doc_id % 2 = 1").collect()
+    rejected = Counter(kinds[row.doc_id] for row in unlabelled if not row.kept)
     assert rejected["en", 1] <= 0.05 * 400 and rejected["en", 0] == 400
     assert rejected["code", 1] <= 0.05 * 400 and 0.2 * 400 < rejected["code", 0] < 0.5 * 400
     assert rejected["unlabelled", 0] == 0

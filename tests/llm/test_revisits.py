@@ -24,7 +24,8 @@ def record(name, minute, *headers, payload=None, url=URL, status=None, kind=None
     when = "soon" if minute is None else f"{datetime(2026, 1, 1, tzinfo=UTC) + timedelta(minutes=minute):%FT%TZ}"
     fields = {"Type": kind or ("response" if full else "revisit"), "Record-ID": name, "Target-URI": url, "Date": when}
     lines = [f"WARC-{field}: {value}" for field, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, *warc, f"Content-Length: {len(http)}", "", ""]).encode() + http + b"\r\n\r\n"
+    head = "\r\n".join(["WARC/1.1", *lines, *warc, f"Content-Length: {len(http)}", "", ""])
+    return head.encode() + http + b"\r\n\r\n"
 
 
 def parsed(spark, records):
@@ -58,7 +59,12 @@ def test_outcomes_with_odd_records(spark):
     cases = [
         (record("same instant", 10, 'ETag: "1"'), "no_earlier_response", None, None),
         (record("other url", 20, 'ETag: "1"', url=f"{URL}/"), "no_earlier_response", None, None),
-        (record("spelling", 20, 'ETag: "1"', TUESDAY, url="<HTTPS://Example.org:443/a#x>"), "resolved", "first", b"one"),
+        (
+            record("spelling", 20, 'ETag: "1"', TUESDAY, url="<HTTPS://Example.org:443/a#x>"),
+            "resolved",
+            "first",
+            b"one",
+        ),
         *[(record("weak", 20, 'ETag: W/"1"'), "resolved", "first", b"one")] * 2,
         (record("stored 304", 20, MONDAY, kind="response"), "resolved", "first", b"one"),
         (record("digest", 20, warc=["WARC-Payload-Digest: sha1:A"]), "resolved", "first", b"one"),
@@ -97,7 +103,9 @@ def test_canonical_urls(spark):
     spellings = {
         "HTTP://user@Example.ORG.:80": "http://example.org/",
         "https://example.org:80/A/./b/../c//d/..?#x": "https://example.org:80/A/c//",
-        "https://example.org/%7euser/%2f%zz%?b=2&utm_source=x&a=9&&a=1": "https://example.org/~user/%2F%zz%?a=9&a=1&b=2",
+        "https://example.org/%7euser/%2f%zz%?b=2&utm_source=x&a=9&&a=1": (
+            "https://example.org/~user/%2F%zz%?a=9&a=1&b=2"
+        ),
         " http://[::1]:8080/../a b ": "http://[::1]:8080/a%20b",
         "dns:example.org": None,
         "": None,

@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("jvm_only")
 def loads_of(rows: list) -> Counter:
     """The rows per shard, after checking that the slots are gapless."""
     loads = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, at) for shard, load in loads.items() for at in range(load)}
+    gapless = {(shard, at) for shard, load in loads.items() for at in range(load)}
+    assert {(row.shard, row.slot) for row in rows} == gapless
     return loads
 
 

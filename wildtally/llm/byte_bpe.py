@@ -164,7 +164,9 @@ def _encode_batches(
         yield pa.record_batch([*batch.columns[1:], *results], names=names)
 
 
-def _decode_batches(shipped: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    shipped: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     codec = None
     for batch in batches:
         codec = codec or _Codec(shipped.value)

@@ -141,9 +141,8 @@ def _tile_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     seats = shared.groupBy("node").agg(F.expr("collect_list(struct(bucket, band, blocks)) AS seats"))
     seated = texts.join(seats, "node").selectExpr("node", "copies", "signature", "inline(seats)")
     paired = seated.selectExpr("*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-    return paired.selectExpr(
-        "own", "node", "bucket", "band", "least(own, other) AS low", "greatest(own, other) AS high", "copies", "signature"
-    )
+    tile = ["least(own, other) AS low", "greatest(own, other) AS high"]
+    return paired.selectExpr("own", "node", "bucket", "band", *tile, "copies", "signature")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -25,10 +25,18 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.files import arrow_location, output_folder, passing_folder, qualified, read_json, scratch_folder, write_json
+from wildtally.files import (
+    arrow_location,
+    output_folder,
+    passing_folder,
+    qualified,
+    read_json,
+    scratch_folder,
+    write_json,
+)
 from wildtally.llm.arrays import bounds, first_rows, one_list, row_codes, row_hashes
 from wildtally.llm.id_blocks import BLOCK_SCHEMA, Columns, deal, gather, pack, packing_order, stacked, tally, unpack
-from wildtally.llm.tables import save, shuffle_partitions
+from wildtally.llm.tables import save
 from wildtally.llm.vocabulary import (
     START,
     VOCABULARY_SCHEMA,
@@ -38,6 +46,7 @@ from wildtally.llm.vocabulary import (
     translate,
     write_table,
 )
+from wildtally.session import shuffle_partitions
 
 # Counts above this are taken as reliable and are not discounted, as Katz advises.
 MAX_DISCOUNTED = 5
@@ -191,7 +200,8 @@ def fit_and_score(
         table, frequent = _fit_table(chunks, layout, tables[-1] if tables else unigrams, busy_from)
         tables.append(table)
 
-    described = [{name: np.asarray(value).tolist() for name, value in asdict(part).items()} for part in (unigrams, *tables)]
+    orders = [asdict(part) for part in (unigrams, *tables)]
+    described = [{name: np.asarray(value).tolist() for name, value in fields.items()} for fields in orders]
     write_json(spark, f"{folder}/model.json", described)
     model = KatzModel(folder, unigrams, tuple(tables))
     return Scored(model, _score(model, chunks))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from wildtally.functions.columns import evaluate_once
 from wildtally.llm.license_templates import TEMPLATES, Template
 from wildtally.llm.text import bind, readable, windows
 from wildtally.sources.tables import small_table
@@ -46,8 +47,7 @@ def scan_licenses(
     index = fingerprint_index(docs.sparkSession, templates)
     numbered = F.transform(_fingerprints("text"), lambda value, at: F.struct(value.alias("value"), at.alias("at")))
     hits = F.filter(numbered, lambda fingerprint: fingerprint.value.isin(*index))
-    # A generator keeps Spark from computing the hits once more for the condition.
-    looked_up = docs.select("doc_id", readable("text").alias("text")).select("*", F.explode(F.array(hits)).alias("hits"))
+    looked_up = docs.select("doc_id", readable("text").alias("text")).withColumn("hits", evaluate_once(hits))
     candidates = looked_up.selectExpr("doc_id", "if(size(hits) > 0, text, '') AS text", "hits")
 
     kind = DataType.fromDDL(_MATCHES)
@@ -68,11 +68,13 @@ def fingerprint_index(spark: SparkSession, templates: Sequence[Template]) -> dic
             window = F.slice(values, start + 1, WINDOW)
             return F.array_min(F.transform(window, lambda value, at: F.struct(value, -(start + at))))
 
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - WINDOW, F.lit(0))), rightmost_least))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(values) - WINDOW, F.lit(0)))
+        return F.array_distinct(F.transform(starts, rightmost_least))
 
-    texts = small_table(spark, [(at, template.text) for at, template in enumerate(templates)], "template int, text string")
+    texts = small_table(spark, list(enumerate(template.text for template in templates)), "template int, text string")
+    winnowed = texts.select("template", F.inline(bind(_fingerprints("text"), winnow)))
     index = defaultdict(list)
-    for template, value, negated_place in texts.select("template", F.inline(bind(_fingerprints("text"), winnow))).collect():
+    for template, value, negated_place in winnowed.collect():
         index[value].append((template, -negated_place))
     return dict(index)
 
@@ -141,14 +143,15 @@ class _Aligner:
         spans = [word.span() for word in re.finditer(_WORD, text)]
         words = [text[start:end].lower() for start, end in spans]
         seeds = {(template, hit["at"] - place) for hit in hits for template, place in self.index[hit["value"]]}
-        found = [(template, aligned) for template, diagonal in seeds for aligned in self._near(template, words, diagonal)]
+        found = [(template, near) for template, diagonal in seeds for near in self._near(template, words, diagonal)]
         matches, claimed = [], set()
         for template, (_, positions) in sorted(found, key=lambda entry: (-entry[1].score, entry)):
             stretch, wording = range(positions[0], positions[-1] + 1), self.wordings[template]
             if claimed.isdisjoint(stretch):
                 claimed.update(stretch)
                 start, end = spans[stretch[0]][0], spans[stretch[-1]][1]
-                matches.append((wording.license, template, len(positions) / len(wording.words), start, end, text[start:end]))
+                coverage = len(positions) / len(wording.words)
+                matches.append((wording.license, template, coverage, start, end, text[start:end]))
         return sorted(matches, key=lambda match: match[3])
 
     def _near(self, template: int, words: list[str], diagonal: int) -> Iterator[Alignment]:

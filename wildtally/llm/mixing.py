@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.llm.arrays import ranges, row_hashes
-from wildtally.llm.tables import Keyed, join_side, keyed, save, sorted_parts, with_offsets
+from wildtally.llm.tables import Keyed, join_side, keyed, save, save_sorted
 from wildtally.llm.text import SPACE, WORD, bind, words
+from wildtally.operators.joins import join_lookup
+from wildtally.operators.numbering import with_offsets
 from wildtally.sources.tables import small_table
 
 # A token is a word with the white space around it, so that a document's tokens spell its text.
@@ -93,14 +95,16 @@ def mix_sources(
         list(zip(range(len(names)), names, firsts, sizes, map(float, targets))),
         "source_no int, name string, first_token long, source_size long, target double",
     )
-    inputs = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.name)).drop("name")
+    # Inside a struct, the null source is a join key like any other.
+    sources = save(sources.withColumn("named", F.struct("name")))
+    inputs = join_lookup(sized.selectExpr("*", "struct(source AS name) AS named"), sources, ["named"])
     budgets = [min(round(target), math.floor(settings.max_epochs * size)) for target, size in zip(targets, sizes)]
     slots = _slots(spark, np.array(sizes, np.int64), np.array(budgets, np.int64), settings)
     filled = slots.join(_packed_blocks(table, inputs, settings), ["source_no", "block"])
-    blocks = filled.join(F.broadcast(sources), "source_no").select(
+    blocks = join_lookup(filled, sources, ["source_no"]).select(
         "shard", "slot", F.col("name").alias("source"), "epoch", "n_tokens", _first_tokens(filled).alias("pieces")
     )
-    return Mixture(table, inputs.drop("source_no", "first_token"), blocks)
+    return Mixture(table, inputs.drop("named", "name", "source_no", "first_token"), blocks)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], scale: float, max_epochs: float) -> list[Fraction]:
@@ -139,7 +143,7 @@ def _packed_blocks(table: Keyed, inputs: DataFrame, settings: MixSettings) -> Da
     """Per source and ``block`` index, the ``pieces`` of documents in it, each ``at`` its place in the block."""
     length = settings.block_tokens
     shuffled = inputs.where("size > 0").select("row", "source_no", "first_token", "size")
-    shuffled = sorted_parts(shuffled, ["source_no", F.xxhash64(F.lit(settings.seed), "row"), "row"]).rows
+    shuffled = save_sorted(shuffled, ["source_no", F.xxhash64(F.lit(settings.seed), "row"), "row"]).rows
     places = with_offsets(shuffled, "size").selectExpr("row", "source_no", "offset - first_token AS before")
     placed = table.select("doc_id", "text").join(join_side(places), "row")
 
@@ -174,7 +178,8 @@ def _first_tokens(filled: DataFrame) -> Column:
     def shorten(piece: Column) -> Column:
         room = filled.n_tokens - piece.at
         text = F.concat_ws("", F.slice(_tokens(piece.text), 1, room))
-        return F.when(piece.n_tokens <= room, piece).otherwise(piece.withField("n_tokens", room).withField("text", text))
+        shortened = piece.withField("n_tokens", room).withField("text", text)
+        return F.when(piece.n_tokens <= room, piece).otherwise(shortened)
 
     return F.transform(F.filter(filled.pieces, lambda piece: piece.at < filled.n_tokens), shorten)
 
@@ -223,7 +228,8 @@ def _fill_sections(
         sections = _deal(draws, section_shards * settings.shard_blocks, np.random.default_rng(settings.seed))
         before_section, quotas = next(islice(sections, section, None))
         random = np.random.default_rng([settings.seed, section + 1])
-        for shard, (before, counts) in enumerate(_deal(quotas, settings.shard_blocks, random), section * section_shards):
+        hands = _deal(quotas, settings.shard_blocks, random)
+        for shard, (before, counts) in enumerate(hands, section * section_shards):
             source = np.repeat(np.arange(len(counts)), counts)
             size = sizes[source]
             epoch, index = np.divmod(ranges(before_section + before, counts), _blocks_for(size, settings))

@@ -97,7 +97,8 @@ def calibrate(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qualit
     good labelled document get no level.
     """
     chosen = _choose_levels(_signals(docs.select("doc_id", *_inputs(policy))), labels, policy)
-    return chosen.withColumn("cutoffs", F.struct(*(rule.cutoff(chosen.level).alias(rule.name) for rule in policy.rules)))
+    cutoffs = (rule.cutoff(chosen.level).alias(rule.name) for rule in policy.rules)
+    return chosen.withColumn("cutoffs", F.struct(*cutoffs))
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -159,7 +160,8 @@ def _repeats(runs: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return (entry.run == F.get(ordered, at - 1).run) | (entry.run == F.get(ordered, at + 1).run)
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry.at, entry.at + REPEAT_WINDOW - 1))
+        repeated = F.filter(ordered, has_twin)
+        spans = F.transform(repeated, lambda entry: F.sequence(entry.at, entry.at + REPEAT_WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(spans)))
 
     placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at")))

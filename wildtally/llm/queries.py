@@ -77,7 +77,8 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the base rule and by the cutoffs that the labels certify for its language."""
     judged = judge_quality(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *signals, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *signals, "base_failed", "kept", failed_rules)
 
 
 def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ last response of the parts before it, so a URL with a third of all captures is n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildtally.llm.tables import keyed, save, sorted_parts
+from wildtally.llm.tables import keyed, save, save_sorted
 from wildtally.llm.text import bind
 from wildtally.llm.warc import header_fields, header_value, with_canonical_url
 from wildtally.operators.joins import salted_join
@@ -63,13 +63,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     sources = _latest_earlier(placed.select("row", "canonical_url", "captured_at", "is_revisit"))
     revisits = save(placed.where("is_revisit").join(sources, "row", "left")).rows
-    responses = captures.where("is_full").select("payload", *(F.col(name).alias(f"source_{name}") for name in ["row", *described]))
+    of_source = (F.col(name).alias(f"source_{name}") for name in ["row", *described])
+    responses = captures.where("is_full").select("payload", *of_source)
     joined = salted_join(revisits, responses, ["source_row"], "left")
 
     outcome = (
         F.when(F.expr("canonical_url IS NULL OR captured_at IS NULL"), "unplaced")
         .when(F.col("source_row").isNull(), "no_earlier_response")
-        .otherwise(bind(_validators_agree(), lambda agree: F.when(agree, "resolved").when(~agree, "validator_mismatch").otherwise("unverified")))
+        .otherwise(bind(_validators_agree(), _validation_outcome))
     )
     resolved = F.col("outcome") == "resolved"
     return joined.withColumn("outcome", outcome).select(
@@ -88,14 +89,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """The ``source_row`` of each revisit ``row`` that has one: an as-of join by URL."""
     usable = captures.where("canonical_url IS NOT NULL AND captured_at IS NOT NULL")
-    parts = sorted_parts(usable, ["canonical_url", "captured_at", F.desc("is_revisit"), "row"]).rows
+    parts = save_sorted(usable, ["canonical_url", "captured_at", F.desc("is_revisit"), "row"]).rows
     parts = parts.withColumn("response", F.expr("if(is_revisit, NULL, struct(seat, canonical_url, row))"))
     closing = parts.groupBy("part").agg(F.max("response").alias("closing"))
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     inherited = closing.selectExpr("part", f"last(closing, true) OVER (ORDER BY part {earlier}) AS inherited")
     latest = "coalesce(last(response, true) OVER (PARTITION BY part ORDER BY seat), inherited)"
     matched = parts.join(F.broadcast(inherited), "part").withColumn("latest", F.expr(latest))
-    return matched.where("is_revisit AND latest.canonical_url = canonical_url").selectExpr("row", "latest.row AS source_row")
+    sourced = matched.where("is_revisit AND latest.canonical_url = canonical_url")
+    return sourced.selectExpr("row", "latest.row AS source_row")
 
 
 def _validators_agree() -> Column:
@@ -108,6 +110,10 @@ def _validators_agree() -> Column:
     return F.coalesce(same_tag, modified == source_modified, F.col("payload_digest") == F.col("source_payload_digest"))
 
 
+def _validation_outcome(agree: Column) -> Column:
+    return F.when(agree, "resolved").when(~agree, "validator_mismatch").otherwise("unverified")
+
+
 def _merged(stored: Column, fresh: Column) -> Column:
     """The stored fields whose names no permitted fresh field has, and then those fresh fields."""
 

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.llm.tables import join_side, keyed, sorted_parts, with_offsets
+from wildtally.llm.tables import join_side, keyed, save_sorted
 from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.numbering import with_offsets
 
 VIRTUAL_NODES = 512
 _RING_END = (1 << 63) - 1
@@ -35,7 +36,7 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, virtual_node
     # The end of the ring is a node of no shard, so that the keys before it wrap around.
     end = docs.sparkSession.range(1).select(F.lit(_RING_END).alias("point"))
     everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [keys, nodes, end])
-    ring = sorted_parts(everything, ["point", F.asc_nulls_last("row"), F.asc_nulls_last("shard")])
+    ring = save_sorted(everything, ["point", F.asc_nulls_last("row"), F.asc_nulls_last("shard")])
     numbered = with_offsets(ring.rows)
 
     node_count = shards * virtual_nodes + 1
@@ -93,7 +94,8 @@ def _admit(arcs: DataFrame) -> DataFrame:
     """One wave: the next shard with room for each arc, and how many of the arc's waiting keys it admits."""
     has_room = "if(load < capacity, struct(shard, capacity, load), NULL)"
     ahead = f"last({has_room}, true) OVER (ORDER BY offset DESC)"
-    wrapped = f"last({has_room}, true) OVER (ORDER BY offset DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    whole_ring = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    wrapped = f"last({has_room}, true) OVER (ORDER BY offset DESC {whole_ring})"
     aimed = arcs.coalesce(1).selectExpr("*", f"coalesce({ahead}, {wrapped}) AS host")
     first_slot = "host.load + sum(waiting) OVER (PARTITION BY host.shard ORDER BY offset) - waiting"
     queued = aimed.selectExpr("*", "host.shard AS target", f"{first_slot} AS first_slot")

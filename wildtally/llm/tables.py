@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder, intermediate tables on shared storage, and keys and offsets for rows."""
+"""The corpus tables of a data folder, intermediate tables on shared storage, and keys for rows."""
 
 import uuid
 from collections.abc import Sequence
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wildtally.functions.columns import ColumnOrName
 from wildtally.operators.checkpoints import Measured, measure_afresh
-from wildtally.session import BROADCAST_BYTES, temporary_settings
+from wildtally.operators.joins import broadcast_if_small
+from wildtally.operators.numbering import sorted_parts
+from wildtally.session import temporary_settings
 from wildtally.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
@@ -29,10 +31,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def save(rows: DataFrame, **figures: Column) -> Measured:
     """Write ``rows`` under ``spark.checkpoint.dir``, taking their size and the aggregates in ``figures``."""
     with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
@@ -41,28 +39,13 @@ def save(rows: DataFrame, **figures: Column) -> Measured:
 
 def join_side(side: DataFrame | Measured) -> DataFrame:
     """One side of a join that has no busy keys: saved, and broadcast if its measured size allows."""
-    saved = side if isinstance(side, Measured) else save(side)
-    return F.broadcast(saved.rows) if saved.size_bytes <= BROADCAST_BYTES.of(saved.rows.sparkSession) else saved.rows
-
+    return broadcast_if_small(side if isinstance(side, Measured) else save(side))
 
-def sorted_parts(rows: DataFrame, order: Sequence[ColumnOrName]) -> Measured:
-    """``rows`` sorted and saved, with the rising ``part`` that each fell into and its ``seat`` there, from 0.
 
-    ``order`` must leave no ties; then the parts are even whatever the skew. ``rows`` is read twice.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The low 33 bits of such an id count the rows of its partition.
-    seat = F.monotonically_increasing_id() % (1 << 33)
-    return save(ordered.withColumns({"part": F.spark_partition_id(), "seat": seat}))
-
-
-def with_offsets(parts: DataFrame, size: str | None = None) -> DataFrame:
-    """Add ``offset`` to ``sorted_parts``: the number of earlier rows, or the sum of their ``size`` column."""
-    totals = parts.groupBy("part").agg(F.expr(f"sum({size or 1}) AS total"))
-    bases = totals.selectExpr("part", "sum(total) OVER (ORDER BY part) - total AS base")
-    within = f"sum({size}) OVER (PARTITION BY part ORDER BY seat) - {size}" if size else "seat"
-    placed = parts.join(F.broadcast(bases), "part").withColumn("offset", F.expr(f"base + {within}"))
-    return placed.drop("part", "seat", "base")
+def save_sorted(rows: DataFrame, order: Sequence[ColumnOrName]) -> Measured:
+    """``sorted_parts``, written as ``save`` writes."""
+    with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
+        return sorted_parts(rows, order)
 
 
 @dataclass(frozen=True)

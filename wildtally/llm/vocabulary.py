@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from wildtally.functions.columns import or_else
 from wildtally.llm.arrays import lengths_of, one_list, split_words, text_slices
 from wildtally.llm.id_blocks import pack, unpack
-from wildtally.llm.tables import WRITE_SETTINGS, sorted_parts, with_offsets
+from wildtally.llm.tables import WRITE_SETTINGS, save_sorted
 from wildtally.llm.text import readable
+from wildtally.operators.numbering import with_offsets
 from wildtally.session import temporary_settings
 
 START, UNKNOWN, FIRST_WORD = 0, 1, 2
@@ -51,7 +52,7 @@ def count_words(tokenised: DataFrame) -> DataFrame:
     """The vocabulary of the training texts."""
     seen = tokenised.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
     counted = seen.groupBy("word").agg(F.sum("count").alias("count"))
-    ranked = with_offsets(sorted_parts(counted, [F.desc("count"), "word"]).rows)
+    ranked = with_offsets(save_sorted(counted, [F.desc("count"), "word"]).rows)
     return ranked.selectExpr("word", "count", f"offset + {FIRST_WORD} AS id")
 
 

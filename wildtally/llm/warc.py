@@ -85,12 +85,15 @@ def with_canonical_url(rows: DataFrame, url: str) -> DataFrame:
     """
     pattern = r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#\s]*)(?:\?([^#\s]*))?"
 
+    def by_name(pair: Column, at: Column) -> Column:
+        return F.struct(F.substring_index(pair, "=", 1), at, pair.alias("pair"))
+
     def spell(escaped: Column) -> Column:
         scheme, authority, path, query = (F.regexp_extract(escaped, pattern, group) for group in range(1, 5))
         origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), authority)), r"\.?(:\d+|):?$", "$1")
         origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
         parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
-        ranked = F.transform(parameters, lambda pair, at: F.struct(F.substring_index(pair, "=", 1), at, pair.alias("pair")))
+        ranked = F.transform(parameters, by_name)
         query = F.nullif(F.array_join(F.sort_array(ranked).pair, "&"), F.lit(""))
         return F.when(escaped.rlike(pattern), F.concat_ws("?", F.concat(origin, _without_dot_segments(path)), query))
 
@@ -121,7 +124,8 @@ def _without_dot_segments(path: Column) -> Column:
 
 def _cut_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def batch_of(path: str, records: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"file": pa.array([path] * len(records), pa.string()), "record": pa.array(records, pa.binary())})
+        paths = pa.array([path] * len(records), pa.string())
+        return pa.record_batch({"file": paths, "record": pa.array(records, pa.binary())})
 
     for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
         stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
