@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import database, documents, edited, odd_rows, prose, untouched_extras, words_of
 from tests.support import assert_same_rows, flood_groups
+from wildtally.llm import jaccard_join as jaccard_module
 from wildtally.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from wildtally.llm.queries import run_jaccard_join
 
@@ -57,6 +58,30 @@ def test_no_link_near_the_threshold_is_lost_or_counted_twice_across_tiles(spark,
     assert_same_rows(actual, by_brute_force(rows))
 
 
+def test_crowds_and_their_stragglers_are_deduplicated_like_all_pairs(spark):
+    luck, base = random.Random(2), prose("base", 120)
+    texts = [edited(base, *luck.sample(range(120), luck.choice([1, 1, 2, 3, 4])), mark=at) for at in range(200)]
+    rows = list(enumerate(texts + [edited(text, 119, mark="twin") for text in texts[:60]]))
+    expected = [row[:1] for row in by_brute_force(rows) if row[4]]
+    assert 20 < len(expected) < 150
+    kept = drop_near_duplicates(documents(spark, rows), JoinSettings(block_texts=8))
+    assert_same_rows(kept.select("doc_id"), expected)
+
+
+def test_the_work_of_deduplicating_a_crowd_grows_in_proportion_to_it(spark, monkeypatch):
+    tiles, seated = jaccard_module._tiles, Counter()
+
+    def counting(members):
+        seated[size] += members.count()
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard_module, "_tiles", counting)
+    for size in (300, 1200):
+        rows = [(at, edited(prose("base", 200), at % 200, mark=at)) for at in range(size)]
+        assert drop_near_duplicates(documents(spark, rows), JoinSettings(block_texts=16)).count() == 1
+    assert seated[1200] < 4.5 * seated[300]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, edited(prose("long", 60_000), 59_990)), (2, "one two"), (3, "One  two"), (4, "one")]
     docs, expected = documents(spark, rows), by_brute_force(rows)

@@ -9,6 +9,9 @@
 No pair ever leaves a task: a tile reports how many links each text has there, and a forest that spans them. A
 pair belongs to the first band that it agrees on, so it is counted once. Counting the links of a crowd of
 different near copies takes time quadratic in its size, in tiles of bounded size that any task can take.
+
+De-duplication needs only the classes, and so stays linear in such a crowd. It first compares each block with
+itself, which connects most of the crowd, and then compares only the texts left over with all the others.
 """
 
 import hashlib
@@ -23,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.llm.arrays import bounds, even_cuts, lengths_of, ranges, row_codes, row_hashes, split_words, text_slices
@@ -90,16 +93,16 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     links connect. It is named by its smallest ``doc_id``, whose row alone is ``kept``; null ids come last, and a
     repeated row is a copy like any other. Other columns are ignored, and no rows give no rows.
     """
-    return _classes(keyed(docs), settings).drop("row")
+    return _classes(keyed(docs), settings, count_links=True).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The one row of each class that ``jaccard_join`` keeps, with all its columns as they were."""
     table = keyed(docs)
-    return table.without(_classes(table, settings).where("NOT kept"))
+    return table.without(_classes(table, settings, count_links=False).where("NOT kept"))
 
 
-def _classes(table: Keyed, settings: JoinSettings) -> DataFrame:
+def _classes(table: Keyed, settings: JoinSettings, count_links: bool) -> DataFrame:
     docs = table.select("doc_id", readable("text").alias("text"))
     docs = docs.withColumns({name: F.col(name).cast("long") for name in ("row", "doc_id")})
     sketch_schema = "row long, doc_id long, digest binary, n_words long, signature binary"
@@ -112,11 +115,15 @@ def _classes(table: Keyed, settings: JoinSettings) -> DataFrame:
     )
     texts = save(texts).rows
 
-    members = _tile_members(texts, settings)
-    hopeful = save(_tiles(members).mapInArrow(partial(_prune, settings), members.schema)).rows
-    wanted = docs.selectExpr("row AS node", "text").join(join_side(hopeful.select("node").distinct()), "node")
-    report_schema = "node long, anchor long, links long, best double"
-    reports = save(_tiles(hopeful.join(wanted, "node")).mapInArrow(partial(_verify, settings), report_schema)).rows
+    seats, crowded = _seats(texts, settings)
+    compare = partial(_compare, docs, texts, settings)
+    if count_links or not crowded:
+        reports = compare(seats.selectExpr("*", "0L AS meets_from", "blocks - 1 AS meets_to"))
+    else:
+        seats = save(seats).rows
+        reports = compare(seats.selectExpr("*", "own AS meets_from", "own AS meets_to"))
+        if (left_over := save(_left_over(seats.where("blocks > 1"), _components(reports), settings))).count:
+            reports = reports.union(compare(left_over.rows))
 
     marked = join_lookup(sketches.select("row", "doc_id", "digest"), _linked_texts(texts, reports), ["digest"], "left")
     return marked.selectExpr(
@@ -129,20 +136,58 @@ def _classes(table: Keyed, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _tile_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each text once per tile: per bucket that it shares, and per pair of that bucket's blocks that holds it."""
+def _seats(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, bool]:
+    """Each text per bucket that it shares, in its ``own`` of the bucket's ``blocks``; and whether any has several."""
     band_bytes = 2 * settings.band_width
     bucket = f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes}))"
     buckets = f"transform(sequence(0, {settings.bands - 1}), band -> {bucket})"
     banded = texts.selectExpr("node", "n_words", f"posexplode({buckets}) AS (band, bucket)")
-    load = f"greatest(count(*) / {settings.block_texts}, sum(n_words) / {settings.block_words})"
-    sizes = banded.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr(f"least(ceil({load}), count(*)) AS blocks"))
-    shared = join_lookup(banded.drop("n_words"), save(sizes.where("size > 1").drop("size")), ["bucket"])
-    seats = shared.groupBy("node").agg(F.expr("collect_list(struct(bucket, band, blocks)) AS seats"))
-    seated = texts.join(seats, "node").selectExpr("node", "copies", "signature", "inline(seats)")
-    paired = seated.selectExpr("*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-    tile = ["least(own, other) AS low", "greatest(own, other) AS high"]
-    return paired.selectExpr("own", "node", "bucket", "band", *tile, "copies", "signature")
+    sizes = banded.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("sum(n_words) AS words")).where("size > 1")
+    shared = save(sizes.select("bucket", _blocks(settings).alias("blocks")), crowded=F.expr("count_if(blocks > 1) > 0"))
+    seats = join_lookup(banded, shared, ["bucket"]).selectExpr("*", "pmod(xxhash64(node, band), blocks) AS own")
+    return seats, shared.figures["crowded"]
+
+
+def _blocks(settings: JoinSettings) -> Column:
+    """How many blocks hold ``size`` texts with that many ``words``."""
+    return F.expr(f"least(ceil(greatest(size / {settings.block_texts}, words / {settings.block_words})), size)")
+
+
+def _left_over(seats: DataFrame, components: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Seats for all pairs of a bucket but those within its largest component. The other texts get the first blocks."""
+    placed = seats.join(join_side(components), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = (
+        placed.groupBy("bucket", "component")
+        .agg(F.expr("count(*) AS size"), F.expr("sum(n_words) AS words"))
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(size, words, component)) AS top"), *(F.sum(of).alias(of) for of in ("size", "words")))
+        .selectExpr("bucket", "top.component AS largest", "size - top.size AS size", "words - top.words AS words")
+    )
+    rest = rest.where("size > 0").select("bucket", "largest", _blocks(settings).alias("open"))
+    return join_lookup(placed, rest, ["bucket"]).selectExpr(
+        "node",
+        "bucket",
+        "band",
+        "if(component = largest, open + own, pmod(xxhash64(node), open)) AS own",
+        "0L AS meets_from",
+        "if(component = largest, open, open + blocks) - 1 AS meets_to",
+    )
+
+
+def _compare(docs: DataFrame, texts: DataFrame, settings: JoinSettings, seats: DataFrame) -> DataFrame:
+    """The reports of the tiles in which each seat's ``own`` block meets those from ``meets_from`` to ``meets_to``."""
+    seat = "struct(bucket, band, own, meets_from, meets_to)"
+    members = (
+        texts.join(seats.groupBy("node").agg(F.expr(f"collect_list({seat}) AS seats")), "node")
+        .selectExpr("node", "copies", "signature", "inline(seats)")
+        .withColumn("other", F.expr("explode(sequence(meets_from, meets_to))"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("own", "node", *_TILE, "copies", "signature")
+    )
+    hopeful = save(_tiles(members).mapInArrow(partial(_prune, settings), members.schema)).rows
+    wanted = docs.selectExpr("row AS node", "text").join(join_side(hopeful.select("node").distinct()), "node")
+    report_schema = "node long, anchor long, links long, best double"
+    return save(_tiles(hopeful.join(wanted, "node")).mapInArrow(partial(_verify, settings), report_schema)).rows
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -150,11 +195,14 @@ def _tiles(members: DataFrame) -> DataFrame:
     return members.groupBy(*_TILE).agg(F.sort_array(F.collect_list(F.struct(*members.columns))).alias("members"))
 
 
+def _components(reports: DataFrame) -> DataFrame:
+    return connected_components(reports.where("node != anchor").selectExpr("node AS a", "anchor AS b").distinct())
+
+
 def _linked_texts(texts: DataFrame, reports: DataFrame) -> DataFrame:
     """Per ``digest`` that has copies or links: its class, and the links of each of its rows."""
-    forest = reports.where("node != anchor").selectExpr("node AS a", "anchor AS b").distinct()
     totals = reports.groupBy("node").agg(F.expr("sum(links) AS links"), F.expr("max(best) AS best"))
-    placed = texts.join(join_side(totals.join(connected_components(forest), "node")), "node", "left")
+    placed = texts.join(join_side(totals.join(_components(reports), "node")), "node", "left")
     linked = placed.where("copies > 1 OR links > 0").selectExpr(
         "digest",
         "node",
