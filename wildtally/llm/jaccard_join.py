@@ -192,7 +192,8 @@ def _compare(docs: DataFrame, texts: DataFrame, settings: JoinSettings, seats: D
 
 def _tiles(members: DataFrame) -> DataFrame:
     """One row per tile, with its members ordered by block."""
-    return members.groupBy(*_TILE).agg(F.sort_array(F.collect_list(F.struct(*members.columns))).alias("members"))
+    member = F.struct("own", *(name for name in members.columns if name != "own"))
+    return members.groupBy(*_TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
 def _components(reports: DataFrame) -> DataFrame:
