@@ -16,7 +16,7 @@ itself, which connects most of the crowd, and then compares only the texts left
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate
@@ -28,17 +28,19 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wildtally.llm.arrays import bounds, even_cuts, lengths_of, ranges, row_codes, row_hashes, split_words, text_slices
 from wildtally.llm.tables import Keyed, join_side, keyed, save
 from wildtally.llm.text import readable
 from wildtally.operators.components import connected_components
 from wildtally.operators.joins import join_lookup
+from wildtally.session import temporary_settings
 
 _TILE = ["bucket", "band", "low", "high"]
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _SHINGLES_IN_CACHE = 1 << 15
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 16
 _MATRIX_CELLS = 1 << 22
 
 
@@ -106,7 +108,7 @@ def _classes(table: Keyed, settings: JoinSettings, count_links: bool) -> DataFra
     docs = table.select("doc_id", readable("text").alias("text"))
     docs = docs.withColumns({name: F.col(name).cast("long") for name in ("row", "doc_id")})
     sketch_schema = "row long, doc_id long, digest binary, n_words long, signature binary"
-    sketches = save(docs.mapInArrow(partial(_sketch, settings), sketch_schema)).rows
+    sketches = _mapped(docs, partial(_sketch, settings), sketch_schema)
     texts = sketches.groupBy("digest").agg(
         F.expr("min(row) AS node"),
         F.expr("min(doc_id) AS first_id"),
@@ -136,6 +138,12 @@ def _classes(table: Keyed, settings: JoinSettings, count_links: bool) -> DataFra
     )
 
 
+def _mapped(rows: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+    """The saved result of a step over Arrow batches, which are kept small since they lie outside the heap."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * _SLICE_BYTES}):
+        return save(rows.mapInArrow(step, schema)).rows
+
+
 def _seats(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, bool]:
     """Each text per bucket that it shares, in its ``own`` of the bucket's ``blocks``; and whether any has several."""
     band_bytes = 2 * settings.band_width
@@ -184,10 +192,10 @@ def _compare(docs: DataFrame, texts: DataFrame, settings: JoinSettings, seats: D
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .select("own", "node", *_TILE, "copies", "signature")
     )
-    hopeful = save(_tiles(members).mapInArrow(partial(_prune, settings), members.schema)).rows
+    hopeful = _mapped(_tiles(members), partial(_prune, settings), members.schema)
     wanted = docs.selectExpr("row AS node", "text").join(join_side(hopeful.select("node").distinct()), "node")
     report_schema = "node long, anchor long, links long, best double"
-    return save(_tiles(hopeful.join(wanted, "node")).mapInArrow(partial(_verify, settings), report_schema)).rows
+    return _mapped(_tiles(hopeful.join(wanted, "node")), partial(_verify, settings), report_schema)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
