@@ -34,7 +34,7 @@ def test_every_template_is_told_from_its_relatives_with_its_span(spark):
     texts = [f"🦜 {prose(at, at)}\n# {template.text.upper()}.\n{prose(-at, 9)}" for at, template in enumerate(TEMPLATES)]
     for template, text, (match,) in zip(TEMPLATES, texts, found_in(spark, texts), strict=True):
         assert (match.license, match.coverage) == (template.license, 1.0)
-        assert match.text == text[match.start : match.end] == template.text.upper().rstrip(".")
+        assert match.text == text[match.start : match.end] == template.text.upper().rstrip("./")
 
 
 def test_edits_lower_the_coverage_and_fragments_or_other_names_do_not_match(spark):
