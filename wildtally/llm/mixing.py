@@ -65,7 +65,8 @@ class Mixture:
 
         ``text`` is what that epoch takes, in order. Only a source's last epoch can leave part of a document out.
         """
-        pieces = self.blocks.select("epoch", F.inline("pieces"))
+        # One shuffle by row serves both the grouping and the join.
+        pieces = self.blocks.select("epoch", F.inline("pieces")).repartition("row")
         text = "array_join(sort_array(collect_list(struct(start, text))).text, '') AS text"
         return self.table.extended(pieces.groupBy("row", "epoch").agg(F.expr(text)).drop("epoch"), "inner")
 
