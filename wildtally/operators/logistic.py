@@ -2,6 +2,7 @@
 
 MLlib would fit them one job after another. Here one Newton step is one aggregate: Spark adds up every model's
 gradient and curvature across partitions, and tasks solve the small systems. A model leaves once it has converged.
+The optimum is unique, so starting from a fit to a small sample only saves steps.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from wildtally.operators import ConvergenceError
-from wildtally.operators.checkpoints import measure_afresh
-from wildtally.operators.joins import join_sized
+from wildtally.operators.checkpoints import measure, measure_afresh
+from wildtally.operators.joins import join_lookup, join_sized
 
 RIDGE = 0.5
-# Newton's method squares the error, so after a step this short the weights are right to the digits kept.
-SETTLED_STEP = 1e-3
+START_ROWS = 5_000
+# Newton's method squares the error, so after a step this short the weights are right far beyond the digits kept.
+SETTLED_STEP = 1e-6
 WEIGHT_DIGITS = 6
-MAX_STEPS = 200
+MAX_STEPS = 100
+_ROUNDING = 1 + 1e-9
 
 
 def predicted(terms: Sequence[str]) -> Column:
     """The probability that the column ``weights`` gives to a row with these SQL ``terms``."""
-    logit = " + ".join(["weights[0]", *(f"weights[{no}] * ({term})" for no, term in enumerate(terms, 1))])
-    return F.expr(f"1 / (1 + exp(-({logit})))")
+    return F.expr(f"1 / (1 + exp(-({_logit(terms)})))")
 
 
 def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequence[str], outcome: str) -> DataFrame:
@@ -39,23 +42,30 @@ def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequen
     values = (f"double({term}) AS {name}" for name, term in zip(names, terms, strict=True))
     rows = examples.selectExpr(*keys, f"double({outcome}) AS y", *values)
     factors = ["1", *names]
+    pairs = combinations_with_replacement(factors, 2)
     sums = {
-        "weights": (f"first(weights[{no}])" for no in range(len(factors))),
-        "gradient": (f"sum((y - p) * {x})" for x in factors),
-        "curvature": (f"sum(spread * {a} * {b})" for a, b in combinations_with_replacement(factors, 2)),
+        "loss": "sum(greatest(logit, 0) + log1p(exp(-abs(logit))) - y * logit)",
+        "gradient": f"array({', '.join(f'sum((y - p) * {x})' for x in factors)})",
+        "curvature": f"array({', '.join(f'sum(p * (1 - p) * {a} * {b})' for a, b in pairs)})",
     }
-    aggregates = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in sums.items()]
-    improve = F.arrow_udf(_newton_step, "weights array<double>, step double")
-
-    start = f"array(ln((sum(y) + 0.5) / (sum(1 - y) + 0.5)){', 0D' * len(terms)}) AS weights"
-    models = measure_afresh(rows.groupBy(*keys).agg(F.expr(start)))
-    moving, settled = models.rows, []
-    for step_no in range(MAX_STEPS):
-        fitted = join_sized(rows, moving, models.size_bytes, keys).withColumn("p", predicted(names))
-        totals = fitted.withColumn("spread", F.expr("p * (1 - p)")).groupBy(*keys).agg(*aggregates)
-        # A limit on the length of a step, which slowly shrinks, rules out overshooting to and fro.
-        improved = totals.select(*keys, improve(*sums, F.lit(30 / (10 + step_no))).alias("model"))
-        models = measure_afresh(improved.select(*keys, "model.*"), moving=F.count_if(F.col("step") > SETTLED_STEP))
+    improve = F.arrow_udf(_newton_step, "weights array<double>, best array<double>, best_loss double, step double")
+
+    sizes = measure(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
+    sample = join_lookup(rows, sizes, keys).where(F.rand(0) * F.col("_size") < START_ROWS).select(*rows.columns)
+    start_schema = rows.select(*keys).schema.add("weights", ArrayType(DoubleType()))
+    models = measure(sample.groupBy(*keys).applyInArrow(lambda own: _fit_sample(keys, own), start_schema))
+    moving, settled = models.rows.selectExpr("*", "weights AS best", "double('infinity') AS best_loss"), []
+    for _ in range(MAX_STEPS):
+        totals = (
+            join_sized(rows, moving, models.size_bytes, keys)
+            .withColumn("logit", F.expr(_logit(names)))
+            .withColumn("p", F.expr("1 / (1 + exp(-logit))"))
+            .groupBy(*keys)
+            .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
+        )
+        improved = improve("weights", "best", "best_loss", *sums).alias("_next")
+        improved = join_sized(totals, moving, models.size_bytes, keys).select(*keys, improved).select(*keys, "_next.*")
+        models = measure_afresh(improved, moving=F.count_if(F.col("step") > SETTLED_STEP))
         moving = models.rows.where(F.col("step") > SETTLED_STEP)
         settled.append(models.rows.where(F.col("step") <= SETTLED_STEP))
         if not models.figures["moving"]:
@@ -64,15 +74,51 @@ def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequen
     raise ConvergenceError(f"{models.figures['moving']:,} regressions did not settle in {MAX_STEPS} steps")
 
 
-def _newton_step(weights: pa.Array, gradient: pa.Array, curvature: pa.Array, longest: pa.Array) -> pa.Array:
-    given = (weights, gradient, curvature)
-    weights, gradient, upper = (lists.flatten().to_numpy().reshape(len(lists), -1) for lists in given)
+def _logit(terms: Sequence[str]) -> str:
+    return " + ".join(["weights[0]", *(f"weights[{no}] * ({term})" for no, term in enumerate(terms, 1))])
+
+
+def _penalties(size: int) -> np.ndarray:
+    return np.r_[RIDGE / 50, np.full(size - 1, RIDGE)]
+
+
+def _fit_sample(keys: Sequence[str], sample: pa.Table) -> pa.Table:
+    y, *terms = (column.to_numpy() for column in sample.drop_columns(list(keys)).columns)
+    design, penalty = np.column_stack([np.ones(len(y)), *terms]), _penalties(len(terms) + 1)
+
+    def loss(weights: np.ndarray) -> float:
+        logit = design @ weights
+        return np.logaddexp(0, logit).sum() - y @ logit + penalty @ weights**2 / 2
+
+    weights = np.zeros(len(penalty))
+    for _ in range(MAX_STEPS):
+        p = 0.5 + 0.5 * np.tanh(design @ weights / 2)
+        hessian = (design.T * (p * (1 - p))) @ design + np.diag(penalty)
+        step = np.linalg.solve(hessian, design.T @ (y - p) - penalty * weights)
+        while loss(weights + step) > loss(weights) * _ROUNDING:
+            step /= 2
+        weights += step
+        if np.linalg.norm(step) <= SETTLED_STEP:
+            break
+    return sample.select(list(keys)).slice(0, 1).append_column("weights", pa.array([weights]))
+
+
+def _newton_step(
+    weights: pa.Array, best: pa.Array, best_loss: pa.Array, loss: pa.Array, gradient: pa.Array, curvature: pa.Array
+) -> pa.Array:
+    """The next weights of each model. One whose last step made it worse goes half-way back instead."""
+    lists = (weights, best, gradient, curvature)
+    weights, best, gradient, upper = (part.flatten().to_numpy().reshape(len(part), -1) for part in lists)
     models, size = weights.shape
-    penalty = np.r_[RIDGE / 50, np.full(size - 1, RIDGE)]
-    hessian, (row, column) = np.zeros((models, size, size)), np.triu_indices(size)
+    penalty, hessian, (row, column) = _penalties(size), np.zeros((models, size, size)), np.triu_indices(size)
     hessian[:, row, column] = hessian[:, column, row] = upper
     step = np.linalg.solve(hessian + np.diag(penalty), (gradient - penalty * weights)[..., None])[..., 0]
-    length = np.linalg.norm(step, axis=1)
-    moved = weights + step / np.maximum(1, length / longest.to_numpy())[:, None]
-    lists = pa.ListArray.from_arrays(np.arange(models + 1) * size, moved.ravel())
-    return pa.StructArray.from_arrays([lists, length], ["weights", "step"])
+    loss, best_loss = loss.to_numpy() + weights**2 @ penalty / 2, best_loss.to_numpy()
+    worse = loss > best_loss * _ROUNDING
+    state = {
+        "weights": list(np.where(worse[:, None], (weights + best) / 2, weights + step)),
+        "best": list(np.where(worse[:, None], best, weights)),
+        "best_loss": np.where(worse, best_loss, loss),
+        "step": np.where(worse, np.inf, np.linalg.norm(step, axis=1)),
+    }
+    return pa.record_batch(state).to_struct_array()
