@@ -65,10 +65,21 @@ def odd_tables() -> dict[str, list[dict]]:
         }
         for number in range(120)
     ]
+    reviews = [
+        {
+            "review_id": FIRST_ID + number,
+            "record_id": FIRST_ID + chance.choice([-1, 0, 0, 1]),
+            "reviewed_at": LOADED + timedelta(days=chance.randrange(3)),
+            "reviewer": chance.choice([None, "", "Al", "Bo"]),
+            "verdict": chance.choice([None, "confirmed", "renamed", "unsure"]),
+        }
+        for number in range(60)
+    ]
     outlines = [square(20, 10, 0.012_1), square(20, 10, 0.012_1), square(19, 9, 7)[::-1], ring((20, 10), (21, 11)), []]
     return {
         "occurrences": numbered(rows + rows[:40], FIRST_ID),
         "occurrence_revisions": revisions + revisions[:20],
+        "identification_reviews": reviews + reviews[:10],
         "reserves": [{"reserve_id": FIRST_ID + number, "ring": points} for number, points in enumerate(outlines)],
         "species_statuses": [{"scientific_name": "Aus cus", "aus_status": "Vulnerable", "nsw_status": "Not listed"}],
         "species_lists": [

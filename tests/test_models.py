@@ -23,6 +23,7 @@ from wildtally.plans.models.distribution import run_species_distribution_model,
 from wildtally.plans.models.doubt import doubtful_identification_scores, run_doubtful_identification_scores
 from wildtally.plans.models.habitat_topics import habitat_text_topics
 from wildtally.plans.models.occupancy import run_occupancy_detection_model
+from wildtally.plans.models.reviews import run_review_queue_scores
 from wildtally.plans.models.suggestions import likely_unrecorded_species, run_likely_unrecorded_species
 from wildtally.plans.models.trends import run_species_trend_model
 from wildtally.session import TASK_ROWS, temporary_settings
@@ -90,14 +91,15 @@ def test_a_signal_in_a_rare_word_is_learned(spark):
     assert scores.probability[scores.recorded].min() > scores.probability[~scores.recorded].max()
 
 
-def test_regressions_reach_the_same_optimum_however_the_rows_are_spread(spark):
+def test_regressions_reach_the_same_optimum_from_any_layout_and_start(spark, monkeypatch):
     chance = np.random.default_rng(0)
     examples = pd.DataFrame({"model": np.arange(600) % 2, "a": chance.normal(size=600), "b": chance.normal(size=600)})
     # The second model's classes can be told apart perfectly, so only the ridge keeps its weights finite.
     examples["hit"] = examples.a - 2 * examples.b > np.where(examples.model, 0, chance.logistic(size=600))
-    layouts = (spark.createDataFrame(examples).repartition(parts) for parts in (1, 7))
-    one, many = (dict(logistic_regressions(rows, ["model"], ["a", "b"], "hit").collect()) for rows in layouts)
-    assert one == many
+    rows = spark.createDataFrame(examples)
+    one = dict(logistic_regressions(rows.coalesce(1), ["model"], ["a", "b"], "hit").collect())
+    monkeypatch.setattr("wildtally.operators.logistic.START_ROWS", 30)
+    assert dict(logistic_regressions(rows.repartition(7), ["model"], ["a", "b"], "hit").collect()) == one
     for model, own in examples.groupby("model"):
         design, weights = np.c_[np.ones(len(own)), own.a, own.b], np.array(one[model])
         residuals = own.hit - 1 / (1 + np.exp(-design @ weights))
@@ -237,6 +239,18 @@ def test_planted_misidentifications_head_the_queue(spark):
     assert doubt.loc[104:203].min() > doubt.loc[304:].max()
 
 
+def test_names_that_experts_found_wrong_score_higher_when_held_out(spark, learning_dir, ask_learning):
+    verdicts = ask_learning("""SELECT record_id, arg_max(verdict, (reviewed_at, review_id)) = 'renamed'
+                               FROM identification_reviews JOIN occurrences USING (record_id)
+                               WHERE verdict IN ('confirmed', 'renamed') GROUP BY 1""")
+    scores = run_review_queue_scores(spark, learning_dir).toPandas()
+    assert scores.record_id.is_unique and len(scores) == read_table(spark, learning_dir, "occurrences").count()
+    assert_same_rows(scores[["record_id", "renamed"]].dropna().to_numpy(), verdicts.to_numpy())
+    wrong, right = (scores.error_probability[scores.renamed == label].to_numpy() for label in (True, False))
+    assert (wrong[:, None] > right).mean() >= 0.6
+    assert scores.error_probability.mean() == pytest.approx(len(wrong) / len(verdicts), abs=0.02)
+
+
 def test_every_sighting_gets_a_doubt_score(spark, data_dir):
     scores = run_doubtful_identification_scores(spark, data_dir).toPandas()
     assert scores.record_id.is_unique and len(scores) == read_table(spark, data_dir, "occurrences").count()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildtally.functions.dates import dated, in_years
-from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.checkpoints import checkpoint, measure_afresh
 from wildtally.operators.cooccurrence import frequent_pairs
 from wildtally.operators.joins import flag_listed
 from wildtally.sources.tables import Lookups, read_table
@@ -48,7 +48,7 @@ def watch_list_reporting_rates(sightings: DataFrame, watch_list: DataFrame) -> D
 
 def species_cooccurrence(sightings: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of species that share at least ``min_shared`` surveys, with their Jaccard index and lift."""
-    lists = measure(dated(sightings.where(COUNTS_FOR_SURVEY)).select(*SURVEY, "species").distinct())
+    lists = measure_afresh(dated(sightings.where(COUNTS_FOR_SURVEY)).select(*SURVEY, "species").distinct())
     return frequent_pairs(lists, SURVEY, "species", min_shared).selectExpr(
         "a AS species_a",
         "b AS species_b",

@@ -60,7 +60,7 @@ def cross_source_duplicates(sightings: DataFrame, within_m: float = 100) -> Data
     ``original_id`` is the first such record and ``earlier_matches`` their number.
     """
     comparable = sightings.where(is_located()).where("species IS NOT NULL AND data_resource_name IS NOT NULL")
-    points = checkpoint(dated(comparable).select(*_MOMENT, "record_id", "data_resource_name", "latitude", "longitude"))
+    points = dated(comparable).select(*_MOMENT, "record_id", "data_resource_name", "latitude", "longitude")
     # Most moments are known to one source only, and need no search.
     shared_moments = (
         points.groupBy(*_MOMENT)

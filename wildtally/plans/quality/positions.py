@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.functions.geo import GRID_CELLS_PER_DEGREE, great_circle_m, grid_cell, has_position, is_located
-from wildtally.operators.checkpoints import measure
+from wildtally.operators.checkpoints import measure_afresh
 from wildtally.operators.joins import join_lookup
 from wildtally.operators.medians import exact_medians
 from wildtally.sources.tables import read_table
@@ -25,9 +25,9 @@ def coordinate_outliers(
     ``limit_m`` is ``times_median`` times the species' median distance, but ``at_least_m``.
     """
     located = sightings.where(is_located()).where("species IS NOT NULL")
-    points = measure(located.select("record_id", "species", "latitude", "longitude"))
+    points = measure_afresh(located.select("record_id", "species", "latitude", "longitude"))
     centres = exact_medians(points, "species", ["latitude", "longitude"]).where(f"count >= {min_sightings}")
-    distances = measure(
+    distances = measure_afresh(
         join_lookup(points.rows, centres, ["species"]).select(
             "record_id", "species", great_circle_m("median_latitude", "median_longitude").alias("distance_m")
         )
