@@ -34,6 +34,32 @@ def test_the_distribution_alone_finds_an_article_that_no_markup_names():
     assert main_text(page) == f"Short\n{FIRST}\nYes.\n{SECOND}\nThe end."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div>{side}</div><div>{headline}{body}</div><div>{comments}</div></div><div>All rights reserved.</div>",
+        "<table><tr><td>{side}<td>{headline}{body}<tr><td>{comments}</table>",
+        "<div><div>{side}</div><div><div>{headline}</div><div>{body}</div></div></div>",
+        "<main>{headline}<article>{body}</article><section>{comments}</section></main><div>{side}</div>",
+        "<div>{side}</div><article>{headline}{body}</article><section><article>{comments}</article></section>",
+    ],
+)
+def test_sidebars_and_comments_that_no_markup_names_are_left_out(layout):
+    page = layout.format(
+        side=f"<h3>Elsewhere</h3><p>Read our other stories too.</p>{MENU}<p>Follow us.</p>",
+        headline="<h1>Title</h1>",
+        body=f"<p>{FIRST}</p><div><p>Figure.</p><p>Its caption.</p></div><p>{SECOND}</p><p>The end.</p>",
+        comments=f"<div><p>Al wrote:</p><p>{THIRD}</p></div><div><p>Bo wrote:</p><p>Agreed.</p></div>",
+    )
+    assert main_text(page) == f"Title\n{FIRST}\nFigure.\nIts caption.\n{SECOND}\nThe end."
+
+
+def test_an_article_goes_on_after_a_dive():
+    parts = (f"<div><h2>Part</h2><p>{text}</p></div>" for text in (FIRST, SECOND))
+    page = f'<div class="ad">{THIRD}</div><div>{MENU}</div>'.join(parts)
+    assert main_text(page) == f"Part\n{FIRST}\nPart\n{SECOND}"
+
+
 def test_furniture_goes_even_when_it_is_longer_than_the_article():
     page = f"""<html><head><title>{THIRD}</title><script>var end = "</p>{THIRD}";</script>
         <body class="has-sidebar"><header>{THIRD}</header><div id="cookie-notice">{THIRD}</div><div>{THIRD}</div>
@@ -52,6 +78,10 @@ def test_furniture_goes_even_when_it_is_longer_than_the_article():
         ("plain\ntext", "plain text"),
         (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
         ("<p>kept</p><script>never closed", "kept"),
+        ("<?xml?><![odd[ x ]]><svg/><p>kept<br/>too", "kept\ntoo"),
+        pytest.param("<p>kept" + "<a b='" * 50_001, "kept", id="quotes never closed"),
+        pytest.param("<p>kept" + "<!-- x" * 50_000, "kept", id="comments never closed"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless references"),
     ],
 )
 def test_small_pages(page, text):

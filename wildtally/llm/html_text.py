@@ -1,7 +1,8 @@
 """The main text of web pages, found from the line-block distribution. Each page is read once, without a shuffle.
 
 Stripping the markup leaves one line per block of text, and blank lines where the layout nests. Summed over a
-sliding window, the lengths of the lines *surge* where the article begins and *dive* to nothing where it ends.
+sliding window, the lengths of the lines *surge* where the article begins and *dive* to nothing where it ends. Where
+a page has several such runs, the article is the heaviest, and reaches to those that lie as deep in the layout.
 """
 
 import re
@@ -9,7 +10,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from html.parser import HTMLParser
+from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,16 @@ _LAYOUT = {"article", "body", "center", "div", "fieldset", "main", "section", "t
 _TEXT_BLOCKS = {"address", "blockquote", "br", "caption", "dd", "details", "dl", "dt", "figcaption", "figure"}
 _TEXT_BLOCKS |= {"h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "ol", "p", "pre", "summary", "td", "th", "tr", "ul"}
 _BLOCKS = _LAYOUT | _TEXT_BLOCKS
-_ENDED_BY_SIBLING = {"dd", "dt", "li", "td", "th"}
+# Elements whose end tag may be left out, and the start tags that end them then.
+_ENDED_BY = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "p": _BLOCKS - {"br"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words by which a class, id or role marks an element as no part of the article.
 _FURNITURE_NAME = re.compile(
@@ -38,6 +49,19 @@ _FURNITURE_NAME = re.compile(
     r"footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|"
     r"social|sponsor\w*|subscribe)(?![a-z0-9])"
 )
+# As in a browser, whatever is never closed runs to the end of the page. So nothing is ever scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(script|style)[\s/>].*?(?:</\1\s*>|\Z)
+      | <[!?][^>]*>?
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Eight digits already name no character, and Python refuses to read thousands of them.
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+# A run with the page's headline outweighs this much more text without one.
+_HEADLINE_WEIGHT = 4
 _SLICE_BYTES = 4 << 20
 
 
@@ -67,22 +91,14 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The lines of one page from the foot of the first surge to the dive after the last."""
-    reader = _LineReader(gap=blocks.lines)
-    reader.feed(html)
-    reader.close()
-    lines = reader.lines
-    # Where a page says which part is its content, text elsewhere has no weight.
-    declared = any(line.weight and line.place.in_content for line in lines)
-    weights = np.array([0, *(line.weight * (line.place.in_content or not declared) for line in lines), 0])
-    if not weights.any():
+    """The lines of one page from the foot of the article's first surge to the dive after its last."""
+    if not (runs := _runs(_LineReader(gap=blocks.lines).read(html), blocks)):
         return ""
-    sums = np.convolve(weights, np.ones(blocks.lines, int))
-    peak = sums.max()
-    surges = np.flatnonzero(sums >= min(peak, max(blocks.surge_chars, blocks.surge_share * peak)))
-    dives = np.flatnonzero(sums == 0)
-    start, end = dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - blocks.lines
-    return "\n".join(lines[at].text for at in range(start, end) if weights[at + 1])
+    main = max(runs, key=lambda run: run.rank)
+    level = main.level
+    parts = [at for at, run in enumerate(runs) if run is main or run.surges and run.level == level]
+    headline_before = parts[0] > 0 and runs[parts[0] - 1].has_headline and not main.has_headline
+    return "\n".join(line.text for run in runs[parts[0] - headline_before : parts[-1] + 1] for line in run.lines)
 
 
 def _extract_batches(blocks: LineBlocks, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +108,10 @@ def _extract_batches(blocks: LineBlocks, batches: Iterable[pa.RecordBatch]) -> I
 
 
 class _Place(NamedTuple):
-    """An open element, and what it and the elements around it say about the text inside."""
+    """An open element, and what it and the elements around it say about the text inside.
+
+    ``box`` numbers the nearest layout element or table cell, and ``depth`` counts them. An article is one box.
+    """
 
     tag: str = ""
     block: str = ""
@@ -100,48 +119,109 @@ class _Place(NamedTuple):
     in_link: bool = False
     in_article: bool = False
     in_content: bool = False
+    box: int = 0
+    depth: int = 0
 
 
 class _Line(NamedTuple):
+    """A block of text after some ``blanks``. It is ``apart`` if neither its box nor the last line's holds the other."""
+
     text: str
     weight: int
     place: _Place
+    blanks: int
+    apart: bool
+
+
+class _Run(NamedTuple):
+    """The lines between two dives."""
+
+    lines: list[_Line]
+    surges: bool
 
+    @property
+    def has_headline(self) -> bool:
+        return any(line.place.block == "h1" for line in self.lines)
 
-class _LineReader(HTMLParser):
+    @property
+    def level(self) -> tuple[bool, int | None]:
+        """How deep its heaviest line lies. Declared content is all one level, but for the articles in it."""
+        place = max(self.lines, key=lambda line: line.weight).place
+        return place.in_article, place.depth if place.in_article or not place.in_content else None
+
+    @property
+    def rank(self) -> tuple[bool, bool, int]:
+        weight = sum(line.weight for line in self.lines) * (_HEADLINE_WEIGHT if self.has_headline else 1)
+        return self.has_headline and self.lines[-1].place.in_article, self.surges, weight
+
+
+def _runs(lines: list[_Line], blocks: LineBlocks) -> list[_Run]:
+    """The runs of the distribution. A box of several lines is set off from its neighbours by a full window."""
+    held, spaced = Counter(line.place.box for line in lines), [None]
+    # Where a page says which part is its content, text elsewhere has no weight.
+    declared = any(line.weight and line.place.in_content for line in lines)
+    for last, line in pairwise([*lines[:1], *lines]):
+        set_off = not declared and line.apart and max(held[last.place.box], held[line.place.box]) > 1
+        spaced += [None] * (blocks.lines if set_off else min(line.blanks, blocks.lines))
+        spaced.append(line if line.weight and line.place.in_content == declared else None)
+    sums = np.convolve([line.weight if line else 0 for line in [*spaced, None]], np.ones(blocks.lines, int))
+    surge = min(sums.max(), max(blocks.surge_chars, blocks.surge_share * sums.max()))
+    return [
+        _Run([line for line in spaced[start : end - blocks.lines + 1] if line], sums[start:end].max() >= surge)
+        for start, end in pairwise(np.flatnonzero(sums == 0).tolist())
+        if end > start + 1
+    ]
+
+
+class _LineReader:
     """Strips markup and furniture. A line weighs its length; outside an article, links do not count."""
 
     def __init__(self, gap: int):
-        super().__init__()
         self.gap = gap
         self.lines: list[_Line] = []
         self.places = [_Place()]
         self.open_tags = Counter()
         self.pieces: list[str] = []
-        self.linked = 0
+        self.linked = self.blanks = self.boxes = self.lowest_depth = 0
+
+    def read(self, html: str) -> list[_Line]:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position, tag, written = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+            if tag and not markup["closing"]:
+                self._open(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)})
+            if tag and (markup["closing"] or written.endswith("/")):
+                self._close(tag)
+        self._add_text(html[position:])
+        self._end_line()
+        return self.lines
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
-            enclosing = self.places[-1].block
-            if enclosing == "p" and tag != "br" or enclosing in _ENDED_BY_SIBLING and tag in _ENDED_BY_SIBLING:
-                self.handle_endtag(enclosing)
+            while tag in _ENDED_BY.get(enclosing := self.places[-1].block, ()):
+                self._close(enclosing)
             self._end_line(tag)
         if tag in _EMPTY:
             return
         outer = self.places[-1]
-        is_main = tag == "main" or ("role", "main") in attrs
+        is_main = tag == "main" or attributes.get("role") == "main"
+        is_box = (tag in _LAYOUT or tag == "td") and not outer.in_article
+        self.boxes += is_box
         place = _Place(
             tag,
             block=tag if tag in _BLOCKS else outer.block,
-            stripped=not is_main and (outer.stripped or _is_furniture(tag, dict(attrs), outer.in_content)),
-            in_link=outer.in_link or tag == "a" and "href" in dict(attrs),
+            stripped=not is_main and (outer.stripped or _is_furniture(tag, attributes, outer.in_content)),
+            in_link=outer.in_link or tag == "a" and "href" in attributes,
             in_article=outer.in_article or tag == "article",
             in_content=outer.in_content or tag == "article" or is_main,
+            box=self.boxes if is_box else outer.box,
+            depth=outer.depth + is_box,
         )
         self.places.append(place)
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if not self.open_tags[tag]:
             return
         if tag in _BLOCKS:
@@ -150,38 +230,37 @@ class _LineReader(HTMLParser):
         while closed != tag:
             closed = self.places.pop().tag
             self.open_tags[closed] -= 1
+        self.lowest_depth = min(self.lowest_depth, self.places[-1].depth)
         if tag in _LAYOUT:
             self._end_line(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, written: str) -> None:
         place = self.places[-1]
-        if not place.stripped:
-            self.pieces.append(data)
+        if written and not place.stripped:
+            self.pieces.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", written)))
             if place.in_link and not place.in_article:
                 # A link accounts for a separator such as " | " too.
-                self.linked += len(data.strip()) + 3
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
+                self.linked += len(self.pieces[-1].strip()) + 3
 
     def _end_line(self, tag: str = "") -> None:
         """Finish the running line, and leave blank ones for a layout ``tag``. An article is set off, not divided."""
         place = self.places[-1]
         if text := " ".join("".join(self.pieces).split()):
-            self.lines.append(_Line(text, max(0, len(text) - self.linked), place))
+            apart = bool(self.lines) and self.lowest_depth < min(self.lines[-1].place.depth, place.depth)
+            self.lines.append(_Line(text, max(0, len(text) - self.linked), place, self.blanks, apart))
+            self.blanks, self.lowest_depth = 0, place.depth
         self.pieces, self.linked = [], 0
         if tag in _LAYOUT and not place.stripped and not place.in_article:
-            self.lines += [_Line("", 0, place)] * (self.gap if tag == "article" else 1)
+            self.blanks += self.gap if tag == "article" else 1
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_content: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
     """Whether an element is left out. Within the content, a header holds the headline and stays."""
     if tag in _UNSEEN or tag in _FURNITURE and not (in_content and tag == "header"):
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
     return bool(_FURNITURE_NAME.search(names.replace("header", "") if in_content else names))
