@@ -37,7 +37,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
     assert_same_rows([(row.doc_id, row.ids, row.round_trips) for row in encoded], expected)
 
 
-@pytest.mark.parametrize("name, rows_left", zip(dict(corpus_pipeline.STAGES), [7, 8, 7, None, 11]))
+@pytest.mark.parametrize("name, rows_left", list(zip(dict(corpus_pipeline.STAGES), [7, 8, 7, None, 11])))
 def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, rows_left):
     stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, odd_rows())
     result = stage(spark, docs, str(corpus_dir))

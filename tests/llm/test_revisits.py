@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from wildtally.llm import __main__ as command_line
 from wildtally.llm.revisits import resolve_revisits
 from wildtally.llm.warc import parse_records, read_warc, with_canonical_url
 from wildtally.session import temporary_settings
@@ -129,3 +130,12 @@ def test_files_are_cut_into_records_and_damage_is_shown(spark, tmp_path, packed)
 
 def test_no_records(spark):
     assert resolve_revisits(parsed(spark, [])).isEmpty()
+
+
+def test_archives_are_resolved_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    captures = record("full", 1, MONDAY, payload=b"page"), record("again", 2, MONDAY)
+    (tmp_path / "a.warc").write_bytes(b"".join(captures))
+    command_line.main(["revisits", "--input", f"{tmp_path}/a.warc", "--output", str(tmp_path)])
+    resolved = spark.read.parquet(f"{tmp_path}/results/revisits")
+    assert_same_rows(resolved.select("outcome", "payload"), [("resolved", b"page")])
