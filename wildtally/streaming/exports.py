@@ -11,6 +11,7 @@ from wildtally.functions.dates import utc_day
 from wildtally.operators.checkpoints import checkpoint, measure, measure_afresh
 from wildtally.operators.joins import join_lookup, join_sized
 from wildtally.session import run_together
+from wildtally.sinks.keyed_tables import KeyedTable
 from wildtally.sinks.tables import BatchLog
 from wildtally.sources.exports import accepted_records, rejections, scan_exports
 from wildtally.sources.folders import pack_files, read_archive, read_empty_files, restore_files, stream_folder
@@ -21,10 +22,7 @@ from wildtally.streaming.job import REPLAY_BATCHES, StreamingJob
 BATCH_BYTES = 64 << 30
 
 _CONTENT = ["digest", "file_encoding"]
-_LEDGER_SCHEMA = (
-    "export_id bigint, outcome string, duplicate_of bigint, records_loaded bigint, records_rejected bigint, "
-    "digest string, file_encoding string"
-)
+_LEDGER_SCHEMA = "export_id bigint, outcome string, duplicate_of bigint, records_loaded bigint, records_rejected bigint"
 
 
 class ExportIngestStream(StreamingJob):
@@ -51,30 +49,33 @@ class ExportIngestStream(StreamingJob):
         self._batch_bytes = batch_bytes
         self.sightings = BatchLog(spark, f"{self.folder}/sightings")
         self.quarantine = BatchLog(spark, f"{self.folder}/quarantine")
-        self.ledger = BatchLog(spark, f"{self.folder}/ledger")
+        self.ledger = KeyedTable(spark, f"{self.folder}/ledger", ["export_id"])
+        self._originals = KeyedTable(spark, f"{self.folder}/originals", _CONTENT)
 
     def writer(self) -> DataStreamWriter:
         landing = stream_folder(self.spark, self.landing_dir, self._encoding, self._batch_bytes)
         return landing.writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
-        return self._entries().drop(*_CONTENT)
+        return self.ledger.read() if self.ledger.exists() else small_table(self.spark, [], _LEDGER_SCHEMA)
 
     def apply(self, filled_files: DataFrame, batch_no: int) -> None:
-        if not self.ledger.awaits(batch_no):
+        if batch_no < self.ledger.next_batch():
             return
         empty_files = read_empty_files(self.spark, self.landing_dir, self._encoding)
         raw_files = filled_files.unionByName(empty_files)
         arrivals = measure(self._mark_duplicates(raw_files), file_bytes=total("file_size"))
         raw_files = pack_files(raw_files, arrivals.count, arrivals.figures["file_bytes"])
-        originals = arrivals.rows.where("duplicate_of IS NULL").selectExpr("export_id AS file_id")
-        to_load = join_sized(raw_files, originals, arrivals.size_bytes, ["file_id"], "left_semi")
+        originals = arrivals.rows.where("duplicate_of IS NULL").select(*_CONTENT, "export_id")
+        wanted = originals.selectExpr("export_id AS file_id")
+        to_load = join_sized(raw_files, wanted, arrivals.size_bytes, ["file_id"], "left_semi")
         scanned = measure_afresh(scan_exports(to_load)).rows
         run_together(
             self.spark,
             [
                 lambda: self.sightings.append(batch_no, accepted_records(scanned).drop("header_mask")),
                 lambda: self.quarantine.append(batch_no, rejections(scanned)),
+                lambda: self._originals.upsert(originals, batch_no),
             ],
         )
         tallies = scanned.groupBy("export_id").agg(
@@ -85,27 +86,20 @@ class ExportIngestStream(StreamingJob):
         entries = (
             arrivals.rows.join(tallies, "export_id", "left")
             .fillna({"outcome": "duplicate", "records_loaded": 0, "records_rejected": 0})
-            .select("export_id", "outcome", "duplicate_of", "records_loaded", "records_rejected", *_CONTENT)
+            .select("export_id", "outcome", "duplicate_of", "records_loaded", "records_rejected")
         )
-        self.ledger.append(batch_no, entries)
-
-    def _entries(self) -> DataFrame:
-        return self.ledger.read() if self.ledger.next_batch() else small_table(self.spark, [], _LEDGER_SCHEMA)
+        self.ledger.upsert(entries, batch_no)
 
     def _mark_duplicates(self, raw_files: DataFrame) -> DataFrame:
         """The files that the ledger lacks, each with the first export of its content as ``duplicate_of``."""
-        arrivals = raw_files.selectExpr(
-            "file_id AS export_id", "received_at", "sha2(file_bytes, 256) AS digest", "file_encoding", "file_size"
-        )
-        ledger = self._entries()
-        arrivals = checkpoint(arrivals.join(ledger, "export_id", "left_anti"))
-        originals = ledger.where("duplicate_of IS NULL").select("export_id", *_CONTENT)
-        # Ledger rows get no time of receipt here, which sorts them before every new file.
-        firsts = (
-            arrivals.unionByName(originals, allowMissingColumns=True)
-            .groupBy(*_CONTENT)
-            .agg(F.expr("min(struct(received_at, export_id)).export_id AS first_id"))
-        )
+        described = ["file_id AS export_id", "received_at", "sha2(file_bytes, 256) AS digest", "file_encoding"]
+        candidates = arrivals = checkpoint(raw_files.selectExpr(*described, "file_size"))
+        if self.ledger.exists():
+            originals = self._originals.look_up(arrivals.select(*_CONTENT))
+            arrivals = arrivals.join(self.ledger.look_up(arrivals.select("export_id"), []), "export_id", "left_anti")
+            # Stored originals have no time of receipt, which sorts them before every new file.
+            candidates = arrivals.unionByName(originals, allowMissingColumns=True)
+        firsts = candidates.groupBy(*_CONTENT).agg(F.expr("min(struct(received_at, export_id)).export_id AS first_id"))
         marked = join_lookup(arrivals, firsts, _CONTENT)
         return marked.selectExpr("export_id", "nullif(first_id, export_id) AS duplicate_of", "file_size", *_CONTENT)
 
