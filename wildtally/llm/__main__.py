@@ -8,7 +8,6 @@ from wildtally.llm import queries
 from wildtally.llm.revisits import resolve_revisits
 from wildtally.llm.warc import read_warc
 from wildtally.session import build_session
-from wildtally.sinks.tables import write_table
 
 JOBS = {name.removeprefix("run_"): job for name, job in vars(queries).items() if name.startswith("run_")}
 JOBS["revisits"] = lambda spark, folder: resolve_revisits(read_warc(spark, folder))
@@ -18,11 +17,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wildtally.llm", description="Prepare text for training language models.")
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--input", required=True, help="a data folder; for revisits, a folder of WARC files")
-    parser.add_argument("--output", required=True, help="the folder to write into")
+    parser.add_argument("--output", required=True, help="the folder to write into; nothing is overwritten")
     options = parser.parse_args(arguments)
     job = JOBS[options.job]
     settings = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    write_table(job(build_session(), options.input, **settings), f"{options.output}/results/{options.job}")
+    job(build_session(), options.input, **settings).write.parquet(f"{options.output}/results/{options.job}")
 
 
 if __name__ == "__main__":

@@ -25,8 +25,8 @@ from wildtally.sources.tables import small_table
 
 GRAM = 3
 WINDOW = 4
-# Letters and digits, as ranges that Java and Python read alike. Case, punctuation and layout play no part.
-_WORD = r"[0-9A-Za-zÀ-῿぀-퟿]+"
+# Letters and digits, as ranges that Java and Python read alike in either case. Punctuation and layout play no part.
+_WORD = "[0-9A-Za-zÀ-῿Ω-ÅⰀ-ⷿ぀-퟿]+"
 # What an equal word adds to an alignment, and what a changed, added or missing one takes away.
 _REWARD, _PENALTY = 2, 1
 _MATCHES = "array<struct<license string, template int, coverage double, start long, end long, text string>>"
