@@ -79,7 +79,7 @@ def test_the_job_matches_sql_and_the_plain_model_and_beats_the_base_on_held_out_
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_odd_rows_and_busy_contexts_over_many_shards(spark, order):
     rows = [*odd_rows(), *((at, f"of the {prose(at, 3)} Of The end " * 20) for at in range(200))]
-    _, scores = fit_and_score(documents(spark, rows), F.expr("doc_id % 3 != 0"), order, shard_tokens=6000)
+    _, scores = fit_and_score(documents(spark, rows), F.expr("doc_id % 3 != 0"), order, shard_tokens=6000, fan_out=3)
     plain = PlainKatz([row[1] for row in rows if row[0] is not None and row[0] % 3], order)
     expected = [(row[0], len(words_of(row[1])) + 1, plain.score(row[1])) for row in rows]
     assert_same_rows(scores.select("doc_id", "n_tokens", "score"), expected)

@@ -1,17 +1,22 @@
 """Columns of integers packed into binary blocks, so that shuffling a token costs a few bytes and no Spark row."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from wildtally.llm.arrays import first_rows, row_codes
 
 type Columns = list[np.ndarray]
 
 BLOCK_SCHEMA = "shard int, block binary"
+ROWS_AT_ONCE = 1_200_000
 
 
 def pack(columns: Sequence[np.ndarray], rising: bool = False) -> bytes:
@@ -37,9 +42,9 @@ def pack(columns: Sequence[np.ndarray], rising: bool = False) -> bytes:
 
 def unpack(block: bytes) -> Columns:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(block)
-    count, length, rising, first = np.frombuffer(data, "<i8", 4).tolist()
-    lows, widths = np.frombuffer(data, "<i8", 2 * count, offset=32).reshape(2, count).tolist()
-    planes = iter(np.frombuffer(data, np.uint8, offset=32 + 16 * count).reshape(sum(widths), length))
+    number, length, rising, first = np.frombuffer(data, "<i8", 4).tolist()
+    lows, widths = np.frombuffer(data, "<i8", 2 * number, offset=32).reshape(2, number).tolist()
+    planes = iter(np.frombuffer(data, np.uint8, offset=32 + 16 * number).reshape(sum(widths), length))
     columns = []
     for low, width in zip(lows, widths):
         column = np.zeros(length, "<i8")
@@ -62,8 +67,51 @@ def packing_order(columns: Columns) -> np.ndarray:
     return np.argsort(columns[0] * room + np.clip(columns[1], 0, room - 1))
 
 
-def deal(shards: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """One block for each shard that some of the rows are bound for."""
+@dataclass(frozen=True)
+class Route:
+    """How rows reach one of many ``shards``: in hops that each split them at most ``fan_out`` ways.
+
+    In a single hop, every task would send a block to every shard. The blocks would then grow in number with the
+    square of the corpus, and shrink to a row each.
+    """
+
+    shards: int
+    fan_out: int
+
+    def send(self, shards: np.ndarray, columns: Columns) -> pa.RecordBatch:
+        """The blocks of the first hop, for rows that are bound for ``shards``."""
+        return _deal(shards, columns, self._strides()[0])
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Take what was sent through any further hops, after which each block is for one ``shard``."""
+        for stride in self._strides()[1:]:
+            blocks = _together(blocks).mapInArrow(partial(_forward, stride), BLOCK_SCHEMA)
+        return blocks
+
+    def at_shards(self, blocks: DataFrame) -> DataFrame:
+        """``deliver``, arranged for ``gather``."""
+        return _together(self.deliver(blocks))
+
+    def _strides(self) -> list[int]:
+        """For each hop, the number of neighbouring shards that still share a block."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.shards)
+        ways = math.ceil(self.shards ** (1 / hops))
+        return [ways**later for later in reversed(range(hops))]
+
+
+def _together(blocks: DataFrame) -> DataFrame:
+    """Bring the blocks of a shard together, but let Spark split a shard that too many rows are bound for."""
+    return blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def _forward(stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, (*columns, shards) in gather(batches):
+        yield _deal(shards, columns, stride)
+
+
+def _deal(shards: np.ndarray, columns: Columns, stride: int) -> pa.RecordBatch:
+    """One block for each ``stride`` shards. Until the last hop, each row carries its own shard."""
+    columns, shards = [*columns, shards] if stride > 1 else columns, shards // stride
     order = packing_order(columns)
     shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))[order]
     by_shard = np.argsort(shards, kind="stable")
@@ -74,13 +122,13 @@ def deal(shards: np.ndarray, columns: Columns) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[starts], "block": pa.array(blocks, pa.binary())})
 
 
-def gather(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[tuple[int, Columns]]:
-    """The rows of blocks that arrive ordered by shard, about ``most_rows`` of one shard at a time."""
+def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Columns]]:
+    """The rows of blocks that arrive ordered by shard, about ``ROWS_AT_ONCE`` of one shard at a time."""
     blocks = ((shard.as_py(), block) for batch in batches for shard, block in zip(batch["shard"], batch["block"]))
     for shard, own in groupby(blocks, key=lambda entry: entry[0]):
         parts, rows = [], 0
         for _, block in own:
-            if rows >= most_rows:
+            if rows >= ROWS_AT_ONCE:
                 full, parts, rows = stacked(parts), [], 0
                 yield shard, full
             parts.append(unpack(block.as_py()))

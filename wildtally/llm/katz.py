@@ -35,7 +35,18 @@ from wildtally.files import (
     write_json,
 )
 from wildtally.llm.arrays import bounds, first_rows, one_list, row_codes, row_hashes
-from wildtally.llm.id_blocks import BLOCK_SCHEMA, Columns, deal, gather, pack, packing_order, stacked, tally, unpack
+from wildtally.llm.id_blocks import (
+    BLOCK_SCHEMA,
+    ROWS_AT_ONCE,
+    Columns,
+    Route,
+    gather,
+    pack,
+    packing_order,
+    stacked,
+    tally,
+    unpack,
+)
 from wildtally.llm.tables import save
 from wildtally.llm.vocabulary import (
     START,
@@ -46,16 +57,15 @@ from wildtally.llm.vocabulary import (
     translate,
     write_table,
 )
-from wildtally.session import shuffle_partitions
 
 # Counts above this are taken as reliable and are not discounted, as Katz advises.
 MAX_DISCOUNTED = 5
 SHARD_TOKENS = 1_000_000
+FAN_OUT = 512
 # A context is busy only if it has over one in this many tokens, which bounds the list that tasks are sent.
 MAX_BUSY_CONTEXTS = 200_000
 
 _SMALLEST_SHARD = 32_000
-_ROWS_AT_ONCE = 1_200_000
 # Log probabilities are added up as multiples of this, so that their order makes no difference.
 _SCORE_UNIT = 2.0**-32
 _SUMS = "busy long, count long, grams long, tokens long, covered double"
@@ -87,12 +97,21 @@ class Ngrams:
 
     path: str
     shards: int
+    fan_out: int
     busy: np.ndarray
     busy_parts: np.ndarray
     busy_totals: np.ndarray | None = None
     busy_weights: np.ndarray | None = None
     discounts: np.ndarray | None = None
 
+    @property
+    def route(self) -> Route:
+        return Route(self.shards, self.fan_out)
+
+    def send(self, grams: Columns, rows: Columns) -> pa.RecordBatch:
+        """Start each of the ``rows`` on its way to the shard of its n-gram in ``grams``."""
+        return self.route.send(self.locate(grams)[0], rows)
+
     def locate(self, grams: Columns) -> tuple[np.ndarray, np.ndarray]:
         """The shard of each n-gram, and the number of its context among the busy ones, or -1."""
         hashes = row_hashes(grams[:-1])
@@ -163,7 +182,12 @@ class KatzModel:
 
 
 def fit_and_score(
-    docs: DataFrame, trains: Column, order: int = 3, folder: str | None = None, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    trains: Column,
+    order: int = 3,
+    folder: str | None = None,
+    shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> Scored:
     """Fit a model in a new ``folder`` on the rows for which ``trains`` is true, and score all rows of ``docs``.
 
@@ -172,7 +196,7 @@ def fit_and_score(
     discounting frees. The scores have, per row: ``doc_id``, ``trained``, ``n_tokens``, ``n_known``, the log10
     probability ``score``, and for comparison the ``base_score`` of a unigram model that adds a half to each
     count. Rows with null or repeated ids count like any other, and other columns are ignored. Without training
-    rows both scores are 0, and no rows give no rows. ``shard_tokens`` affects memory, not results.
+    rows both scores are 0, and no rows give no rows. ``shard_tokens`` and ``fan_out`` do not affect results.
     """
     spark = docs.sparkSession
     folder = qualified(spark, output_folder(spark, folder))
@@ -182,7 +206,7 @@ def fit_and_score(
         chunks = _encode(tokenised, vocabulary, passing)
 
     unigrams = _fit_unigrams(vocabulary)
-    worthwhile = min(shuffle_partitions(spark), unigrams.tokens // _SMALLEST_SHARD)
+    worthwhile = min(spark.sparkContext.defaultParallelism, unigrams.tokens // _SMALLEST_SHARD)
     shards = max(unigrams.tokens // shard_tokens + 1, worthwhile)
     busy_from = unigrams.tokens // min(4 * shards, MAX_BUSY_CONTEXTS) + 1
     texts = chunks.selectExpr("coalesce(sum(size(filter(trains, trains -> trains))), 0)").first()[0]
@@ -196,7 +220,7 @@ def fit_and_score(
         *busy, counts = np.array(contexts, np.int64).reshape(-1, length).T
         by_hash = np.argsort(row_hashes(busy))
         parts = np.minimum(counts // busy_from + 1, shards)
-        layout = Ngrams(_table_path(folder, length), shards, np.array(busy)[:, by_hash], parts[by_hash])
+        layout = Ngrams(_table_path(folder, length), shards, fan_out, np.array(busy)[:, by_hash], parts[by_hash])
         table, frequent = _fit_table(chunks, layout, tables[-1] if tables else unigrams, busy_from)
         tables.append(table)
 
@@ -255,11 +279,6 @@ def _fit_unigrams(vocabulary: DataFrame) -> Unigrams:
     return Unigrams(first_ids, counts, discounts, int(counts @ words), int(words.sum()), int(total), float(unknown))
 
 
-def _at_shards(blocks: DataFrame) -> DataFrame:
-    """Bring the blocks of a shard together, but let Spark split a shard that too many rows are bound for."""
-    return blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
-
-
 def _fit_table(
     chunks: DataFrame, layout: Ngrams, lower: Ngrams | Unigrams, busy_from: int
 ) -> tuple[Ngrams, list[list[int]]]:
@@ -267,10 +286,11 @@ def _fit_table(
     if isinstance(lower, Unigrams):
         blocks = chunks.mapInArrow(partial(_count_chunks, layout, None), BLOCK_SCHEMA)
     else:
-        asking = _at_shards(chunks.mapInArrow(partial(_count_chunks, layout, lower), BLOCK_SCHEMA))
+        asking = lower.route.at_shards(chunks.mapInArrow(partial(_count_chunks, layout, lower), BLOCK_SCHEMA))
         blocks = asking.mapInArrow(partial(_add_lower_counts, layout, lower), BLOCK_SCHEMA)
     schema = f"shard int, grams binary, covered binary, sums array<struct<{_SUMS}>>, frequent array<array<long>>"
-    merged = blocks.groupBy("shard").applyInArrow(lambda own: _merge_shard(layout, lower, busy_from, own), schema)
+    by_shard = layout.route.deliver(blocks).groupBy("shard")
+    merged = by_shard.applyInArrow(lambda own: _merge_shard(layout, lower, busy_from, own), schema)
 
     with passing_folder(chunks.sparkSession) as passing:
         counted = write_table(merged, f"{passing}/counts")
@@ -293,7 +313,7 @@ def _token_grams(batches: Iterable[pa.RecordBatch], order: int, training: bool)
         (ids,), lengths = unpack(chunk["tokens"]), np.array(chunk["lengths"])
         texts, starts = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), bounds(lengths)
         wanted = np.flatnonzero(np.array(chunk["trains"])[texts]) if training else np.arange(len(ids))
-        for at in np.array_split(wanted, len(wanted) // _ROWS_AT_ONCE + 1):
+        for at in np.array_split(wanted, len(wanted) // ROWS_AT_ONCE + 1):
             depth = at - starts[texts[at]]
             context = [np.where(depth >= back, ids.take(at - back, mode="clip"), START) for back in range(1, order)]
             yield [*context, ids[at]], texts[at] + np.int64(chunk["chunk"])
@@ -308,14 +328,13 @@ def _count_chunks(layout: Ngrams, lower: Ngrams | None, batches: Iterable[pa.Rec
     for grams, texts in _token_grams(batches, len(layout.busy) + 1, training=True):
         firsts, counts = tally(grams, np.ones_like(texts))
         grams = [ids[firsts] for ids in grams]
-        shards, _ = lower.locate(_shortened(grams)) if lower else layout.locate(grams)
-        yield deal(shards, [*grams, counts])
+        yield lower.send(_shortened(grams), [*grams, counts]) if lower else layout.send(grams, [*grams, counts])
 
 
 def _add_lower_counts(layout: Ngrams, lower: Ngrams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, (*grams, counts) in gather(batches, _ROWS_AT_ONCE):
+    for shard, (*grams, counts) in gather(batches):
         lower_counts, lower_totals, _ = lower.look_up(shard, _shortened(grams))
-        yield deal(layout.locate(grams)[0], [*grams, counts, lower_counts, lower_totals])
+        yield layout.send(grams, [*grams, counts, lower_counts, lower_totals])
 
 
 def _merge_shard(layout: Ngrams, lower: Ngrams | Unigrams, busy_from: int, blocks: pa.Table) -> pa.Table:
@@ -369,15 +388,16 @@ def _score(model: KatzModel, chunks: DataFrame) -> DataFrame:
     if not model.tables:
         return texts.drop("text")
 
+    route = model.tables[0].route
     with passing_folder(spark) as passing:
         asking, settled = chunks.mapInArrow(partial(_ask, model.tables[-1]), BLOCK_SCHEMA), []
         for table, lower in zip(model.tables[::-1], [*model.tables[-2::-1], model.unigrams]):
-            answer = partial(_back_off, table, lower, min(table.shards, shuffle_partitions(spark)))
-            answers = _at_shards(asking).mapInArrow(answer, f"{BLOCK_SCHEMA}, settled boolean")
+            answer = partial(_back_off, table, lower)
+            answers = route.at_shards(asking).mapInArrow(answer, f"{BLOCK_SCHEMA}, settled boolean")
             answers = write_table(answers, f"{passing}/answers-{len(settled)}")
             asking = answers.where("NOT settled")
             settled.append(answers.where("settled"))
-        summed = _at_shards(reduce(DataFrame.union, settled)).mapInArrow(_add_up, "text long, units long")
+        summed = route.at_shards(reduce(DataFrame.union, settled)).mapInArrow(_add_up, "text long, units long")
         scores = save(summed.groupBy("text").agg((F.sum("units") * _SCORE_UNIT).alias("score"))).rows
     return texts.drop("score").join(scores, "text").drop("text")
 
@@ -402,18 +422,16 @@ def _score_words(unigrams: Unigrams, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _ask(table: Ngrams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for grams, texts in _token_grams(batches, len(table.busy) + 1, training=False):
-        yield deal(table.locate(grams)[0], [*grams, texts])
+        yield table.send(grams, [*grams, texts])
 
 
-def _back_off(
-    table: Ngrams, lower: Ngrams | Unigrams, adders: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _back_off(table: Ngrams, lower: Ngrams | Unigrams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One step of the recursion: the factors that are ``settled`` here by text, and the tokens that go on."""
 
     def marked(blocks: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
         return blocks.append_column("settled", pa.array(np.full(len(blocks), settled)))
 
-    for shard, (*grams, texts) in gather(batches, _ROWS_AT_ONCE):
+    for shard, (*grams, texts) in gather(batches):
         counts, totals, weights = table.look_up(shard, grams)
         unseen = counts == 0
         factors = np.where(unseen, weights, _discounted(table.discounts, counts) / totals)
@@ -421,13 +439,13 @@ def _back_off(
         if isinstance(lower, Unigrams):
             factors[unseen] *= lower.probability(shorter[0])
         else:
-            yield marked(deal(lower.locate(shorter)[0], [*shorter, texts[unseen]]), False)
+            yield marked(lower.send(shorter, [*shorter, texts[unseen]]), False)
         firsts, units = tally([texts], np.rint(np.log10(factors) / _SCORE_UNIT).astype(np.int64))
         # Neighbouring texts go to the same task, which keeps their numbers cheap to pack.
-        yield marked(deal(row_hashes([texts[firsts] >> 8]) % adders, [texts[firsts], units]), True)
+        yield marked(table.route.send(row_hashes([texts[firsts] >> 8]) % table.shards, [texts[firsts], units]), True)
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, (texts, units) in gather(batches, _ROWS_AT_ONCE):
+    for _, (texts, units) in gather(batches):
         firsts, sums = tally([texts], units)
         yield pa.record_batch({"text": texts[firsts], "units": sums})
