@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import database, documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows
-from wildtally.llm.arrays import row_codes
+from wildtally.llm.arrays import find_rows, row_codes, sort_order
 from wildtally.llm.id_blocks import pack, unpack
 from wildtally.llm.katz import KatzModel, fit_and_score, good_turing_discounts
 from wildtally.llm.queries import run_katz_scores, sql_definition
@@ -111,8 +111,12 @@ def test_discounts_worked_by_hand():
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**62)] * 3), min_size=1), st.booleans())
-def test_packing_and_numbering_are_exact_for_any_ids(rows, rising):
+def test_packing_sorting_and_matching_are_exact_for_any_ids(rows, rising):
     rows = sorted(rows) if rising else rows
     columns = [np.array(column, np.int64) for column in zip(*rows)]
     assert np.array_equal(unpack(pack(columns, rising)), columns)
     assert row_codes(columns).tolist() == [list(dict.fromkeys(rows)).index(row) for row in rows]
+    assert sort_order(columns).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    known = list(dict.fromkeys(rows[::2]))
+    found = find_rows([np.array(column, np.int64) for column in zip(*known)], columns)
+    assert found.tolist() == [known.index(row) if row in known else -1 for row in rows]

@@ -70,12 +70,70 @@ def first_rows(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
 
 
-def row_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
+def row_hashes(columns: Iterable[np.ndarray], seed: int = 0) -> np.ndarray:
     """64 well-mixed bits per row of integer columns, by the SplitMix64 finaliser."""
-    state = np.uint64(0)
+    state = np.uint64(seed)
     for column in columns:
-        state = (column.astype(np.uint64) + state + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        state = np.add(column, state, dtype=np.uint64, casting="unsafe")
+        state += np.uint64(1)
+        state *= np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         state ^= state >> np.uint64(shift)
         state *= np.uint64(factor)
     return state ^ (state >> np.uint64(31))
+
+
+def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of rows of non-negative integers.
+
+    NumPy sorts plain integers several times as fast as it orders rows. So the bits of the columns are cut into
+    digits that leave room for a row's place beside them, and those are sorted from the lowest digit up.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    digits, used = [0], 0
+    for column in reversed(columns):
+        bits = int(column.max(initial=0)).bit_length()
+        while bits > (room := 63 - place_bits - used):
+            digits[-1:] = [digits[-1] | (column & (1 << room) - 1) << used, 0]
+            column, bits, used = column >> room, bits - room, 0
+        digits[-1], used = digits[-1] | column << used, used + bits
+    order = None
+    for digit in digits:
+        keys = (digit if order is None else digit[order]) << place_bits | places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys if order is None else order[keys]
+    return order
+
+
+def begins_run(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs
+
+
+def run_numbers(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The ``row_codes`` of sorted rows."""
+    return np.cumsum(begins_run(columns)) - 1
+
+
+def find_rows(known: Sequence[np.ndarray], asked: Sequence[np.ndarray], seed: int = 1) -> np.ndarray:
+    """Where each of the ``asked`` rows is among the distinct ``known`` rows, or -1.
+
+    Rows are matched through a table of slots. The few that lose their slot to another try again with a new seed.
+    """
+    places = np.arange(len(known[0]), dtype=np.int32)
+    table = np.full(4 << len(places).bit_length(), -1, np.int32)
+    own, wanted = (row_hashes(rows, seed).view(np.int64) & len(table) - 1 for rows in (known, asked))
+    table[own] = places
+    found = table[wanted].astype(np.int64)
+    met = np.flatnonzero(found >= 0)
+    holders = found[met]
+    unequal = met[np.logical_or.reduce([held[holders] != ids[met] for held, ids in zip(known, asked, strict=True)])]
+    if len(unequal):
+        displaced = np.flatnonzero(table[own] != places)
+        retried = find_rows([ids[displaced] for ids in known], [ids[unequal] for ids in asked], seed + 1)
+        found[unequal] = np.append(displaced, -1)[retried]
+    return found

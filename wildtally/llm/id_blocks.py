@@ -11,12 +11,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from wildtally.llm.arrays import first_rows, row_codes
+from wildtally.llm.arrays import begins_run, sort_order
 
 type Columns = list[np.ndarray]
 
 BLOCK_SCHEMA = "shard int, block binary"
 ROWS_AT_ONCE = 1_200_000
+# Ids seldom come in repeated sequences, so next to no time is spent on looking for those.
+_ENTROPY_CODING = {"min_match": 7, "hash_log": 6, "window_log": 17}
 
 
 def pack(columns: Sequence[np.ndarray], rising: bool = False) -> bytes:
@@ -31,11 +33,12 @@ def pack(columns: Sequence[np.ndarray], rising: bool = False) -> bytes:
     lows = [column.min() for column in columns]
     shifted = [(column - low).astype("<i8", copy=False) for column, low in zip(columns, lows)]
     widths = [(int(column.max()).bit_length() + 7) // 8 for column in shifted]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    coding = zstandard.ZstdCompressionParameters.from_level(1, **_ENTROPY_CODING)
+    stream = zstandard.ZstdCompressor(compression_params=coding).compressobj()
     parts = [stream.compress(np.array([len(columns), len(columns[0]), rising, first, *lows, *widths], "<i8").tobytes())]
     for column, width in zip(shifted, widths):
         for place in range(width):
-            parts.append(stream.compress(column.view(np.uint8)[place::8].tobytes()))
+            parts.append(stream.compress(np.ascontiguousarray(column.view(np.uint8)[place::8])))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
@@ -61,12 +64,6 @@ def stacked(parts: Iterable[Columns]) -> Columns:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
-def packing_order(columns: Columns) -> np.ndarray:
-    """Sorts rows by the first column, and by as much of the second as fits into one key."""
-    room = max(1, (1 << 62) // (int(columns[0].max(initial=0)) + 1))
-    return np.argsort(columns[0] * room + np.clip(columns[1], 0, room - 1))
-
-
 @dataclass(frozen=True)
 class Route:
     """How rows reach one of many ``shards``: in hops that each split them at most ``fan_out`` ways.
@@ -111,15 +108,13 @@ def _forward(stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _deal(shards: np.ndarray, columns: Columns, stride: int) -> pa.RecordBatch:
     """One block for each ``stride`` shards. Until the last hop, each row carries its own shard."""
-    columns, shards = [*columns, shards] if stride > 1 else columns, shards // stride
-    order = packing_order(columns)
-    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))[order]
-    by_shard = np.argsort(shards, kind="stable")
-    order, shards = order[by_shard], shards[by_shard].astype(np.int32)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    labels = shards.astype(np.int64) // stride
+    order = sort_order([labels, columns[0]])
+    labels, *columns = (column[order] for column in (labels, *columns, *[shards] * (stride > 1)))
+    starts = np.flatnonzero(begins_run([labels]))
     cuts = pairwise([*starts, len(order)])
-    blocks = [pack([column[order[start:end]] for column in columns], rising=True) for start, end in cuts]
-    return pa.record_batch({"shard": shards[starts], "block": pa.array(blocks, pa.binary())})
+    blocks = [pack([column[start:end] for column in columns], rising=True) for start, end in cuts]
+    return pa.record_batch({"shard": labels[starts].astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Columns]]:
@@ -138,9 +133,7 @@ def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Columns]]:
 
 
 def tally(keys: Columns, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first row of each distinct key, and the exact sum of that key's integer ``amounts``."""
-    codes = row_codes(keys)
-    firsts = first_rows(codes)
-    sums = np.zeros(len(firsts), np.int64)
-    np.add.at(sums, codes, amounts)
-    return firsts, sums
+    """In the order of the keys, the first row of each and the exact sum of its integer ``amounts``."""
+    order = sort_order(keys)
+    starts = np.flatnonzero(begins_run([key[order] for key in keys]))
+    return order[starts], np.add.reduceat(amounts[order], starts)

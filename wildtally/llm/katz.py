@@ -25,28 +25,9 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildtally.files import (
-    arrow_location,
-    output_folder,
-    passing_folder,
-    qualified,
-    read_json,
-    scratch_folder,
-    write_json,
-)
-from wildtally.llm.arrays import bounds, first_rows, one_list, row_codes, row_hashes
-from wildtally.llm.id_blocks import (
-    BLOCK_SCHEMA,
-    ROWS_AT_ONCE,
-    Columns,
-    Route,
-    gather,
-    pack,
-    packing_order,
-    stacked,
-    tally,
-    unpack,
-)
+from wildtally import files
+from wildtally.llm.arrays import begins_run, bounds, find_rows, one_list, row_hashes, run_numbers
+from wildtally.llm.id_blocks import BLOCK_SCHEMA, ROWS_AT_ONCE, Columns, Route, gather, pack, stacked, tally, unpack
 from wildtally.llm.tables import save
 from wildtally.llm.vocabulary import (
     START,
@@ -66,6 +47,8 @@ FAN_OUT = 512
 MAX_BUSY_CONTEXTS = 200_000
 
 _SMALLEST_SHARD = 32_000
+# The discounts need to know the n-grams of each count up to MAX_DISCOUNTED + 1; all higher counts are one kind.
+_COUNT_KINDS = MAX_DISCOUNTED + 3
 # Log probabilities are added up as multiples of this, so that their order makes no difference.
 _SCORE_UNIT = 2.0**-32
 _SUMS = "busy long, count long, grams long, tokens long, covered double"
@@ -83,17 +66,20 @@ class Unigrams:
     total: int
     unknown: float
 
-    def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+    def entry(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first_ids, ids, side="right") - 1
+
+    def probabilities(self) -> np.ndarray:
+        """The probability of a word of each entry."""
+        return np.where(self.counts > 0, _discounted(self.discounts, self.counts) / self.total, self.unknown)
 
     def probability(self, ids: np.ndarray) -> np.ndarray:
-        counts = self.count(ids)
-        return np.where(counts > 0, _discounted(self.discounts, counts) / self.total, self.unknown)
+        return self.probabilities()[self.entry(ids)]
 
 
 @dataclass(frozen=True)
 class Ngrams:
-    """The table of one higher order, and the busy contexts (a column of ids per row, ordered by hash) of that."""
+    """The table of one higher order, with its ``busy`` contexts as columns of ids."""
 
     path: str
     shards: int
@@ -110,42 +96,36 @@ class Ngrams:
 
     def send(self, grams: Columns, rows: Columns) -> pa.RecordBatch:
         """Start each of the ``rows`` on its way to the shard of its n-gram in ``grams``."""
-        return self.route.send(self.locate(grams)[0], rows)
-
-    def locate(self, grams: Columns) -> tuple[np.ndarray, np.ndarray]:
-        """The shard of each n-gram, and the number of its context among the busy ones, or -1."""
-        hashes = row_hashes(grams[:-1])
-        shard, busy = hashes % self.shards, np.full(len(hashes), -1)
-        if len(self.busy_parts):
-            nearest = np.searchsorted(row_hashes(self.busy)[:-1], hashes)
-            is_busy = np.logical_and.reduce([known[nearest] == ids for known, ids in zip(self.busy, grams)])
-            busy[is_busy] = nearest[is_busy]
-            part = row_hashes([grams[-1][is_busy]]) % self.busy_parts[busy[is_busy]].astype(np.uint64)
-            shard[is_busy] = (shard[is_busy] + part) % self.shards
-        return shard, busy
+        hashes, busy = row_hashes(grams[:-1]), self.busy_number(grams)
+        spread = np.flatnonzero(busy >= 0)
+        hashes[spread] += row_hashes([grams[-1][spread]]) % self.busy_parts.astype(np.uint64)[busy[spread]]
+        return self.route.send(hashes % self.shards, rows)
+
+    def busy_number(self, grams: Columns) -> np.ndarray:
+        """The number of each n-gram's context among the busy ones, or -1."""
+        return find_rows(self.busy, grams[:-1]) if len(self.busy_parts) else np.full(len(grams[0]), -1)
 
     def look_up(self, shard: int, grams: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For n-grams of one shard: the count of each, and the total and the backoff weight of its context."""
-        asked = len(grams[0])
-        counts, totals, weights = np.zeros(asked, np.int64), np.ones(asked, np.int64), np.ones(asked)
-        if stored := self._read(shard):
-            *known, known_counts = unpack(stored["grams"])
-            size = len(known_counts)
-            contexts = row_codes(stacked([known[:-1], grams[:-1]]))
-            found = row_codes([contexts, np.concatenate([known[-1], grams[-1]])])[size:]
-            counts = np.append(known_counts, 0).take(found, mode="clip")
-            totals = np.append(unpack(stored["totals"])[0], 1).take(contexts[size:], mode="clip")
-            weights = np.append(np.frombuffer(stored["weights"], "<f8"), 1.0).take(contexts[size:], mode="clip")
-        busy = self.locate(grams)[1]
-        totals[busy >= 0], weights[busy >= 0] = self.busy_totals[busy[busy >= 0]], self.busy_weights[busy[busy >= 0]]
-        return counts, totals, weights
-
-    def _read(self, shard: int) -> dict[str, bytes] | None:
-        system, folder = arrow_location(f"{self.path}/shard={shard}")
+        *known, counts, totals, weights = self._read(shard)
+        begins, found = begins_run(known[:-1]), find_rows(known, grams)
+        context = np.append(np.cumsum(begins) - 1, -1)[found]
+        if len(unseen := np.flatnonzero(found < 0)):
+            context[unseen] = find_rows([ids[begins] for ids in known[:-1]], [ids[unseen] for ids in grams[:-1]])
+        # The figures of the busy contexts follow the shard's own. Last come those for a context never seen.
+        busy = self.busy_number(grams)
+        context = np.where(busy < 0, context, len(totals) + busy)
+        totals, weights = np.r_[totals, self.busy_totals, 1].astype(np.int64), np.r_[weights, self.busy_weights, 1]
+        return np.append(counts, 0)[found], totals[context], weights[context]
+
+    def _read(self, shard: int) -> Columns:
+        """A shard's sorted n-grams and their counts, and then the totals and weights of their contexts."""
+        system, folder = files.arrow_location(f"{self.path}/shard={shard}")
         for entry in system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)):
             if entry.extension == "parquet":
-                return pq.ParquetFile(entry.path, filesystem=system).read(use_threads=False).to_pylist()[0]
-        return None
+                (stored,) = pq.ParquetFile(entry.path, filesystem=system).read(use_threads=False).to_pylist()
+                return [*unpack(stored["grams"]), *unpack(stored["totals"]), np.frombuffer(stored["weights"], "<f8")]
+        return [np.empty(0, np.int64)] * (len(self.busy) + 4)
 
 
 class Scored(NamedTuple):
@@ -166,8 +146,8 @@ class KatzModel:
         def fields(stored: dict) -> dict:
             return {name: np.array(value) if isinstance(value, list) else value for name, value in stored.items()}
 
-        folder = qualified(spark, folder)
-        unigrams, *tables = map(fields, read_json(spark, f"{folder}/model.json"))
+        folder = files.qualified(spark, folder)
+        unigrams, *tables = map(fields, files.read_json(spark, f"{folder}/model.json"))
         located = (Ngrams(**table | {"path": _table_path(folder, order)}) for order, table in enumerate(tables, 2))
         return cls(folder, Unigrams(**unigrams), tuple(located))
 
@@ -175,7 +155,7 @@ class KatzModel:
         """Score further texts, with the columns of ``fit_and_score``."""
         spark = docs.sparkSession
         vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{self.folder}/vocabulary")
-        with passing_folder(spark) as passing:
+        with files.passing_folder(spark) as passing:
             tokenised = write_table(tokenise(docs, F.lit(False)), f"{passing}/tokenised")
             chunks = _encode(tokenised, vocabulary, passing)
         return _score(self, chunks)
@@ -199,8 +179,8 @@ def fit_and_score(
     rows both scores are 0, and no rows give no rows. ``shard_tokens`` and ``fan_out`` do not affect results.
     """
     spark = docs.sparkSession
-    folder = qualified(spark, output_folder(spark, folder))
-    with passing_folder(spark) as passing:
+    folder = files.qualified(spark, files.output_folder(spark, folder))
+    with files.passing_folder(spark) as passing:
         tokenised = write_table(tokenise(docs, trains), f"{passing}/tokenised")
         vocabulary = write_table(count_words(tokenised), f"{folder}/vocabulary")
         chunks = _encode(tokenised, vocabulary, passing)
@@ -218,15 +198,14 @@ def fit_and_score(
         contexts = [(word, *older, count) for *older, word, count in frequent]
         contexts += [(*[START] * (length - 1), texts)] * (texts > busy_from)
         *busy, counts = np.array(contexts, np.int64).reshape(-1, length).T
-        by_hash = np.argsort(row_hashes(busy))
         parts = np.minimum(counts // busy_from + 1, shards)
-        layout = Ngrams(_table_path(folder, length), shards, fan_out, np.array(busy)[:, by_hash], parts[by_hash])
+        layout = Ngrams(_table_path(folder, length), shards, fan_out, np.array(busy), parts)
         table, frequent = _fit_table(chunks, layout, tables[-1] if tables else unigrams, busy_from)
         tables.append(table)
 
     orders = [asdict(part) for part in (unigrams, *tables)]
     described = [{name: np.asarray(value).tolist() for name, value in fields.items()} for fields in orders]
-    write_json(spark, f"{folder}/model.json", described)
+    files.write_json(spark, f"{folder}/model.json", described)
     model = KatzModel(folder, unigrams, tuple(tables))
     return Scored(model, _score(model, chunks))
 
@@ -267,7 +246,7 @@ def _set_aside(
 
 def _encode(tokenised: DataFrame, vocabulary: DataFrame, passing: str) -> DataFrame:
     dictionaries = write_table(chunk_dictionaries(tokenised, vocabulary), f"{passing}/dictionaries")
-    return write_table(translate(tokenised, dictionaries), f"{scratch_folder(tokenised.sparkSession)}/chunks")
+    return write_table(translate(tokenised, dictionaries), f"{files.scratch_folder(tokenised.sparkSession)}/chunks")
 
 
 def _fit_unigrams(vocabulary: DataFrame) -> Unigrams:
@@ -292,7 +271,7 @@ def _fit_table(
     by_shard = layout.route.deliver(blocks).groupBy("shard")
     merged = by_shard.applyInArrow(lambda own: _merge_shard(layout, lower, busy_from, own), schema)
 
-    with passing_folder(chunks.sparkSession) as passing:
+    with files.passing_folder(chunks.sparkSession) as passing:
         counted = write_table(merged, f"{passing}/counts")
         sums = counted.select(F.inline("sums")).groupBy("busy", "count").sum("grams", "tokens", "covered").toArrow()
         busy, counts, grams, tokens, covered = (column.to_numpy() for column in sums.columns)
@@ -342,29 +321,27 @@ def _merge_shard(layout: Ngrams, lower: Ngrams | Unigrams, busy_from: int, block
     order = len(layout.busy) + 1
     columns = stacked(unpack(block.as_py()) for block in blocks["block"])
     firsts, counts = tally(columns[:order], columns[order])
-    by_context = packing_order([ids[firsts] for ids in columns[:2]])
-    columns, counts = [column[firsts[by_context]] for column in columns], counts[by_context]
-    grams = columns[:order]
+    grams = [ids[firsts] for ids in columns[:order]]
     if isinstance(lower, Unigrams):
         covered = lower.probability(grams[-1])
     else:
-        covered = _discounted(lower.discounts, columns[-2]) / columns[-1]
+        covered = _discounted(lower.discounts, columns[-2][firsts]) / columns[-1][firsts]
 
     # Sums by busy context (-1 for all others) and small count: enough for the discounts and the busy weights.
-    busy, small = layout.locate(grams)[1], np.minimum(counts, MAX_DISCOUNTED + 2)
-    kinds = row_codes([busy + 1, small])
+    kinds = (layout.busy_number(grams) + 1) * _COUNT_KINDS + np.minimum(counts, _COUNT_KINDS - 1)
+    present = np.flatnonzero(np.bincount(kinds))
     sums = {
-        "busy": busy[first_rows(kinds)],
-        "count": small[first_rows(kinds)],
-        "grams": np.bincount(kinds),
-        "tokens": np.bincount(kinds, counts).astype(np.int64),
-        "covered": np.bincount(kinds, covered),
+        "busy": present // _COUNT_KINDS - 1,
+        "count": present % _COUNT_KINDS,
+        "grams": np.bincount(kinds)[present],
+        "tokens": np.bincount(kinds, counts)[present].astype(np.int64),
+        "covered": np.bincount(kinds, covered)[present],
     }
     frequent = np.column_stack([column[counts > busy_from] for column in (*grams, counts)])
     shard = {
         "shard": blocks["shard"][:1],
         "grams": [pack([*grams, counts], rising=True)],
-        "covered": [np.bincount(row_codes(grams[:-1]), covered).astype("<f8").tobytes()],
+        "covered": [np.bincount(run_numbers(grams[:-1]), covered).astype("<f8").tobytes()],
         "sums": one_list(pa.record_batch(sums).to_struct_array()),
         "frequent": pa.array([frequent.tolist()], pa.list_(pa.list_(pa.int64()))),
     }
@@ -375,7 +352,7 @@ def _normalise(discounts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iter
     """Add the total and the weight of each context, in the order in which the n-grams have the contexts."""
     for shard in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         *context, _, counts = unpack(shard["grams"][0].as_py())
-        totals, left = _set_aside(discounts, row_codes(context), counts, counts)
+        totals, left = _set_aside(discounts, run_numbers(context), counts, counts)
         weights = left / (1 - np.frombuffer(shard["covered"][0].as_py(), "<f8"))
         figures = {"totals": [pack([totals])], "weights": [weights.astype("<f8").tobytes()]}
         yield pa.record_batch({"shard": shard["shard"], "grams": shard["grams"], **figures})
@@ -389,7 +366,7 @@ def _score(model: KatzModel, chunks: DataFrame) -> DataFrame:
         return texts.drop("text")
 
     route = model.tables[0].route
-    with passing_folder(spark) as passing:
+    with files.passing_folder(spark) as passing:
         asking, settled = chunks.mapInArrow(partial(_ask, model.tables[-1]), BLOCK_SCHEMA), []
         for table, lower in zip(model.tables[::-1], [*model.tables[-2::-1], model.unigrams]):
             answer = partial(_back_off, table, lower)
@@ -406,16 +383,16 @@ def _score_words(unigrams: Unigrams, batches: Iterable[pa.RecordBatch]) -> Itera
     """Each text's figures under the models that ignore context."""
     for chunk in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         (ids,), lengths = unpack(chunk["tokens"][0].as_py()), chunk["lengths"].flatten().to_numpy()
-        counts, starts = unigrams.count(ids), bounds(lengths)[:-1]
+        entries, starts = unigrams.entry(ids), bounds(lengths)[:-1]
         base_total = math.log10(unigrams.tokens + 0.5 * (unigrams.words + 1))
         figures = {
             "text": np.arange(len(lengths)) + chunk["chunk"][0].as_py(),
             "doc_id": chunk["doc_ids"].flatten(),
             "trained": chunk["trains"].flatten(),
             "n_tokens": lengths,
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(counts + 0.5) - base_total, starts),
-            "score": np.add.reduceat(np.log10(unigrams.probability(ids)), starts),
+            "n_known": np.add.reduceat(entries > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat((np.log10(unigrams.counts + 0.5) - base_total)[entries], starts),
+            "score": np.add.reduceat(np.log10(unigrams.probabilities())[entries], starts),
         }
         yield pa.record_batch(figures)
 

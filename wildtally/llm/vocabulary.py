@@ -30,8 +30,8 @@ VOCABULARY_SCHEMA = "word string, count long, id long"
 CHUNK_SCHEMA = "chunk long, doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary"
 
 _CHUNK_BYTES = 16 << 20
-# Rows that hold megabytes each need small row groups, and their size checked after every one.
-_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+# Rows that hold megabytes each need small row groups, and their size checked after every one. They never repeat.
+_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
