@@ -365,17 +365,17 @@ def _score(model: KatzModel, chunks: DataFrame) -> DataFrame:
     if not model.tables:
         return texts.drop("text")
 
-    route = model.tables[0].route
+    adders = Route(2 * chunks.count() + 1, model.tables[0].fan_out)
     with files.passing_folder(spark) as passing:
         asking, settled = chunks.mapInArrow(partial(_ask, model.tables[-1]), BLOCK_SCHEMA), []
         for table, lower in zip(model.tables[::-1], [*model.tables[-2::-1], model.unigrams]):
-            answer = partial(_back_off, table, lower)
-            answers = route.at_shards(asking).mapInArrow(answer, f"{BLOCK_SCHEMA}, settled boolean")
+            answer = partial(_back_off, table, lower, adders)
+            answers = table.route.at_shards(asking).mapInArrow(answer, f"{BLOCK_SCHEMA}, settled boolean")
             answers = write_table(answers, f"{passing}/answers-{len(settled)}")
             asking = answers.where("NOT settled")
             settled.append(answers.where("settled"))
-        summed = route.at_shards(reduce(DataFrame.union, settled)).mapInArrow(_add_up, "text long, units long")
-        scores = save(summed.groupBy("text").agg((F.sum("units") * _SCORE_UNIT).alias("score"))).rows
+        by_texts = adders.deliver(reduce(DataFrame.union, settled)).groupBy("shard")
+        scores = save(by_texts.applyInArrow(_add_up, "text long, score double")).rows
     return texts.drop("score").join(scores, "text").drop("text")
 
 
@@ -402,7 +402,9 @@ def _ask(table: Ngrams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield table.send(grams, [*grams, texts])
 
 
-def _back_off(table: Ngrams, lower: Ngrams | Unigrams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _back_off(
+    table: Ngrams, lower: Ngrams | Unigrams, adders: Route, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One step of the recursion: the factors that are ``settled`` here by text, and the tokens that go on."""
 
     def marked(blocks: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
@@ -419,10 +421,10 @@ def _back_off(table: Ngrams, lower: Ngrams | Unigrams, batches: Iterable[pa.Reco
             yield marked(lower.send(shorter, [*shorter, texts[unseen]]), False)
         firsts, units = tally([texts], np.rint(np.log10(factors) / _SCORE_UNIT).astype(np.int64))
         # Neighbouring texts go to the same task, which keeps their numbers cheap to pack.
-        yield marked(table.route.send(row_hashes([texts[firsts] >> 8]) % table.shards, [texts[firsts], units]), True)
+        yield marked(adders.send(row_hashes([texts[firsts] >> 8]) % adders.shards, [texts[firsts], units]), True)
 
 
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, (texts, units) in gather(batches):
-        firsts, sums = tally([texts], units)
-        yield pa.record_batch({"text": texts[firsts], "units": sums})
+def _add_up(blocks: pa.Table) -> pa.Table:
+    texts, units = stacked(unpack(block.as_py()) for block in blocks["block"])
+    firsts, sums = tally([texts], units)
+    return pa.table({"text": texts[firsts], "score": sums * _SCORE_UNIT})
