@@ -1,7 +1,9 @@
 """Arrow and NumPy steps that the operators share inside their tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -91,16 +93,19 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """
     places = np.arange(len(columns[0]))
     place_bits = len(places).bit_length()
-    digits, used = [0], 0
+    digits, used = [np.zeros_like(places)], place_bits
     for column in reversed(columns):
         bits = int(column.max(initial=0)).bit_length()
-        while bits > (room := 63 - place_bits - used):
-            digits[-1:] = [digits[-1] | (column & (1 << room) - 1) << used, 0]
-            column, bits, used = column >> room, bits - room, 0
-        digits[-1], used = digits[-1] | column << used, used + bits
+        while bits > (room := 63 - used):
+            digits[-1] |= (column & (1 << room) - 1) << used
+            digits.append(np.zeros_like(places))
+            column, bits, used = column >> room, bits - room, place_bits
+        digits[-1] |= column << used
+        used += bits
     order = None
     for digit in digits:
-        keys = (digit if order is None else digit[order]) << place_bits | places
+        keys = digit if order is None else digit.take(order)
+        keys |= places
         keys.sort()
         keys &= (1 << place_bits) - 1
         order = keys if order is None else order[keys]
@@ -110,7 +115,7 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
 def begins_run(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Whether each row differs from the one before it."""
     differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    differs[1:] = reduce(or_, (column[1:] != column[:-1] for column in columns))
     return differs
 
 
@@ -124,16 +129,28 @@ def find_rows(known: Sequence[np.ndarray], asked: Sequence[np.ndarray], seed: in
 
     Rows are matched through a table of slots. The few that lose their slot to another try again with a new seed.
     """
-    places = np.arange(len(known[0]), dtype=np.int32)
-    table = np.full(4 << len(places).bit_length(), -1, np.int32)
-    own, wanted = (row_hashes(rows, seed).view(np.int64) & len(table) - 1 for rows in (known, asked))
+    if not len(known[0]):
+        return np.full(len(asked[0]), -1)
+    places, bits = np.arange(len(known[0]), dtype=np.int32), max(len(known[0]).bit_length() + 2, 16)
+    own, table = _slots(known, bits, seed), np.full(1 << bits, -1, np.int32)
     table[own] = places
-    found = table[wanted].astype(np.int64)
-    met = np.flatnonzero(found >= 0)
-    holders = found[met]
-    unequal = met[np.logical_or.reduce([held[holders] != ids[met] for held, ids in zip(known, asked, strict=True)])]
+    found = table.take(_slots(asked, bits, seed)).astype(np.int64)
+    differs = reduce(or_, (held.take(found) != ids for held, ids in zip(known, asked, strict=True)))
+    unequal = np.flatnonzero(differs & (found >= 0))
     if len(unequal):
         displaced = np.flatnonzero(table[own] != places)
         retried = find_rows([ids[displaced] for ids in known], [ids[unequal] for ids in asked], seed + 1)
         found[unequal] = np.append(displaced, -1)[retried]
     return found
+
+
+def _slots(columns: Sequence[np.ndarray], bits: int, seed: int) -> np.ndarray:
+    """A multiply-shift hash of each row."""
+    factors = row_hashes([np.arange(len(columns))], seed).view(np.int64) | 1
+    state = columns[0] * factors[0]
+    for column, factor in zip(columns[1:], factors[1:], strict=True):
+        state += column
+        state *= factor
+    state >>= 64 - bits
+    state &= (1 << bits) - 1
+    return state

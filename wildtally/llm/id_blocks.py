@@ -1,19 +1,20 @@
 """Columns of integers packed into binary blocks, so that shuffling a token costs a few bytes and no Spark row."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from wildtally.llm.arrays import begins_run, sort_order
+from wildtally.llm.arrays import begins_run, bounds, one_list, sort_order
 
-type Columns = list[np.ndarray]
+type Columns = list[np.ndarray | pa.Array]
 
 BLOCK_SCHEMA = "shard int, block binary"
 ROWS_AT_ONCE = 1_200_000
@@ -21,11 +22,14 @@ ROWS_AT_ONCE = 1_200_000
 _ENTROPY_CODING = {"min_match": 7, "hash_log": 6, "window_log": 17}
 
 
-def pack(columns: Sequence[np.ndarray], rising: bool = False) -> bytes:
+def pack(columns: Columns, rising: bool = False) -> bytes:
     """Compress integer columns of one length. With ``rising``, the first is stored as differences.
 
     Each byte position of each column is coded on its own, since the high bytes of word ids are mostly zero.
+    The last column may instead be an Arrow array of words.
     """
+    words = columns[-1] if isinstance(columns[-1], pa.Array) else None
+    columns = columns if words is None else [*columns[:-1], pc.binary_length(words)]
     columns = [np.asarray(column, np.int64) for column in columns]
     first = columns[0][0] if rising else 0
     if rising:
@@ -35,20 +39,23 @@ def pack(columns: Sequence[np.ndarray], rising: bool = False) -> bytes:
     widths = [(int(column.max()).bit_length() + 7) // 8 for column in shifted]
     coding = zstandard.ZstdCompressionParameters.from_level(1, **_ENTROPY_CODING)
     stream = zstandard.ZstdCompressor(compression_params=coding).compressobj()
-    parts = [stream.compress(np.array([len(columns), len(columns[0]), rising, first, *lows, *widths], "<i8").tobytes())]
+    header = [len(columns), len(columns[0]), rising, first, words is not None, *lows, *widths]
+    parts = [stream.compress(np.array(header, "<i8").tobytes())]
     for column, width in zip(shifted, widths):
         for place in range(width):
             parts.append(stream.compress(np.ascontiguousarray(column.view(np.uint8)[place::8])))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    if words is not None:
+        parts.append(stream.compress(pc.binary_join(one_list(words), "")[0].as_buffer()))
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(block: bytes) -> Columns:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(block)
-    number, length, rising, first = np.frombuffer(data, "<i8", 4).tolist()
-    lows, widths = np.frombuffer(data, "<i8", 2 * number, offset=32).reshape(2, number).tolist()
-    planes = iter(np.frombuffer(data, np.uint8, offset=32 + 16 * number).reshape(sum(widths), length))
-    columns = []
+    number, length, rising, first, has_words = np.frombuffer(data, "<i8", 5).tolist()
+    lows, widths = np.frombuffer(data, "<i8", 2 * number, offset=40).reshape(2, number).tolist()
+    body, size = np.frombuffer(data, np.uint8, offset=40 + 16 * number), sum(widths) * length
+    planes, columns = iter(body[:size].reshape(sum(widths), length)), []
     for low, width in zip(lows, widths):
         column = np.zeros(length, "<i8")
         for place in range(width):
@@ -57,11 +64,18 @@ def unpack(block: bytes) -> Columns:
         columns.append(column)
     if rising:
         columns[0] = np.cumsum(columns[0]) + first
+    if has_words:
+        buffers = map(pa.py_buffer, (bounds(columns[-1]).astype(np.int32), body[size:]))
+        columns[-1] = pa.StringArray.from_buffers(length, *buffers)
     return columns
 
 
 def stacked(parts: Iterable[Columns]) -> Columns:
-    return [np.concatenate(column) for column in zip(*parts)]
+    return [(pa.concat_arrays if isinstance(column[0], pa.Array) else np.concatenate)(column) for column in zip(*parts)]
+
+
+def unpack_all(blocks: pa.Table) -> Columns:
+    return stacked(unpack(block.as_py()) for block in blocks["block"])
 
 
 @dataclass(frozen=True)
@@ -102,19 +116,21 @@ def _together(blocks: DataFrame) -> DataFrame:
 
 
 def _forward(stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, (*columns, shards) in gather(batches):
-        yield _deal(shards, columns, stride)
+    for _, (first, shards, *others) in gather(batches):
+        yield _deal(shards, [first, *others], stride)
 
 
 def _deal(shards: np.ndarray, columns: Columns, stride: int) -> pa.RecordBatch:
-    """One block for each ``stride`` shards. Until the last hop, each row carries its own shard."""
+    """One block for each ``stride`` shards. Until the last hop, a row's own shard is its second column."""
     labels = shards.astype(np.int64) // stride
     order = sort_order([labels, columns[0]])
-    labels, *columns = (column[order] for column in (labels, *columns, *[shards] * (stride > 1)))
-    starts = np.flatnonzero(begins_run([labels]))
-    cuts = pairwise([*starts, len(order)])
+    columns = [column.take(order) for column in (columns[0], *[shards] * (stride > 1), *columns[1:])]
+    lowest = labels[order[0]] if len(order) else 0
+    sizes = np.bincount(labels - lowest)
+    used = np.flatnonzero(sizes)
+    cuts = pairwise(bounds(sizes[used]))
     blocks = [pack([column[start:end] for column in columns], rising=True) for start, end in cuts]
-    return pa.record_batch({"shard": labels[starts].astype(np.int32), "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"shard": (used + lowest).astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Columns]]:

@@ -20,24 +20,14 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally import files
-from wildtally.llm.arrays import begins_run, bounds, find_rows, one_list, row_hashes, run_numbers
-from wildtally.llm.id_blocks import BLOCK_SCHEMA, ROWS_AT_ONCE, Columns, Route, gather, pack, stacked, tally, unpack
+from wildtally.llm.arrays import begins_run, bounds, find_rows, one_list, ranges, row_hashes, run_numbers
+from wildtally.llm.id_blocks import BLOCK_SCHEMA, ROWS_AT_ONCE, Columns, Route, gather, pack, tally, unpack, unpack_all
 from wildtally.llm.tables import save
-from wildtally.llm.vocabulary import (
-    START,
-    VOCABULARY_SCHEMA,
-    chunk_dictionaries,
-    count_words,
-    tokenise,
-    translate,
-    write_table,
-)
+from wildtally.llm.vocabulary import FIRST_WORD, START, Vocabulary, read_shard, tokenise, write_table
 
 # Counts above this are taken as reliable and are not discounted, as Katz advises.
 MAX_DISCOUNTED = 5
@@ -69,6 +59,12 @@ class Unigrams:
     def entry(self, ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_ids, ids, side="right") - 1
 
+    def commoner_than(self, count: int) -> list[tuple[int, int]]:
+        """The id and the count of each such word."""
+        rarer = self.first_ids[1:][self.counts[1:] <= count]
+        ids = np.arange(FIRST_WORD, rarer.min(initial=FIRST_WORD + self.words))
+        return list(zip(ids, self.counts[self.entry(ids)], strict=True))
+
     def probabilities(self) -> np.ndarray:
         """The probability of a word of each entry."""
         return np.where(self.counts > 0, _discounted(self.discounts, self.counts) / self.total, self.unknown)
@@ -103,7 +99,7 @@ class Ngrams:
 
     def busy_number(self, grams: Columns) -> np.ndarray:
         """The number of each n-gram's context among the busy ones, or -1."""
-        return find_rows(self.busy, grams[:-1]) if len(self.busy_parts) else np.full(len(grams[0]), -1)
+        return find_rows(self.busy, grams[:-1])
 
     def look_up(self, shard: int, grams: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For n-grams of one shard: the count of each, and the total and the backoff weight of its context."""
@@ -120,11 +116,9 @@ class Ngrams:
 
     def _read(self, shard: int) -> Columns:
         """A shard's sorted n-grams and their counts, and then the totals and weights of their contexts."""
-        system, folder = files.arrow_location(f"{self.path}/shard={shard}")
-        for entry in system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)):
-            if entry.extension == "parquet":
-                (stored,) = pq.ParquetFile(entry.path, filesystem=system).read(use_threads=False).to_pylist()
-                return [*unpack(stored["grams"]), *unpack(stored["totals"]), np.frombuffer(stored["weights"], "<f8")]
+        if stored := read_shard(self.path, shard):
+            grams, totals, weights = (stored[name].as_buffer() for name in ("grams", "totals", "weights"))
+            return [*unpack(grams), *unpack(totals), np.frombuffer(weights, "<f8")]
         return [np.empty(0, np.int64)] * (len(self.busy) + 4)
 
 
@@ -138,6 +132,7 @@ class KatzModel:
     """A fitted model. Its ``folder`` holds the vocabulary, a table per order, and ``model.json``."""
 
     folder: str
+    vocabulary: Vocabulary
     unigrams: Unigrams
     tables: tuple[Ngrams, ...]
 
@@ -147,17 +142,16 @@ class KatzModel:
             return {name: np.array(value) if isinstance(value, list) else value for name, value in stored.items()}
 
         folder = files.qualified(spark, folder)
-        unigrams, *tables = map(fields, files.read_json(spark, f"{folder}/model.json"))
+        vocabulary, unigrams, *tables = map(fields, files.read_json(spark, f"{folder}/model.json"))
         located = (Ngrams(**table | {"path": _table_path(folder, order)}) for order, table in enumerate(tables, 2))
-        return cls(folder, Unigrams(**unigrams), tuple(located))
+        vocabulary = Vocabulary(**vocabulary | {"path": f"{folder}/vocabulary"})
+        return cls(folder, vocabulary, Unigrams(**unigrams), tuple(located))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further texts, with the columns of ``fit_and_score``."""
-        spark = docs.sparkSession
-        vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{self.folder}/vocabulary")
-        with files.passing_folder(spark) as passing:
+        with files.passing_folder(docs.sparkSession) as passing:
             tokenised = write_table(tokenise(docs, F.lit(False)), f"{passing}/tokenised")
-            chunks = _encode(tokenised, vocabulary, passing)
+            chunks = _encode(tokenised, self.vocabulary)
         return _score(self, chunks)
 
 
@@ -182,15 +176,15 @@ def fit_and_score(
     folder = files.qualified(spark, files.output_folder(spark, folder))
     with files.passing_folder(spark) as passing:
         tokenised = write_table(tokenise(docs, trains), f"{passing}/tokenised")
-        vocabulary = write_table(count_words(tokenised), f"{folder}/vocabulary")
-        chunks = _encode(tokenised, vocabulary, passing)
+        vocabulary = Vocabulary(f"{folder}/vocabulary", tokenised.count() + 1, fan_out)
+        unigrams = _fit_unigrams(vocabulary.learn(tokenised))
+        chunks = _encode(tokenised, vocabulary)
 
-    unigrams = _fit_unigrams(vocabulary)
     worthwhile = min(spark.sparkContext.defaultParallelism, unigrams.tokens // _SMALLEST_SHARD)
     shards = max(unigrams.tokens // shard_tokens + 1, worthwhile)
     busy_from = unigrams.tokens // min(4 * shards, MAX_BUSY_CONTEXTS) + 1
     texts = chunks.selectExpr("coalesce(sum(size(filter(trains, trains -> trains))), 0)").first()[0]
-    frequent = [tuple(row) for row in vocabulary.where(F.col("count") > busy_from).select("id", "count").collect()]
+    frequent = unigrams.commoner_than(busy_from)
 
     tables = []
     for length in range(2, order + 1):
@@ -203,10 +197,10 @@ def fit_and_score(
         table, frequent = _fit_table(chunks, layout, tables[-1] if tables else unigrams, busy_from)
         tables.append(table)
 
-    orders = [asdict(part) for part in (unigrams, *tables)]
+    orders = [asdict(part) for part in (vocabulary, unigrams, *tables)]
     described = [{name: np.asarray(value).tolist() for name, value in fields.items()} for fields in orders]
     files.write_json(spark, f"{folder}/model.json", described)
-    model = KatzModel(folder, unigrams, tuple(tables))
+    model = KatzModel(folder, vocabulary, unigrams, tuple(tables))
     return Scored(model, _score(model, chunks))
 
 
@@ -244,13 +238,12 @@ def _set_aside(
     return totals, np.where(freed == 0, 1, freed) / totals
 
 
-def _encode(tokenised: DataFrame, vocabulary: DataFrame, passing: str) -> DataFrame:
-    dictionaries = write_table(chunk_dictionaries(tokenised, vocabulary), f"{passing}/dictionaries")
-    return write_table(translate(tokenised, dictionaries), f"{files.scratch_folder(tokenised.sparkSession)}/chunks")
+def _encode(tokenised: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return write_table(vocabulary.translate(tokenised), f"{files.scratch_folder(tokenised.sparkSession)}/chunks")
 
 
-def _fit_unigrams(vocabulary: DataFrame) -> Unigrams:
-    runs = vocabulary.groupBy("count").agg(F.min("id"), F.count("*")).collect()
+def _fit_unigrams(word_runs: DataFrame) -> Unigrams:
+    runs = word_runs.groupBy("count").agg(F.min("first_id"), F.sum("size")).collect()
     counts, first_ids, words = np.array([(0, START, 0), *sorted(runs, reverse=True)], np.int64).T
     top = MAX_DISCOUNTED + 2
     discounts = good_turing_discounts(np.bincount(np.minimum(counts, top), words, top + 1))
@@ -290,12 +283,13 @@ def _token_grams(batches: Iterable[pa.RecordBatch], order: int, training: bool)
     """The n-gram that ends at each token, and the number of the token's text, in pieces of bounded size."""
     for chunk in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
         (ids,), lengths = unpack(chunk["tokens"]), np.array(chunk["lengths"])
-        texts, starts = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), bounds(lengths)
-        wanted = np.flatnonzero(np.array(chunk["trains"])[texts]) if training else np.arange(len(ids))
-        for at in np.array_split(wanted, len(wanted) // ROWS_AT_ONCE + 1):
-            depth = at - starts[texts[at]]
-            context = [np.where(depth >= back, ids.take(at - back, mode="clip"), START) for back in range(1, order)]
-            yield [*context, ids[at]], texts[at] + np.int64(chunk["chunk"])
+        starts = bounds(lengths)[:-1]
+        padded = np.insert(ids, np.repeat(starts, order - 1), START)
+        used = np.flatnonzero(chunk["trains"]) if training else np.arange(len(lengths))
+        oldest = ranges(starts[used] + used * (order - 1), lengths[used])
+        texts, pieces = np.repeat(used + chunk["chunk"], lengths[used]), len(oldest) // ROWS_AT_ONCE + 1
+        for at, own in zip(np.array_split(oldest, pieces), np.array_split(texts, pieces), strict=True):
+            yield [padded[step:].take(at) for step in (*reversed(range(order - 1)), order - 1)], own
 
 
 def _shortened(grams: Columns) -> Columns:
@@ -319,7 +313,7 @@ def _add_lower_counts(layout: Ngrams, lower: Ngrams, batches: Iterable[pa.Record
 def _merge_shard(layout: Ngrams, lower: Ngrams | Unigrams, busy_from: int, blocks: pa.Table) -> pa.Table:
     """A shard's counts, and per context the lower-order probability that its words have ``covered``."""
     order = len(layout.busy) + 1
-    columns = stacked(unpack(block.as_py()) for block in blocks["block"])
+    columns = unpack_all(blocks)
     firsts, counts = tally(columns[:order], columns[order])
     grams = [ids[firsts] for ids in columns[:order]]
     if isinstance(lower, Unigrams):
@@ -425,6 +419,6 @@ def _back_off(
 
 
 def _add_up(blocks: pa.Table) -> pa.Table:
-    texts, units = stacked(unpack(block.as_py()) for block in blocks["block"])
+    texts, units = unpack_all(blocks)
     firsts, sums = tally([texts], units)
     return pa.table({"text": texts[firsts], "score": sums * _SCORE_UNIT})

@@ -1,22 +1,28 @@
 """Texts as streams of word ids, against a vocabulary table of any size.
 
-Texts are tokenised in chunks of a few megabytes. Only the distinct words of each chunk are counted and joined to
-the vocabulary, so even the commonest word is one row per chunk. Ids rise as counts fall: common words take few
-bytes, and the count of any id follows from one entry per distinct count.
+Texts are tokenised in chunks of a few megabytes. Only the distinct words of each chunk go to the shards of the
+vocabulary, to be counted or looked up, so even the commonest word is one row per chunk. Ids rise as counts fall:
+common words take few bytes, and the count of any id follows from one entry per distinct count.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import xxhash
+from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildtally.files import arrow_location, passing_folder
 from wildtally.functions.columns import or_else
-from wildtally.llm.arrays import lengths_of, one_list, split_words, text_slices
-from wildtally.llm.id_blocks import pack, unpack
+from wildtally.llm.arrays import lengths_of, one_list, ranges, split_words, text_slices
+from wildtally.llm.id_blocks import BLOCK_SCHEMA, Route, gather, pack, unpack, unpack_all
 from wildtally.llm.tables import WRITE_SETTINGS, save_sorted
 from wildtally.llm.text import readable
 from wildtally.operators.numbering import with_offsets
@@ -25,47 +31,98 @@ from wildtally.session import temporary_settings
 START, UNKNOWN, FIRST_WORD = 0, 1, 2
 # The end of a text is spelt as no word can be.
 END_OF_TEXT = "\n"
-VOCABULARY_SCHEMA = "word string, count long, id long"
 # A chunk is named by the number of its first text; the others follow on from it.
 CHUNK_SCHEMA = "chunk long, doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary"
 
 _CHUNK_BYTES = 16 << 20
-# Rows that hold megabytes each need small row groups, and their size checked after every one. They never repeat.
-_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+# Rows that hold megabytes each need small row groups, and their size checked after every one. They never repeat,
+# and most of their bytes are compressed already.
+_LARGE_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.compression.codec.zstd.level": 1,
+}
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table whose rows may be large, and read it back."""
-    with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": _CHUNK_BYTES * 3 // 4}
+    with temporary_settings(rows.sparkSession, WRITE_SETTINGS | batches):
         rows.write.options(**_LARGE_ROWS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def tokenise(docs: DataFrame, trains: Column) -> DataFrame:
-    """Chunks whose ``tokens`` number their own distinct ``words``, with the ``counts`` of those in training texts."""
-    texts = docs.select(F.col("doc_id").cast("long"), or_else(trains, False), readable("text"))
-    schema = f"{CHUNK_SCHEMA}, words array<string>, counts array<long>"
-    return texts.toDF("doc_id", "trains", "text").mapInArrow(_tokenise, schema)
-
-
-def count_words(tokenised: DataFrame) -> DataFrame:
-    """The vocabulary of the training texts."""
-    seen = tokenised.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
-    counted = seen.groupBy("word").agg(F.sum("count").alias("count"))
-    ranked = with_offsets(save_sorted(counted, [F.desc("count"), "word"]).rows)
-    return ranked.selectExpr("word", "count", f"offset + {FIRST_WORD} AS id")
-
+def read_shard(path: str, shard: int) -> dict[str, pa.Scalar] | None:
+    """In a task, the one row that a table partitioned by ``shard`` has for that shard, if any."""
+    system, folder = arrow_location(f"{path}/shard={shard}")
+    for entry in system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)):
+        if entry.extension == "parquet":
+            stored = pq.ParquetFile(entry.path, filesystem=system).read(use_threads=False)
+            return {name: stored[name][0] for name in stored.column_names}
+    return None
 
-def chunk_dictionaries(tokenised: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per chunk, the vocabulary's id for each of its words."""
-    asked = tokenised.selectExpr("chunk", "posexplode(words) AS (code, word)")
-    answered = asked.join(vocabulary, "word", "left").selectExpr("chunk", "code", f"coalesce(id, {UNKNOWN}) AS id")
-    return answered.groupBy("chunk").applyInArrow(_dictionary, "chunk long, dictionary binary")
 
-
-def translate(tokenised: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """The chunks with vocabulary ids as their ``tokens``."""
-    return tokenised.drop("words", "counts").join(dictionaries, "chunk").mapInArrow(_translate, CHUNK_SCHEMA)
+def tokenise(docs: DataFrame, trains: Column) -> DataFrame:
+    """Chunks whose ``tokens`` number their own distinct ``words``, which are packed with their training counts."""
+    texts = docs.select(F.col("doc_id").cast("long"), or_else(trains, False), readable("text"))
+    return texts.toDF("doc_id", "trains", "text").mapInArrow(_tokenise, f"{CHUNK_SCHEMA}, words binary")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A table with a row per shard: its ``words`` by falling count, and their ``runs`` of equal count.
+
+    A run has the ``first_id`` of its words, their number as ``size``, and the ``count`` of each.
+    """
+
+    path: str
+    shards: int
+    fan_out: int
+
+    @property
+    def route(self) -> Route:
+        return Route(self.shards, self.fan_out)
+
+    def learn(self, tokenised: DataFrame) -> DataFrame:
+        """Write the table for the training texts, and return all its runs."""
+        blocks = self.route.deliver(tokenised.select("words").mapInArrow(self._send_counts, BLOCK_SCHEMA))
+        schema = "shard int, words array<string>, runs array<struct<count long, size long>>"
+        with passing_folder(tokenised.sparkSession) as passing:
+            counted = write_table(blocks.groupBy("shard").applyInArrow(_count_words, schema), f"{passing}/words")
+            runs = save_sorted(counted.select("shard", F.inline("runs")), [F.desc("count"), "shard"]).rows
+            in_order = f"sort_array(collect_list(struct(offset + {FIRST_WORD} AS first_id, size, count))) AS runs"
+            numbered = with_offsets(runs, "size").groupBy("shard").agg(F.expr(in_order))
+            stored = write_table(counted.drop("runs").join(numbered, "shard"), self.path, ["shard"])
+        return stored.select(F.inline("runs"))
+
+    def translate(self, tokenised: DataFrame) -> DataFrame:
+        """The chunks with vocabulary ids as their ``tokens``. The answers meet each chunk at its *home* shard."""
+        homes = Route(tokenised.count() + 1, self.fan_out)
+        housed = tokenised.withColumn("home", F.pmod(F.hash("chunk"), homes.shards))
+        asking = housed.select("home", "chunk", "words").mapInArrow(self._ask, BLOCK_SCHEMA)
+        answers = homes.deliver(self.route.at_shards(asking).mapInArrow(partial(self._answer, homes), BLOCK_SCHEMA))
+        met = housed.drop("words").groupBy("home").cogroup(answers.groupBy("shard"))
+        return met.applyInArrow(_translate, CHUNK_SCHEMA)
+
+    def _send_counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts, hashes, words in (unpack(packed.as_py()) for batch in batches for packed in batch["words"]):
+            seen = np.flatnonzero(counts)
+            yield self.route.send(hashes[seen] % self.shards, [counts[seen], words.take(seen)])
+
+    def _ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (row for batch in batches for row in batch.to_pylist()):
+            _, hashes, words = unpack(chunk["words"])
+            sender = (np.full(len(words), chunk[name]) for name in ("chunk", "home"))
+            yield self.route.send(hashes % self.shards, [np.arange(len(words)), *sender, words])
+
+    def _answer(self, homes: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, (codes, chunks, home, words) in gather(batches):
+            ids = np.full(len(words), UNKNOWN)
+            if stored := read_shard(self.path, shard):
+                known = ranges(*(stored["runs"].values.field(name).to_numpy() for name in ("first_id", "size")))
+                ids = pa.array(known).take(pc.index_in(words, stored["words"].values)).fill_null(UNKNOWN).to_numpy()
+            yield homes.send(home, [codes, chunks, ids])
 
 
 def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,27 +134,35 @@ def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = np.insert(coded.indices.to_numpy(), np.cumsum(n_words), len(words) - 1)
         trains = batch["trains"].to_numpy(zero_copy_only=False)
         counts = np.bincount(codes[np.repeat(trains, n_words + 1)], minlength=len(words))
-        commonest = np.argsort(-np.bincount(codes))
+        spelt = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         chunk = {
             "chunk": pa.array([next_text], pa.int64()),
             "doc_ids": one_list(batch["doc_id"]),
             "trains": one_list(batch["trains"]),
             "lengths": one_list(n_words + 1),
-            "tokens": [pack([np.argsort(commonest)[codes]])],
-            "words": one_list(words.take(commonest)),
-            "counts": one_list(counts[commonest]),
+            "tokens": [pack([codes])],
+            "words": [pack([counts, np.fromiter(map(xxhash.xxh32_intdigest, spelt), np.int64), words])],
         }
         next_text += len(batch)
         yield pa.record_batch(chunk)
 
 
-def _dictionary(answers: pa.Table) -> pa.Table:
-    ids = np.empty(len(answers), np.int64)
-    ids[answers["code"].to_numpy()] = answers["id"].to_numpy()
-    return pa.table({"chunk": answers["chunk"][:1], "dictionary": [pack([ids])]})
-
-
-def _translate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-        (codes,), (ids,) = (unpack(chunk[name][0].as_py()) for name in ("tokens", "dictionary"))
-        yield chunk.drop_columns(["tokens", "dictionary"]).append_column("tokens", pa.array([pack([ids[codes]])]))
+def _count_words(blocks: pa.Table) -> pa.Table:
+    partial_counts, words = unpack_all(blocks)
+    coded = words.dictionary_encode()
+    counts = np.bincount(coded.indices.to_numpy(), partial_counts).astype(np.int64)
+    distinct, sizes = np.unique(counts, return_counts=True)
+    runs = pa.StructArray.from_arrays([distinct[::-1], sizes[::-1]], ["count", "size"])
+    commonest_first = coded.dictionary.take(np.argsort(-counts))
+    return pa.table({"shard": blocks["shard"][:1], "words": one_list(commonest_first), "runs": one_list(runs)})
+
+
+def _translate(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+    codes, askers, ids = unpack_all(answers)
+    tokens = []
+    for chunk, packed in zip(chunks["chunk"].to_pylist(), chunks["tokens"], strict=True):
+        own = np.flatnonzero(askers == chunk)
+        dictionary = np.empty(len(own), np.int64)
+        dictionary[codes[own]] = ids[own]
+        tokens.append(pack([dictionary[unpack(packed.as_py())[0]]]))
+    return chunks.drop_columns(["home", "tokens"]).append_column("tokens", pa.array(tokens, pa.binary()))
