@@ -3,15 +3,17 @@ WITH texts AS (
            [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run
-    FROM texts
+    SELECT doc_id, place, string_agg(word, ' ') OVER five AS run
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5
 ), repeated AS (
     SELECT doc_id, place FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered FROM repeated, range(5) steps(step) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(covered, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)
