@@ -55,8 +55,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     get a row, and repeated responses multiply nothing. Other records and columns are ignored, and no revisits
     give no rows.
     """
-    table = keyed(records, "record_id", "payload")
     described = ["record_id", "captured_at", "payload_digest", "http_headers"]
+    # Archives are costly to parse, and readers of the saved columns skip the payloads.
+    parsed = save(records.select(*described, "target_uri", "payload", "warc_type", "http_status", "truncated")).rows
+    table = keyed(parsed, "record_id", "payload")
     kinds = [F.expr(f"{_IS_REVISIT} AS is_revisit"), F.expr(f"{_IS_FULL} AS is_full")]
     captures = table.select(*described, "target_uri", "payload", *kinds).where("is_revisit OR is_full")
     placed = save(with_canonical_url(captures.drop("payload"), "target_uri")).rows

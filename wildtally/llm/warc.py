@@ -61,7 +61,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
 def header_value(headers: ColumnOrName, name: str) -> Column:
     """The value of the first header line of that name, in any letter case; null if there is none or it is blank."""
-    value = F.regexp_extract(headers, rf"(?i)(?<![^\n]){name}:[ \t]*([^\r\n]*[^\s])", 1)
+    value = F.regexp_extract(F.concat(F.lit("\n"), headers), rf"\n(?i){name}:[ \t]*([^\r\n]*[^\s])", 1)
     return F.nullif(value, F.lit(""))
 
 
