@@ -80,7 +80,7 @@ def mix_sources(
     point order. Null is a source, the last. Tokens are words, so null and empty texts have size 0 and are not
     taken. Rows with null or repeated ids are documents like any other; other columns play no part, and no rows
     give no blocks. Only the last block of an epoch can be short. The result depends on the rows and the
-    settings alone. One row per source passes through the driver, as its weight does.
+    settings alone. One row per source is collected, to be set beside its weight.
     """
     spark, table = docs.sparkSession, keyed(docs)
     sized = save(table.select("doc_id", "source", F.size(words("text")).cast("long").alias("size"))).rows
