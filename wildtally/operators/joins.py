@@ -14,11 +14,43 @@ MAX_SPLIT_KEYS = 10_000
 # A stream's keys cannot be counted beforehand, so each of them is spread over this many tasks.
 STREAM_SALTS = 16
 _LIST_BLOCK = 1_000
+# A sieve lets about one stranger in thirty pass. It lets more pass once it has reached its greatest size.
+_KEYS_PER_SIEVE_WORD = 8
+_MAX_SIEVE_WORDS = 2_000_000
+
+
+def is_small(side: Measured) -> bool:
+    """Whether a table may be copied to every executor."""
+    return side.size_bytes <= BROADCAST_BYTES.of(side.rows.sparkSession)
 
 
 def broadcast_if_small(side: Measured) -> DataFrame:
     """One side of a join that has no busy keys, marked for a broadcast if its measured size allows."""
-    return F.broadcast(side.rows) if side.size_bytes <= BROADCAST_BYTES.of(side.rows.sparkSession) else side.rows
+    return F.broadcast(side.rows) if is_small(side) else side.rows
+
+
+def sieve(facts: DataFrame, side: Measured, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``facts`` that may have a partner in ``side``, and those that surely have none, without shuffling them.
+
+    This is a Bloom filter kept as a table of bounded size: each key of the side sets four bits of one word.
+    """
+    words, types = min(side.count // _KEYS_PER_SIEVE_WORD + 1, _MAX_SIEVE_WORDS), dict(side.rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 24) % {words}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in range(0, 24, 6))
+    filled = checkpoint(side.rows.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    tested = facts.withColumn("_word", word).join(F.broadcast(filled), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+
+def join_sparse(facts: DataFrame, side: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join without busy keys, in which facts that have no partner are seldom shuffled."""
+    if is_small(side):
+        return facts.join(F.broadcast(side.rows), list(on), how)
+    likely, alone = sieve(facts, side, on)
+    joined = likely.join(side.rows, list(on), how)
+    return joined.unionByName(alone, allowMissingColumns=True) if how == "left" else joined
 
 
 def join_lookup(
@@ -34,19 +66,27 @@ def join_lookup(
 
 
 def join_sized(
-    facts: DataFrame, lookup: DataFrame, most_bytes: int, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    most_bytes: int,
+    on: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``join_lookup``, for a side that is known to take at most ``most_bytes``."""
+    """Like ``join_lookup``, for a side that takes at most ``most_bytes``. For ``counted`` see ``salted_join``."""
     if most_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, counted)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each busy key of ``facts`` over as many tasks as its size calls for.
 
     The lookup rows of a busy key are copied once per salt. A fact row's salt is the number of the
-    partition it comes from, which also separates identical rows.
+    partition it comes from, which also separates identical rows. Busy keys are found in a pass over ``facts``,
+    or over ``counted``, a table with the same keys that is cheaper to read.
     """
     on = list(on)
     if facts.isStreaming:
@@ -54,7 +94,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         copied = lookup.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
         return spread.join(copied, [*on, "_salt"], how).drop("_salt")
     task_rows = TASK_ROWS.of(facts.sparkSession)
-    salts = facts.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {task_rows})) AS _salts"))
+    counted = facts if counted is None else counted
+    salts = counted.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {task_rows})) AS _salts"))
     busy = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SPLIT_KEYS)))
     # A null key matches nothing, so such rows may go anywhere.
     unkeyed = " OR ".join(f"{key} IS NULL" for key in on)
