@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildtally.operators.boxes import BoxIndex
-from wildtally.operators.checkpoints import measure
-from wildtally.operators.joins import join_lookup
+from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.joins import join_lookup, join_sparse
 from wildtally.session import BROADCAST_BYTES, run_together
 
 # Bands are twice as tall as the mean edge, so the bands hold fewer than three entries per point.
@@ -94,16 +94,24 @@ class AreaIndex:
 
         ``points`` may be a stream. A point exactly on an edge may fall on either side.
         """
-        candidates = self._boxes.containing(points).withColumn("_band", F.expr("floor(latitude / _band_height)"))
-        tested = join_lookup(candidates, self._bands, [*self._keys, "_band"])
-        return tested.where(_is_inside()).select(*points.columns, *self._keys)
+        return self._inside(self._candidates(points)).select(*points.columns, *self._keys)
 
     def match_wide(self, points: DataFrame, row_id: str) -> DataFrame:
-        """``match`` for rows with many columns. If the joins must shuffle, only ids and positions go through them."""
+        """``match`` for rows with many columns. If the joins must shuffle, only ids and positions go through them.
+
+        The other columns are then fetched for the matches, so that points outside all areas stay where they are.
+        """
         if max(self._boxes.size_bytes, self._bands.size_bytes) <= BROADCAST_BYTES.of(points.sparkSession):
             return self.match(points)
-        matches = self.match(points.select(row_id, "latitude", "longitude"))
-        return points.join(matches.select(row_id, *self._keys), row_id)
+        candidates = checkpoint(self._candidates(points.select(row_id, "latitude", "longitude")))
+        return join_sparse(points, measure(self._inside(candidates).select(row_id, *self._keys)), [row_id])
+
+    def _candidates(self, points: DataFrame) -> DataFrame:
+        band = F.expr("floor(latitude / _band_height) AS _band")
+        return self._boxes.containing(points).select(*points.columns, *self._keys, band)
+
+    def _inside(self, candidates: DataFrame) -> DataFrame:
+        return join_lookup(candidates, self._bands, [*self._keys, "_band"]).where(_is_inside())
 
     def _cut_into_bands(self, shapes: DataFrame) -> DataFrame:
         edge = "struct(polygon, ring, lat1, lat2, lon1, (lon2 - lon1) / (lat2 - lat1) AS slope)"
