@@ -3,8 +3,12 @@
 An upsert writes only the changed rows, as a new *layer* that readers lay over the older ones. Layers are merged
 from time to time, and a large merged layer is partitioned by a hash, so that a lookup reads only the parts that
 it touches. Each batch's receipt lists the layers in use; ``unused_folders`` tells a retention job what may go.
+
+The rows that a table is created with are not moved to their parts. Only their keys are, as an *index* that names
+each row's file, and a lookup reads just the files that the index gives it.
 """
 
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -23,12 +27,16 @@ PART_ROWS = Limit("spark.wildtally.partRows", 2_000_000)
 REMOVED = "_removed"
 _BATCH_NO = "_batch_no"
 _PART = "_part"
+_INDEX = "_index"
+# The checksum of a file's name. Files that happen to share one are read together.
+_FILE = "_file"
 
 
 class _Layer(NamedTuple):
     folder: str
     rows: int
     parts: int = 1
+    is_indexed: bool = False
 
 
 class KeyedTable:
@@ -55,7 +63,10 @@ class KeyedTable:
     def create(self, rows: DataFrame, count: int | None = None) -> Self:
         """Store ``rows`` as batch 0, unless the table exists already. Give their ``count`` if it is known."""
         if not self.exists():
-            first = self._write_merged(0, rows, rows.count() if count is None else count)
+            if self._located_by == self.keys:
+                first = self._write_indexed(rows)
+            else:
+                first = self._write_merged(0, rows, rows.count() if count is None else count)
             self._log.finish(0, schema=self._marked(rows, 0).schema.jsonValue(), layers=[first])
         return self
 
@@ -111,7 +122,7 @@ class KeyedTable:
         """The latest row of each key, removals included. The oldest layer, the largest, is not aggregated."""
 
         def read(some: list[_Layer]) -> DataFrame:
-            paths = (path for layer in some for path in self._paths(layer, parts))
+            paths = (path for layer in some for path in self._paths(schema, layer, parts, probes))
             rows = read_folders(self._log.spark, schema, *paths)
             return rows if probes is None else rows.join(probes, probes.columns, "left_semi").select(*rows.columns)
 
@@ -126,15 +137,27 @@ class KeyedTable:
         untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
         return latest.select(*oldest.columns).unionByName(untouched)
 
-    def _paths(self, layer: _Layer, parts: list[int] | None) -> list[str]:
-        folder = f"{self._log.path}/{layer.folder}"
-        if layer.parts == 1:
+    def _paths(self, schema: StructType, layer: _Layer, parts: list[int] | None, probes: DataFrame | None) -> list[str]:
+        spark, folder = self._log.spark, f"{self._log.path}/{layer.folder}"
+        if layer.parts == 1 or (layer.is_indexed and probes is None):
             return [folder]
+        if not layer.is_indexed:
+            return self._part_paths(folder, layer, parts)
+        index_schema = StructType([schema[name] for name in self.keys]).add(_FILE, "long")
+        index = read_folders(spark, index_schema, *self._part_paths(f"{folder}/{_INDEX}", layer, parts))
+        wanted = set(index.join(probes, probes.columns, "left_semi").agg(F.collect_set(_FILE)).first()[0])
+        names = (name for name in files.child_names(spark, folder) if name.endswith(".parquet"))
+        return [f"{folder}/{name}" for name in names if zlib.crc32(name.encode()) in wanted]
+
+    def _part_paths(self, folder: str, layer: _Layer, parts: list[int] | None) -> list[str]:
         names = set(files.child_names(self._log.spark, folder))
         # Part counts are powers of two, so a part of a finer layer lies within one of each coarser layer.
         wanted = {f"{_PART}={part % layer.parts}" for part in (range(layer.parts) if parts is None else parts)}
         return [f"{folder}/{name}" for name in sorted(wanted & names)]
 
+    def _part_count(self, rows: int) -> int:
+        return 1 << (rows // PART_ROWS.of(self._log.spark)).bit_length()
+
     def _part(self, parts: int) -> Column:
         return F.pmod(F.xxhash64(*self._located_by), parts)
 
@@ -149,8 +172,20 @@ class KeyedTable:
             rows += layers[first].rows
         return layers[first:]
 
+    def _write_indexed(self, rows: DataFrame) -> _Layer:
+        """The first layer: the rows as they come, in files no larger than a part, and their index if they need one."""
+        spark, rows, written, folder = self._log.spark, self._marked(rows, 0), Observation(), f"{0:09d}-merged"
+        writer = rows.observe(written, F.expr("count(*) AS count")).write.mode("overwrite")
+        writer.option("maxRecordsPerFile", PART_ROWS.of(spark)).parquet(path := f"{self._log.path}/{folder}")
+        parts = self._part_count(written.get["count"])
+        if parts > 1:
+            places = [F.expr(f"crc32(_metadata.file_name) AS {_FILE}"), self._part(parts).alias(_PART)]
+            index = read_folders(spark, rows.schema, path).select(*self.keys, *places)
+            write_table(index.hint("rebalance", _PART), f"{path}/{_INDEX}", [_PART])
+        return _Layer(folder, written.get["count"], parts, is_indexed=parts > 1)
+
     def _write_merged(self, batch_no: int, rows: DataFrame, most_rows: int) -> _Layer:
-        parts = 1 << (most_rows // PART_ROWS.of(self._log.spark)).bit_length()
+        parts = self._part_count(most_rows)
         rows, written, folder = self._marked(rows, batch_no), Observation(), f"{batch_no:09d}-merged"
         if parts > 1:
             rows = rows.withColumn(_PART, self._part(parts)).hint("rebalance", _PART)
