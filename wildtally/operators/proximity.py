@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wildtally.functions.geo import EARTH_RADIUS_M
 from wildtally.operators.checkpoints import Measured, measure, measure_afresh
-from wildtally.operators.joins import join_lookup
+from wildtally.operators.joins import is_small, join_lookup, sieve
 from wildtally.operators.shaping import task_count
 from wildtally.session import CELL_POINTS
 
@@ -154,6 +154,9 @@ class NeighbourSearch:
         if saved.count > limit and (crowded := measure(named)).count:
             findings = self._descend(join_lookup(visits, crowded, on), join_lookup(saved.rows, crowded, on), limit)
             visits = join_lookup(visits, crowded, on, "left_anti")
+        if not is_small(saved):
+            # Visits to empty cells need not be shuffled and sorted.
+            visits, _ = sieve(visits, saved, on)
         return reduce(DataFrame.unionByName, findings, self.from_pairs(close_pairs(visits, saved, on)))
 
     def _descend(self, visits: DataFrame, members: DataFrame, limit: int) -> Iterator[DataFrame]:

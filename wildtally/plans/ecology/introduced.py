@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from wildtally.functions.dates import MICROS_PER_DAY, dated, in_years
 from wildtally.functions.geo import grid_cell, is_located, shifted_cells
 from wildtally.operators.checkpoints import checkpoint
-from wildtally.operators.joins import keep_listed
+from wildtally.operators.joins import join_lookup, keep_listed
 from wildtally.operators.proximity import BY_SPACE, NeighbourGrid, NeighbourSearch, distance_sql
 from wildtally.sources.tables import Lookups, read_table
 
+# Metres and a 64-bit id as one number that sorts like the pair. Spark keeps the least number of each group in a
+# hash table, whereas for the least struct it would first sort all of a task's candidates.
+_IDS, _LEAST_ID = f"{2**64}BD", f"{-(2**63)}BD"
+_RANK = f"candidate.metres::decimal(10) * {_IDS} + (candidate.id::decimal(20) - ({_LEAST_ID}))"
+
 
 def _whole(metres: str) -> str:
     return f"floor({metres} + 0.5D)"
@@ -35,7 +40,7 @@ class _NearestBefore(NeighbourSearch):
     def _candidate(self, target: str, metres: str) -> str:
         suitable = f"""{target}.id != probe.id AND {target}.time >= {self._since} AND {target}.time <= probe.time
                        AND {_whole(metres)} <= {self._within_m}"""
-        candidate = f"struct({_whole(metres)} AS metres, {target}.id AS id, {target}.species AS species)"
+        candidate = f"struct({_whole(metres)} AS metres, {target}.id AS id)"
         return f"if({suitable}, {candidate}, NULL)"
 
     def from_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -79,21 +84,22 @@ def nearest_introduced_sighting(
         return timed.selectExpr("record_id", "species", "latitude", "longitude", "unix_micros(seen_at) AS time")
 
     own_period = f"(time - pmod(time, {period}L)) DIV {period}L"
-    at_risk = checkpoint(points(threatened))
+    at_risk, invaders = checkpoint(points(threatened)), checkpoint(points(introduced))
     probes = at_risk.selectExpr("*", f"explode(array({own_period} - 1, {own_period})) AS period")
-    targets = points(introduced).selectExpr("*", f"{own_period} AS period")
+    targets = invaders.selectExpr("*", f"{own_period} AS period")
     grid = NeighbourGrid(within_m + 0.5, ["period"])
     visits = grid.visits(probes, "record_id AS id", "time")
-    members = grid.members(targets, "record_id AS id", "time", "species")
+    members = grid.members(targets, "record_id AS id", "time")
     candidates = _NearestBefore(within_m, period).run(visits, members, grid.on)
-    nearest = candidates.groupBy(F.col("asker").alias("record_id")).agg(F.min("candidate").alias("nearest"))
-    return at_risk.join(nearest, "record_id", "left").selectExpr(
-        "record_id",
-        "species",
-        "nearest.id AS nearest_id",
-        "nearest.species AS nearest_species",
-        "nearest.metres AS distance_m",
+    nearest = (
+        candidates.groupBy(F.col("asker").alias("record_id"))
+        .agg(F.expr(f"min({_RANK}) AS rank"))
+        .selectExpr("record_id", f"bigint(rank % {_IDS} + {_LEAST_ID}) AS nearest_id", f"rank DIV {_IDS} AS distance_m")
     )
+    names = invaders.groupBy(F.col("record_id").alias("nearest_id")).agg(F.min("species").alias("nearest_species"))
+    named = join_lookup(checkpoint(nearest), names, ["nearest_id"])
+    shown = ["record_id", "species", "nearest_id", "nearest_species", "distance_m"]
+    return at_risk.join(named, "record_id", "left").select(*shown)
 
 
 def introduced_species_spread(sightings: DataFrame, introduced: DataFrame) -> DataFrame:
