@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildtally.files import output_folder
-from wildtally.llm.byte_bpe import encode_texts, load_tokenizer
+from wildtally.llm.byte_bpe import encode_texts, load_tokenizer, save_encoded
 from wildtally.llm.exact_dedup import drop_exact_duplicates
 from wildtally.llm.jaccard_join import drop_near_duplicates
 from wildtally.llm.mixing import mix_sources
@@ -45,7 +45,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     carried = ["doc_id", "lang", "source", "digest"]
     encoded = encode_texts(digested, load_tokenizer(), carried, offsets=False, round_trip=True)
     figures = ["bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) = digest AS round_trips"]
-    return encoded.selectExpr("doc_id", "lang", "source", *figures)
+    return save_encoded(encoded.selectExpr("doc_id", "lang", "source", *figures))
 
 
 STAGES = [

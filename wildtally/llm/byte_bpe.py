@@ -7,7 +7,7 @@ that table. A token may hold part of a character, so bytes are read as text only
 import base64
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wildtally.llm.arrays import bounds, even_cuts, lengths_of, text_slices
+from wildtally.llm.tables import save
 from wildtally.llm.text import readable
+from wildtally.session import temporary_settings
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _SLICE_BYTES = 4 << 20
@@ -73,6 +75,16 @@ def encode_texts(
     return texts.mapInArrow(partial(_encode_batches, shipped, schema.names, offsets, round_trip), schema)
 
 
+def save_encoded(rows: DataFrame) -> DataFrame:
+    """Compute and save rows that come from ``encode_texts``, sending the texts to Python a slice at a time.
+
+    Spark's own batches hold up to 64 MiB, of which an executor keeps several copies per task outside its heap.
+    """
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES * 15 // 16}
+    with temporary_settings(rows.sparkSession, batches):
+        return save(rows).rows
+
+
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the ``carry`` columns, the ``decoded`` bytes of its ``ids``, and those bytes as ``text``.
 
@@ -93,7 +105,7 @@ def _with_carried(rows: DataFrame, carry: Sequence[str], results: str) -> Struct
 
 
 class _Codec:
-    """A tokenizer and its tables by token id, built once per task."""
+    """A tokenizer and its tables by token id."""
 
     def __init__(self, definition: str):
         # Spark gives each task one core.
@@ -136,6 +148,14 @@ class _Codec:
         return pc.binary_join(pa.ListArray.from_arrays(bounds(lengths_of(ids)), tokens), b"")
 
 
+@lru_cache(maxsize=1)
+def _codec(definition: str) -> _Codec:
+    """One codec serves all tasks of a worker. What building it took besides goes back to the system."""
+    codec = _Codec(definition)
+    pa.system_memory_pool().release_unused()
+    return codec
+
+
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that precedes a word, and the number of each text's first piece.
 
@@ -156,20 +176,19 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encode_batches(
     shipped: Broadcast, names: list[str], offsets: bool, round_trip: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = None
     for batch in text_slices(batches, _SLICE_BYTES):
-        codec = codec or _Codec(shipped.value)
+        codec = _codec(shipped.value)
         ids = codec.encode(batch["text"])
         results = [ids, *(codec.offsets(ids) if offsets else []), *([codec.decode(ids)] if round_trip else [])]
         yield pa.record_batch([*batch.columns[1:], *results], names=names)
+        pa.default_memory_pool().release_unused()
 
 
 def _decode_batches(
     shipped: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = None
     for batch in batches:
-        codec = codec or _Codec(shipped.value)
+        codec = _codec(shipped.value)
         for start, end in even_cuts(lengths_of(batch["ids"]), _SLICE_BYTES // 4):
             ids, *carried = batch.slice(start, end - start).columns
             yield pa.record_batch([*carried, codec.decode(ids)], names=names)

@@ -26,6 +26,8 @@ SETTLED_STEP = 1e-6
 WEIGHT_DIGITS = 6
 MAX_STEPS = 100
 _ROUNDING = 1 + 1e-9
+# Once only this share of the models still moves, their examples are set apart for the remaining steps.
+_STRAGGLER_SHARE = 0.2
 
 
 def predicted(terms: Sequence[str]) -> Column:
@@ -36,7 +38,8 @@ def predicted(terms: Sequence[str]) -> Column:
 def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequence[str], outcome: str) -> DataFrame:
     """Per ``keys``, the ``weights`` that best predict the boolean ``outcome``: an intercept, then one per term.
 
-    ``examples`` is read once per step. Raises ``ConvergenceError`` rather than return an unfinished fit.
+    ``examples`` is read once per step until most models have settled. Raises ``ConvergenceError`` rather than
+    return an unfinished fit.
     """
     names = [f"x{no}" for no in range(len(terms))]
     values = (f"double({term}) AS {name}" for name, term in zip(names, terms, strict=True))
@@ -55,6 +58,7 @@ def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequen
     start_schema = rows.select(*keys).schema.add("weights", ArrayType(DoubleType()))
     models = measure(sample.groupBy(*keys).applyInArrow(lambda own: _fit_sample(keys, own), start_schema))
     moving, settled = models.rows.selectExpr("*", "weights AS best", "double('infinity') AS best_loss"), []
+    models_read = models.count
     for _ in range(MAX_STEPS):
         totals = (
             join_sized(rows, moving, models.size_bytes, keys)
@@ -71,6 +75,9 @@ def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequen
         if not models.figures["moving"]:
             rounded = F.transform("weights", lambda weight: F.round(weight, WEIGHT_DIGITS))
             return reduce(DataFrame.union, settled).select(*keys, rounded.alias("weights"))
+        if models.figures["moving"] < _STRAGGLER_SHARE * models_read:
+            rows = measure_afresh(join_sized(rows, moving.select(*keys), models.size_bytes, keys, "left_semi")).rows
+            models_read = models.figures["moving"]
     raise ConvergenceError(f"{models.figures['moving']:,} regressions did not settle in {MAX_STEPS} steps")
 
 

@@ -16,6 +16,7 @@ from wildtally.functions.geo import is_located
 from wildtally.operators.checkpoints import measure, measure_afresh
 from wildtally.operators.joins import checklists, join_lookup, join_sized
 from wildtally.operators.logistic import logistic_regressions, predicted
+from wildtally.operators.shaping import task_count
 from wildtally.plans.ecology.surveys import blank_unwatched
 from wildtally.plans.models.sites import Sites, describe_sites
 from wildtally.sinks.tables import store
@@ -91,24 +92,34 @@ def _word_lifts(sites: Sites) -> DataFrame:
 
 
 def _examples(sites: Sites, lifts: DataFrame, scaling: dict[str, tuple[int, float]]) -> DataFrame:
-    """Each locality with each species: whether it is ``recorded`` there, and ``habitats`` by held-out fold."""
+    """Each locality with each species: whether it is ``recorded`` there, and ``habitats`` by held-out fold.
+
+    Localities are dealt out to tasks before they meet the species, so that the pairings need no shuffle.
+    """
+    species = measure(sites.lists.select("species").distinct())
+    tasks = task_count(lifts.sparkSession, sites.profiles.count * species.count)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "locality")
+
     standardised = (
         f"least(greatest((cell_{axis} - {centre}) / {spread}D, -3), 3) AS {axis}"
         for axis, (centre, spread) in scaling.items()
     )
-    places = sites.profiles.rows.selectExpr("locality", _FOLD, "survey_days", *standardised)
-    evidence = (f"round({_LIFT_SCALE} * sum(sqrt(share) * lifts[{held_out}]), 6)" for held_out in range(FOLDS))
-    habitats = (
-        join_lookup(sites.habitats.selectExpr("*", _FOLD), lifts, ["word", "fold"])
-        .groupBy("locality", "species")
-        .agg(F.expr(f"array({', '.join(evidence)}) AS habitats"))
-    )
+    places = dealt(sites.profiles.rows.selectExpr("locality", "survey_days", *standardised))
+    clues = join_lookup(dealt(sites.habitats).selectExpr("*", _FOLD), lifts, ["word", "fold"])
+    evidence = (f"coalesce(round({_LIFT_SCALE} * sum(sqrt(share) * lifts[{no}]), 6), 0)" for no in range(FOLDS))
     return (
-        checklists(places, "species", sites.lists.select("species"))
-        .join(habitats, ["locality", "species"], "left")
-        .join(sites.lists.withColumn("recorded", F.lit(True)), ["locality", "species"], "left")
-        .fillna({"recorded": False})
-        .withColumn("habitats", F.expr(f"coalesce(habitats, array_repeat(0D, {FOLDS}))"))
+        checklists(places, "species", species.rows)
+        .unionByName(clues.select("locality", "species", "share", "lifts"), allowMissingColumns=True)
+        .unionByName(dealt(sites.lists).withColumn("recorded", F.lit(True)), allowMissingColumns=True)
+        .groupBy("locality", "species")
+        .agg(
+            *(F.max(name).alias(name) for name in ("survey_days", *scaling)),
+            F.expr("count(recorded) > 0 AS recorded"),
+            F.expr(f"array({', '.join(evidence)}) AS habitats"),
+        )
+        .selectExpr("*", _FOLD)
     )
 
 

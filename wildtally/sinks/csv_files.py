@@ -1,11 +1,19 @@
 """CSV in the style of the reports: UTF-8, a header, quotes only where needed, missing values empty."""
 
-from collections.abc import Mapping, Sequence
-
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from wildtally import files
 from wildtally.functions.columns import ascending
 from wildtally.operators.checkpoints import Measured
 from wildtally.session import Limit
@@ -21,18 +29,23 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_DIALECT = {name: str(value) for name, value in _DIALECT.items()} | {"emptyValue": ""}
 
 
 def write_csv(
     rows: DataFrame, path: str, headers: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()
 ) -> None:
     """Replace the folder ``path`` by CSV files. Null, '' and NaN all become an empty field."""
+    writer = _as_shown(rows, headers or {}).write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static").csv(path)
+
+
+def _as_shown(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     fields = [
-        f"{f'nanvl({name}, NULL)' if kind == 'double' else name} AS `{(headers or {}).get(name, name)}`"
+        f"{f'nanvl({name}, NULL)' if kind == 'double' else name} AS `{headers.get(name, name)}`"
         for name, kind in rows.dtypes
     ]
-    writer = rows.selectExpr(*fields).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static").csv(path)
+    return rows.selectExpr(*fields)
 
 
 def write_sorted_csv(
@@ -59,8 +72,46 @@ def write_csv_per_group(
     rows = reports.rows.withColumn("_part", F.spark_partition_id())
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, reports.size_bytes // BYTES_PER_WRITER)
     order = [*groups, *order, *ascending(rows.columns)]
-    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    write_csv(ordered.drop("_part"), path, headers, partition_by=groups)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("_part")
+    is_numbered = all(isinstance(rows.schema[name].dataType, IntegralType) for name in groups)
+    if groups and is_numbered and files.qualified(rows.sparkSession, path).startswith("file:"):
+        _write_in_place(_as_shown(ordered, headers), path, groups)
+    else:
+        write_csv(ordered, path, headers, partition_by=groups)
+
+
+def _write_in_place(ordered: DataFrame, path: str, groups: Sequence[str]) -> None:
+    """A partitioned ``write_csv`` to a mounted folder, in which each task puts its files where they belong.
+
+    Spark's writer would start subprocesses for every file there, and then move the files one after another.
+    """
+    spark, shown = ordered.sparkSession, [name for name in ordered.columns if name not in groups]
+
+    def line(fields: Iterable[Column]) -> Column:
+        return F.concat(F.to_csv(F.struct(*fields), _LINE_DIALECT), F.lit("\n")).cast("binary")
+
+    unfinished = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "partitionOverwriteMode": "static"}
+    ordered.limit(0).write.mode("overwrite").partitionBy(*groups).options(**unfinished).csv(path)
+    header = spark.range(1, numPartitions=1).select(line(map(F.lit, shown))).first()[0]
+    levels = (F.expr(f"'{name}=' || coalesce(string({name}), '__HIVE_DEFAULT_PARTITION__')") for name in groups)
+    lines = ordered.select(F.concat_ws("/", *levels), line(F.col(f"`{name}`") for name in shown)).toDF("folder", "line")
+    write = partial(_write_files, files.qualified(spark, path).removeprefix("file:"), header)
+    lines.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+    files.write_text(spark, f"{path}/_SUCCESS", "")
+
+
+def _write_files(root: str, header: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file is never seen in part, and a task that runs again writes the same names."""
+    name, draft, written = f"part-{TaskContext.get().partitionId():06d}.csv", f".{uuid.uuid4().hex}", 0
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for group, own in groupby(rows, itemgetter(0)):
+        (folder := Path(root, group)).mkdir(parents=True, exist_ok=True)
+        with (folder / draft).open("wb") as stream:
+            stream.write(header)
+            stream.writelines(map(itemgetter(1), own))
+        (folder / draft).replace(folder / name)
+        written += 1
+    yield pa.record_batch({"files": [written]})
 
 
 def write_csv_per_source(

@@ -14,12 +14,12 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from wildtally import files
 from wildtally.operators.checkpoints import measure
 from wildtally.operators.joins import broadcast_if_small
-from wildtally.session import Limit
+from wildtally.session import BROADCAST_BYTES, Limit
 from wildtally.sinks.tables import BatchLog, read_folders, write_table
 
 # The rows that a part of a merged layer should hold, and that may wait in unmerged batches.
@@ -60,6 +60,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.next_batch() > 0
 
+    def most_rows(self) -> int:
+        """An upper bound on the number of rows, for which none is read."""
+        return sum(layer.rows for layer in self._state()[1]) if self.exists() else 0
+
     def create(self, rows: DataFrame, count: int | None = None) -> Self:
         """Store ``rows`` as batch 0, unless the table exists already. Give their ``count`` if it is known."""
         if not self.exists():
@@ -134,8 +138,16 @@ class KeyedTable:
             values = F.struct(*(name for name in oldest.columns if name not in self.keys))
             latest = changes.groupBy(*self.keys).agg(F.max_by(values, _BATCH_NO).alias("_latest"))
             latest = latest.select(*self.keys, "_latest.*")
-        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
-        return latest.select(*oldest.columns).unionByName(untouched)
+        changed = changes.select(*self.keys)
+        if self._keys_are_few(schema, layers[1:]):
+            changed = F.broadcast(changed)
+        return latest.select(*oldest.columns).unionByName(oldest.join(changed, self.keys, "left_anti"))
+
+    def _keys_are_few(self, schema: StructType, layers: list[_Layer]) -> bool:
+        """Whether the keys of these layers are sure to fit a broadcast. Spark can only guess from file sizes."""
+        are_numbers = all(isinstance(schema[key].dataType, IntegralType) for key in self.keys)
+        size_bytes = 8 * (len(self.keys) + 1) * sum(layer.rows for layer in layers)
+        return are_numbers and size_bytes <= BROADCAST_BYTES.of(self._log.spark)
 
     def _paths(self, schema: StructType, layer: _Layer, parts: list[int] | None, probes: DataFrame | None) -> list[str]:
         spark, folder = self._log.spark, f"{self._log.path}/{layer.folder}"
@@ -162,11 +174,17 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*self._located_by), parts)
 
     def _due_for_merging(self, layers: list[_Layer]) -> list[_Layer]:
-        """The newest layers, if it is time to merge them. Sizes thus fall geometrically from layer to layer."""
+        """The newest layers, if it is time to merge them. Sizes thus fall geometrically from layer to layer.
+
+        A batch that fills parts of its own leaves older layers alone while they are few, so that a backfill does
+        not rewrite the table with every batch.
+        """
         first = sum(layer.folder.endswith("-merged") for layer in layers)
         rows = sum(layer.rows for layer in layers[first:])
         if len(layers) - first < self.MERGE_AFTER_BATCHES and rows <= PART_ROWS.of(self._log.spark):
             return []
+        if layers[-1].rows > PART_ROWS.of(self._log.spark) and first < self.MERGE_AFTER_BATCHES:
+            return layers[first:]
         while first and rows >= self.MERGE_AT_SHARE * layers[first - 1].rows:
             first -= 1
             rows += layers[first].rows

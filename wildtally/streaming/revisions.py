@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wildtally.functions.dates import MICROS_PER_DAY
-from wildtally.operators.checkpoints import checkpoint
-from wildtally.operators.joins import join_lookup
+from wildtally.operators.checkpoints import checkpoint, measure
+from wildtally.operators.joins import is_small, join_lookup, sieve
 from wildtally.plans.upkeep.revisions import IS_WITHDRAWAL, SightingStore
 from wildtally.session import run_together
 from wildtally.sinks.keyed_tables import KeyedTable
@@ -68,28 +68,39 @@ class EarlyCorrectionStream(StreamingJob):
         return self.corrections.read()
 
     def apply(self, arrivals: DataFrame, batch_no: int) -> None:
-        batch = checkpoint(arrivals.withColumn("period", F.expr(f"micros DIV {self._most_delay + 1}L")))
-        sightings = batch.where("revision_id IS NULL").drop("revision_id", "change_type")
-        revisions = batch.where("revision_id IS NOT NULL").distinct()
+        batch = measure(
+            arrivals.withColumn("period", F.expr(f"micros DIV {self._most_delay + 1}L")),
+            revisions=F.count("revision_id"),
+            sightings=F.expr("count_if(revision_id IS NULL)"),
+        )
+        asking = sightings = batch.rows.where("revision_id IS NULL").drop("revision_id", "change_type")
+        revisions = checkpoint(batch.rows.where("revision_id IS NOT NULL").distinct())
         # The sides are stored last, so that a batch which runs again still knows which rows it brought.
         if self.corrections.awaits(batch_no):
-            self.corrections.append(batch_no, self._corrections(self._new_pairs(sightings, revisions, batch_no)))
+            most_revisions = batch.figures["revisions"] + self._revised.most_rows()
+            if not is_small(batch) and batch.figures["sightings"] > most_revisions:
+                asking = self._perhaps_revised(sightings, revisions, batch_no)
+            self.corrections.append(batch_no, self._corrections(self._new_pairs(asking, revisions, batch_no)))
         sides = [lambda: self._loaded.upsert(sightings, batch_no), lambda: self._revised.upsert(revisions, batch_no)]
         run_together(self.spark, sides)
 
+    def _perhaps_revised(self, sightings: DataFrame, revisions: DataFrame, batch_no: int) -> DataFrame:
+        """The sightings without most of those that no revision names, which need not be shuffled to find none."""
+        named = revisions.select("record_id")
+        if batch_no:
+            named = named.union(self._revised.look_up(_reach(sightings, 1).select("period"), []).select("record_id"))
+        return checkpoint(sieve(sightings, measure(named), ["record_id"])[0])
+
     def _new_pairs(self, sightings: DataFrame, revisions: DataFrame, batch_no: int) -> DataFrame:
         """Revisions with their sightings, where either is new. A revision that is delivered again is not."""
 
-        def reach(rows: DataFrame, step: int) -> DataFrame:
-            return rows.selectExpr(f"explode(array(period, period + {step})) AS period", "record_id")
-
         def marked(new: DataFrame, table: KeyedTable, probes: DataFrame) -> DataFrame:
             stored = table.look_up(probes) if batch_no else new.limit(0)
             return new.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
 
         sides = [
-            lambda: marked(sightings, self._loaded, reach(revisions, -1)),
-            lambda: marked(revisions, self._revised, reach(sightings, 1).union(reach(revisions, 0))),
+            lambda: marked(sightings, self._loaded, _reach(revisions, -1)),
+            lambda: marked(revisions, self._revised, _reach(sightings, 1).union(_reach(revisions, 0))),
         ]
         loaded, revised = run_together(self.spark, sides)
         loaded = loaded.selectExpr("record_id", "scientific_name AS old_name", "micros AS loaded", "is_new AS is_fresh")
@@ -111,6 +122,11 @@ class EarlyCorrectionStream(StreamingJob):
         )
 
 
+def _reach(rows: DataFrame, step: int) -> DataFrame:
+    """Each row's record under its own period and under the one ``step`` away."""
+    return rows.selectExpr(f"explode(array(period, period + {step})) AS period", "record_id")
+
+
 def run_stream_revision_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the revision feed into a stored copy of the sightings."""
     job = RevisionUpsertStream(spark, output_dir, read_table(spark, data_dir, "occurrences"))
