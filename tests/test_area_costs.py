@@ -3,6 +3,7 @@
 from tests.costs import shuffled
 from tests.support import assert_same_rows, rows_of, square, table
 from wildtally.operators.areas import AreaIndex, ring_areas
+from wildtally.plans.ingest.study_areas import read_study_area, study_area_extracts
 
 
 def test_the_other_columns_of_points_outside_all_areas_are_not_shuffled(spark, no_broadcasts):
@@ -14,3 +15,15 @@ def test_the_other_columns_of_points_outside_all_areas_are_not_shuffled(spark, n
         matched = rows_of(index.match_wide(points, "id"))
     assert_same_rows(matched, [(*row, no) for row in rows_of(points) for no in (1, 2) if row[2] < no])
     assert 0 < cost["bytes"] < 5_000 * 1_024 / 4
+
+
+def test_a_large_index_shuffles_the_sightings_of_extracts_once(spark, tmp_path, no_broadcasts):
+    outline = ring_areas(table(spark, "reserves", [{"reserve_id": 1, "ring": square(0, 0, 1)}]))
+    areas = outline.selectExpr("reserve_id AS file_id", "1 AS placemark_no", "polygons")
+    notes = "array_join(transform(sequence(1, 32), no -> md5(id || ' ' || no)), '') AS notes"
+    seen = ["0.5D AS latitude", "0.5D AS longitude", "'Owl' AS scientific_name", "'2020-01-02' AS event_date"]
+    sightings = spark.range(2_000).selectExpr("id AS record_id", *seen, notes)
+    with shuffled(spark) as cost:
+        study_area_extracts(sightings, areas, str(tmp_path))
+    assert_same_rows(read_study_area(spark, str(tmp_path), 1, 1), rows_of(sightings))
+    assert 0 < cost["bytes"] < 2_000 * 1_024 * 1.5

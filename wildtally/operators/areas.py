@@ -89,6 +89,10 @@ class AreaIndex:
             [lambda: BoxIndex(boxes), lambda: measure(self._cut_into_bands(shapes.drop("lons", "lats")))],
         )
 
+    def is_small(self) -> bool:
+        """Whether the index is copied to every executor, so that no point has to be shuffled."""
+        return max(self._boxes.size_bytes, self._bands.size_bytes) <= BROADCAST_BYTES.of(self._bands.rows.sparkSession)
+
     def match(self, points: DataFrame) -> DataFrame:
         """One row for each point and area around it: the point's columns and the area's keys.
 
@@ -101,7 +105,7 @@ class AreaIndex:
 
         The other columns are then fetched for the matches, so that points outside all areas stay where they are.
         """
-        if max(self._boxes.size_bytes, self._bands.size_bytes) <= BROADCAST_BYTES.of(points.sparkSession):
+        if self.is_small():
             return self.match(points)
         candidates = checkpoint(self._candidates(points.select(row_id, "latitude", "longitude")))
         return join_sparse(points, measure(self._inside(candidates).select(row_id, *self._keys)), [row_id])

@@ -45,12 +45,12 @@ def study_areas(raw_files: DataFrame) -> DataFrame:
 
 def study_area_extracts(sightings: DataFrame, areas: DataFrame, output_dir: str) -> DataFrame:
     """Replace the stored extracts by each area's sightings, and return the size and dates of each."""
+    index, folder_no = AreaIndex(areas, AREA_KEY), F.expr(f"int(pmod(file_id, {EXTRACT_FOLDERS}))")
+    inside = index.match_wide(sightings, "record_id").withColumn("folder_no", folder_no)
+    # A large index has spread the rows evenly already. Gathering would move each again, once for every area around it.
+    placed = inside.hint("rebalance", "folder_no") if index.is_small() else inside
     extracts = store(
-        AreaIndex(areas, AREA_KEY)
-        .match_wide(sightings, "record_id")
-        .withColumn("folder_no", F.expr(f"int(pmod(file_id, {EXTRACT_FOLDERS}))"))
-        .hint("rebalance", "folder_no")
-        .sortWithinPartitions("folder_no", *AREA_KEY),
+        placed.sortWithinPartitions("folder_no", *AREA_KEY),
         f"{output_dir}/study_area_extracts",
         partition_by=["folder_no"],
     )
