@@ -3,8 +3,9 @@
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,12 @@ def shuffled(spark: SparkSession) -> Iterator[Counter]:
         context.removeJobTag(tag)
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    for stage in map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        cost.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    store, jobs = engine.statusStore(), list(engine.statusTracker().getJobIdsForTag(tag))
+    unread = {stage for job in map(context.statusTracker().getJobInfo, jobs) for stage in job.stageIds}
+    for stage_id in list(unread):
+        # A long session forgets its skipped stages first, however recent they are. They wrote nothing.
+        with suppress(Py4JJavaError):
+            stage = store.lastStageAttempt(stage_id)
+            cost.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            unread.remove(stage_id)
+    assert len(unread) <= sum(store.job(job).numSkippedStages() for job in jobs), "Spark forgot stages that ran"
