@@ -1,9 +1,14 @@
 """Cutting sightings by very many areas moves only those that lie in one."""
 
 from tests.costs import shuffled
-from tests.support import assert_same_rows, rows_of, square, table
+from tests.support import assert_same_rows, csv_text, rows_of, sightings_of, square, table
 from wildtally.operators.areas import AreaIndex, ring_areas
-from wildtally.plans.ingest.study_areas import read_study_area, study_area_extracts
+from wildtally.operators.boxes import BoxIndex
+from wildtally.plans.ingest.study_areas import AREA_KEY, read_study_area, study_area_extracts
+from wildtally.plans.reports.per_area import publish_per_area
+from wildtally.plans.reports.publish import ReportInput
+from wildtally.rules import RELEASE_DAY
+from wildtally.sources.tables import Lookups
 
 
 def test_the_other_columns_of_points_outside_all_areas_are_not_shuffled(spark, no_broadcasts):
@@ -27,3 +32,23 @@ def test_a_large_index_shuffles_the_sightings_of_extracts_once(spark, tmp_path,
         study_area_extracts(sightings, areas, str(tmp_path))
     assert_same_rows(read_study_area(spark, str(tmp_path), 1, 1), rows_of(sightings))
     assert 0 < cost["bytes"] < 2_000 * 1_024 * 1.5
+
+
+def test_points_far_from_all_boxes_are_not_shuffled(spark, no_broadcasts):
+    corners = ["id + 0.4D AS min_lon", "id + 0.6D AS max_lon", "0.4D AS min_lat", "0.6D AS max_lat"]
+    index = BoxIndex(spark.range(50).selectExpr("id AS box", *corners))
+    points = spark.range(5_000).selectExpr("id", "id DIV 100 + 0.5D AS latitude", "id % 100 + 0.5D AS longitude")
+    with shuffled(spark) as cost:
+        matched = rows_of(index.containing(points).select("id", "box"))
+    assert_same_rows(matched, [(no, no) for no in range(50)])
+    assert 0 < cost["rows"] < 5_000 / 2
+
+
+def test_the_timelines_of_areas_are_not_worked_out_again_after_writing(spark, tmp_path, no_broadcasts):
+    owl = {"scientific_name": "Owl", "taxon_rank": "species", "event_date": "2020-01-02", "event_year": 2020.0}
+    inside = sightings_of(spark, [owl] * 3).selectExpr("*", "1L AS file_id", "1 AS placemark_no")
+    given = ReportInput(inside, Lookups(spark), RELEASE_DAY, groups=inside.select(*AREA_KEY).distinct())
+    timelines = publish_per_area("species_timeline", given, str(tmp_path))
+    with shuffled(spark) as cost:
+        assert rows_of(timelines.select("scientific_name", "event_date")) == [("Owl", "2020-01-02")] * 3
+    assert cost["rows"] == 0 and csv_text(tmp_path / "file_id=1/placemark_no=1").count("Owl") == 3

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wildtally.functions.geo import has_position
 from wildtally.operators.checkpoints import measure, row_bytes
-from wildtally.operators.joins import join_sized
+from wildtally.operators.joins import join_sized, sieve
+from wildtally.session import BROADCAST_BYTES
 
 BOX_COLUMNS = ("min_lon", "max_lon", "min_lat", "max_lat")
 CELL_DEGREES = (1 / 256, 1 / 16, 1, 16, 256)
@@ -59,6 +60,9 @@ class BoxIndex:
         """Each point joined to every box that holds its position."""
         cells = (_cell(level, _index("longitude", level), _index("latitude", level)) for level in self._levels)
         probes = points.where(has_position()).selectExpr("*", f"explode(array({', '.join(cells)})) AS _cell")
+        if self.size_bytes > BROADCAST_BYTES.of(points.sparkSession) and not points.isStreaming:
+            # The join will shuffle, and a point need not be moved to find a cell empty.
+            probes = sieve(probes, measure(_with_cells(self._boxes).select("_cell")), ["_cell"])[0]
         return self._join(probes).where(
             "longitude >= min_lon AND longitude <= max_lon AND latitude >= min_lat AND latitude <= max_lat"
         )

@@ -58,6 +58,9 @@ def publish_per_area(name: str, given: ReportInput, path: str) -> DataFrame:
     """Replace the folder ``path`` by one standard report for each area, and return the rows of all."""
     report = REPORTS[name]
     result = report.make(given)
+    if not result.is_saved:
+        # The rows are read to choose the tasks' ranges, to be written, and once more by the caller.
+        result = measure_afresh(result.rows)
     write_csv_per_group(result, path, given.within, report.sort_keys(), report.headers)
     return result.rows
 

@@ -8,6 +8,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +104,8 @@ def _write_in_place(ordered: DataFrame, path: str, groups: Sequence[str]) -> Non
 def _write_files(root: str, header: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file is never seen in part, and a task that runs again writes the same names."""
     name, draft, written = f"part-{TaskContext.get().partitionId():06d}.csv", f".{uuid.uuid4().hex}", 0
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for group, own in groupby(rows, itemgetter(0)):
+    texts = (text for batch in batches for text in _folder_texts(*batch.columns))
+    for group, own in groupby(texts, itemgetter(0)):
         (folder := Path(root, group)).mkdir(parents=True, exist_ok=True)
         with (folder / draft).open("wb") as stream:
             stream.write(header)
@@ -114,6 +115,13 @@ def _write_files(root: str, header: bytes, batches: Iterable[pa.RecordBatch]) ->
     yield pa.record_batch({"files": [written]})
 
 
+def _folder_texts(folders: pa.Array, lines: pa.Array) -> Iterator[tuple[str, bytes]]:
+    """Each run of lines that go to the same folder, as that folder and one text."""
+    runs = pc.run_end_encode(folders)
+    grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+    return zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar(b"", lines.type)).to_pylist(), strict=True)
+
+
 def write_csv_per_source(
     reports: Measured,
     path: str,
