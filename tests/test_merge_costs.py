@@ -23,3 +23,17 @@ def test_unrevised_sightings_are_never_shuffled(spark, tmp_path):
     expected = [(2, "updated"), (-3, "inserted"), *((no, "unchanged") for no in range(5_000) if no not in changes)]
     assert_same_rows(merged.select(["record_id", "origin"]), expected)
     assert 0 < cost["bytes"] < 5_000 * 1_024 / 20
+
+
+def test_a_feed_too_large_to_broadcast_leaves_most_sightings_unshuffled(spark, tmp_path, no_broadcasts):
+    sightings = add_absent(spark.range(5_000).selectExpr("id AS record_id", "now() AS loaded_at"), SIGHTING_COLUMNS)
+    changes = {no: "upsert" if no % 200 else "delete" for no in range(-100, 5_000, 100)}
+    feed = [{"revision_id": no, "record_id": no, "change_type": changes[no], "revised_at": LOADED} for no in changes]
+    with temporary_settings(spark, {PART_ROWS.key: 500}):
+        stored = SightingStore(spark, str(tmp_path)).create(sightings)
+        with shuffled(spark) as cost:
+            stored.merge(table(spark, "occurrence_revisions", feed))
+            merged = stored.sightings().toArrow()
+    expected = [(no, "updated" if no in changes else "unchanged") for no in range(5_000) if no % 200]
+    assert_same_rows(merged.select(["record_id", "origin"]), [(-100, "inserted"), *expected])
+    assert 0 < cost["rows"] < 5_000 / 4

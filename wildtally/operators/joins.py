@@ -1,6 +1,6 @@
 """Joins of a large table to a keyed side that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,12 @@ def broadcast_if_small(side: Measured) -> DataFrame:
 
 
 def sieve(facts: DataFrame, side: Measured, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The ``facts`` that may have a partner in ``side``, and those that surely have none, without shuffling them.
+    """The ``facts`` that may have a partner in ``side``, and those that surely have none, without shuffling them."""
+    return sieve_for(side, on)(facts)
+
+
+def sieve_for(side: Measured, on: Sequence[str]) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A ``sieve`` that is made once for several tables.
 
     This is a Bloom filter kept as a table of bounded size: each key of the side sets four bits of one word.
     """
@@ -39,9 +44,20 @@ def sieve(facts: DataFrame, side: Measured, on: Sequence[str]) -> tuple[DataFram
     word = F.expr(f"shiftrightunsigned({hashed}, 24) % {words}")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in range(0, 24, 6))
     filled = checkpoint(side.rows.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
-    tested = facts.withColumn("_word", word).join(F.broadcast(filled), "_word", "left")
     passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
-    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+    def sift(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        tested = facts.withColumn("_word", word).join(F.broadcast(filled), "_word", "left")
+        return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+    return sift
+
+
+def matcher(probes: Measured) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows of a table that agree with a row of ``probes``. The others are seldom shuffled."""
+    on, side = probes.rows.columns, broadcast_if_small(probes)
+    sift = None if is_small(probes) else sieve_for(probes, on)
+    return lambda rows: (sift(rows)[0] if sift else rows).join(side, on, "left_semi").select(*rows.columns)
 
 
 def join_sparse(facts: DataFrame, side: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:

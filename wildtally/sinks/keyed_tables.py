@@ -9,7 +9,7 @@ each row's file, and a lookup reads just the files that the index gives it.
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from wildtally import files
-from wildtally.operators.checkpoints import measure
-from wildtally.operators.joins import broadcast_if_small
+from wildtally.operators.checkpoints import Measured, measure
+from wildtally.operators.joins import matcher, sieve
 from wildtally.session import BROADCAST_BYTES, Limit
 from wildtally.sinks.tables import BatchLog, read_folders, write_table
 
@@ -31,6 +31,8 @@ _INDEX = "_index"
 # The checksum of a file's name. Files that happen to share one are read together.
 _FILE = "_file"
 
+type _Filter = Callable[[DataFrame], DataFrame]
+
 
 class _Layer(NamedTuple):
     folder: str
@@ -101,7 +103,7 @@ class KeyedTable:
         """Like ``read``, for the rows that agree with a row of ``probes``: keys, including all of ``located_by``."""
         schema, layers = self._state(columns)
         asked = measure(probes.distinct(), parts=F.collect_set(self._part(max(layer.parts for layer in layers))))
-        found = self._resolve(schema, layers, asked.figures["parts"], broadcast_if_small(asked))
+        found = self._resolve(schema, layers, asked.figures["parts"], matcher(asked))
         return found.where(f"NOT {REMOVED}").drop(REMOVED)
 
     def unused_folders(self) -> list[str]:
@@ -121,14 +123,14 @@ class KeyedTable:
         return schema, [_Layer(*layer) for layer in receipt["layers"]]
 
     def _resolve(
-        self, schema: StructType, layers: list[_Layer], parts: list[int] | None = None, probes: DataFrame | None = None
+        self, schema: StructType, layers: list[_Layer], parts: list[int] | None = None, probed: _Filter | None = None
     ) -> DataFrame:
         """The latest row of each key, removals included. The oldest layer, the largest, is not aggregated."""
 
         def read(some: list[_Layer]) -> DataFrame:
-            paths = (path for layer in some for path in self._paths(schema, layer, parts, probes))
+            paths = (path for layer in some for path in self._paths(schema, layer, parts, probed))
             rows = read_folders(self._log.spark, schema, *paths)
-            return rows if probes is None else rows.join(probes, probes.columns, "left_semi").select(*rows.columns)
+            return rows if probed is None else probed(rows)
 
         oldest = read(layers[:1]).drop(_BATCH_NO)
         if len(layers) == 1:
@@ -138,26 +140,30 @@ class KeyedTable:
             values = F.struct(*(name for name in oldest.columns if name not in self.keys))
             latest = changes.groupBy(*self.keys).agg(F.max_by(values, _BATCH_NO).alias("_latest"))
             latest = latest.select(*self.keys, "_latest.*")
-        changed = changes.select(*self.keys)
-        if self._keys_are_few(schema, layers[1:]):
+        current, changed = latest.select(*oldest.columns), changes.select(*self.keys)
+        count = sum(layer.rows for layer in layers[1:])
+        least_bytes = 8 * (len(self.keys) + 1) * count
+        if self._keys_are_few(schema, least_bytes):
             changed = F.broadcast(changed)
-        return latest.select(*oldest.columns).unionByName(oldest.join(changed, self.keys, "left_anti"))
+        elif probed is None and layers[0].parts > 1 and count < layers[0].rows:
+            oldest, untouched = sieve(oldest, Measured(changed, count, least_bytes, {}), self.keys)
+            current = current.unionByName(untouched)
+        return current.unionByName(oldest.join(changed, self.keys, "left_anti"))
 
-    def _keys_are_few(self, schema: StructType, layers: list[_Layer]) -> bool:
-        """Whether the keys of these layers are sure to fit a broadcast. Spark can only guess from file sizes."""
+    def _keys_are_few(self, schema: StructType, least_bytes: int) -> bool:
+        """Whether keys of at least that size are sure to fit a broadcast. Spark can only guess from file sizes."""
         are_numbers = all(isinstance(schema[key].dataType, IntegralType) for key in self.keys)
-        size_bytes = 8 * (len(self.keys) + 1) * sum(layer.rows for layer in layers)
-        return are_numbers and size_bytes <= BROADCAST_BYTES.of(self._log.spark)
+        return are_numbers and least_bytes <= BROADCAST_BYTES.of(self._log.spark)
 
-    def _paths(self, schema: StructType, layer: _Layer, parts: list[int] | None, probes: DataFrame | None) -> list[str]:
+    def _paths(self, schema: StructType, layer: _Layer, parts: list[int] | None, probed: _Filter | None) -> list[str]:
         spark, folder = self._log.spark, f"{self._log.path}/{layer.folder}"
-        if layer.parts == 1 or (layer.is_indexed and probes is None):
+        if layer.parts == 1 or (layer.is_indexed and probed is None):
             return [folder]
         if not layer.is_indexed:
             return self._part_paths(folder, layer, parts)
         index_schema = StructType([schema[name] for name in self.keys]).add(_FILE, "long")
         index = read_folders(spark, index_schema, *self._part_paths(f"{folder}/{_INDEX}", layer, parts))
-        wanted = set(index.join(probes, probes.columns, "left_semi").agg(F.collect_set(_FILE)).first()[0])
+        wanted = set(probed(index).agg(F.collect_set(_FILE)).first()[0])
         names = (name for name in files.child_names(spark, folder) if name.endswith(".parquet"))
         return [f"{folder}/{name}" for name in names if zlib.crc32(name.encode()) in wanted]
 
