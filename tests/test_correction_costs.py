@@ -4,7 +4,7 @@ from tests.costs import shuffled
 from tests.support import assert_same_rows
 from wildtally.functions.dates import MICROS_PER_DAY
 from wildtally.session import BROADCAST_BYTES, temporary_settings
-from wildtally.sinks.keyed_tables import PART_ROWS
+from wildtally.sinks.keyed_tables import PART_ROWS, KeyedTable
 from wildtally.streaming.revisions import EarlyCorrectionStream
 
 
@@ -20,3 +20,30 @@ def test_large_batches_do_not_move_earlier_ones_again(spark, tmp_path):
             job.apply(sightings.unionByName(revisions, allowMissingColumns=True), no)
     assert_same_rows(job.read().select("record_id"), [(no,) for no in range(15_000) if no % 500 < 3])
     assert 0 < cost["rows"] < 1.5 * 15_000
+
+
+def _unrevised(spark, day: str, tasks: int):
+    sighting = ["id AS record_id", "'Owl' AS scientific_name", f"{day} * {MICROS_PER_DAY}L AS micros"]
+    unrevised = ["bigint(NULL) AS revision_id", "string(NULL) AS change_type"]
+    return spark.range(5_000, numPartitions=tasks).selectExpr(*sighting, *unrevised)
+
+
+def test_a_large_batch_is_written_once_and_from_where_it_lies(spark, tmp_path):
+    job, sightings = EarlyCorrectionStream(spark, str(tmp_path)), _unrevised(spark, "id DIV 10", tasks=4)
+    withdrawals = sightings.where("record_id % 500 = 0").selectExpr(
+        "* EXCEPT (revision_id, change_type)", "record_id AS revision_id", "'delete' AS change_type"
+    )
+    with temporary_settings(spark, {PART_ROWS.key: 2_000, BROADCAST_BYTES.key: 20_000}), shuffled(spark) as cost:
+        job.apply(sightings, 0)
+        job.apply(withdrawals, 1)
+    assert_same_rows(job.read().select("record_id"), [(no,) for no in range(0, 5_000, 500)])
+    assert spark.read.parquet(*map(str, tmp_path.glob("*/loaded/**/*.parquet"))).count() == 5_000
+    assert 0 < cost["rows"] < 5_000 / 10
+
+
+def test_a_batch_that_would_make_many_small_files_is_gathered_first(spark, tmp_path):
+    scattered = _unrevised(spark, "id % 50 * 31", tasks=2 * KeyedTable.FILES_PER_PART)
+    with temporary_settings(spark, {PART_ROWS.key: 2_000}):
+        EarlyCorrectionStream(spark, str(tmp_path)).apply(scattered, 0)
+    stored = list(map(str, tmp_path.glob("*/loaded/**/*.parquet")))
+    assert len(stored) == 4 and spark.read.parquet(*stored).count() == 5_000

@@ -50,6 +50,8 @@ class KeyedTable:
     MERGE_AFTER_BATCHES = 16
     # A merge takes in the next older layer too if it has this share of that layer's rows.
     MERGE_AT_SHARE = 0.25
+    # A batch is cut into parts where it lies, unless that would leave them in more files each than this.
+    FILES_PER_PART = 16
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], located_by: Sequence[str] = ()):
         self.keys = list(keys)
@@ -76,22 +78,25 @@ class KeyedTable:
             self._log.finish(0, schema=self._marked(rows, 0).schema.jsonValue(), layers=[first])
         return self
 
-    def upsert(self, changes: DataFrame, batch_no: int | None = None) -> bool:
+    def upsert(self, changes: DataFrame, batch_no: int | None = None, count: int | None = None) -> bool:
         """Replace or add one row per key; a row whose ``REMOVED`` column is true deletes its key.
 
-        Returns false, doing nothing, if batch ``batch_no`` has been applied before.
+        Returns false, doing nothing, if batch ``batch_no`` has been applied before. Give the ``count`` of changes
+        that are saved already, so that a large batch can be written straight to its parts.
         """
         batch_no = self.next_batch() if batch_no is None else batch_no
         if not self._log.awaits(batch_no):
             return False
-        marked, written = self._marked(changes, batch_no), Observation()
-        write_table(marked.observe(written, F.expr("count(*) AS count")), folder := self._log.folder(batch_no))
-        layers = [*(self._state()[1] if batch_no else []), _Layer(folder.rpartition("/")[2], written.get["count"])]
+        marked, unwritten = self._marked(changes, batch_no), _Layer("", count or 0)
+        layers = [*(self._state()[1] if batch_no else []), unwritten]
+        goes_straight = bool(count) and self._due_for_merging(layers) == [unwritten]
+        if not goes_straight:
+            layers[-1] = self._write_batch(batch_no, marked)
         if merging := self._due_for_merging(layers):
-            older = layers[: -len(merging)]
-            merged = self._resolve(marked.schema, merging)
+            older, most_rows = layers[: -len(merging)], sum(layer.rows for layer in merging)
+            merged = marked if goes_straight else self._resolve(marked.schema, merging)
             merged = merged if older else merged.where(f"NOT {REMOVED}")
-            layers = [*older, self._write_merged(batch_no, merged, sum(layer.rows for layer in merging))]
+            layers = [*older, self._write_merged(batch_no, merged, most_rows, is_saved=len(merging) == 1)]
         self._log.finish(batch_no, schema=marked.schema.jsonValue(), layers=layers)
         return True
 
@@ -196,6 +201,11 @@ class KeyedTable:
             rows += layers[first].rows
         return layers[first:]
 
+    def _write_batch(self, batch_no: int, rows: DataFrame) -> _Layer:
+        written = Observation()
+        write_table(rows.observe(written, F.expr("count(*) AS count")), folder := self._log.folder(batch_no))
+        return _Layer(folder.rpartition("/")[2], written.get["count"])
+
     def _write_indexed(self, rows: DataFrame) -> _Layer:
         """The first layer: the rows as they come, in files no larger than a part, and their index if they need one."""
         spark, rows, written, folder = self._log.spark, self._marked(rows, 0), Observation(), f"{0:09d}-merged"
@@ -208,11 +218,14 @@ class KeyedTable:
             write_table(index.hint("rebalance", _PART), f"{path}/{_INDEX}", [_PART])
         return _Layer(folder, written.get["count"], parts, is_indexed=parts > 1)
 
-    def _write_merged(self, batch_no: int, rows: DataFrame, most_rows: int) -> _Layer:
+    def _write_merged(self, batch_no: int, rows: DataFrame, most_rows: int, is_saved: bool = False) -> _Layer:
         parts = self._part_count(most_rows)
         rows, written, folder = self._marked(rows, batch_no), Observation(), f"{batch_no:09d}-merged"
         if parts > 1:
-            rows = rows.withColumn(_PART, self._part(parts)).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, self._part(parts))
+            pieces = rows.select(F.spark_partition_id(), _PART).distinct()
+            if not is_saved or pieces.count() > self.FILES_PER_PART * parts:
+                rows = rows.hint("rebalance", _PART)
         counted = rows.observe(written, F.expr("count(*) AS count"))
         write_table(counted, f"{self._log.path}/{folder}", [_PART] if parts > 1 else [])
         return _Layer(folder, written.get["count"], parts)

@@ -81,7 +81,10 @@ class EarlyCorrectionStream(StreamingJob):
             if not is_small(batch) and batch.figures["sightings"] > most_revisions:
                 asking = self._perhaps_revised(sightings, revisions, batch_no)
             self.corrections.append(batch_no, self._corrections(self._new_pairs(asking, revisions, batch_no)))
-        sides = [lambda: self._loaded.upsert(sightings, batch_no), lambda: self._revised.upsert(revisions, batch_no)]
+        sides = [
+            lambda: self._loaded.upsert(sightings, batch_no, batch.figures["sightings"]),
+            lambda: self._revised.upsert(revisions, batch_no),
+        ]
         run_together(self.spark, sides)
 
     def _perhaps_revised(self, sightings: DataFrame, revisions: DataFrame, batch_no: int) -> DataFrame:
