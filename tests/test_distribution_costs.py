@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.costs import shuffled
@@ -36,3 +37,17 @@ def test_a_slow_regression_reaches_its_optimum_after_the_others_have_left(spark,
         design, weights = np.c_[np.ones(len(own)), own.a], np.array(fitted[model])
         residuals = own.hit - 1 / (1 + np.exp(-design @ weights))
         assert design.T @ residuals == pytest.approx(weights * [logistic.RIDGE / 50, logistic.RIDGE], abs=1e-3)
+
+
+def test_a_rare_outcome_takes_few_passes_over_the_examples(spark, monkeypatch):
+    chance, terms = np.random.default_rng(2), list("abcde")
+    examples = pd.DataFrame(chance.normal(size=(300_000, len(terms))), columns=terms).assign(model=0)
+    examples["hit"] = examples.a / 2 - 8 > chance.logistic(size=len(examples))
+    passes, save = [], logistic.measure_afresh
+    monkeypatch.setattr(logistic, "measure_afresh", lambda rows, **figures: passes.append(1) or save(rows, **figures))
+    rows = checkpoint(spark.createDataFrame(pa.Table.from_pandas(examples)).coalesce(1))
+    weights = np.array(logistic.logistic_regressions(rows, ["model"], terms, "hit").first()["weights"])
+    design = np.c_[np.ones(len(examples)), examples[terms]]
+    residuals = examples.hit - 1 / (1 + np.exp(-design @ weights))
+    assert design.T @ residuals == pytest.approx(weights * logistic._penalties(len(weights)), abs=1e-3)
+    assert len(passes) <= 4

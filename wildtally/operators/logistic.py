@@ -2,7 +2,8 @@
 
 MLlib would fit them one job after another. Here one Newton step is one aggregate: Spark adds up every model's
 gradient and curvature across partitions, and tasks solve the small systems. A model leaves once it has converged.
-The optimum is unique, so starting from a fit to a small sample only saves steps.
+The optimum is unique, so starting from a fit to a small sample only saves steps. Each outcome is sampled apart and
+weighted, since a plain sample holds too few rows of a rare one to start near the optimum.
 """
 
 from collections.abc import Sequence
@@ -53,10 +54,8 @@ def logistic_regressions(examples: DataFrame, keys: Sequence[str], terms: Sequen
     }
     improve = F.arrow_udf(_newton_step, "weights array<double>, best array<double>, best_loss double, step double")
 
-    sizes = measure(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
-    sample = join_lookup(rows, sizes, keys).where(F.rand(0) * F.col("_size") < START_ROWS).select(*rows.columns)
     start_schema = rows.select(*keys).schema.add("weights", ArrayType(DoubleType()))
-    models = measure(sample.groupBy(*keys).applyInArrow(lambda own: _fit_sample(keys, own), start_schema))
+    models = measure(_sample(rows, keys).groupBy(*keys).applyInArrow(lambda own: _fit_sample(keys, own), start_schema))
     moving, settled = models.rows.selectExpr("*", "weights AS best", "double('infinity') AS best_loss"), []
     models_read = models.count
     for _ in range(MAX_STEPS):
@@ -89,22 +88,30 @@ def _penalties(size: int) -> np.ndarray:
     return np.r_[RIDGE / 50, np.full(size - 1, RIDGE)]
 
 
+def _sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Up to about ``START_ROWS`` rows per model and outcome, each led by the number of rows that it stands for."""
+    sizes = measure(rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.sum("y").alias("_hits")))
+    stands_for = f"greatest(if(y = 1, _hits, _size - _hits) / {START_ROWS}, 1) AS _stands_for"
+    return join_lookup(rows, sizes, keys).selectExpr(stands_for, *rows.columns).where("rand(0) * _stands_for < 1")
+
+
 def _fit_sample(keys: Sequence[str], sample: pa.Table) -> pa.Table:
-    y, *terms = (column.to_numpy() for column in sample.drop_columns(list(keys)).columns)
+    stands_for, y, *terms = (column.to_numpy() for column in sample.drop_columns(list(keys)).columns)
     design, penalty = np.column_stack([np.ones(len(y)), *terms]), _penalties(len(terms) + 1)
 
     def loss(weights: np.ndarray) -> float:
         logit = design @ weights
-        return np.logaddexp(0, logit).sum() - y @ logit + penalty @ weights**2 / 2
+        return stands_for @ (np.logaddexp(0, logit) - y * logit) + penalty @ weights**2 / 2
 
     weights = np.zeros(len(penalty))
+    reached = loss(weights)
     for _ in range(MAX_STEPS):
         p = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        hessian = (design.T * (p * (1 - p))) @ design + np.diag(penalty)
-        step = np.linalg.solve(hessian, design.T @ (y - p) - penalty * weights)
-        while loss(weights + step) > loss(weights) * _ROUNDING:
+        hessian = (design.T * (stands_for * p * (1 - p))) @ design + np.diag(penalty)
+        step = np.linalg.solve(hessian, design.T @ (stands_for * (y - p)) - penalty * weights)
+        while (tried := loss(weights + step)) > reached * _ROUNDING:
             step /= 2
-        weights += step
+        weights, reached = weights + step, tried
         if np.linalg.norm(step) <= SETTLED_STEP:
             break
     return sample.select(list(keys)).slice(0, 1).append_column("weights", pa.array([weights]))
