@@ -1,6 +1,14 @@
-"""Choosing the nearest of many neighbours takes memory for each asker, not for each pair."""
+"""Choosing the nearest of many neighbours takes memory and work for each asker, not for each pair."""
 
-from tests.support import assert_same_rows, table
+import math
+import random
+from datetime import date, timedelta
+
+import pytest
+
+from tests.support import assert_same_rows, metres, numbered, table
+from wildtally.functions.geo import METRES_PER_DEGREE
+from wildtally.operators import proximity
 from wildtally.plans.ecology import introduced
 from wildtally.sources.tables import small_table
 
@@ -19,3 +27,62 @@ def test_pairs_are_not_sorted_and_ids_of_any_size_break_ties(spark, monkeypatch,
     assert searches and not any("SortAggregate" in plan for plan in searches)
     expected = [(1, "Owl", -(2**63), "Fox", 111), (2, "Owl", 2**63 - 1, "Cat", 0), (3, "Owl", None, None, None)]
     assert_same_rows(nearest, expected)
+
+
+def _nearest(spark, sightings: list[dict]):
+    lists = (small_table(spark, [(name,), ("Both",)], "name string") for name in ("Owl", "Fox"))
+    return introduced.nearest_introduced_sighting(table(spark, "occurrences", sightings), *lists)
+
+
+def _seen(species: str | None, north_m: float, east_m: float, day: int = 0) -> dict:
+    place = {"latitude": north_m / METRES_PER_DEGREE, "longitude": east_m / METRES_PER_DEGREE % 360 - 180}
+    return {**place, "species": species, "day": day, "event_date": str(date(2020, 6, 1) + timedelta(day))}
+
+
+def test_pairs_at_a_busy_site_grow_no_faster_than_its_sightings(spark, monkeypatch):
+    chance, close_pairs = random.Random(1), proximity.close_pairs
+
+    def pairs_among(count: int) -> int:
+        made = []
+        monkeypatch.setattr(proximity, "close_pairs", lambda *given: made.append(close_pairs(*given)) or made[-1])
+        site = (_seen(name, chance.uniform(100, 900), chance.uniform(100, 900)) for name in ["Owl", "Fox"] * count)
+        assert _nearest(spark, numbered(site)).where("nearest_id IS NOT NULL").count() == count
+        return sum(pairs.count() for pairs in made)
+
+    assert pairs_among(500) <= 5 * pairs_among(100)
+
+
+@pytest.mark.parametrize("id_step", [1, 2**52])
+def test_a_widening_search_misses_nothing_at_edges_or_among_odd_rows(id_step, spark, request):
+    if id_step > 1:
+        request.getfixturevalue("no_broadcasts")
+    chance = random.Random(2)
+
+    def somewhere(spread_m: int) -> dict:
+        species, day = chance.choice(["Owl", "Fox", "Fox", "Both"]), chance.choice([0, 1, 1, 2, 365, 366, 900])
+        return _seen(species, chance.gauss(500, spread_m), chance.gauss(400, spread_m), day)
+
+    rows = numbered((somewhere(spread_m) for spread_m in [450] * 700 + [2000] * 200), start=-400)
+    # Made up for the test: rows that come twice, ids of the busy site used again far away, and missing values.
+    rows += rows[:20] + [{**_seen("Owl", 50_000, 3), "record_id": number} for number in range(30)]
+    rows += numbered([_seen("Fox", 50_000, 0), _seen(None, 500, 400), _seen("Owl", 500, 400, -1)], start=1000)
+    rows = [{**row, "record_id": row["record_id"] * id_step} for row in rows]
+    unusable = numbered(({**_seen("Both", 500, 400), name: None} for name in ("latitude", "event_date")), start=2000)
+
+    owls, foxes = ([row for row in rows if row["species"] in (name, "Both")] for name in ("Owl", "Fox"))
+    neighbours = {owl["record_id"]: [] for owl in owls}
+    for owl in owls:
+        for fox in foxes:
+            apart = math.floor(metres(owl["latitude"], owl["longitude"], fox["latitude"], fox["longitude"]) + 0.5)
+            if apart <= 1000 and 0 <= owl["day"] - fox["day"] <= 365 and owl["record_id"] != fox["record_id"]:
+                neighbours[owl["record_id"]].append((apart, fox["record_id"], fox["species"]))
+    expected = [(None, "Both", None, None, None)]
+    for owl in owls:
+        apart, nearest, species = min(neighbours[owl["record_id"]], default=(None,) * 3)
+        expected.append((owl["record_id"], owl["species"], nearest, species, apart))
+    assert_same_rows(_nearest(spark, [*rows, *unusable, _seen("Both", 500, 400, 1)]), expected)
+
+
+def test_without_introduced_sightings_nothing_is_near(spark):
+    assert_same_rows(_nearest(spark, numbered([_seen("Owl", 0, 0)])), [(1, "Owl", None, None, None)])
+    assert_same_rows(_nearest(spark, []), [])

Search busy places from a small radius in nearest_introduced_sighting

Symptom: The work of nearest_introduced_sighting grew with the square of the sightings at busy sites, since each sighting was ranked against every introduced one within a kilometre.
Evidence: For 160,000 and 1.6 million sightings the cell join made 32,916 and 1,892,587 pairs, ranked as wide decimals, and its stage was the costliest.
Fix: Make ranking cheap at busy sites: sightings in a busy cell first search a quarter of the radius, repeatedly, and widen only if they find nothing; the rank is a bigint where the ids allow. The rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 575 -> 426 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.88 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 193 -> 187 MB; at 6 GB of input CPU 5454 -> 1677 s, shuffle 6.34 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 5.37 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 371 -> 357 MB; with hot keys, at 1 GB of input CPU 581 -> 490 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.88 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 193 -> 187 MB.

@@ -75,7 +75,6 @@ class NeighbourGrid:
     def __init__(self, radius_m: float, keys: Sequence[str] = ()):
         angle = radius_m * (1 + 1e-9) / EARTH_RADIUS_M
         self.on = [*keys, "cell"]
-        self._keys = list(keys)
         self._radius_m = radius_m
         self._row_degrees = f"{2 * math.degrees(angle)}D"
         poleward_edge = f"radians(least((abs(grid_row + 0.5D) + 0.5D) * {self._row_degrees}, 90))"
@@ -83,22 +82,35 @@ class NeighbourGrid:
 
     def members(self, points: DataFrame, *attributes: str) -> DataFrame:
         """Each point as a ``target`` with these ``attributes`` in its own cell."""
-        return self._place(points, "target", point_struct(*attributes), shift=0, steps=(0,))
+        return self.own_cells(points.withColumn("target", point_struct(*attributes))).select(*self.on, "target")
 
     def visits(self, points: DataFrame, *attributes: str) -> DataFrame:
         """Each point as a ``probe`` with these ``attributes`` in the four cells around its nearest corner."""
         probe = point_struct(*attributes, f"{self._radius_m}D AS reach")
-        return self._place(points, "probe", probe, shift=0.5, steps=(0, 1))
+        return self._near_cells(points.withColumn("probe", probe)).select(*self.on, "probe")
 
-    def _place(self, points: DataFrame, role: str, point: Column, shift: float, steps: tuple[int, ...]) -> DataFrame:
+    def own_cells(self, points: DataFrame) -> DataFrame:
+        """Add the ``cell`` in which each point lies."""
+        return self._place(points, shift=0, steps=(0,))
+
+    def around(self, points: DataFrame, cells: Measured) -> DataFrame:
+        """The points within the radius of any ``cell`` in ``cells``, and those that share a cell with such a point."""
+        placed = self.own_cells(points).withColumnRenamed("cell", "home")
+        reaching = join_lookup(self._near_cells(placed), cells, ["cell"], "left_semi")
+        return join_lookup(placed, reaching.select("home").distinct(), ["home"], "left_semi").drop("home")
+
+    def _near_cells(self, points: DataFrame) -> DataFrame:
+        return self._place(points, shift=0.5, steps=(0, 1))
+
+    def _place(self, points: DataFrame, shift: float, steps: tuple[int, ...]) -> DataFrame:
         def spread(position: str) -> str:
             return f"explode(array({', '.join(f'floor({position} - {shift}D) + {step}' for step in steps)}))"
 
-        rows = points.select("*", point.alias(role), F.expr(f"{spread(f'latitude / {self._row_degrees}')} AS grid_row"))
         return (
-            rows.selectExpr("*", f"explode(array({self._columns})) AS grid_columns")
+            points.selectExpr("*", f"{spread(f'latitude / {self._row_degrees}')} AS grid_row")
+            .selectExpr("*", f"explode(array({self._columns})) AS grid_columns")
             .selectExpr("*", f"{spread('(longitude + 180) / 360 * grid_columns')} AS grid_column")
-            .selectExpr(*self._keys, "grid_row * 1000000007 + pmod(grid_column, grid_columns) AS cell", role)
+            .select(*points.columns, F.expr("grid_row * 1000000007 + pmod(grid_column, grid_columns) AS cell"))
         )
 
 
@@ -144,11 +156,16 @@ class NeighbourSearch:
         """Drop undecided rows that the findings of other probes have made pointless."""
         return undecided
 
-    def run(self, visits: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
-        """All findings of the ``visits`` to the ``members`` of cells identified by the columns ``on``."""
+    def run(
+        self, visits: DataFrame, members: DataFrame, on: Sequence[str], counts: DataFrame | None = None
+    ) -> DataFrame:
+        """All findings of the ``visits`` to the ``members`` of cells identified by the columns ``on``.
+
+        A caller that has the ``count`` of members per cell, for all crowded ones at least, may pass it as ``counts``.
+        """
         limit = CELL_POINTS.of(visits.sparkSession)
         saved = measure(members)
-        sizes = saved.rows.groupBy(*on).count().where(f"count > {limit}")
+        sizes = (saved.rows.groupBy(*on).count() if counts is None else counts).where(f"count > {limit}")
         named = sizes.selectExpr(*on, "string(monotonically_increasing_id()) AS parent")
         findings = []
         if saved.count > limit and (crowded := measure(named)).count:

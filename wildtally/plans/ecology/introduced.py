@@ -1,21 +1,29 @@
 """Introduced species: how they spread, and how near they come to threatened ones."""
 
-from itertools import product
+from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wildtally.functions.columns import or_else
 from wildtally.functions.dates import MICROS_PER_DAY, dated, in_years
 from wildtally.functions.geo import grid_cell, is_located, shifted_cells
-from wildtally.operators.checkpoints import checkpoint
+from wildtally.operators.checkpoints import Measured, checkpoint, measure
 from wildtally.operators.joins import join_lookup, keep_listed
 from wildtally.operators.proximity import BY_SPACE, NeighbourGrid, NeighbourSearch, distance_sql
+from wildtally.operators.shaping import task_count
+from wildtally.session import CELL_POINTS
 from wildtally.sources.tables import Lookups, read_table
 
-# Metres and a 64-bit id as one number that sorts like the pair. Spark keeps the least number of each group in a
-# hash table, whereas for the least struct it would first sort all of a task's candidates.
-_IDS, _LEAST_ID = f"{2**64}BD", f"{-(2**63)}BD"
-_RANK = f"candidate.metres::decimal(10) * {_IDS} + (candidate.id::decimal(20) - ({_LEAST_ID}))"
+# In a busy cell the search begins with a radius this many times smaller.
+_NARROWING = 4
+# With more members than this, even an evenly filled cell has half a dozen within the smaller radius of a point.
+_BUSY_CELL_POINTS = 8 * _NARROWING**2
+# Field positions are no more exact than this, so a tighter crowd is mostly copies that no radius separates.
+_LEAST_RADIUS_M = 10
 
 
 def _whole(metres: str) -> str:
@@ -70,6 +78,77 @@ class _NearestBefore(NeighbourSearch):
         )
 
 
+class _Level(NamedTuple):
+    """One radius of a widening search, with the askers that begin there and the targets that it may need."""
+
+    radius_m: int
+    grid: NeighbourGrid
+    askers: DataFrame
+    targets: DataFrame
+    busy_cells: DataFrame
+
+
+def _levels(askers: DataFrame, targets: DataFrame, radius_m: int) -> Iterator[_Level]:
+    """The levels up to ``radius_m``, narrowest first. Each asker begins at the widest where its cell is not busy."""
+    spark, grid = askers.sparkSession, NeighbourGrid(radius_m + 0.5, ["period"])
+
+    def saved(rows: DataFrame) -> DataFrame:
+        kept = measure(rows)
+        # A lone task would hold both halves of the following aggregate at once.
+        return kept.rows.coalesce(max(task_count(spark, kept.count), 2))
+
+    few = min(_BUSY_CELL_POINTS, CELL_POINTS.of(spark))
+    busy = measure(grid.own_cells(targets).groupBy(*grid.on).count().where(f"count > {few}"))
+    if busy.count and (narrower := radius_m // _NARROWING) >= _LEAST_RADIUS_M:
+        placed = grid.own_cells(askers)
+        inner, askers = (join_lookup(placed, busy, ["cell"], how).drop("cell") for how in ("left_semi", "left_anti"))
+        yield from _levels(saved(inner), saved(grid.around(targets, busy)), narrower)
+    yield _Level(radius_m, grid, askers, targets, busy.rows)
+
+
+def _ranking(within_m: int, least_id: int, greatest_id: int) -> tuple[str, list[str]]:
+    """SQL for ``rank``, one number that sorts like a candidate's metres and id, and SQL that takes it apart again.
+
+    Spark keeps the least number of each group in a hash table, whereas for the least struct it would first sort all
+    of a task's candidates. Wide decimals are slow, so they serve only if the ids lie too far apart for a bigint.
+    """
+    ids = greatest_id - least_id + 1
+    suffix = "L" if (within_m + 1) * ids < 2**63 else "BD"
+    span, least = f"{ids}{suffix}", f"({least_id}{suffix})"
+    parts = [f"bigint(rank % {span} + {least}) AS nearest_id", f"rank DIV {span} AS distance_m"]
+    return f"int(candidate.metres) * {span} + (candidate.id - {least}) AS rank", parts
+
+
+def _widening_search(at_risk: DataFrame, invaders: Measured, within_m: int, period: int) -> DataFrame:
+    """``record_id``, ``nearest_id`` and ``distance_m`` of the sightings that have a neighbour.
+
+    A neighbour within a small radius beats all beyond it, so only askers without one go on to the next level.
+    That keeps the pairs of an asker few, however many sightings a place gathers.
+    """
+    own_period = f"(time - pmod(time, {period}L)) DIV {period}L"
+    rank, rank_parts = _ranking(within_m, **invaders.figures)
+
+    def ranked(level: _Level, askers: DataFrame) -> DataFrame:
+        probes = askers.selectExpr("*", f"explode(array({own_period} - 1, {own_period})) AS period")
+        visits = level.grid.visits(probes, "record_id AS id", "time")
+        members = level.grid.members(level.targets, "record_id AS id", "time")
+        candidates = _NearestBefore(level.radius_m, period).run(visits, members, level.grid.on, level.busy_cells)
+        return candidates.selectExpr("asker AS record_id", rank)
+
+    def best(ranks: DataFrame) -> DataFrame:
+        return ranks.groupBy("record_id").agg(F.min("rank").alias("rank")).where("rank IS NOT NULL")
+
+    targets = invaders.rows.drop("species").selectExpr("*", f"{own_period} AS period")
+    levels = list(_levels(at_risk.drop("species"), targets, within_m))
+    askers, found = levels[0].askers, []
+    for level, wider in pairwise(levels):
+        answered = measure(best(ranked(level, askers)))
+        found.append(answered.rows)
+        askers = wider.askers.unionByName(checkpoint(join_lookup(askers, answered, ["record_id"], "left_anti")))
+    # Sightings that share an id may be answered at several levels.
+    return best(reduce(DataFrame.unionByName, found, ranked(levels[-1], askers))).selectExpr("record_id", *rank_parts)
+
+
 def nearest_introduced_sighting(
     sightings: DataFrame, threatened: DataFrame, introduced: DataFrame, within_m: int = 1000, days_before: int = 365
 ) -> DataFrame:
@@ -83,20 +162,12 @@ def nearest_introduced_sighting(
         timed = dated(keep_listed(sightings.where(is_located()), "species", names))
         return timed.selectExpr("record_id", "species", "latitude", "longitude", "unix_micros(seen_at) AS time")
 
-    own_period = f"(time - pmod(time, {period}L)) DIV {period}L"
-    at_risk, invaders = checkpoint(points(threatened)), checkpoint(points(introduced))
-    probes = at_risk.selectExpr("*", f"explode(array({own_period} - 1, {own_period})) AS period")
-    targets = invaders.selectExpr("*", f"{own_period} AS period")
-    grid = NeighbourGrid(within_m + 0.5, ["period"])
-    visits = grid.visits(probes, "record_id AS id", "time")
-    members = grid.members(targets, "record_id AS id", "time")
-    candidates = _NearestBefore(within_m, period).run(visits, members, grid.on)
-    nearest = (
-        candidates.groupBy(F.col("asker").alias("record_id"))
-        .agg(F.expr(f"min({_RANK}) AS rank"))
-        .selectExpr("record_id", f"bigint(rank % {_IDS} + {_LEAST_ID}) AS nearest_id", f"rank DIV {_IDS} AS distance_m")
+    at_risk = checkpoint(points(threatened))
+    invaders = measure(
+        points(introduced), least_id=or_else(F.min("record_id"), 0), greatest_id=or_else(F.max("record_id"), 0)
     )
-    names = invaders.groupBy(F.col("record_id").alias("nearest_id")).agg(F.min("species").alias("nearest_species"))
+    nearest = _widening_search(at_risk, invaders, within_m, period)
+    names = invaders.rows.groupBy(F.col("record_id").alias("nearest_id")).agg(F.min("species").alias("nearest_species"))
     named = join_lookup(checkpoint(nearest), names, ["nearest_id"])
     shown = ["record_id", "species", "nearest_id", "nearest_species", "distance_m"]
     return at_risk.join(named, "record_id", "left").select(*shown)
