@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import csv_text
 from wildtally.operators.checkpoints import measure
-from wildtally.sinks.csv_files import write_csv, write_csv_per_group
+from wildtally.sinks.csv_files import write_csv, write_csv_per_group, write_csv_per_source
 from wildtally.sources.tables import small_table
 
 TEXTS = [None, "", " padded ", "a,b", 'say "hi"', "two\nlines\r\n", "back\\slash", "#1", "🦉\t"]
@@ -26,3 +26,26 @@ def test_each_group_gets_the_usual_text_without_a_second_file(spark, tmp_path):
 
     assert len(texts(own)) == 3 and texts(own) == texts(usual)
     assert {path.suffix for path in own.glob("*/*/*")} == {".csv"} and (own / "_SUCCESS").exists()
+
+
+def test_each_source_gets_one_file_with_the_usual_text_and_nothing_beside_it(spark, tmp_path):
+    rows = [(text, no, number) for no in (-1, 2**63 - 1, None) for text in TEXTS for number in NUMBERS] * 2
+    reports, headers = small_table(spark, rows, "name string, source long, share double"), {"name": "Name"}
+    own, usual = tmp_path / "own reports", tmp_path / "usual"
+    write_csv_per_source(measure(reports), str(own), "source", ["share"], headers)
+    in_order = reports.coalesce(1).sortWithinPartitions("source", *map(F.asc_nulls_last, ["share", "name"]))
+    write_csv(in_order, str(usual), headers, ["source"])
+
+    def texts(root):
+        return {folder.name: csv_text(folder) for folder in root.glob("source=*")}
+
+    assert len(texts(own)) == 3 and texts(own) == texts(usual)
+    assert [path.suffix for path in own.glob("*/*")] == [".csv"] * 3
+
+
+def test_a_rerun_leaves_only_the_sources_that_have_rows(spark, tmp_path):
+    for sources in ([1, 2], [2], []):
+        reports = small_table(spark, [(no, "Owl") for no in sources], "source long, name string")
+        write_csv_per_source(measure(reports), str(tmp_path), "source", ["name"])
+        assert sorted(path.parent.name for path in tmp_path.glob("*/*.csv")) == [f"source={no}" for no in sources]
+        assert (tmp_path / "_SUCCESS").exists()

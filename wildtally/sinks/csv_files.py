Write each extract of survey_map_from_exports straight to its folder

Symptom: survey_map_from_exports spent most of its time creating thousands of small CSV files, not on their rows.
Evidence: For 6,000 downloads the write of 27,478 rows took 38 of 49 task seconds and 8 of 14 JVM CPU seconds. Spark's writer sets up a CSV writer, a checksum file and subprocesses for each file on a mounted folder.
Fix: Reports per download now use the in-place writer that reports per study area use, with the same folders and text. This also serves species_timeline_from_exports. Folders that are not mounted keep Spark's writer.
Effect: at 1 GB of input CPU 956 -> 381 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 74 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4556 -> 1018 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.75 GB, longest task 453 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 933 -> 392 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 68 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -74,8 +74,13 @@ def write_csv_per_group(
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, reports.size_bytes // BYTES_PER_WRITER)
     order = [*groups, *order, *ascending(rows.columns)]
     ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("_part")
-    is_numbered = all(isinstance(rows.schema[name].dataType, IntegralType) for name in groups)
-    if groups and is_numbered and files.qualified(rows.sparkSession, path).startswith("file:"):
+    _write_groups(ordered, path, groups, headers)
+
+
+def _write_groups(ordered: DataFrame, path: str, groups: Sequence[str], headers: Mapping[str, str]) -> None:
+    """Replace ``path`` by a folder for each value of the ``groups`` columns, by which each partition is sorted."""
+    is_numbered = all(isinstance(ordered.schema[name].dataType, IntegralType) for name in groups)
+    if groups and is_numbered and files.qualified(ordered.sparkSession, path).startswith("file:"):
         _write_in_place(_as_shown(ordered, headers), path, groups)
     else:
         write_csv(ordered, path, headers, partition_by=groups)
@@ -135,7 +140,7 @@ def write_csv_per_source(
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, reports.size_bytes // BYTES_PER_WRITER)
     keys = dict.fromkeys([*order, *rows.columns])
     ordered = rows.repartition(tasks, file_id).sortWithinPartitions(file_id, *ascending(keys))
-    write_csv(ordered, path, headers, partition_by=[file_id])
+    _write_groups(ordered, path, [file_id], headers or {})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
